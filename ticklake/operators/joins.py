@@ -1,0 +1,38 @@
+"""Joins of a large, skewed table to a table with about one row per key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Spark estimates files by their compressed size, so this leaves room for a tenfold expansion.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+SALTS = 64
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str,
+    spread_by: Sequence[str],
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``key`` that no frequent key can unbalance.
+
+    ``table`` is broadcast if Spark's estimate of its size is within the limit. Otherwise the rows of
+    each key are dealt into ``SALTS`` groups by the ``spread_by`` columns, and each group meets its own
+    copy of ``table``.
+    """
+    if estimated_bytes(table) <= broadcast_limit:
+        joined = rows.join(F.broadcast(table), key, how)
+    else:
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        joined = salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's size estimate, which is huge where it knows nothing."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
