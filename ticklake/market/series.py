@@ -1,0 +1,242 @@
+"""Measures that follow each coin from quote to quote.
+
+One coin can hold a large share of all facts, so nothing here sorts a coin's quotes in one task. The
+work is done per coin and hour, which gold bounds at one fact per millisecond and spelling, and the
+hours are connected through one summary row each.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticklake.functions.clock import DAY, HOUR, floor_div, micros_between, period
+from ticklake.functions.numbers import is_positive
+from ticklake.market.quotes import QUOTE_ORDER, in_order, quotes_of
+from ticklake.operators.cleaning import with_quote_time
+from ticklake.operators.windows import with_earlier, with_neighbours
+
+SUPPLY_STEP = 0.01
+# Weights within an epoch of this many half-lives stay far inside the range of a double.
+HALF_LIVES_PER_EPOCH = 64
+
+
+def trailing_range(facts: DataFrame, hours: int = 24) -> DataFrame:
+    """Each quote with the high, low and count of its coin's quotes in the ``hours`` up to it.
+
+    A sliding frame would go over all its rows again for every quote. Instead the window is cut in
+    three: the quote's own hour so far, the whole hours before it, and the rest of the hour in which
+    the window began. A copy of each quote is sent ``hours`` ahead to stand for that last part, so two
+    running aggregates per hour do the work.
+    """
+    quotes = quotes_of(facts).withColumns(
+        {"hour": period("quoted_at", HOUR), "offset": F.pmod(F.unix_micros("quoted_at"), F.lit(HOUR))}
+    )
+    parts = {"high": F.max, "low": F.min, "count": F.sum}
+    single = {"high": F.col("price"), "low": F.col("price"), "count": F.lit(1).cast("long")}
+
+    whole_hours = Window.partitionBy("coin_id").orderBy("hour").rangeBetween(1 - hours, -1)
+    between = (
+        quotes.groupBy("coin_id", "hour")
+        .agg(*[aggregate(single[part]).alias(part) for part, aggregate in parts.items()])
+        .select("coin_id", "hour", F.lit(-1).alias("offset"), *[fold(part).over(whole_hours).alias(part) for part, fold in parts.items()])
+    )
+    expiring = quotes.select("coin_id", (F.col("hour") + hours).alias("hour"), "offset", F.col("price").alias("old_price"))
+    rows = (
+        quotes.withColumns(single)
+        .unionByName(between, allowMissingColumns=True)
+        .unionByName(expiring, allowMissingColumns=True)
+    )
+
+    in_hour = Window.partitionBy("coin_id", "hour")
+    so_far = in_hour.orderBy("offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still_inside = in_hour.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    ranged = rows.select(
+        "fact_id",
+        "coin_id",
+        "quoted_at",
+        "price",
+        F.greatest(F.max("high").over(so_far), F.max("old_price").over(still_inside)).alias(f"high_{hours}h"),
+        F.least(F.min("low").over(so_far), F.min("old_price").over(still_inside)).alias(f"low_{hours}h"),
+        (F.sum("count").over(so_far) + F.count("old_price").over(still_inside)).alias(f"quotes_{hours}h"),
+    )
+    return ranged.where(F.col("quoted_at").isNotNull())
+
+
+def price_ema(facts: DataFrame, half_life_hours: int = 24) -> DataFrame:
+    """Each quote with its coin's exponential moving average, weighted by time instead of by quote count.
+
+    Unrolled, the average is a sum of terms ``(1 - w) * price`` that each halve with every half-life.
+    Such sums can be formed per hour and then chained, so the recurrence needs no sequential pass.
+    """
+    half_life = half_life_hours * HOUR
+
+    def decay(earlier: Column, later: Column) -> Column:
+        return F.pow(F.lit(0.5), (later - earlier) / half_life)
+
+    def term(price: Column, previous: Column, now: Column) -> Column:
+        """A quote's own share of the average; a coin's first quote has all of it."""
+        return price * F.coalesce(-F.expm1((previous - now) / half_life * math.log(2)), F.lit(1.0))
+
+    now, start = F.col("now"), F.col("hour") * HOUR
+    in_hour = Window.partitionBy("coin_id", "hour").orderBy(*QUOTE_ORDER)
+    running = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Terms are valued as of the start of their hour. That of an hour's first quote depends on earlier hours.
+    quotes = (
+        quotes_of(facts)
+        .withColumns({"now": F.unix_micros("quoted_at"), "hour": period("quoted_at", HOUR)})
+        .withColumn("previous", F.lag(now).over(in_hour))
+        .withColumn(
+            "term", F.when(F.col("previous").isNull(), 0.0).otherwise(term(F.col("price"), F.col("previous"), now) / decay(start, now))
+        )
+    )
+    hours = quotes.groupBy("coin_id", "hour").agg(
+        F.sum("term").alias("later_terms"),
+        F.max(F.when(F.col("previous").isNull(), F.col("price"))).alias("first_price"),
+        F.min(now).alias("first"),
+        F.max(now).alias("last"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+    )
+
+    of_coin = Window.partitionBy("coin_id").orderBy("hour")
+    earlier_hours = of_coin.rowsBetween(Window.unboundedPreceding, -1)
+    first_term = term(F.col("first_price"), F.lag("last").over(of_coin), F.col("first")) / decay(start, F.col("first"))
+    hours = hours.withColumn("first_term", first_term).withColumns(
+        {"terms": F.col("first_term") + F.col("later_terms"), "low": F.min("low").over(earlier_hours), "high": F.max("high").over(earlier_hours)}
+    )
+    carried = _with_decayed_past(hours, half_life_hours).select(
+        "coin_id", "hour", (F.col("past") + F.col("first_term")).alias("carried"), "low", "high"
+    )
+
+    average = (F.col("carried") + F.sum("term").over(running)) * decay(start, now)
+    # Rounding must not push the average outside the prices seen so far, not even for a constant price.
+    low, high = F.least("low", F.min("price").over(running)), F.greatest("high", F.max("price").over(running))
+    return quotes.join(carried, ["coin_id", "hour"]).select(
+        "fact_id", "coin_id", "quoted_at", "price", F.least(F.greatest(average, low), high).alias("ema")
+    )
+
+
+def _with_decayed_past(hours: DataFrame, half_life_hours: int) -> DataFrame:
+    """Add ``past``: the ``terms`` of the coin's earlier hours, each decayed to the start of this hour.
+
+    A running sum does this if all terms are scaled to one moment, but over a long history the scale
+    would overflow. So the sum restarts with each epoch, and the totals of earlier epochs are added.
+    """
+    epoch_hours = HALF_LIVES_PER_EPOCH * half_life_hours
+    growth = F.pow(F.lit(2.0), F.pmod("hour", F.lit(epoch_hours)) / half_life_hours)
+    of_coin = Window.partitionBy("coin_id").orderBy("hour")
+    in_epoch = Window.partitionBy("coin_id", "epoch").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    scaled = hours.withColumns({"epoch": floor_div(F.col("hour"), epoch_hours), "scaled": F.col("terms") * growth})
+    summed = scaled.withColumn("in_epoch", F.coalesce(F.sum("scaled").over(in_epoch), F.lit(0.0)))
+
+    epoch_total = F.struct("epoch", (F.col("in_epoch") + F.col("scaled")).alias("total"))
+    ended = summed.withColumn("ended", F.when(F.lead("epoch").over(of_coin) > F.col("epoch"), epoch_total))
+    epochs = ended.withColumn("epochs", F.collect_list("ended").over(of_coin.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier_epochs = F.aggregate(
+        "epochs",
+        F.lit(0.0),
+        lambda total, past: total + past.total * F.pow(F.lit(0.5), (F.col("epoch") - past.epoch) * HALF_LIVES_PER_EPOCH),
+    )
+    return epochs.withColumn("past", (earlier_epochs + F.col("in_epoch")) / growth)
+
+
+def max_drawdown(facts: DataFrame) -> DataFrame:
+    """Per coin, its deepest fall from an earlier peak, and when the price was back at that peak.
+
+    Each quote is assigned to the last earlier quote that stood at the peak. Such an episode holds a
+    fall and at most one quote that reaches the peak again, which is its recovery.
+    """
+    price = F.col("price")
+    after_peak = with_earlier(
+        quotes_of(facts),
+        ["coin_id"],
+        QUOTE_ORDER,
+        period("quoted_at", HOUR),
+        last_at_peak=(F.max, F.struct("price", *QUOTE_ORDER)),
+        first_at_peak=(F.min, F.struct((-price).alias("depth"), "quoted_at")),
+    )
+    peak = F.col("last_at_peak.price")
+    trough = F.struct((price / peak - 1).alias("change"), *QUOTE_ORDER, "price")
+    episodes = after_peak.groupBy("coin_id", "last_at_peak", F.col("first_at_peak.quoted_at").alias("peak_at")).agg(
+        F.min(F.when(price < peak, trough)).alias("trough"),
+        F.min(F.when(price >= peak, F.col("quoted_at"))).alias("recovered_at"),
+    )
+    fall = F.struct("trough", "peak_at", peak.alias("peak_price"), "recovered_at")
+    deepest = episodes.groupBy("coin_id").agg(F.min(F.when(F.col("trough").isNotNull(), fall)).alias("fall"))
+    return deepest.select(
+        "coin_id",
+        F.coalesce(-F.col("fall.trough.change"), F.lit(0.0)).alias("max_drawdown"),
+        "fall.peak_at",
+        "fall.peak_price",
+        F.col("fall.trough.quoted_at").alias("trough_at"),
+        F.col("fall.trough.price").alias("trough_price"),
+        "fall.recovered_at",
+    )
+
+
+def supply_changes(facts: DataFrame, step: float = SUPPLY_STEP) -> DataFrame:
+    """Mints and burns: facts whose circulating supply is more than ``step`` off the one before."""
+    supply = F.col("circulating_supply")
+    supplies = with_quote_time(facts.where(is_positive(supply))).select("fact_id", "coin_id", "quoted_at", supply)
+    paired = with_neighbours(supplies, ["coin_id"], QUOTE_ORDER, period("quoted_at", HOUR), supply, previous_supply=-1)
+    change = supply / F.col("previous_supply") - 1
+    return paired.where(F.abs(change) > step).select(
+        "fact_id",
+        "coin_id",
+        "quoted_at",
+        "previous_supply",
+        supply,
+        change.alias("change"),
+        F.when(change > 0, "mint").otherwise("burn").alias("kind"),
+    )
+
+
+def cross_rates(facts: DataFrame, base: str, max_age: int = HOUR) -> DataFrame:
+    """Every other coin's quotes priced in ``base``, by its last quote that is at most ``max_age`` older.
+
+    This as-of join is solved once per distinct instant, of which an hour has at most 3.6 million
+    however many coins there are. The quotes then look up their instant with an ordinary equi-join.
+    """
+    quotes, is_base = quotes_of(facts), F.col("coin_id") == base
+    others = quotes.where(~is_base)
+    base_quotes = quotes.where(is_base).groupBy("quoted_at").agg(F.max(in_order("price"))["price"].alias("price"))
+    base_rows = base_quotes.select("quoted_at", F.lit(False).alias("is_asked"), F.struct("quoted_at", "price").alias("base"))
+    asked = others.select("quoted_at", F.lit(True).alias("is_asked")).distinct()
+    matches = with_earlier(
+        base_rows.unionByName(asked, allowMissingColumns=True),
+        [],
+        ["quoted_at", "is_asked"],
+        period("quoted_at", HOUR),
+        match=(F.max, F.col("base")),
+    )
+    fresh = matches.where(F.col("is_asked") & (micros_between("match.quoted_at", "quoted_at") <= max_age)).select(
+        "quoted_at", F.col("match.quoted_at").alias("base_quoted_at"), F.col("match.price").alias("base_price")
+    )
+    return others.join(fresh, "quoted_at", "left").select(
+        *quotes.columns, "base_quoted_at", "base_price", (F.col("price") / F.col("base_price")).alias("rate")
+    )
+
+
+def latest_quotes(facts: DataFrame, lookback: int = DAY) -> DataFrame:
+    """Per coin, its last quote and ``earlier_price``, that of its last quote at least ``lookback`` before.
+
+    The last quote of each hour settles this, except in the one hour that the cut-off falls into.
+    """
+    quotes = quotes_of(facts, "market_cap_usd", "volume_24h_usd").withColumn("hour", period("quoted_at", HOUR))
+    hours = quotes.groupBy("coin_id", "hour").agg(F.max(in_order("price", "market_cap_usd", "volume_24h_usd")).alias("last"))
+    cutoff = F.timestamp_micros(F.unix_micros(F.max("last.quoted_at").over(Window.partitionBy("coin_id"))) - lookback)
+    hour_close = F.struct("last.quoted_at", "last.fact_id", "last.price")
+    coins = (
+        hours.withColumn("cutoff", cutoff)
+        .groupBy("coin_id", "cutoff")
+        .agg(F.max("last").alias("last"), F.max(F.when(F.col("last.quoted_at") <= F.col("cutoff"), hour_close)).alias("before"))
+        .withColumn("hour", period("cutoff", HOUR))
+    )
+    in_cutoff_hour = F.max(F.when(F.col("quoted_at") <= F.col("cutoff"), in_order("price")))
+    return (
+        coins.join(quotes.select("coin_id", "hour", *QUOTE_ORDER, "price"), ["coin_id", "hour"], "left")
+        .groupBy("coin_id", "last", "before")
+        .agg(F.coalesce(in_cutoff_hour, "before")["price"].alias("earlier_price"))
+        .select("coin_id", "last.quoted_at", "last.price", "last.market_cap_usd", "last.volume_24h_usd", "earlier_price")
+    )
