@@ -68,9 +68,10 @@ def _facts(chance: random.Random) -> list[dict]:
                 for twin in [coin, "TWIN"] if coin == "W1" else [coin]:
                     facts.append(rows.fact(twin, spelled(moment), math.exp(level), market_cap_usd=cap, volume_24h_usd=volume))
     for day in range(60):
-        add("PEG", at(days=day - 65, hours=4), 0.1)
+        facts.append(rows.fact("PEG", spelled(at(days=day - 65, hours=4)), 0.1))
         # Doubles each day, then wanders once the others have stopped: constant only on the shared days.
-        add("LATE", at(days=day - 35, hours=4), 2.0**day if day < 36 else 2.0**36 * (1 + chance.random()))
+        price = 2.0**day if day < 36 else 2.0**36 * (1 + chance.random())
+        facts.append(rows.fact("LATE", spelled(at(days=day - 35, hours=4)), price))
     for year, price in [(1969, 5.0), (1970, 1e-9), (2019, 1e12), (2020, 3.0), (2025, 2.0)]:
         for days in (0, 1, 63, 64, 65, 130):
             add("OLD", datetime(year, 12, 31, 23, 59, 59, tzinfo=UTC) + timedelta(days=days) - timedelta(days=200), price * (days + 1))

@@ -1,25 +1,27 @@
 """JSON decoding that respects types and accepts only whole documents.
 
 On its own, ``from_json`` turns ``"symbol": 42`` into the text ``42``, gives up on an array with one
-element of another type, and ignores whatever follows the first value. Two small rewrites of the
-text close these gaps. Every string literal gets a leading mark, so values can be read as raw text
-and still tell their type by their first character. And the document is wrapped in an array with a
-closing sentinel, which the parser reaches only if the text is exactly one value.
+element of another type, and ignores whatever follows the first value. So each document is wrapped
+in a frame whose end the parser reaches only if the text is exactly one value. Nearly all documents
+then fit the declared types and are done. The others are parsed again with a mark at the start of
+every string, so that each value can be read as raw text and still tells its type.
 """
 
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from ticklake.functions.reuse import bind
-from ticklake.schemas import FLAG, NUMBER, TEXT
+from ticklake.schemas import FLAG, NUMBER, TEXT, schema
 
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_SENTINEL = "end"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What a text field holds if its value was an object, an array, a boolean or a number.
+_STRINGIFIED = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -33,20 +35,26 @@ def json_object(text: Column, fields: StructType) -> Column:
 
     Fields may be text, double or boolean. Missing and mistyped ones are null, others are ignored.
     """
-    layout = _raw_layout(fields).add(_SENTINEL, TEXT)
-    raw = _only_value(text, layout, f'{{"{_SENTINEL}":1}}', lambda last: last[_SENTINEL].isNotNull())
-    return bind(raw, lambda value: F.when(value.isNotNull(), _typed(value, fields)))
+    direct = bind(_document(text, fields), lambda value: F.when(~_is_doubtful(value, fields), value))
+    marked = _document(_marked(text), _raw_layout(fields))
+    return F.coalesce(direct, bind(marked, lambda raw: F.when(raw.isNotNull(), _typed(raw, fields))))
 
 
-def json_elements(text: Column) -> Column:
-    """The undecoded elements of a JSON array, for ``element_fields``; null if ``text`` is no array."""
-    return _only_value(text, ArrayType(TEXT), f'["{_SENTINEL}"]', lambda last: F.get(last, 0) == _SENTINEL)
+def json_objects(text: Column, fields: StructType) -> Column:
+    """A JSON array with each element read as by ``json_object``; null if ``text`` is anything else.
 
+    All fields of an element that is no object are null.
+    """
+
+    def typed_element(element: Column) -> Column:
+        members = F.from_json(F.when(element.startswith("{"), element), _raw_layout(fields), _OPTIONS)
+        return bind(members, lambda raw: _typed(raw, fields))
 
-def element_fields(element: Column, fields: StructType) -> Column:
-    """One of ``json_elements`` as a struct of ``fields``, which are all null unless it is an object."""
-    raw = F.from_json(F.when(element.startswith("{"), element), _raw_layout(fields), _STRICT)
-    return bind(raw, lambda value: _typed(value, fields))
+    direct = bind(
+        _document(text, ArrayType(fields)),
+        lambda values: F.when(~F.exists(values, lambda value: value.isNull() | _is_doubtful(value, fields)), values),
+    )
+    return F.coalesce(direct, F.transform(_document(_marked(text), ArrayType(TEXT)), typed_element))
 
 
 def json_field_types(text: Column) -> Column:
@@ -54,9 +62,6 @@ def json_field_types(text: Column) -> Column:
 
     Where a name repeats, its last value counts.
     """
-    raw = _only_value(
-        text, MapType(TEXT, TEXT), f'{{"{_SENTINEL}":1}}', lambda last: F.map_contains_key(last, _SENTINEL)
-    )
 
     def describe(members: Column) -> Column:
         names = F.map_keys(members)
@@ -72,13 +77,32 @@ def json_field_types(text: Column) -> Column:
             ),
         )
 
-    return bind(raw, describe)
+    return bind(_document(_marked(text), MapType(TEXT, TEXT)), describe)
+
+
+def _document(text: Column, kind: DataType) -> Column:
+    """``text`` as a value of type ``kind``; null if it is malformed, does not fit, or is not alone."""
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"is_whole":true}'))
+    parsed = F.from_json(framed, schema(values=ArrayType(kind), is_whole=FLAG, flaw=TEXT), _OPTIONS)
+
+    def only_value(frame: Column) -> Column:
+        is_sound = frame["flaw"].isNull() & frame["is_whole"] & (F.size(frame["values"]) == 1)
+        return F.when(is_sound, F.get(frame["values"], 0))
+
+    return bind(parsed, only_value)
+
 
+def _is_doubtful(value: Column, fields: StructType) -> Column:
+    suspects = [value[field.name].rlike(_STRINGIFIED) for field in fields if field.dataType == TEXT]
+    return reduce(or_, suspects, F.lit(False)).eqNullSafe(True)
 
-def _only_value(text: Column, kind: DataType, sentinel: str, is_sentinel: Callable[[Column], Column]) -> Column:
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1"')
-    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(f",{sentinel}]")), ArrayType(kind), _STRICT)
-    return bind(pair, lambda both: F.when((F.size(both) == 2) & is_sentinel(F.get(both, 1)), F.get(both, 0)))
+
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1"')
+
+
+def _unmarked(raw: Column) -> Column:
+    return F.substr(raw, F.lit(len(_MARK) + 1))
 
 
 def _raw_layout(fields: StructType) -> StructType:
@@ -93,16 +117,13 @@ def _typed_value(raw: Column, kind: DataType) -> Column:
     if kind == TEXT:
         return F.when(raw.startswith(_MARK), _unmarked(raw))
     if kind == NUMBER:
-        return raw.try_cast(NUMBER)
+        # The raw text of a number beyond the range of a double is "Infinity", quotes included.
+        return F.btrim(raw, F.lit('"')).try_cast(NUMBER)
     if kind == FLAG:
         return F.when(raw.isin("true", "false"), raw == "true")
     raise TypeError(f"JSON fields must be string, double or boolean, not {kind.simpleString()}")
 
 
-def _unmarked(raw: Column) -> Column:
-    return F.substr(raw, F.lit(len(_MARK) + 1))
-
-
 def _json_type(raw: Column) -> Column:
     return (
         F.when(raw.isNull(), "null")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.market.quotes import log_returns
+from ticklake.operators.balancing import lookup
 from ticklake.operators.components import connected_components
 from ticklake.operators.correlation import BLOCK_SIZE, correlation_links, strongest_peers
-from ticklake.operators.joins import lookup
 from ticklake.sources.scratch import materialize
 
 MIN_DAYS = 20

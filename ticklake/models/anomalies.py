@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import quote_time, utc_day
 from ticklake.functions.numbers import clamp, positive_log
 from ticklake.market.quotes import daily_closes, on_previous_day
+from ticklake.operators.balancing import lookup
 from ticklake.operators.cleaning import rename_columns, usable_ticks
 from ticklake.operators.dedupe import message_key
-from ticklake.operators.joins import lookup
 from ticklake.operators.ranking import exact_quantiles
 from ticklake.quality.bronze import lag_seconds
 from ticklake.sources.scratch import materialize

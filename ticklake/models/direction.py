@@ -1,7 +1,10 @@
 """The probability that a coin closes higher the next day, with a walk-forward backtest."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +17,20 @@ from ticklake.sources.scratch import materialize
 
 FEATURES = ("last_move", "week_trend", "above_week_mean", "recent_up_share", "market_move")
 FEATURE_LIMIT = 3.0
-MIN_TRAINING_WEEKS, MAX_TRAINING_WEEKS = 3, 26
-MIN_ROWS_PER_OUTCOME = 25
+TRAINING_SPAN = timedelta(weeks=26)
+MIN_TRAINING_WEEKS, MIN_ROWS_PER_OUTCOME = 3, 25
 # Prices are close to a random walk, so the prior on the weights is that of this many blank examples.
 PRIOR_ROWS = 200
+PARALLEL_FITS = 4
+
+
+@dataclass(frozen=True)
+class _Fold:
+    """A week to forecast, with the number of outcomes to learn from and the share of rises among them."""
+
+    monday: date
+    outcomes: int
+    base_rate: float
 
 
 def forecast_direction(facts: DataFrame) -> DataFrame:
@@ -28,23 +41,17 @@ def forecast_direction(facts: DataFrame) -> DataFrame:
     ``went_up`` is null where the next day has no close, as for the last day: those are the live
     forecasts. Weeks without enough history before them get no rows.
     """
-    examples = materialize(_examples(facts))
-    known_by_week = examples.groupBy(week_start(F.date_add("day", 1)).alias("week")).agg(
-        F.count_if("went_up").alias("rises"), F.count("went_up").alias("outcomes")
-    )
-    tallies = {row.week: row for row in known_by_week.collect()}
-
-    folds = []
-    for monday in sorted(tallies):
-        since = monday - timedelta(weeks=MAX_TRAINING_WEEKS)
-        past = [row for week, row in tallies.items() if since <= week < monday and row.outcomes]
-        rises, outcomes = sum(row.rises for row in past), sum(row.outcomes for row in past)
-        if len(past) >= MIN_TRAINING_WEEKS and min(rises, outcomes - rises) >= MIN_ROWS_PER_OUTCOME:
-            model = _fit_between(examples, since, monday, outcomes)
-            folds.append((monday, rises / outcomes, model.intercept, [model.weights[name] for name in FEATURES]))
+    spark, examples = facts.sparkSession, materialize(_examples(facts))
+    folds = _folds(examples)
+    # Each fit is a chain of small jobs, so several of them share the cluster well.
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        fits = list(pool.map(inheritable_thread_target(spark)(lambda fold: _fit(examples, fold)), folds))
 
     # One row per week, which is safe to broadcast.
-    models = facts.sparkSession.createDataFrame(folds, "trained_before date, base_rate double, intercept double, weights array<double>")
+    models = spark.createDataFrame(
+        [(fold.monday, fold.base_rate, model.intercept, [*model.weights.values()]) for fold, model in zip(folds, fits)],
+        "trained_before date, base_rate double, intercept double, weights array<double>",
+    )
     log_odds = sum((F.col(name) * F.col("weights")[index] for index, name in enumerate(FEATURES)), F.col("intercept"))
     return examples.join(F.broadcast(models), week_start("day") == F.col("trained_before")).select(
         "coin_id", "day", (1 / (1 + F.exp(-log_odds))).alias("probability_up"), "base_rate", "went_up", "trained_before"
@@ -66,11 +73,26 @@ def backtest(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _fit_between(examples: DataFrame, since: date, before: date, rows: int) -> LinearModel:
-    """Fit on the examples whose outcome became known on a day from ``since`` up to ``before``."""
-    first, last = since - timedelta(days=1), before - timedelta(days=2)
-    training = examples.where(F.col("day").between(first, last) & F.col("went_up").isNotNull())
-    regression = LogisticRegression(regParam=PRIOR_ROWS / 4 / rows, maxIter=25, tol=1e-8)
+def _folds(examples: DataFrame) -> list[_Fold]:
+    """The weeks that have enough known outcomes before them. The calendar bounds their number."""
+    known_by_week = examples.groupBy(week_start(F.date_add("day", 1)).alias("monday")).agg(
+        F.count_if("went_up").alias("rises"), F.count("went_up").alias("outcomes")
+    )
+    weeks = known_by_week.collect()
+    folds = []
+    for monday in sorted(week.monday for week in weeks):
+        past = [week for week in weeks if week.outcomes and timedelta(0) < monday - week.monday <= TRAINING_SPAN]
+        rises, outcomes = sum(week.rises for week in past), sum(week.outcomes for week in past)
+        if len(past) >= MIN_TRAINING_WEEKS and min(rises, outcomes - rises) >= MIN_ROWS_PER_OUTCOME:
+            folds.append(_Fold(monday, outcomes, rises / outcomes))
+    return folds
+
+
+def _fit(examples: DataFrame, fold: _Fold) -> LinearModel:
+    """Fit on the examples whose outcome, which the day after them brings, was known before the fold's Monday."""
+    days_known = F.date_diff(F.lit(fold.monday), F.date_add("day", 1))
+    training = examples.where(days_known.between(1, TRAINING_SPAN.days) & F.col("went_up").isNotNull())
+    regression = LogisticRegression(regParam=PRIOR_ROWS / 4 / fold.outcomes, maxIter=25, tol=1e-8)
     return fit(regression, training.withColumn("label", F.col("went_up").cast("double")), FEATURES)
 
 

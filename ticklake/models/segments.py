@@ -5,8 +5,8 @@ data could give other segments on another cluster.
 """
 
 import json
+import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ MAX_PASSES = 100
 TOLERANCE = 1e-5
 NOISE = 1e-9
 
+Centres = list[list[float]]
+
 
 def coin_features(facts: DataFrame) -> DataFrame:
     """Per coin with enough complete quotes, how widely its price ranged, its size and its turnover, as logarithms."""
@@ -40,43 +42,53 @@ def coin_features(facts: DataFrame) -> DataFrame:
 def coin_segments(facts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each coin's features and its segment. Segments are numbered from 0 by the size of their coins.
 
-    There is one start per feature, with the coins cut at that feature's quantiles. All starts advance
-    together, in one aggregate per pass, and the tightest result wins.
+    There is one start per feature, with the coins cut at that feature's quantiles, and the tightest
+    result wins. Features are scaled to unit variance; a constant one is left out.
     """
     coins = materialize(coin_features(facts))
     fractions = [index / segments for index in range(1, segments)]
-    summary = coins.agg(
-        *[F.struct(F.avg(name), F.stddev_pop(name), F.percentile_approx(name, fractions)).alias(name) for name in FEATURES]
-    ).first()
-    if summary.size[0] is None:
-        return coins.withColumn("segment", F.lit(0))
-
-    scaled = [(F.col(name) - mean) / deviation if deviation > NOISE else F.lit(0.0) for name, (mean, deviation, _) in summary.asDict().items()]
-    points = coins.withColumn("point", F.array(*scaled))
-    cuts = [
-        F.struct(F.lit(0.0).alias("distance"), sum((F.col(name) > cut).cast("int") for cut in quantiles).alias("segment"))
-        for name, (_, _, quantiles) in summary.asDict().items()
-    ]
+    summaries = [F.struct(F.avg(name), F.stddev_pop(name), F.percentile_approx(name, fractions)) for name in FEATURES]
+    coordinates, cuts = [], []
+    for name, (mean, deviation, quantiles) in zip(FEATURES, coins.agg(*summaries).first()):
+        if mean is None:
+            return coins.withColumn("segment", F.lit(0))
+        coordinates.append((F.col(name) - mean) / deviation if deviation > NOISE else F.lit(0.0))
+        segment = sum((F.col(name) > quantile).cast("int") for quantile in quantiles)
+        cuts.append(F.struct(F.lit(0.0).alias("distance"), segment.alias("segment")))
+
+    points = coins.withColumn("point", F.array(*coordinates))
     with cached(points) as stored:
-        starts = [_centres(clusters, segments) for clusters in _clusters(stored, cuts)]
-        costs = [np.inf] * len(starts)
-        for _ in range(MAX_PASSES):
-            found = _clusters(stored, [_nearest(centres) for centres in starts])
-            previous, costs = costs, [sum(cluster.cost for cluster in clusters) for clusters in found]
-            if all(cost >= before * (1 - TOLERANCE) - NOISE for cost, before in zip(costs, previous)):
-                break
-            starts = [_centres(clusters, segments) for clusters in found]
-
-    best = starts[int(np.argmin(np.round(costs, 6)))]
-    by_size = sorted(best, key=lambda centre: (centre[FEATURES.index("size")], centre))
+        centres = _tightest_centres(stored, cuts, segments)
+    by_size = sorted(centres, key=lambda centre: (centre[FEATURES.index("size")], centre))
     return points.select("coin_id", *FEATURES, _nearest(by_size)["segment"].alias("segment"))
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _tightest_centres(points: DataFrame, first_assignments: list[Column], segments: int) -> Centres:
+    """Lloyd's iteration from several starts at once, with one aggregate over the points per pass."""
+    found, costs = _clusters(points, first_assignments), [math.inf] * len(first_assignments)
+    for _ in range(MAX_PASSES):
+        starts = [_next_centres(clusters, segments) for clusters in found]
+        found = _clusters(points, [_nearest(centres) for centres in starts])
+        previous, costs = costs, [sum(cluster.cost for cluster in clusters) for clusters in found]
+        is_improving = any(cost < before * (1 - TOLERANCE) - NOISE for cost, before in zip(costs, previous))
+        can_split = any(len(_next_centres(clusters, segments)) > len(clusters) for clusters in found)
+        if not (is_improving or can_split):
+            break
+    best = min(range(len(starts)), key=lambda start: round(costs[start], 6))
+    return [starts[best][cluster.segment] for cluster in found[best]]
+
+
+def _nearest(centres: Centres) -> Column:
     """The squared ``distance`` from ``point`` to its nearest centre, and that centre's number as ``segment``."""
-    return F.expr(
-        f"array_min(transform(from_json('{json.dumps(centres)}', 'array<array<double>>'), (centre, segment) -> "
-        "struct(aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x) AS distance, segment)))"
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda one, other: (one - other) * (one - other))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    # As one constant, the centres leave the generated code the same from pass to pass.
+    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.array_min(
+        F.transform(constant, lambda centre, index: F.struct(distance(centre).alias("distance"), index.alias("segment")))
     )
 
 
@@ -92,7 +104,7 @@ def _clusters(points: DataFrame, assignments: list[Column]) -> list[list[Row]]:
     return [[cluster for cluster in rows if cluster.start == start] for start in range(len(assignments))]
 
 
-def _centres(clusters: list[Row], segments: int) -> list[list[float]]:
+def _next_centres(clusters: list[Row], segments: int) -> Centres:
     """The clusters' means. An empty segment starts again from the point that is worst served."""
-    outliers = sorted((cluster.farthest for cluster in clusters), reverse=True)
+    outliers = sorted((cluster.farthest for cluster in clusters if cluster.farthest.distance > NOISE), reverse=True)
     return ([cluster.mean for cluster in clusters] + [outlier.point for outlier in outliers])[:segments]

@@ -1,4 +1,4 @@
-"""Joins of a large, skewed table to a table with about one row per key."""
+"""Keeping all cores equally busy where keys or input files would not."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 64
 
+# Less input than the first is not worth a shuffle; with the second per core, the files' own splits suffice.
+SPREAD_FROM_BYTES, SPLIT_BYTES = 256 * 1024, 128 * 1024 * 1024
+
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +36,18 @@ def lookup(
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all cores before a costly step, unless the input is large enough to do that itself.
+
+    A stream's batch is often a single file, or mostly one topic partition, and JSON compresses so
+    well that a few megabytes can be minutes of parsing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or SPREAD_FROM_BYTES <= estimated_bytes(rows) < cores * SPLIT_BYTES:
+        return rows.repartition(cores, *by)
+    return rows
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate, which is huge where it knows nothing."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.operators.joins import lookup
+from ticklake.operators.balancing import lookup
 from ticklake.sources.scratch import materialize, temporary_folder
 
 
@@ -27,8 +27,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
                 break
             halfway = materialize(_large_star(edges), f"{folder}/{step}-large")
             edges = materialize(_small_star(halfway), f"{folder}/{step}-small")
-        roots = materialize(edges.select(F.col("high").alias(node), F.col("low").alias("group_id")))
-    return nodes.join(roots, node, "left").withColumn("group_id", F.coalesce("group_id", node))
+        roots = edges.select(F.col("high").alias(node), F.col("low").alias("group_id"))
+        return materialize(nodes.join(roots, node, "left").withColumn("group_id", F.coalesce("group_id", node)))
 
 
 def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from ticklake.functions.clock import SECOND, period_start
 from ticklake.functions.keys import object_key, routing_key
 from ticklake.functions.reuse import evaluated_once
-from ticklake.functions.strict_json import element_fields, json_elements, json_object, utf8_text
+from ticklake.functions.strict_json import json_object, json_objects, utf8_text
+from ticklake.operators.balancing import lookup, spread
 from ticklake.operators.dedupe import message_key
-from ticklake.operators.joins import lookup
 from ticklake.schemas import NO_FIELDS, SNAPSHOT, TICK, schema
 
 # The tick field that each field of the quote API becomes.
@@ -32,19 +32,17 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     An empty array gives no row. A body that is no JSON array gives one row of nulls with
     ``is_corrupt`` set and the body in ``corrupt_text``, so that failed polls stay countable.
     """
-    parsed = responses.withColumn("elements", evaluated_once(json_elements(F.col("body"))))
-    is_corrupt = F.col("elements").isNull()
-    elements = parsed.where(is_corrupt | (F.size("elements") > 0)).select(
+    parsed = spread(responses, "response_id").withColumn("coins", evaluated_once(json_objects(F.col("body"), SNAPSHOT)))
+    is_corrupt = F.col("coins").isNull()
+    coins = parsed.where(is_corrupt | (F.size("coins") > 0)).select(
         "response_id",
         "fetched_at",
+        F.posexplode_outer("coins").alias("position", "coin"),
         is_corrupt.alias("is_corrupt"),
         F.when(is_corrupt, F.col("body")).alias("corrupt_text"),
-        F.posexplode_outer("elements").alias("position", "element"),
     )
-    coins = elements.withColumn("coin", evaluated_once(element_fields(F.col("element"), SNAPSHOT)))
-    return coins.select(
-        "response_id", "fetched_at", "position", "coin.*", "is_corrupt", "corrupt_text"
-    ).withColumnRenamed("id", "api_id")
+    flat = coins.select("response_id", "fetched_at", "position", "coin.*", "is_corrupt", "corrupt_text")
+    return flat.withColumnRenamed("id", "api_id")
 
 
 def watchlist_filter(coins: DataFrame, watchlist: DataFrame | Collection[str], column: str = "api_id") -> DataFrame:
@@ -97,7 +95,8 @@ def decode_ticks(messages: DataFrame, extra_fields: StructType = NO_FIELDS) -> D
     ``corrupt_text``, or in ``corrupt_bytes`` if it is not even text.
     """
     text = utf8_text("msg_value")
-    decoded = messages.withColumn("tick", evaluated_once(json_object(text, schema(TICK, extra_fields))))
+    tick = evaluated_once(json_object(text, schema(TICK, extra_fields)))
+    decoded = spread(messages, "msg_partition", "msg_offset").withColumn("tick", tick)
     is_corrupt = F.col("tick").isNull()
     return decoded.select(
         "msg_partition",

@@ -18,7 +18,7 @@ def descending_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
     return ranked.select(value, (F.coalesce("_greater", F.lit(0)) + 1).cast("int").alias(rank))
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **fractions: float) -> DataFrame:
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, /, **fractions: float) -> DataFrame:
     """Quantiles of a finite ``value`` per key, interpolated between the two nearest rows.
 
     Spark's ``percentile`` holds all values of a group in one task's memory. Here a histogram over

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import run_stamp
 from ticklake.functions.keys import fact_id
+from ticklake.operators.balancing import lookup
 from ticklake.operators.dedupe import arrival_order, first_per, last_per
-from ticklake.operators.joins import lookup
 from ticklake.schemas import DIM, FACT, MEASURES
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"

@@ -21,6 +21,7 @@ def with_earlier(
     keys: Sequence[str],
     order: Sequence[Column | str],
     slice_of: Column,
+    /,
     **running: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add aggregates over all rows of the same key that come before each row; null for the first row.
@@ -51,6 +52,7 @@ def with_neighbours(
     order: Sequence[Column | str],
     slice_of: Column,
     value: Column,
+    /,
     **offsets: int,
 ) -> DataFrame:
     """Add ``value`` of nearby rows of the same key: ``previous=-1`` is a lag, ``following=1`` a lead.

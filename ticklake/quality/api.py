@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import HOUR, period_start
 from ticklake.functions.keys import normalize_symbol
 from ticklake.functions.reuse import evaluated_once
-from ticklake.functions.strict_json import element_fields, json_elements
+from ticklake.functions.strict_json import json_objects
+from ticklake.operators.balancing import lookup, spread
 from ticklake.operators.components import connected_components
 from ticklake.operators.ingest import flatten_responses
-from ticklake.operators.joins import lookup
 from ticklake.schemas import NUMBER, TEXT, schema
 from ticklake.sources.scratch import materialize
 
@@ -19,10 +19,11 @@ HTTP_OK, HTTP_TOO_MANY_REQUESTS = 200, 429
 def poll_health(responses: DataFrame, width: int = HOUR) -> DataFrame:
     """Per hour, how many polls failed, were no JSON array, were empty or were fine."""
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    polls = responses.select(
+    elements = json_objects(F.col("body"), schema(id=TEXT))
+    polls = spread(responses, "response_id").select(
         period_start("fetched_at", width).alias("hour_start"),
         "http_status",
-        evaluated_once(F.when(succeeded, F.array_size(json_elements(F.col("body"))))).alias("size"),
+        evaluated_once(F.when(succeeded, F.array_size(elements))).alias("size"),
     )
     size = F.col("size")
     return polls.groupBy("hour_start").agg(
@@ -41,9 +42,8 @@ def watchlist_coverage(watchlist: DataFrame, responses: DataFrame) -> DataFrame:
 
     Requests are matched with answers inside each response, so only per-id counts are shuffled.
     """
-    fields = schema(id=TEXT, current_price=NUMBER)
-    coins = F.transform(json_elements(F.col("body")), lambda element: element_fields(element, fields))
-    parsed = responses.withColumn("coins", evaluated_once(F.coalesce(coins, F.array())))
+    coins = json_objects(F.col("body"), schema(id=TEXT, current_price=NUMBER))
+    parsed = spread(responses, "response_id").withColumn("coins", evaluated_once(F.coalesce(coins, F.array())))
 
     def outcome(name: str, ids: Column) -> Column:
         asked = F.array_intersect("requested_ids", ids)
@@ -94,6 +94,6 @@ def identity_groups(responses: DataFrame) -> DataFrame:
     links = lookup(usage, owners, "ticker", "inner", spread_by=["api_id"]).select("api_id", "owner")
     owned = owners.groupBy(F.col("owner").alias("api_id")).agg(F.count(F.lit(1)).alias("tickers"))
     ids = usage.select("api_id").distinct().join(owned, "api_id", "left").fillna({"tickers": 0})
-    members = materialize(connected_components(ids, links))
+    members = connected_components(ids, links)
     sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_coins"), F.sum("tickers").alias("group_tickers"))
     return lookup(members.drop("tickers"), sizes, "group_id", "inner", spread_by=["api_id"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import floor_div
 from ticklake.functions.strict_json import json_field_types, utf8_text
+from ticklake.operators.balancing import spread
 from ticklake.operators.windows import with_neighbours
 from ticklake.schemas import TICK
 
@@ -13,7 +14,8 @@ OFFSETS_PER_SLICE = 100_000
 
 def payload_field_profile(messages: DataFrame) -> DataFrame:
     """Each top-level field and JSON type that messages carry, with its span of time; shows schema drift."""
-    fields = messages.select("broker_ts", F.inline(json_field_types(utf8_text("msg_value"))))
+    described = F.inline(json_field_types(utf8_text("msg_value")))
+    fields = spread(messages, "msg_partition", "msg_offset").select("broker_ts", described)
     profile = fields.groupBy("field", "json_type").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("broker_ts").alias("first_seen"),

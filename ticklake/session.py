@@ -1,7 +1,7 @@
 """Session set-up. The library itself works in any session, whatever its time zone or ANSI mode."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,16 +38,25 @@ def is_local(master: str) -> bool:
     return master.startswith("local")
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core instead of Spark's default of one task per folder.
 
     Bronze and silver have a folder per symbol, and starting a task costs far more than listing one.
     """
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    configured = spark.conf.get(key)
-    spark.conf.set(key, min(int(configured), spark.sparkContext.defaultParallelism))
+    return _setting(spark, key, str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism)))
+
+
+def parallel_folder_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep a small write on all cores. Its cost is in opening a file per folder, not in its bytes."""
+    return _setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, configured)
+        spark.conf.set(key, before)

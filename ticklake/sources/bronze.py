@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ticklake.schemas import BRONZE, NO_FIELDS, TICK, schema
-from ticklake.session import batched_listing
+from ticklake.session import batched_listing, parallel_folder_writes
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
 # Spark's default format would cut arrival times to milliseconds.
@@ -31,7 +31,8 @@ def bronze_source(
 def bronze_sink(ticks: DataFrame, path: str) -> None:
     """Append a batch of ticks."""
     require_no_sink_log(ticks.sparkSession, path)
-    by_symbol_folder(ticks).write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDER_COLUMN).json(path)
+    with parallel_folder_writes(ticks.sparkSession):
+        by_symbol_folder(ticks).write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDER_COLUMN).json(path)
 
 
 def bronze_stream_sink(ticks: DataFrame, path: str) -> DataStreamWriter:

@@ -9,7 +9,7 @@ reads just the days that it touches, however long the history. Facts without a d
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,12 +86,8 @@ class Gold:
         return count
 
     def append_facts(self, facts: DataFrame) -> int:
-        """Append facts and return their number; with none, nothing is written."""
-        with cached(facts.select(*FACT.names)) as rows:
-            count = rows.count()
-            if count:
-                write_facts(rows, self.fact_path)
-        return count
+        """Append facts and return their number; with none, no file is written."""
+        return write_facts(facts, self.fact_path)
 
     def replace_facts(self, facts: DataFrame, days: Collection[str] | None = None) -> None:
         """Make ``facts`` the whole content of the folders of ``days``, or of the table."""
@@ -99,7 +95,15 @@ class Gold:
         rewrite(self.spark, self.fact_path, lambda path: write_facts(facts, path), folders)
 
 
-def write_facts(facts: DataFrame, path: str) -> None:
-    """Append facts to their day folders, sorted by coin so that a query for one coin skips row groups."""
+def write_facts(facts: DataFrame, path: str) -> int:
+    """Append facts to their day folders, sorted by coin so that a query for one coin skips row groups.
+
+    The rows are counted by the writing tasks, so they are computed once and never cached. A
+    partitioned write makes files only for rows, and the success marker is left out.
+    """
+    written = Observation()
     filed = facts.select(*FACT.names).withColumn(DAY_COLUMN, fact_folder()).hint("rebalance", DAY_COLUMN)
-    filed.sortWithinPartitions(DAY_COLUMN, "coin_id").write.mode("append").partitionBy(DAY_COLUMN).parquet(path)
+    ordered = filed.observe(written, F.count(F.lit(1)).alias("rows")).sortWithinPartitions(DAY_COLUMN, "coin_id")
+    writer = ordered.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy(DAY_COLUMN).parquet(path)
+    return written.get.get("rows", 0)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ticklake.functions.keys import folder_name
 from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
-from ticklake.session import batched_listing
+from ticklake.session import batched_listing, parallel_folder_writes
 from ticklake.sources.files import Location
 from ticklake.sources.rewrites import finish_rewrite, require_settled
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
@@ -55,7 +55,8 @@ def silver_sink(silver: DataFrame, path: str) -> None:
     """Append rows to their symbols' folders, in one write."""
     require_no_sink_log(silver.sparkSession, path)
     finish_rewrite(silver.sparkSession, path)
-    by_symbol_folder(silver).write.mode("append").partitionBy(FOLDER_COLUMN).parquet(path)
+    with parallel_folder_writes(silver.sparkSession):
+        by_symbol_folder(silver).write.mode("append").partitionBy(FOLDER_COLUMN).parquet(path)
 
 
 def _read(spark: SparkSession, path: str, columns: StructType, **options: str) -> DataFrame:

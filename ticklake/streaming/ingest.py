@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from ticklake.operators.ingest import decode_ticks, tick_messages
 from ticklake.schemas import NO_FIELDS
+from ticklake.session import parallel_folder_writes
 from ticklake.sources.bronze import bronze_stream_sink
 from ticklake.sources.topic import Topic
 from ticklake.streaming.runner import POLL_INTERVAL, start
@@ -37,4 +38,5 @@ def bronze_stream(
 ) -> StreamingQuery:
     """Land every message of the topic in bronze exactly once, corrupt ones included."""
     ticks = decode_ticks(topic.source(spark), extra_fields)
-    return start(spark, bronze_stream_sink(ticks, bronze_path), checkpoint, every)
+    with parallel_folder_writes(spark):
+        return start(spark, bronze_stream_sink(ticks, bronze_path), checkpoint, every)
