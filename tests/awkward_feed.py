@@ -13,8 +13,30 @@ from tests.rows import at, spelled
 from ticklake.sources import tables
 
 NAN, INF = math.nan, math.inf
-BAD_TIMES = [None, "", "n/a", "2026-04-31T10:15:00.000Z", "2026-04-26T24:00:00Z", "2026-04-25 10:00:00", "2026-04-25T10:00:00.5Z"]
-RAW_SYMBOLS = ["QVX"] * 6 + ["qvx", " QVX ", "q-vx", "QVXß", "0042", "", "--", "a/b:c%", "∞é", "x" * 300, "NEW", "unknown", None]
+BAD_TIMES = [
+    None,
+    "",
+    "n/a",
+    "2026-04-31T10:15:00.000Z",
+    "2026-04-26T24:00:00Z",
+    "2026-04-25 10:00:00",
+    "2026-04-25T10:00:00.5Z",
+]
+RAW_SYMBOLS = ["QVX"] * 6 + [
+    "qvx",
+    " QVX ",
+    "q-vx",
+    "QVXß",
+    "0042",
+    "",
+    "--",
+    "a/b:c%",
+    "∞é",
+    "x" * 300,
+    "NEW",
+    "unknown",
+    None,
+]
 
 
 def write(folder: Path) -> str:
@@ -30,7 +52,9 @@ def write(folder: Path) -> str:
             tables.BRONZE_TICKS: _bronze(chance),
             tables.MESSAGES: _messages(chance),
             tables.RESPONSES: _responses(chance),
-            tables.WATCHED: [{"api_id": name} for name in ("c0", "c1", "c1", "C2", "c3 ", "c4", "c5", "7", "", "never", None)],
+            tables.WATCHED: [
+                {"api_id": name} for name in ("c0", "c1", "c1", "C2", "c3 ", "c4", "c5", "7", "", "never", None)
+            ],
         },
     )
 
@@ -51,7 +75,9 @@ def _facts(chance: random.Random) -> list[dict]:
 
     # A busy coin on a coarse grid of times and prices, so that ties and exact 24-hour distances abound.
     for _ in range(1500):
-        moment = at(days=-chance.randrange(5), minutes=10 * chance.randrange(144), milliseconds=chance.choice([0, 0, 1, -1]))
+        moment = at(
+            days=-chance.randrange(5), minutes=10 * chance.randrange(144), milliseconds=chance.choice([0, 0, 1, -1])
+        )
         price = chance.choice([100.0, 101.0, 102.0, 104.0, 108.0] * 8 + [10.0, 900.0])
         add("QVX", moment, price, circulating_supply=chance.choice([1e7] * 20 + [1.2e7, None, 0.0]))
 
@@ -66,7 +92,9 @@ def _facts(chance: random.Random) -> list[dict]:
             if chance.random() < 0.92:
                 moment = at(days=day - 65, hours=chance.choice([0, 5, 5, 23]))
                 for twin in [coin, "TWIN"] if coin == "W1" else [coin]:
-                    facts.append(rows.fact(twin, spelled(moment), math.exp(level), market_cap_usd=cap, volume_24h_usd=volume))
+                    facts.append(
+                        rows.fact(twin, spelled(moment), math.exp(level), market_cap_usd=cap, volume_24h_usd=volume)
+                    )
     for day in range(60):
         facts.append(rows.fact("PEG", spelled(at(days=day - 65, hours=4)), 0.1))
         # Doubles each day, then wanders once the others have stopped: constant only on the shared days.
@@ -74,10 +102,16 @@ def _facts(chance: random.Random) -> list[dict]:
         facts.append(rows.fact("LATE", spelled(at(days=day - 35, hours=4)), price))
     for year, price in [(1969, 5.0), (1970, 1e-9), (2019, 1e12), (2020, 3.0), (2025, 2.0)]:
         for days in (0, 1, 63, 64, 65, 130):
-            add("OLD", datetime(year, 12, 31, 23, 59, 59, tzinfo=UTC) + timedelta(days=days) - timedelta(days=200), price * (days + 1))
+            add(
+                "OLD",
+                datetime(year, 12, 31, 23, 59, 59, tzinfo=UTC) + timedelta(days=days) - timedelta(days=200),
+                price * (days + 1),
+            )
     add("ONCE", at(days=-3), 7.0)
     facts += [rows.fact("W1", timestamp) for timestamp in BAD_TIMES]
-    facts += [rows.fact("W2", spelled(at(days=-2, hours=hour)), price) for hour, price in enumerate([NAN, INF, 0.0, -1.0])]
+    facts += [
+        rows.fact("W2", spelled(at(days=-2, hours=hour)), price) for hour, price in enumerate([NAN, INF, 0.0, -1.0])
+    ]
     # Facts whose id belongs to another timestamp.
     facts.append(rows.fact("W3", None, fact_id=rows.hashed("W3", "2026-04-25T01:00:00Z")))
     facts.append(rows.fact("W3", "2026-04-25T02:00:00Z", fact_id=rows.hashed("W3", "2026-04-20T02:00:00Z")))
@@ -87,7 +121,11 @@ def _facts(chance: random.Random) -> list[dict]:
 def _silver(chance: random.Random, facts: list[dict]) -> list[dict]:
     stored = [fact for fact in chance.sample(facts, 150) if fact["coin_id"].isascii()]
     quotes = [(fact["coin_id"], fact["timestamp"], fact["price"]) for fact in stored]
-    quotes += [("W3", "2026-04-25T01:00:00Z", 1.0), ("W3", "2026-04-20T02:00:00Z", 2.0), ("W1", "2026-04-26T24:00:00Z", NAN)]
+    quotes += [
+        ("W3", "2026-04-25T01:00:00Z", 1.0),
+        ("W3", "2026-04-20T02:00:00Z", 2.0),
+        ("W1", "2026-04-26T24:00:00Z", NAN),
+    ]
     for _ in range(150):
         moment = at(minutes=20 * chance.randrange(-50, 200))
         timestamp = chance.choice([spelled(moment)] * 8 + [spelled(moment, whole=True), chance.choice(BAD_TIMES)])
@@ -108,12 +146,16 @@ def _silver(chance: random.Random, facts: list[dict]) -> list[dict]:
         )
         silver += [row] * chance.choice([1, 1, 1, 2])
         if chance.random() < 0.2:
-            silver.append(row | {"processed_at": chance.choice(["2026-04-28T00:00:00Z", "2026-04-27T09:00:00.000001Z"])})
+            silver.append(
+                row | {"processed_at": chance.choice(["2026-04-28T00:00:00Z", "2026-04-27T09:00:00.000001Z"])}
+            )
     return silver
 
 
 def _tick_fields(chance: random.Random, arrival: datetime) -> dict:
-    moment = arrival.replace(microsecond=0) - timedelta(seconds=chance.choice([0, 0, 60, 300, 600, 601, -60, 86400 * 40]))
+    moment = arrival.replace(microsecond=0) - timedelta(
+        seconds=chance.choice([0, 0, 60, 300, 600, 601, -60, 86400 * 40])
+    )
     return {
         "name": chance.choice(["Alpha"] * 8 + ["", 'Q"é\n', None]),
         "symbol": chance.choice(RAW_SYMBOLS),
@@ -134,8 +176,25 @@ def _bronze(chance: random.Random) -> list[dict]:
 
 
 def _messages(chance: random.Random) -> list[dict]:
-    corrupt = [None, b"", b"{x", b"[]", b"17", b"null", b'"text"', b"\xff\xfe", b'{"name": "\xff"}', b'{"price": 1} {', b"{}"]
-    odd_fields = [{}] * 6 + [{"price": "1.5"}, {"symbol": 42}, {"venue": "a", "is_stale": True}, {"venue": 1, "is_stale": "true"}]
+    corrupt = [
+        None,
+        b"",
+        b"{x",
+        b"[]",
+        b"17",
+        b"null",
+        b'"text"',
+        b"\xff\xfe",
+        b'{"name": "\xff"}',
+        b'{"price": 1} {',
+        b"{}",
+    ]
+    odd_fields = [{}] * 6 + [
+        {"price": "1.5"},
+        {"symbol": 42},
+        {"venue": "a", "is_stale": True},
+        {"venue": 1, "is_stale": "true"},
+    ]
     odd_fields += [{"Price": [1], "trace": {"price": 1}}, {"volume": True}]
     messages = []
     for partition, offset in [(0, 0), (1, 99_950), (7, 2**32 - 20)]:
@@ -143,19 +202,34 @@ def _messages(chance: random.Random) -> list[dict]:
             offset += chance.choice([1] * 20 + [2, 300_000])
             arrival = at(days=5, minutes=chance.randrange(-40, 40))
             value = rows.payload(**_tick_fields(chance, arrival)) | chance.choice(odd_fields)
-            messages.append(rows.message(offset, chance.choice([value] * 9 + [chance.choice(corrupt)]), partition, broker_ts=arrival))
+            messages.append(
+                rows.message(
+                    offset, chance.choice([value] * 9 + [chance.choice(corrupt)]), partition, broker_ts=arrival
+                )
+            )
     return messages
 
 
 def _responses(chance: random.Random) -> list[dict]:
-    unreadable = [None, "", "<html>\n</html>", '{"fault": {"code": 429}}', '[{"id": "c1"', "[] trailing", "[]", " [\n] "]
+    unreadable = [
+        None,
+        "",
+        "<html>\n</html>",
+        '{"fault": {"code": 429}}',
+        '[{"id": "c1"',
+        "[] trailing",
+        "[]",
+        " [\n] ",
+    ]
     responses = []
     for number in range(150):
         elements = []
         for _ in range(chance.randrange(1, 6)):
             index = chance.randrange(14)
             # Neighbouring ids share tickers, which chains the first ten together.
-            ticker = f"t-{index + chance.randrange(2)}" if index < 10 else chance.choice(["aß", "ass", "--", "é", f"own{index}"])
+            ticker = f"t-{index + chance.randrange(2)}" if index < 10 else chance.choice(
+                ["aß", "ass", "--", "é", f"own{index}"]
+            )
             element = rows.quote(
                 chance.choice([f"c{index}"] * 12 + [7, "", None]),
                 chance.choice([ticker] * 12 + [None, 5]),

@@ -64,7 +64,12 @@ def payload(symbol: str | None = "AAA", price: object = 1.0, timestamp: str | No
 
 
 def quote(api_id: object, symbol: object = "aaa", price: object = 1.0, updated: object = NOON, **more) -> dict:
-    numbers = {"current_price": price, "market_cap": 2200000000001, "total_volume": 5e10, "circulating_supply": 19700000}
+    numbers = {
+        "current_price": price,
+        "market_cap": 2200000000001,
+        "total_volume": 5e10,
+        "circulating_supply": 19700000,
+    }
     return {"id": api_id, "symbol": symbol, "name": "Alpha", "last_updated": updated} | numbers | more
 
 

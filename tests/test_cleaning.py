@@ -16,33 +16,62 @@ RUN = datetime(2026, 5, 5)
 
 
 def test_cleaning_validates_normalises_renames_and_stamps(spark):
-    ticks = [tick(0, "BTC", 110000.0), tick(1, "ETH", -100.0, name=None), tick(2, "sol-123", 200.0), tick(3, "XRP", 0.5)]
+    ticks = [
+        tick(0, "BTC", 110000.0),
+        tick(1, "ETH", -100.0, name=None),
+        tick(2, "sol-123", 200.0),
+        tick(3, "XRP", 0.5),
+    ]
     silver = cleaning.clean_ticks(frame(spark, ticks, BRONZE_TICK), RUN)
     assert_rows(
         silver.select("symbol", "coin_name", "market_cap_usd", "volume_24h_usd", "currency", "source", "processed_at"),
-        [(symbol, "Alpha", 2.2e12 + 1, 5e10, "USD", "coingecko", "2026-05-05T00:00:00.000000Z") for symbol in ("BTC", "SOL123", "XRP")],
+        [
+            (symbol, "Alpha", 2.2e12 + 1, 5e10, "USD", "coingecko", "2026-05-05T00:00:00.000000Z")
+            for symbol in ("BTC", "SOL123", "XRP")
+        ],
     )
 
 
 def test_each_rule_skips_a_tick_on_its_own_and_nothing_else_does(spark):
-    skipped = [tick(0, price=None), tick(1, price=0.0), tick(2, price=-1.0), tick(3, name=None), tick(4, None), tick(5, None, None, name=None)]
+    skipped = [
+        tick(0, price=None),
+        tick(1, price=0.0),
+        tick(2, price=-1.0),
+        tick(3, name=None),
+        tick(4, None),
+        tick(5, None, None, name=None),
+    ]
     kept = [tick(6, price=math.nan), tick(7, "---"), tick(8, name=""), tick(9, timestamp=None), tick(10, volume=None)]
     ticks = frame(spark, skipped + kept, BRONZE_TICK)
     assert_same(cleaning.valid_ticks(ticks), frame(spark, kept, BRONZE_TICK))
-    reasons = ["null_price", "nonpositive_price", "nonpositive_price", "null_name", "null_symbol", "null_name,null_symbol,null_price"]
+    reasons = [
+        "null_price",
+        "nonpositive_price",
+        "nonpositive_price",
+        "null_name",
+        "null_symbol",
+        "null_name,null_symbol,null_price",
+    ]
     assert_rows(cleaning.rejected_ticks(ticks).select("ingest_seq", "reasons"), enumerate(reasons))
 
 
 def test_the_job_reports_its_counts_and_files_silver_by_symbol(spark, tmp_path):
     symbols = ["a-a", "AA", "007", "--", "B", "B", "B", None]
-    bronze_sink(frame(spark, [tick(number, symbol) for number, symbol in enumerate(symbols)], BRONZE_TICK), f"{tmp_path}/bronze")
+    bronze_sink(
+        frame(spark, [tick(number, symbol) for number, symbol in enumerate(symbols)], BRONZE_TICK), f"{tmp_path}/bronze"
+    )
     report = bronze_to_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", RUN, currency="EUR", source="desk")
 
     assert (report.loaded, report.skipped, len(report.sample)) == (7, 1, 5)
     assert {"symbol_key=a-a", "symbol_key=unknown"} <= {path.name for path in (tmp_path / "bronze").iterdir()}
-    assert {"symbol_key=aa", "symbol_key=007", "symbol_key=b"} <= {path.name for path in (tmp_path / "silver").iterdir()}
+    assert {"symbol_key=aa", "symbol_key=007", "symbol_key=b"} <= {
+        path.name for path in (tmp_path / "silver").iterdir()
+    }
     silver = silver_scan(spark, f"{tmp_path}/silver")
-    assert_rows(silver.groupBy("symbol", "currency", "source").count(), [(s, "EUR", "desk", n) for s, n in {"AA": 2, "007": 1, "": 1, "B": 3}.items()])
+    assert_rows(
+        silver.groupBy("symbol", "currency", "source").count(),
+        [(s, "EUR", "desk", n) for s, n in {"AA": 2, "007": 1, "": 1, "B": 3}.items()],
+    )
 
 
 @pytest.mark.parametrize("ticks", [[], [tick(0, price=0.0)]])
@@ -54,7 +83,11 @@ def test_without_a_usable_tick_nothing_is_written(spark, tmp_path, ticks):
 
 def test_bronze_of_one_plain_file_per_tick_can_be_cleaned(spark, tmp_path):
     # The last file is deliberately cut off.
-    files = {"btc/a.json": json.dumps(payload("BTC", 110000)), "btc/b.json": json.dumps(payload("BTC", 0.5, venue="x")), "eth/a.json": '{"name": '}
+    files = {
+        "btc/a.json": json.dumps(payload("BTC", 110000)),
+        "btc/b.json": json.dumps(payload("BTC", 0.5, venue="x")),
+        "eth/a.json": '{"name": ',
+    }
     for name, text in files.items():
         (tmp_path / "bronze" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "bronze" / name).write_text(text)
@@ -77,7 +110,9 @@ def test_a_new_field_leaves_older_silver_files_alone(spark, tmp_path):
 
 
 def test_a_symbol_slice_does_not_open_other_folders(spark, tmp_path):
-    append_cleaned(frame(spark, [tick(0, "AA"), tick(1, "007"), tick(2, "-"), tick(3, "B")], BRONZE_TICK), str(tmp_path))
+    append_cleaned(
+        frame(spark, [tick(0, "AA"), tick(1, "007"), tick(2, "-"), tick(3, "B")], BRONZE_TICK), str(tmp_path)
+    )
     (tmp_path / "symbol_key=b" / "broken.parquet").write_text("made-up bytes that are not Parquet")
     for symbol, numbers in {"aA": [(0,)], "007": [(1,)], "": [(2,)], "7": [], "a-a": []}.items():
         assert_rows(symbol_slice(spark, str(tmp_path), symbol).select("ingest_seq"), numbers)

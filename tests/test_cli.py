@@ -18,7 +18,10 @@ def test_the_commands_take_raw_responses_through_a_lake(spark, tmp_path, capsys)
     main(["publish", *lake, "--format", "text", "--ids", "a", "b", "--once"])
     main(["land", *lake, "--once"])
     main(["bronze-to-gold", *lake, "--run-time", "2026-05-05T00:00:00"])
-    assert_rows(Gold(spark, f"{tmp_path}/gold").facts().select("coin_id", "price", "processed_at"), [("X1", 2.0, "2026-05-05T00:00:00.000000Z")])
+    assert_rows(
+        Gold(spark, f"{tmp_path}/gold").facts().select("coin_id", "price", "processed_at"),
+        [("X1", 2.0, "2026-05-05T00:00:00.000000Z")],
+    )
 
     for command in ("quarantine", "merge-corrections", "update-names"):
         main([command, *lake])
@@ -32,7 +35,19 @@ def test_the_commands_take_raw_responses_through_a_lake(spark, tmp_path, capsys)
 
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp_path):
-    main(["query", "--name", "benchmark_beta", "--data", awkward_dir, "--set", "benchmark=W1", "--output", f"{tmp_path}/out"])
+    main(
+        [
+            "query",
+            "--name",
+            "benchmark_beta",
+            "--data",
+            awkward_dir,
+            "--set",
+            "benchmark=W1",
+            "--output",
+            f"{tmp_path}/out",
+        ]
+    )
     assert_rows(spark.read.parquet(f"{tmp_path}/out").where("coin_id = 'TWIN'").select("beta"), [(1.0,)])
 
 

@@ -17,7 +17,10 @@ def folder(request):
 
 
 def assert_near_quantile(estimate, values, fraction, slack):
-    low, high = (values[min(max(math.ceil(round(p * len(values), 9)), 1), len(values)) - 1] for p in (fraction - slack, fraction + slack))
+    low, high = (
+        values[min(max(math.ceil(round(p * len(values), 9)), 1), len(values)) - 1]
+        for p in (fraction - slack, fraction + slack)
+    )
     assert low <= estimate <= high
 
 
@@ -57,7 +60,9 @@ def test_price_bands_are_within_a_percent_of_rank(spark, folder):
     exact = "SELECT (coin_id, date_trunc('week', quoted_at)::DATE), list_sort(list(price)) FROM quotes GROUP BY 1"
     prices = dict(shared_rows(exact, folder))
     found = rows_of(market.approx_price_bands(spark, folder))
-    assert {(coin, week): quotes for coin, week, quotes, *_ in found} == {key: len(values) for key, values in prices.items()}
+    assert {(coin, week): quotes for coin, week, quotes, *_ in found} == {
+        key: len(values) for key, values in prices.items()
+    }
     for coin, week, _, *estimates in found:
         for estimate, fraction in zip(estimates, (0.05, 0.5, 0.95)):
             assert_near_quantile(estimate, prices[coin, week], fraction, 0.01)
@@ -77,7 +82,9 @@ def test_hot_symbols_are_all_found(spark, folder):
 
 def test_hot_symbols_stand_out_among_more_keys_than_the_sketch_holds(spark):
     number = F.col("id")
-    symbol = F.when(number % 3 == 0, "HOT").when(number % 99 == 1, "warm").when(number % 249 == 2, "mild").otherwise(number.cast("string"))
+    symbol = F.when(number % 3 == 0, "HOT").when(number % 99 == 1, "warm").when(
+        number % 249 == 2, "mild"
+    ).otherwise(number.cast("string"))
     ticks = spark.range(0, 200_000, 1, 8).select(symbol.alias("symbol"))
     counts = dict(ticks.groupBy(F.lower("symbol")).count().where("count > 1").collect())
     counts["all others"] = 200_000 - sum(counts.values())

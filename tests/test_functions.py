@@ -33,7 +33,12 @@ def test_folder_names_are_short_printable_and_distinct(spark):
 
 
 def test_fact_id_hashes_the_text_of_the_timestamp(spark):
-    ids = evaluate(spark, lambda text: keys.fact_id(F.lit("BTC"), text), "string", ["2025-10-29T12:00:00Z", "2025-10-29T12:00:00.000Z", None, ""])
+    ids = evaluate(
+        spark,
+        lambda text: keys.fact_id(F.lit("BTC"), text),
+        "string",
+        ["2025-10-29T12:00:00Z", "2025-10-29T12:00:00.000Z", None, ""],
+    )
     assert ids == [
         "362e935faeb0e0edf36cfbf0a80aa34fd004a34784727824b85a9681dabfc9e6",
         "9146687705c769c96fc9b14bb504d2262b16d121bac06082a2bf8143b71125d7",
@@ -43,29 +48,66 @@ def test_fact_id_hashes_the_text_of_the_timestamp(spark):
 
 
 def test_only_real_dates_get_a_day_folder(spark):
-    texts = ["2026-04-27T99", "2026-04-27", "2026-04-31T00:00:00Z", "2026-4-2", "2026", "0000-00-00T00:00:00Z", "", None]
+    texts = [
+        "2026-04-27T99",
+        "2026-04-27",
+        "2026-04-31T00:00:00Z",
+        "2026-4-2",
+        "2026",
+        "0000-00-00T00:00:00Z",
+        "",
+        None,
+    ]
     assert evaluate(spark, keys.quote_day, "string", texts) == ["2026-04-27"] * 2 + [keys.UNDATED] * 6
 
 
 def test_quote_time_accepts_exactly_two_spellings_of_real_instants(spark):
-    good = {"2026-04-27T12:00:05Z": datetime(2026, 4, 27, 12, 0, 5), "2024-02-29T23:59:59.120Z": datetime(2024, 2, 29, 23, 59, 59, 120000)}
-    bad = ["2026-02-29T00:00:00Z", "2026-04-27T24:00:00Z", "2026-04-27T12:00:60Z", "2026-04-27T12:00:05", "2026-04-27T12:00:05.1Z"]
-    bad += ["2026-04-27T12:00:05+00:00", "2026-04-27T12:00:05Z\n", " 2026-04-27T12:00:05Z", "0000-01-01T00:00:00Z", "", None]
+    good = {
+        "2026-04-27T12:00:05Z": datetime(2026, 4, 27, 12, 0, 5),
+        "2024-02-29T23:59:59.120Z": datetime(2024, 2, 29, 23, 59, 59, 120000),
+    }
+    bad = [
+        "2026-02-29T00:00:00Z",
+        "2026-04-27T24:00:00Z",
+        "2026-04-27T12:00:60Z",
+        "2026-04-27T12:00:05",
+        "2026-04-27T12:00:05.1Z",
+    ]
+    bad += [
+        "2026-04-27T12:00:05+00:00",
+        "2026-04-27T12:00:05Z\n",
+        " 2026-04-27T12:00:05Z",
+        "0000-01-01T00:00:00Z",
+        "",
+        None,
+    ]
     assert evaluate(spark, clock.quote_time, "string", [*good, *bad]) == [*good.values()] + [None] * len(bad)
 
 
 def test_calendar_functions_are_in_utc_also_before_1970_and_at_a_clock_change(spark):
-    moments = [datetime(1969, 12, 31, 23, 59, 59, 999999, UTC), datetime(2026, 4, 4, 14, 0, 0, 1, UTC), datetime(2026, 9, 27, 3, 0, tzinfo=UTC)]
+    moments = [
+        datetime(1969, 12, 31, 23, 59, 59, 999999, UTC),
+        datetime(2026, 4, 4, 14, 0, 0, 1, UTC),
+        datetime(2026, 9, 27, 3, 0, tzinfo=UTC),
+    ]
     assert evaluate(spark, clock.utc_day, "timestamp", moments) == [moment.date() for moment in moments]
-    assert evaluate(spark, clock.iso_stamp, "timestamp", [*moments, None]) == [*[f"{m:%Y-%m-%dT%H:%M:%S.%f}Z" for m in moments], None]
+    assert evaluate(spark, clock.iso_stamp, "timestamp", [*moments, None]) == [
+        *[f"{m:%Y-%m-%dT%H:%M:%S.%f}Z" for m in moments],
+        None,
+    ]
     hours = evaluate(spark, lambda moment: clock.period_start(moment, clock.HOUR), "timestamp", moments)
     assert hours == [moment.replace(minute=0, second=0, microsecond=0, tzinfo=None) for moment in moments]
-    assert evaluate(spark, clock.week_start, "date", [date(2026, 4, 26), date(2026, 4, 27)]) == [date(2026, 4, 20), date(2026, 4, 27)]
+    assert evaluate(spark, clock.week_start, "date", [date(2026, 4, 26), date(2026, 4, 27)]) == [
+        date(2026, 4, 20),
+        date(2026, 4, 27),
+    ]
 
 
 def test_object_key_cuts_the_arrival_to_the_second(spark):
     arrival = datetime(2025, 10, 30, 12, 0, 0, 999999, UTC)
-    assert evaluate(spark, lambda moment: keys.object_key(F.lit("BTC"), moment), "timestamp", [arrival]) == ["bronze/btc/2025-10-30_12-00-00.json"]
+    assert evaluate(spark, lambda moment: keys.object_key(F.lit("BTC"), moment), "timestamp", [arrival]) == [
+        "bronze/btc/2025-10-30_12-00-00.json"
+    ]
 
 
 @pytest.mark.parametrize("run_ts", [datetime(2026, 5, 5), datetime(2026, 5, 5, 2, tzinfo=timezone(timedelta(hours=2)))])

@@ -32,7 +32,10 @@ def load(gold, rows):
 def test_the_first_load_writes_both_tables_and_a_second_nothing(spark, tmp_path, gold):
     silver_sink(frame(spark, SILVER, SILVER_TICK), f"{tmp_path}/silver")
     assert silver_to_gold(spark, f"{tmp_path}/silver", gold.root, RUN) == LoadReport(3, 2, 3, 0, 0)
-    assert_rows(gold.coins(), [(symbol, "Alpha", symbol, "feed", "USD", "2026-05-05T01:00:00.000000Z") for symbol in ("BTC", "ETH")])
+    assert_rows(
+        gold.coins(),
+        [(symbol, "Alpha", symbol, "feed", "USD", "2026-05-05T01:00:00.000000Z") for symbol in ("BTC", "ETH")],
+    )
     assert_rows(gold.facts().select("fact_id"), [(hashed(row["symbol"], row["timestamp"]),) for row in SILVER])
     assert spark.read.parquet(gold.dim_path).schema == DIM
     assert spark.read.parquet(gold.fact_path).drop("quote_day").schema == FACT
@@ -47,7 +50,10 @@ def test_a_load_adds_only_what_is_new_and_changes_nothing_stored(spark, gold):
     gold.append_facts(frame(spark, [fact("BTC", NOON, 9.0)], FACT))
     assert load(gold, SILVER) == LoadReport(3, 1, 2)
     assert_rows(gold.coins().select("symbol", "coin_name"), [("BTC", "Old name"), ("ETH", "Alpha")])
-    assert_rows(gold.facts().select("coin_id", "timestamp", "price"), [("BTC", NOON, 9.0), ("ETH", NOON, 4000.0), ("BTC", LATER, 110500.0)])
+    assert_rows(
+        gold.facts().select("coin_id", "timestamp", "price"),
+        [("BTC", NOON, 9.0), ("ETH", NOON, 4000.0), ("BTC", LATER, 110500.0)],
+    )
 
 
 def test_the_first_arrival_wins_and_timestamps_compare_as_text(spark):
@@ -122,4 +128,6 @@ def test_an_unpartitioned_gold_is_refused_until_it_is_partitioned(spark, gold):
 def test_a_rerun_from_bronze_adds_nothing_to_gold(spark, tmp_path, gold):
     bronze_sink(frame(spark, [tick(0), tick(1), tick(2, price=None)], BRONZE_TICK), f"{tmp_path}/bronze")
     runs = [bronze_to_gold(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", gold.root) for _ in range(2)]
-    assert [(cleaning.loaded, cleaning.skipped, load.new_fact_rows) for cleaning, load in runs] == [(2, 1, 1), (2, 1, 0)]
+    assert [
+        (cleaning.loaded, cleaning.skipped, load.new_fact_rows) for cleaning, load in runs
+    ] == [(2, 1, 1), (2, 1, 0)]

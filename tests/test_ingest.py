@@ -42,7 +42,10 @@ def test_the_watchlist_may_name_another_column(spark):
 
 def test_unreadable_responses_keep_their_text(spark):
     coins = ingest.flatten_responses(frame(spark, [response(1, "<html>"), response(2, [None])], RESPONSE))
-    assert_rows(coins.select("response_id", "position", "is_corrupt", "corrupt_text"), [(1, None, True, "<html>"), (2, 0, False, None)])
+    assert_rows(
+        coins.select("response_id", "position", "is_corrupt", "corrupt_text"),
+        [(1, None, True, "<html>"), (2, 0, False, None)],
+    )
 
 
 def test_decoding_undoes_encoding(spark, awkward_dir):
@@ -56,14 +59,25 @@ def test_corrupt_messages_keep_their_text_or_bytes(spark):
     ticks = ingest.decode_ticks(frame(spark, [message(offset, value) for offset, value in enumerate(values)], MESSAGE))
     assert_rows(
         ticks.select("ingest_seq", "symbol", "is_corrupt", "corrupt_text", "corrupt_bytes"),
-        [(0, "AAA", False, None, None), (1, None, True, "{x", None), (2, None, True, None, b"\xff\xfe"), (3, None, True, None, None)],
+        [
+            (0, "AAA", False, None, None),
+            (1, None, True, "{x", None),
+            (2, None, True, None, b"\xff\xfe"),
+            (3, None, True, None, None),
+        ],
     )
 
 
 def test_the_later_tick_of_a_second_would_overwrite_the_earlier(spark):
-    ticks = [tick(1, "BTC", ingest_ts=at(0.9)), tick(2, "btc", 2.0, ingest_ts=at(0.1)), tick(1, "BTC", ingest_ts=at(0.9))]
+    ticks = [
+        tick(1, "BTC", ingest_ts=at(0.9)),
+        tick(2, "btc", 2.0, ingest_ts=at(0.1)),
+        tick(1, "BTC", ingest_ts=at(0.9)),
+    ]
     survivors = ingest.last_write_wins(frame(spark, ticks, BRONZE_TICK))
-    assert_rows(survivors.select("object_key", "price", "overwritten"), [("bronze/btc/2026-04-27_00-00-00.json", 2.0, 1)])
+    assert_rows(
+        survivors.select("object_key", "price", "overwritten"), [("bronze/btc/2026-04-27_00-00-00.json", 2.0, 1)]
+    )
 
 
 def test_kafka_records_map_to_messages_and_back(spark):

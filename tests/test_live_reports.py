@@ -46,7 +46,9 @@ def test_rows_may_come_in_any_order(spark, awkward_dir, tmp_path, name, source,
 @pytest.mark.parametrize("name", ["stream_price_jumps", "stream_new_listings"])
 def test_rows_in_arrival_order_may_be_cut_anywhere(spark, awkward_dir, tmp_path, name):
     listings = partial(monitors.new_listing_stream, coins=read_table(spark, awkward_dir, COINS))
-    stream, table = (prices.price_jump_stream, prices.jump_table) if "jumps" in name else (listings, monitors.listing_table)
+    stream, table = (prices.price_jump_stream, prices.jump_table) if "jumps" in name else (
+        listings, monitors.listing_table
+    )
     rows, arrival = read_table(spark, awkward_dir, BRONZE_TICKS), F.col("ingest_ts")
     cuts = [at(), at(hours=20, minutes=4), at(hours=25), at(days=9)]
     deliveries = [rows.where((arrival >= start) & (arrival < end)) for start, end in zip(cuts, cuts[1:])]
@@ -56,27 +58,46 @@ def test_rows_in_arrival_order_may_be_cut_anywhere(spark, awkward_dir, tmp_path,
 def test_an_earlier_arrival_that_comes_later_withdraws_a_high(spark, tmp_path):
     first = [message(5, payload(price=9.0)), message(6, payload(price=2.0, timestamp="2026-04-27T12:04:59.999Z"))]
     deliveries = [frame(spark, rows, MESSAGE) for rows in (first, [message(1, payload(price=1.0))])]
-    assert_rows(feed(tmp_path, prices.candle_stream, prices.candle_table, deliveries), [("AAA", at(hours=12), 1.0, 2.0, 1.0, 2.0, 2)])
+    assert_rows(
+        feed(tmp_path, prices.candle_stream, prices.candle_table, deliveries),
+        [("AAA", at(hours=12), 1.0, 2.0, 1.0, 2.0, 2)],
+    )
 
 
 def test_a_late_tick_joins_two_sessions_and_partitions_count_apart(spark, tmp_path):
     first = [tick(0, msg_partition=0), tick(600, msg_partition=0), tick(901, msg_partition=0)]
     late = [tick(300, msg_partition=0), tick(600, msg_partition=0), tick(600, msg_partition=1)]
-    sessions = feed(tmp_path, monitors.feed_session_stream, monitors.session_table, [frame(spark, rows, BRONZE) for rows in (first, late)])
+    sessions = feed(
+        tmp_path,
+        monitors.feed_session_stream,
+        monitors.session_table,
+        [frame(spark, rows, BRONZE) for rows in (first, late)],
+    )
     assert_rows(sessions, [("AAA", at(0), at(600), 4), ("AAA", at(901), at(901), 1)])
 
 
 def test_a_stop_between_the_alerts_and_the_remembered_quote_repeats_no_alert(spark, tmp_path):
-    ticks = [tick(second, price=price, timestamp=f"2026-04-27T12:00:0{second}Z") for second, price in enumerate([100.0, 110.0, 111.0, 90.0])]
+    ticks = [
+        tick(second, price=price, timestamp=f"2026-04-27T12:00:0{second}Z")
+        for second, price in enumerate([100.0, 110.0, 111.0, 90.0])
+    ]
     run = partial(feed, tmp_path, prices.price_jump_stream, prices.jump_table)
     run([frame(spark, ticks[:2], BRONZE_TICK)], repeat_at=0)
     (tmp_path / "live/last_accepted_quotes/batch_id=0").rename(tmp_path / "never-written")
-    assert_rows(run([frame(spark, ticks[2:], BRONZE_TICK)]).select("ingest_seq", "previous_price"), [(1, 100.0), (3, 111.0)])
+    assert_rows(
+        run([frame(spark, ticks[2:], BRONZE_TICK)]).select("ingest_seq", "previous_price"), [(1, 100.0), (3, 111.0)]
+    )
 
 
 def test_a_batch_table_upserts_removes_and_merges_its_folders(spark, tmp_path):
     table = BatchTable(str(tmp_path), schema(key=TEXT, value=LONG), ("key",), max_folders=3)
-    batches = [[("a", 0, False), ("b", 0, False)], [("a", 1, False)], [("b", 0, True)], [("c", 3, False)], [("a", 4, False)]]
+    batches = [
+        [("a", 0, False), ("b", 0, False)],
+        [("a", 1, False)],
+        [("b", 0, True)],
+        [("c", 3, False)],
+        [("a", 4, False)],
+    ]
     for number, rows in enumerate(batches):
         table.commit(spark.createDataFrame(rows, "key string, value long, is_removed boolean"), number)
     table.commit(spark.createDataFrame([("a", 99)], "key string, value long"), 4)

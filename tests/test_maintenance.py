@@ -85,8 +85,15 @@ def test_compaction_keeps_each_message_once_with_all_its_columns(spark, tmp_path
     assert compact_silver(spark, str(tmp_path)) == RewriteReport(4, 4)
     stamp = first[0]["processed_at"]
     assert_rows(
-        silver_scan(spark, str(tmp_path), extra).select("msg_partition", "ingest_seq", "symbol", "processed_at", "venue"),
-        [(0, 1, "AAA", stamp, None), (1, 1, "AAA", stamp, None), (None, 2, "", stamp, None), (None, 3, "AAA", stamp, "x")],
+        silver_scan(spark, str(tmp_path), extra).select(
+            "msg_partition", "ingest_seq", "symbol", "processed_at", "venue"
+        ),
+        [
+            (0, 1, "AAA", stamp, None),
+            (1, 1, "AAA", stamp, None),
+            (None, 2, "", stamp, None),
+            (None, 3, "AAA", stamp, "x"),
+        ],
     )
     assert len(list(tmp_path.glob("symbol_key=aaa/*.parquet"))) == 1
 
@@ -99,7 +106,10 @@ def test_a_backfill_replaces_its_days_and_touches_no_other(spark, gold, monkeypa
         backfill_days(silver, gold, date(2026, 4, 24), date(2026, 4, 25))
 
     assert backfill_days(silver, gold, date(2026, 4, 24), date(2026, 4, 25)) == RewriteReport(1, 1)
-    assert_rows(gold.facts().select("coin_id", "timestamp"), [("AAA", DAYS[0]), ("NEW", DAYS[1]), ("AAA", DAYS[3]), ("AAA", None)])
+    assert_rows(
+        gold.facts().select("coin_id", "timestamp"),
+        [("AAA", DAYS[0]), ("NEW", DAYS[1]), ("AAA", DAYS[3]), ("AAA", None)],
+    )
     assert_rows(gold.coins().select("symbol"), [("NEW",)])
     assert others.items() <= files_below(gold.fact_path).items()
 
@@ -111,7 +121,11 @@ def test_a_backfill_needs_a_range(spark, gold):
 
 def test_a_merge_that_stopped_is_finished_by_a_rerun_and_then_changes_nothing(spark, gold, monkeypatch):
     same = {"market_cap_usd": 1e7, "volume_24h_usd": 1e5, "circulating_supply": 1e7}
-    rows = [cleaned(0, price=2.0, timestamp=DAYS[1]), cleaned(1, price=3.0, timestamp=DAYS[1]), cleaned(2, timestamp=DAYS[2], **same)]
+    rows = [
+        cleaned(0, price=2.0, timestamp=DAYS[1]),
+        cleaned(1, price=3.0, timestamp=DAYS[1]),
+        cleaned(2, timestamp=DAYS[2], **same),
+    ]
     silver = frame(spark, [*rows, cleaned(3, "NEW", 4.0, DAYS[2])], SILVER_TICK)
     untouched = files_below(f"{gold.fact_path}/quote_day=2026-04-25")
     with monkeypatch.context() as patch, pytest.raises(Stop):

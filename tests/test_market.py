@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same, rows_of, shared_rows, stated
 from tests.rows import at, fact, frame, spelled
-from ticklake.market import comovement, overview, series
+from ticklake.market import comovement, overview, paths, smoothing
 from ticklake.operators.correlation import strongest_peers
 from ticklake.schemas import FACT
 from ticklake.sources.tables import FACTS, read_table
@@ -27,8 +27,16 @@ def test_peers_and_groups_do_not_depend_on_the_block_size(facts, awkward_dir):
 def test_a_series_that_is_constant_on_the_shared_days_has_no_peer(spark):
     chance = np.random.default_rng(0)
     wavy = chance.normal(size=30)
-    values = {"short": wavy[:10], "flat_at_first": [0.1] * 10 + list(wavy[10:]), "faint_at_first": list(5 + 1e-9 * wavy[:10]) + list(wavy[10:])}
-    points = [(name, date(2026, 1, 1) + timedelta(days=day), float(value)) for name, row in values.items() for day, value in enumerate(row)]
+    values = {
+        "short": wavy[:10],
+        "flat_at_first": [0.1] * 10 + list(wavy[10:]),
+        "faint_at_first": list(5 + 1e-9 * wavy[:10]) + list(wavy[10:]),
+    }
+    points = [
+        (name, date(2026, 1, 1) + timedelta(days=day), float(value))
+        for name, row in values.items()
+        for day, value in enumerate(row)
+    ]
     peers = strongest_peers(spark.createDataFrame(points, "id string, day date, value double"), peers=3, min_days=10)
     assert_rows(peers.where("id = 'short'").select("peer_id", F.round("correlation", 6)), [("faint_at_first", 1.0)])
 
@@ -47,22 +55,26 @@ def test_the_market_factor_equals_the_direct_eigenvector(spark, request, data):
     eigenvalues, eigenvectors = np.linalg.eigh(z @ z.T)
     loadings = eigenvectors[:, -1] * np.sign(eigenvectors[:, -1].sum())
 
-    expected = [(name, float(loading), float(eigenvalues[-1] / (z**2).sum())) for (name, _, _), loading in zip(coins, loadings)]
+    expected = [
+        (name, float(loading), float(eigenvalues[-1] / (z**2).sum())) for (name, _, _), loading in zip(coins, loadings)
+    ]
     assert_rows(comovement.market_factor(read_table(spark, folder, FACTS)), expected)
 
 
 def test_the_average_equals_the_recurrence_for_a_short_half_life(facts, awkward_dir):
     expected, last = [], {}
-    for fact_id, coin, moment, price in shared_rows("SELECT fact_id, coin_id, quoted_at, price FROM quotes ORDER BY 3, 1", awkward_dir):
+    for fact_id, coin, moment, price in shared_rows(
+        "SELECT fact_id, coin_id, quoted_at, price FROM quotes ORDER BY 3, 1", awkward_dir
+    ):
         before, ema = last.get(coin, (moment, price))
         weight = 0.5 ** ((moment - before) / timedelta(hours=1))
         last[coin] = moment, weight * ema + (1 - weight) * price
         expected.append((fact_id, last[coin][1]))
-    assert_rows(series.price_ema(facts, half_life_hours=1).select("fact_id", "ema"), expected)
+    assert_rows(smoothing.price_ema(facts, half_life_hours=1).select("fact_id", "ema"), expected)
 
 
 def test_the_average_of_a_constant_price_is_exactly_that_price(facts):
-    assert rows_of(series.price_ema(facts).where("coin_id = 'PEG'").select("ema").distinct()) == [(0.1,)]
+    assert rows_of(smoothing.price_ema(facts).where("coin_id = 'PEG'").select("ema").distinct()) == [(0.1,)]
 
 
 @pytest.mark.parametrize("hours", [1, 3])
@@ -71,18 +83,22 @@ def test_a_shorter_trailing_range_equals_the_plain_frame(facts, awkward_dir, hou
         SELECT fact_id, max(price) OVER w, min(price) OVER w, count(*) OVER w FROM quotes
         WINDOW w AS (PARTITION BY coin_id ORDER BY epoch_ms(quoted_at) RANGE {hours * 3_600_000 - 1} PRECEDING)
     """
-    assert_rows(series.trailing_range(facts, hours).drop("coin_id", "quoted_at", "price"), shared_rows(plain, awkward_dir))
+    assert_rows(
+        paths.trailing_range(facts, hours).drop("coin_id", "quoted_at", "price"), shared_rows(plain, awkward_dir)
+    )
 
 
 def test_a_return_to_exactly_the_peak_is_a_recovery_but_no_new_peak(spark):
     prices = [10.0, 9.0, 10.0, 5.0, 7.0, 10.0, 5.0, 12.0]
     facts = frame(spark, [fact("A", spelled(at(minutes=40 * step)), price) for step, price in enumerate(prices)], FACT)
-    assert_rows(series.max_drawdown(facts), [("A", 0.5, at(0), 10.0, at(minutes=120), 5.0, at(minutes=200))])
+    assert_rows(paths.max_drawdown(facts), [("A", 0.5, at(0), 10.0, at(minutes=120), 5.0, at(minutes=200))])
 
 
 @pytest.mark.parametrize("max_weight", [0.15, 0.2, 0.5])
 def test_capped_weights_add_up_to_one(facts, max_weight):
-    days = overview.capped_weights(facts, max_weight).groupBy("day").agg(F.sum("weight"), F.max("weight"), F.count("weight"))
+    days = overview.capped_weights(facts, max_weight).groupBy("day").agg(
+        F.sum("weight"), F.max("weight"), F.count("weight")
+    )
     for _, total, greatest, coins in rows_of(days):
         assert total == pytest.approx(1)
         assert greatest <= max(max_weight, 1 / coins)

@@ -40,7 +40,9 @@ def test_the_volume_forecast_beats_the_previous_day(facts, sample_dir):
     """
     assert_rows(result.rows.drop("forecast"), shared_rows(pairs, sample_dir))
     actual, baseline, forecast = np.array(rows_of(result.rows.select("actual", "baseline", "forecast"))).T
-    assert (result.error, result.baseline_error) == pytest.approx([np.sqrt(np.mean((actual - guess) ** 2)) for guess in (forecast, baseline)])
+    assert (result.error, result.baseline_error) == pytest.approx(
+        [np.sqrt(np.mean((actual - guess) ** 2)) for guess in (forecast, baseline)]
+    )
     assert result.error <= 0.95 * result.baseline_error
 
 
@@ -54,14 +56,21 @@ def test_the_volatility_forecast_beats_the_median_move(facts, sample_dir):
     assert_rows(result.rows.drop("forecast"), shared_rows(moves, sample_dir))
     [(median,)] = shared_rows("SELECT median(abs(r)) FROM log_returns WHERE day < '2026-04-13'", sample_dir)
     actual, forecast = np.array(rows_of(result.rows.select("actual", "forecast"))).T
-    assert (result.error, result.baseline_error) == pytest.approx([np.mean(np.abs(actual - guess)) for guess in (forecast, median)])
+    assert (result.error, result.baseline_error) == pytest.approx(
+        [np.mean(np.abs(actual - guess)) for guess in (forecast, median)]
+    )
     assert result.error <= 0.97 * result.baseline_error and forecast.min() >= 0
 
 
 @pytest.mark.parametrize("forecast", [forecasts.forecast_volume, forecasts.forecast_volatility])
 def test_a_forecast_depends_neither_on_later_quotes_nor_on_partitioning(facts, forecast):
     variants = (facts, changed_from(facts, "2026-04-16").repartition(5))
-    assert_same(*[forecast(rows, FIRST_TEST_DAY).rows.where("day <= '2026-04-16'").select("coin_id", "day", "forecast") for rows in variants])
+    assert_same(
+        *[
+            forecast(rows, FIRST_TEST_DAY).rows.where("day <= '2026-04-16'").select("coin_id", "day", "forecast")
+            for rows in variants
+        ]
+    )
 
 
 @pytest.mark.parametrize("forecast", [forecasts.forecast_volume, forecasts.forecast_volatility])
@@ -86,7 +95,9 @@ def test_the_direction_forecast_learns_momentum_from_the_past_only(spark):
     assert overall.hit_rate > 0.65 and overall.brier < 0.9 * overall.base_rate_brier
     assert_rows(found.where("went_up IS NULL").groupBy("day").count(), [(at(days=34).date(), 25)])
     variants = (found, direction.forecast_direction(changed_from(facts, "2026-05-27")))
-    assert_same(*[rows.where("day < '2026-05-27'").select("coin_id", "day", F.round("probability_up", 6)) for rows in variants])
+    assert_same(
+        *[rows.where("day < '2026-05-27'").select("coin_id", "day", F.round("probability_up", 6)) for rows in variants]
+    )
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
@@ -117,8 +128,14 @@ def test_segments_are_tight_and_repeatable(spark, request, data):
 
 @pytest.mark.parametrize("sizes, expected", [([1] * 9 + [2, 3, 4], 4), ([1, 1, 2], 2), ([1], 1)])
 def test_there_are_as_many_segments_as_the_coins_allow(spark, sizes, expected):
-    rows = [fact(f"C{name}", spelled(at(step)), market_cap_usd=10.0**size, volume_24h_usd=10.0**size) for name, size in enumerate(sizes) for step in range(10)]
-    assert rows_of(segments.coin_segments(frame(spark, rows, FACT)).select("segment").distinct()) == [(number,) for number in range(expected)]
+    rows = [
+        fact(f"C{name}", spelled(at(step)), market_cap_usd=10.0**size, volume_24h_usd=10.0**size)
+        for name, size in enumerate(sizes)
+        for step in range(10)
+    ]
+    assert rows_of(segments.coin_segments(frame(spark, rows, FACT)).select("segment").distinct()) == [
+        (number,) for number in range(expected)
+    ]
 
 
 def test_planted_anomalies_are_found_and_named(spark):
@@ -130,12 +147,31 @@ def test_planted_anomalies_are_found_and_named(spark):
     def incoming(number, symbol="AAA", price_factor=1.0, cap_factor=1.0, volume_factor=1.0, delay=None):
         price = near(100, 0.02) * price_factor
         quoted = spelled(at(number - (delay or near(30, 0.3))))
-        return tick(number, symbol, price, quoted, market_cap=price * 1e7 * cap_factor, volume=near(1e5, 0.2) * volume_factor, circulating_supply=1e7)
+        return tick(
+            number,
+            symbol,
+            price,
+            quoted,
+            market_cap=price * 1e7 * cap_factor,
+            volume=near(1e5, 0.2) * volume_factor,
+            circulating_supply=1e7,
+        )
 
-    history = [fact("AAA", spelled(at(days=-day)), near(100, 0.02), volume_24h_usd=near(1e5, 0.2)) for day in range(1, 40)]
+    history = [
+        fact("AAA", spelled(at(days=-day)), near(100, 0.02), volume_24h_usd=near(1e5, 0.2)) for day in range(1, 40)
+    ]
     history.append(fact("AAA", spelled(at(days=-1, hours=1)), 1000.0))
-    planted = [incoming(0, price_factor=3), incoming(1, cap_factor=2), incoming(2, volume_factor=50), incoming(3, delay=86400)]
-    ordinary = [*map(incoming, range(4, 200)), incoming(200, "NEW"), tick(201, price=math.nan, timestamp=None, market_cap=None, volume=0.0)]
+    planted = [
+        incoming(0, price_factor=3),
+        incoming(1, cap_factor=2),
+        incoming(2, volume_factor=50),
+        incoming(3, delay=86400),
+    ]
+    ordinary = [
+        *map(incoming, range(4, 200)),
+        incoming(200, "NEW"),
+        tick(201, price=math.nan, timestamp=None, market_cap=None, volume=0.0),
+    ]
     scores = anomalies.score_ticks(frame(spark, planted + ordinary * 2, BRONZE_TICK), frame(spark, history, FACT))
 
     assert_rows(scores.where("is_anomaly").select("ingest_seq", "main_deviation"), enumerate(anomalies.DEVIATIONS))

@@ -14,9 +14,22 @@ from ticklake.sources.gold import Gold
 from ticklake.sources.scratch import shared_folder, temporary_folder
 from ticklake.sources.tables import COINS, FACTS, read_table
 
-PER_QUOTE = [market.trailing_24h_range, market.price_ema, market.max_drawdown, market.supply_changes, market.twap_daily, health.price_spikes]
+PER_QUOTE = [
+    market.trailing_24h_range,
+    market.price_ema,
+    market.max_drawdown,
+    market.supply_changes,
+    market.twap_daily,
+    health.price_spikes,
+]
 OTHERS = [
-    *[loads.facts_from_bronze, loads.snapshot_scan, loads.gold_load_counts, health.stale_coins, health.ingest_lag_hourly],
+    *[
+        loads.facts_from_bronze,
+        loads.snapshot_scan,
+        loads.gold_load_counts,
+        health.stale_coins,
+        health.ingest_lag_hourly,
+    ],
     *[health.watchlist_coverage, market.cross_rates, market.market_dominance_daily, market.capped_index_weights],
 ]
 
@@ -46,7 +59,9 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters(spark, awkward_d
 def test_a_load_reads_only_the_ids_of_the_touched_days(spark, tmp_path):
     gold = Gold(spark, str(tmp_path))
     gold.append_facts(frame(spark, [fact("A", NOON)], FACT))
-    text = plan(star.new_fact_rows(star.candidate_facts(frame(spark, [cleaned(0)], SILVER_TICK)), gold.facts(["2026-04-27"])))
+    text = plan(
+        star.new_fact_rows(star.candidate_facts(frame(spark, [cleaned(0)], SILVER_TICK)), gold.facts(["2026-04-27"]))
+    )
     assert "ReadSchema: struct<fact_id:string>" in text
     assert re.search(r"PartitionFilters: .*quote_day", text)
 

@@ -41,12 +41,16 @@ def test_earlier_aggregates_equal_the_plain_window(rows, width):
 @pytest.mark.parametrize("width", [4, 25, 10_000])
 def test_neighbours_equal_the_plain_window(rows, width, offsets):
     plain = rows.withColumns({name: F.lead("value", offset).over(in_order()) for name, offset in offsets.items()})
-    assert_same(with_neighbours(rows, ["key"], ["step"], F.floor(F.col("step") / width), F.col("value"), **offsets), plain)
+    assert_same(
+        with_neighbours(rows, ["key"], ["step"], F.floor(F.col("step") / width), F.col("value"), **offsets), plain
+    )
 
 
 def test_first_and_last_rows_equal_the_plain_window(rows):
     for choose, order in ((first_per, F.asc("step")), (last_per, F.desc("step"))):
-        plain = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(order))).where("n = 1").drop("n")
+        plain = rows.withColumn(
+            "n", F.row_number().over(Window.partitionBy("key").orderBy(order))
+        ).where("n = 1").drop("n")
         assert_same(choose(rows, ["key"], ["step"]), plain)
 
 

@@ -10,22 +10,89 @@ from ticklake.functions.strict_json import json_field_types, json_object, json_o
 from ticklake.schemas import FLAG, NUMBER, TEXT, schema
 
 FIELDS = schema(name=TEXT, price=NUMBER, end=FLAG)
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    dict: "object",
+    list: "array",
+    type(None): "null",
+}
 
 TRICKY = [
-    *["", " ", "null", "17", '"text"', "{}", "[]", " {\n} ", '{"price": 1,}', "{'price': 1}", '{"price": NaN}', '{"price": 01}'],
-    *['{"price": 1} x', '{"price": 1}{"price": 2}', '{"price": 1},{"end": 1}]', '[1] x', '[1],["end"]]', '{"price": 1}]'],
-    *['{"price": "1"}', '{"price": "NaN"}', '{"price": true}', '{"name": 42}', '{"name": "42"}', '{"name": {"a": 1}}', '{"end": "true"}'],
-    *['{"price": 1, "price": 2}', '{"name": "a", "name": 1}', '{"x": {"k": 1, "k": 2}, "name": "b"}', '{"Name": "a", "sname": "b"}'],
-    *['{"price": 1, "price": "2"}', '{"name": 1, "name": "a"}', '{"name": "true", "price": -0.0}', '{"name": "[x]"}', '{"price": 1e400}'],
-    *['{"name": 1e400, "price": -1e400}', '{"price": 1}]}', '{"flaw": "x", "is_whole": false}', '[{"price": 1}, null]', '[[{"price": 1}]]'],
-    *['{"name": "a\tb"}', '{"name": "\\x"}', '{"name": "$1 \\\\ \\" \\u00e9 😀"}', '{"name": "' + "long \\n" * 20_000 + '"}'],
-    *['[null, 1, "{\\"price\\": 1}", [{"price": 1}], {"price": 2, "name": ""}]', '[{"price": 1}, {"price": ', '[""]', '[{"name": 7}]'],
+    *[
+        "",
+        " ",
+        "null",
+        "17",
+        '"text"',
+        "{}",
+        "[]",
+        " {\n} ",
+        '{"price": 1,}',
+        "{'price': 1}",
+        '{"price": NaN}',
+        '{"price": 01}',
+    ],
+    *[
+        '{"price": 1} x',
+        '{"price": 1}{"price": 2}',
+        '{"price": 1},{"end": 1}]',
+        '[1] x',
+        '[1],["end"]]',
+        '{"price": 1}]',
+    ],
+    *[
+        '{"price": "1"}',
+        '{"price": "NaN"}',
+        '{"price": true}',
+        '{"name": 42}',
+        '{"name": "42"}',
+        '{"name": {"a": 1}}',
+        '{"end": "true"}',
+    ],
+    *[
+        '{"price": 1, "price": 2}',
+        '{"name": "a", "name": 1}',
+        '{"x": {"k": 1, "k": 2}, "name": "b"}',
+        '{"Name": "a", "sname": "b"}',
+    ],
+    *[
+        '{"price": 1, "price": "2"}',
+        '{"name": 1, "name": "a"}',
+        '{"name": "true", "price": -0.0}',
+        '{"name": "[x]"}',
+        '{"price": 1e400}',
+    ],
+    *[
+        '{"name": 1e400, "price": -1e400}',
+        '{"price": 1}]}',
+        '{"flaw": "x", "is_whole": false}',
+        '[{"price": 1}, null]',
+        '[[{"price": 1}]]',
+    ],
+    *[
+        '{"name": "a\tb"}',
+        '{"name": "\\x"}',
+        '{"name": "$1 \\\\ \\" \\u00e9 😀"}',
+        '{"name": "' + "long \\n" * 20_000 + '"}',
+    ],
+    *[
+        '[null, 1, "{\\"price\\": 1}", [{"price": 1}], {"price": 2, "name": ""}]',
+        '[{"price": 1}, {"price": ',
+        '[""]',
+        '[{"name": 7}]',
+    ],
 ]
 
 values = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**20), 10**20) | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from([*FIELDS.names, "other"]), inner, max_size=4),
+    st.none() | st.booleans() | st.integers(-(10**20), 10**20) | st.floats(
+        allow_nan=False, allow_infinity=False
+    ) | st.text(max_size=5),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.sampled_from([*FIELDS.names, "other"]), inner, max_size=4
+    ),
     max_leaves=8,
 )
 
@@ -34,7 +101,9 @@ values = st.recursive(
 def documents(draw) -> str:
     text = json.dumps(draw(values), ensure_ascii=draw(st.booleans()), indent=draw(st.sampled_from([None, 1])))
     cut = draw(st.integers(0, len(text)))
-    return draw(st.sampled_from([text, text, text[:cut], text[:cut] + text[cut + 1 :].replace("\\u", "u"), text + text[cut:]]))
+    return draw(
+        st.sampled_from([text, text, text[:cut], text[:cut] + text[cut + 1 :].replace("\\u", "u"), text + text[cut:]])
+    )
 
 
 def parsed(text: str) -> object:
@@ -59,7 +128,11 @@ def typed(value: object) -> tuple:
 
 def check(spark, texts: list[str]) -> None:
     # Half of a surrogate pair is legal JSON but no text.
-    texts = [text for text in texts if not any(0xD800 <= ord(char) < 0xE000 for char in json.dumps(parsed(text), ensure_ascii=False))]
+    texts = [
+        text
+        for text in texts
+        if not any(0xD800 <= ord(char) < 0xE000 for char in json.dumps(parsed(text), ensure_ascii=False))
+    ]
     text = F.col("text")
     results = spark.createDataFrame([(text,) for text in texts], "text string").select(
         text,
@@ -73,7 +146,9 @@ def check(spark, texts: list[str]) -> None:
         assert row.fields == (typed(value) if is_object else None), row.text
         assert row.elements == ([typed(element) for element in value] if isinstance(value, list) else None), row.text
         types = None if row.types is None else sorted(row.types)
-        assert types == (sorted((name, KINDS[type(member)]) for name, member in value.items()) if is_object else None), row.text
+        assert types == (
+            sorted((name, KINDS[type(member)]) for name, member in value.items()) if is_object else None
+        ), row.text
 
 
 def test_tricky_documents(spark):

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from ticklake.functions.clock import utc_day
 from ticklake.operators.cleaning import CURRENCY, SOURCE, clean_ticks, load_tally, rejected_ticks
+from ticklake.operators.dedupe import days_of
 from ticklake.schemas import BRONZE, DATE, NO_FIELDS, TEXT, schema
 from ticklake.sources.bronze import bronze_scan
 from ticklake.sources.files import Location
-from ticklake.sources.gold import days_of
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import rows_of_run, silver_sink
 
@@ -110,7 +110,8 @@ def quarantine_scan(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def _reported(report: CleaningReport) -> CleaningReport:
-    log.log(logging.INFO if report.loaded else logging.WARNING, "Loaded %d ticks, skipped %d", report.loaded, report.skipped)
+    level = logging.INFO if report.loaded else logging.WARNING
+    log.log(level, "Loaded %d ticks, skipped %d", report.loaded, report.skipped)
     for row in report.sample:
         log.info("Cleaned: %s", row.asDict())
     return report

@@ -12,9 +12,9 @@ BAND_ACCURACY = 1_000
 
 def candles(facts: DataFrame, width: int = HOUR, start_column: str = "hour_start") -> DataFrame:
     """Open, high, low and close per coin and period. Volume is a rolling figure, so the last one stands."""
-    periods = quotes_of(facts, "volume_24h_usd").groupBy("coin_id", period_start("quoted_at", width).alias(start_column))
+    quotes = quotes_of(facts, "volume_24h_usd").withColumn(start_column, period_start("quoted_at", width))
     last = F.max(in_order("price", "volume_24h_usd"))
-    return periods.agg(
+    return quotes.groupBy("coin_id", start_column).agg(
         F.min(in_order("price"))["price"].alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -30,8 +30,8 @@ def price_grid(facts: DataFrame, step: int = HOUR, max_age: int = DAY) -> DataFr
     Only the last quote before each grid point can show, so the quotes are reduced to those first.
     Each then fills the grid up to the next one.
     """
-    first_point = floor_div(F.unix_micros("quoted_at") + (step - 1), step)
-    holders = quotes_of(facts).groupBy("coin_id", first_point.alias("first")).agg(F.max(in_order("price")).alias("quote"))
+    quotes = quotes_of(facts).withColumn("first", floor_div(F.unix_micros("quoted_at") + (step - 1), step))
+    holders = quotes.groupBy("coin_id", "first").agg(F.max(in_order("price")).alias("quote"))
     superseded = F.lead("first").over(Window.partitionBy("coin_id").orderBy("first")) - 1
     expired = floor_div(F.unix_micros("quote.quoted_at") + (max_age - 1), step)
     spans = holders.withColumn("last", F.least(superseded, expired)).where(F.col("last") >= F.col("first"))
@@ -57,7 +57,8 @@ def daily_twap(facts: DataFrame) -> DataFrame:
     )
     in_day = Window.partitionBy("coin_id", "day").orderBy("hour")
     midnight = F.timestamp_micros((period("last_at", DAY) + 1) * DAY)
-    ends = hours.withColumn("day", utc_day("first_at")).withColumn("until", F.coalesce(F.lead("first_at").over(in_day), midnight))
+    until = F.coalesce(F.lead("first_at").over(in_day), midnight)
+    ends = hours.withColumn("day", utc_day("first_at")).withColumn("until", until)
     weighted = F.coalesce("inner", F.lit(0)) + F.col("last_price") * millis_between("last_at", "until")
     covered = F.sum(millis_between("first_at", "until"))
     return ends.groupBy("coin_id", "day").agg(

@@ -4,13 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.market.quotes import log_returns
 from ticklake.operators.balancing import lookup
 from ticklake.operators.components import connected_components
 from ticklake.operators.correlation import BLOCK_SIZE, correlation_links, strongest_peers
+from ticklake.operators.dedupe import days_of
 from ticklake.sources.scratch import materialize
 
 MIN_DAYS = 20
@@ -18,7 +20,9 @@ PEERS = 3
 LINK_CORRELATION = 0.8
 
 
-def correlated_peers(facts: DataFrame, peers: int = PEERS, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE) -> DataFrame:
+def correlated_peers(
+    facts: DataFrame, peers: int = PEERS, min_days: int = MIN_DAYS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For every coin, the coins of the whole market whose returns are most correlated with its own."""
     points = log_returns(facts).toDF("id", "day", "value")
     return strongest_peers(points, peers, min_days, block_size).withColumnRenamed("id", "coin_id")
@@ -42,26 +46,40 @@ def market_factor(facts: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     which has a row per day. Tasks add up that small matrix, and its leading eigenvector is then
     projected back onto the coins.
     """
-    of_coin, value = Window.partitionBy("coin_id"), F.col("log_return")
-    is_eligible = (F.count(value).over(of_coin) >= min_days) & (F.max(value).over(of_coin) > F.min(value).over(of_coin))
-    score = F.try_divide(value - F.avg(value).over(of_coin), F.stddev_samp(value).over(of_coin))
-    scores = log_returns(facts).select("coin_id", F.unix_date("day").alias("day"), F.when(is_eligible, score).alias("z"))
-    rows = scores.where(F.col("z").isNotNull()).groupBy("coin_id").agg(F.collect_list(F.struct("day", "z")).alias("points"))
-    rows = materialize(rows.select("coin_id", F.col("points.day").alias("days"), F.col("points.z").alias("z")))
-
-    calendar = np.array(sorted(row.day for row in rows.select(F.explode("days").alias("day")).distinct().collect()))
+    rows = materialize(_standardised_returns(facts, min_days))
+    calendar = np.array(days_of(rows, F.explode("days")))
     if not len(calendar):
         return rows.select("coin_id", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
+
     gram, column_sums = _day_products(rows, calendar)
     eigenvalues, eigenvectors = np.linalg.eigh(gram)
     weights = eigenvectors[:, -1] / np.sqrt(eigenvalues[-1])
     if column_sums @ weights < 0:
         weights = -weights
 
-    day_weights = rows.sparkSession.createDataFrame(list(zip(calendar.tolist(), weights.tolist())), "day int, weight double")
-    cells = rows.select("coin_id", F.inline(F.arrays_zip("days", "z")).alias("day", "z")).join(F.broadcast(day_weights), "day")
-    loadings = cells.groupBy("coin_id").agg(F.sum(F.col("z") * F.col("weight")).alias("loading"))
-    return loadings.withColumn("explained_share", F.lit(float(eigenvalues[-1] / np.trace(gram))))
+    # One row per day, which is safe to broadcast.
+    by_day = rows.sparkSession.createDataFrame(pa.table({"day": calendar, "weight": weights}))
+    cells = rows.select("coin_id", F.inline(F.arrays_zip("days", "z")).alias("day", "z"))
+    return (
+        cells.join(F.broadcast(by_day), "day")
+        .groupBy("coin_id")
+        .agg(F.sum(F.col("z") * F.col("weight")).alias("loading"))
+        .withColumn("explained_share", F.lit(float(eigenvalues[-1] / np.trace(gram))))
+    )
+
+
+def _standardised_returns(facts: DataFrame, min_days: int) -> DataFrame:
+    """The rows of ``Z``: per coin with enough varying returns, the numbers of its ``days`` and their ``z``."""
+    value = F.col("log_return")
+    coins = log_returns(facts).groupBy("coin_id").agg(
+        F.collect_list(F.struct(F.unix_date("day").alias("day"), value)).alias("points"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("deviation"),
+        (F.max(value) > F.min(value)).alias("varies"),
+    )
+    z = F.transform("points.log_return", lambda one: (one - F.col("mean")) / F.col("deviation"))
+    eligible = coins.where((F.size("points") >= min_days) & F.col("varies"))
+    return eligible.select("coin_id", F.col("points.day").alias("days"), z.alias("z"))
 
 
 def _day_products(rows: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,15 +89,21 @@ def _day_products(rows: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np
     def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size + 1, size))
         for batch in batches:
-            z = np.zeros((len(batch), size))
             coins = np.repeat(np.arange(len(batch)), batch["days"].map(len))
-            z[coins, np.searchsorted(calendar, np.concatenate(batch["days"].to_list()))] = np.concatenate(batch["z"].to_list())
+            days = np.searchsorted(calendar, np.concatenate(batch["days"].to_list()))
+            z = np.zeros((len(batch), size))
+            z[coins, days] = np.concatenate(batch["z"].to_list())
             total += np.vstack([z.T @ z, z.sum(axis=0)])
         yield pd.DataFrame({"row": np.arange(size + 1), "cells": list(total)})
 
-    partials = rows.select("days", "z").mapInPandas(partial_products, "row int, cells array<double>")
-    cells = partials.select("row", F.posexplode("cells").alias("column", "cell")).groupBy("row", "column").agg(F.sum("cell").alias("cell"))
-    summed = cells.toArrow()
+    summed = (
+        rows.select("days", "z")
+        .mapInPandas(partial_products, "row int, cells array<double>")
+        .select("row", F.posexplode("cells").alias("column", "cell"))
+        .groupBy("row", "column")
+        .agg(F.sum("cell").alias("cell"))
+        .toArrow()
+    )
     total = np.zeros((size + 1, size))
     total[summed["row"].to_numpy(), summed["column"].to_numpy()] = summed["cell"].to_numpy()
     return total[:size], total[size]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_positive, sorted_median
-from ticklake.market.quotes import coin_days, daily_closes, log_returns, with_previous_close
+from ticklake.market.quotes import coin_days, daily_closes, log_returns, sorted_days_before, with_previous_close
 
 DAYS_PER_YEAR = 365
 VOLATILITY_DAYS, USUAL_VOLUME_DAYS, MIN_DAYS = 14, 14, 5
@@ -33,15 +33,14 @@ def rolling_volatility(facts: DataFrame, days: int = VOLATILITY_DAYS) -> DataFra
     trailing = coin_days(1 - days, 0)
     count = F.count("log_return").over(trailing)
     volatility = F.stddev_samp("log_return").over(trailing) * math.sqrt(DAYS_PER_YEAR)
-    return log_returns(facts).select(
-        "coin_id", "day", count.cast("int").alias("return_days"), F.when(count >= MIN_DAYS, volatility).alias("volatility")
-    )
+    measures = {"return_days": count.cast("int"), "volatility": F.when(count >= MIN_DAYS, volatility)}
+    return log_returns(facts).withColumns(measures).drop("log_return")
 
 
 def volume_surges(facts: DataFrame, multiple: float = SURGE_MULTIPLE) -> DataFrame:
     """The days on which a coin's closing volume is at least ``multiple`` times its two-week median."""
     volumes = daily_closes(facts, "volume_24h_usd").where(is_positive("volume_24h_usd"))
-    history = volumes.withColumn("before", F.sort_array(F.collect_list("volume_24h_usd").over(coin_days(-USUAL_VOLUME_DAYS, -1))))
+    history = volumes.withColumn("before", sorted_days_before("volume_24h_usd", USUAL_VOLUME_DAYS))
     compared = (
         history.where(F.size("before") >= MIN_DAYS)
         .select("coin_id", "day", "volume_24h_usd", sorted_median(F.col("before")).alias("usual_volume"))
@@ -55,15 +54,17 @@ def benchmark_beta(facts: DataFrame, benchmark: str, min_days: int = BETA_MIN_DA
     is_benchmark = F.col("coin_id") == benchmark
     market = log_returns(facts.where(is_benchmark)).select("day", F.col("log_return").alias("x"))
     # One coin's returns are at most one row per calendar day, which is safe to broadcast.
-    paired = log_returns(facts.where(~is_benchmark)).withColumnRenamed("log_return", "y").join(F.broadcast(market), "day")
+    paired = log_returns(facts.where(~is_benchmark)).join(F.broadcast(market), "day")
+    paired = paired.withColumnRenamed("log_return", "y")
 
     x_varies, y_varies = F.max("x") > F.min("x"), F.max("y") > F.min("y")
     covariance = F.covar_pop("x", "y")
     beta = F.when(x_varies, F.when(y_varies, F.try_divide(covariance, F.var_pop("x"))).otherwise(0.0))
+    correlation = F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("y"))
     lines = paired.groupBy("coin_id").agg(
         F.count(F.lit(1)).cast("int").alias("shared_days"),
         beta.alias("beta"),
         (F.avg("y") - beta * F.avg("x")).alias("alpha"),
-        F.when(x_varies & y_varies, F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("y"))).alias("correlation"),
+        F.when(x_varies & y_varies, correlation).alias("correlation"),
     )
     return lines.where(F.col("shared_days") >= min_days)

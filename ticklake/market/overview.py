@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import week_start
 from ticklake.functions.numbers import INFINITY, is_positive, magnitude_band
+from ticklake.market.as_of import latest_quotes
 from ticklake.market.quotes import daily_closes, on_previous_day, with_previous_close
-from ticklake.market.series import latest_quotes
 from ticklake.operators.ranking import descending_rank
 from ticklake.operators.windows import with_earlier
 from ticklake.sources.scratch import materialize
@@ -57,7 +57,8 @@ def top_movers(facts: DataFrame, coins: DataFrame, per_side: int = MOVERS_PER_SI
 
 def closing_caps(facts: DataFrame) -> DataFrame:
     """The closes that have a finite positive market cap; earlier quotes of the day do not stand in."""
-    return daily_closes(facts, "market_cap_usd").where(is_positive("market_cap_usd")).select("day", "coin_id", "market_cap_usd")
+    closes = daily_closes(facts, "market_cap_usd")
+    return closes.where(is_positive("market_cap_usd")).select("day", "coin_id", "market_cap_usd")
 
 
 def dominance(facts: DataFrame) -> DataFrame:
@@ -65,7 +66,12 @@ def dominance(facts: DataFrame) -> DataFrame:
     caps, cap = closing_caps(facts), F.col("market_cap_usd")
     totals = caps.groupBy("day").agg(F.sum(cap).alias("total"))
     ranked = with_earlier(
-        caps, ["day"], [cap.desc(), "coin_id"], -magnitude_band(cap), coins_above=(F.sum, F.lit(1)), cap_above=(F.sum, cap)
+        caps,
+        ["day"],
+        [cap.desc(), "coin_id"],
+        -magnitude_band(cap),
+        coins_above=(F.sum, F.lit(1)),
+        cap_above=(F.sum, cap),
     )
     return ranked.join(F.broadcast(totals), "day").select(
         *caps.columns,
@@ -80,13 +86,16 @@ def market_index(facts: DataFrame) -> DataFrame:
 
     Only coins with a close on both days take part, so listings and delistings cause no jump.
     """
-    closes = with_previous_close(daily_closes(facts, "market_cap_usd")).withColumn("weight", on_previous_day("market_cap_usd"))
-    weight = F.when(is_positive("weight"), F.col("weight"))
+    cap = F.col("market_cap_usd")
+    closes = with_previous_close(daily_closes(facts, "market_cap_usd"))
+    closes = closes.withColumn("weight", on_previous_day(F.when(is_positive(cap), cap)))
     days = closes.groupBy("day").agg(
-        F.count(weight).alias("members"), (F.sum(weight * F.col("daily_return")) / F.sum(weight)).alias("index_return")
+        F.count("weight").alias("members"),
+        (F.sum(F.col("weight") * F.col("daily_return")) / F.sum("weight")).alias("index_return"),
     )
-    to_date = Window.partitionBy(F.lit(0)).orderBy("day")
-    return days.withColumn("index_level", INDEX_BASE * F.product(1 + F.coalesce("index_return", F.lit(0.0))).over(to_date))
+    # The chain runs over one row per calendar day, which one task can hold.
+    growth = F.product(1 + F.coalesce("index_return", F.lit(0.0))).over(Window.orderBy("day"))
+    return days.withColumn("index_level", INDEX_BASE * growth)
 
 
 def capped_weights(facts: DataFrame, max_weight: float = MAX_WEIGHT) -> DataFrame:

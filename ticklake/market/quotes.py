@@ -11,7 +11,9 @@ QUOTE_ORDER = ("quoted_at", "fact_id")
 
 def quotes_of(facts: DataFrame, *extra: str) -> DataFrame:
     """The id, coin, time and price of each quote, and the ``extra`` fact columns."""
-    return priced_quotes(facts).select("fact_id", "coin_id", "quoted_at", "price", *extra)
+    # Joins on the coin add this filter to their branch. With it on all branches, they share their shuffles.
+    of_a_coin = facts.where(F.col("coin_id").isNotNull())
+    return priced_quotes(of_a_coin).select("fact_id", "coin_id", "quoted_at", "price", *extra)
 
 
 def in_order(*columns: str) -> Column:
@@ -35,6 +37,11 @@ def coin_days(first: int, last: int) -> WindowSpec:
     return _by_day().rangeBetween(first, last)
 
 
+def sorted_days_before(value: Column | str, days: int) -> Column:
+    """The coin's values on the ``days`` calendar days before each row's day, as a sorted array."""
+    return F.sort_array(F.collect_list(value).over(coin_days(-days, -1)))
+
+
 def on_previous_day(value: Column | str) -> Column:
     """``value`` of the coin's row on the calendar day before; gaps are not bridged."""
     return F.when(F.date_diff("day", F.lag("day").over(_by_day())) == 1, F.lag(value).over(_by_day()))

@@ -19,6 +19,7 @@ from ticklake.operators.cleaning import rename_columns, usable_ticks
 from ticklake.operators.dedupe import message_key
 from ticklake.operators.ranking import exact_quantiles
 from ticklake.quality.bronze import lag_seconds
+from ticklake.schemas import MEASURES
 from ticklake.sources.scratch import materialize
 
 DEVIATIONS = ("price", "market_cap", "volume", "delay")
@@ -63,9 +64,10 @@ def score_ticks(ticks: DataFrame, facts: DataFrame, threshold: float = ANOMALY_S
     A deviation is null, and adds nothing, where the tick lacks the value or the coin has no history.
     Gold keeps no arrival times, so the usual delay is learned from the ticks themselves.
     """
-    deviations = materialize(_deviations(ticks, materialize(coin_profiles(facts))))
+    deviations = _deviations(ticks, materialize(coin_profiles(facts)))
     values = [F.coalesce(f"{name}_z", F.lit(0.0)) for name in DEVIATIONS]
-    whitened = [sum(value * weight for value, weight in zip(values, row)) for row in _whitening(deviations, values).tolist()]
+    whitening = _whitening(deviations, values).tolist()
+    whitened = [sum(value * weight for value, weight in zip(values, row)) for row in whitening]
     sizes = [F.struct(F.abs(value).alias("size"), F.lit(name).alias("name")) for name, value in zip(DEVIATIONS, values)]
     scored = deviations.withColumn("score", F.sqrt(sum(value**2 for value in whitened)))
     return scored.withColumns({"main_deviation": F.greatest(*sizes)["name"], "is_anomaly": F.col("score") > threshold})
@@ -73,26 +75,28 @@ def score_ticks(ticks: DataFrame, facts: DataFrame, threshold: float = ANOMALY_S
 
 def _deviations(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
     message, lag = message_key(ticks), lag_seconds()
-    quotes = rename_columns(usable_ticks(ticks)).withColumn("quoted_at", quote_time(F.col("timestamp")))
-    numbers = ["price", "market_cap_usd", "volume_24h_usd", "circulating_supply"]
-    quotes = quotes.select(*message, "symbol", "ingest_ts", "quoted_at", *numbers).distinct()
-    quotes = quotes.withColumn("delay", F.signum(lag) * F.log1p(F.abs(lag)))
-    usual = exact_quantiles(quotes, [], "delay", low=0.25, centre=0.5, high=0.75).first()
+    quotes = materialize(
+        rename_columns(usable_ticks(ticks))
+        .select(*message, "symbol", "ingest_ts", quote_time(F.col("timestamp")).alias("quoted_at"), *MEASURES)
+        .distinct()
+        .withColumn("delay", F.signum(lag) * F.log1p(F.abs(lag)))
+    )
+    low, centre, high = map(F.lit, exact_quantiles(quotes, [], "delay", low=0.25, centre=0.5, high=0.75).first())
 
     level = positive_log("price")
     # Like a random walk, a price may stray with the square root of the time since its level was taken.
     days_apart = F.abs(F.date_diff(utc_day(F.coalesce("quoted_at", "ingest_ts")), "level_day")) + 1
-    cap_centre, cap_scale = F.coalesce("cap_norm.centre", F.lit(0.0)), F.coalesce("cap_norm.scale", F.lit(MIN_SCALES["market_cap"]))
-    return lookup(quotes, profiles, "symbol", "left", spread_by=message).select(
-        *message,
-        "symbol",
-        "ingest_ts",
-        "price",
-        ((level - F.col("level")) / (F.col("step_norm.scale") * F.sqrt(days_apart))).alias("price_z"),
-        ((_cap_gap(level) - cap_centre) / cap_scale).alias("market_cap_z"),
-        ((positive_log("volume_24h_usd") - F.col("volume_norm.centre")) / F.col("volume_norm.scale")).alias("volume_z"),
-        ((F.col("delay") - F.lit(usual.centre)) / _scale(F.lit(usual.low), F.lit(usual.high), "delay")).alias("delay_z"),
-    )
+    # A market cap should equal price times supply, so it can be judged even without a history.
+    cap_centre = F.coalesce("cap_norm.centre", F.lit(0.0))
+    cap_scale = F.coalesce("cap_norm.scale", F.lit(MIN_SCALES["market_cap"]))
+    deviations = {
+        "price_z": (level - F.col("level")) / (F.col("step_norm.scale") * F.sqrt(days_apart)),
+        "market_cap_z": (_cap_gap(level) - cap_centre) / cap_scale,
+        "volume_z": (positive_log("volume_24h_usd") - F.col("volume_norm.centre")) / F.col("volume_norm.scale"),
+        "delay_z": (F.col("delay") - centre) / _scale(low, high, "delay"),
+    }
+    compared = lookup(quotes, profiles, "symbol", "left", spread_by=message).withColumns(deviations)
+    return compared.select(*message, "symbol", "ingest_ts", "price", *deviations)
 
 
 def _whitening(deviations: DataFrame, values: list[Column]) -> np.ndarray:

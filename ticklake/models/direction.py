@@ -99,8 +99,8 @@ def _fit(examples: DataFrame, fold: _Fold) -> LinearModel:
 def _examples(facts: DataFrame) -> DataFrame:
     """Each close with what was known at that moment, in units of the coin's usual move, and its outcome."""
     level, move = F.log("close"), F.col("move")
-    usual_move = F.avg(F.abs(move)).over(coin_days(-27, 0))
-    week = coin_days(-6, 0)
+    week, month = coin_days(-6, 0), coin_days(-27, 0)
+    usual_move = F.avg(F.abs(move)).over(month)
 
     def scaled(value: Column) -> Column:
         return clamp(F.coalesce(F.try_divide(value, usual_move), F.lit(0.0)), FEATURE_LIMIT)
@@ -114,7 +114,7 @@ def _examples(facts: DataFrame) -> DataFrame:
             scaled(move).alias("last_move"),
             scaled(F.avg(move).over(week)).alias("week_trend"),
             scaled(level - F.avg(level).over(week)).alias("above_week_mean"),
-            F.coalesce(F.avg((move > 0).cast("double")).over(coin_days(-27, 0)) - 0.5, F.lit(0.0)).alias("recent_up_share"),
+            F.coalesce(F.avg((move > 0).cast("double")).over(month) - 0.5, F.lit(0.0)).alias("recent_up_share"),
             (F.max("close").over(coin_days(1, 1)) > F.col("close")).alias("went_up"),
         )
     )

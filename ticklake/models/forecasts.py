@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_positive, sorted_median
-from ticklake.market.quotes import coin_days, daily_closes, log_returns, on_previous_day
+from ticklake.market.quotes import coin_days, daily_closes, log_returns, on_previous_day, sorted_days_before
 from ticklake.models.linear import LinearModel, fit
 from ticklake.operators.ranking import exact_quantiles
 from ticklake.sources.scratch import materialize
@@ -50,7 +50,7 @@ def forecast_volume(facts: DataFrame, first_test_day: date) -> Forecast:
     actual, baseline = F.col("actual"), F.col("baseline")
     features = {
         "to_week_mean": F.avg(actual).over(coin_days(-7, -1)) - baseline,
-        "to_month_median": _trailing_median(actual, 28) - baseline,
+        "to_month_median": sorted_median(sorted_days_before(actual, 28)) - baseline,
         "is_weekend": (F.weekday("day") >= 5).cast("double"),
         "was_weekend": (F.weekday(F.date_sub("day", 1)) >= 5).cast("double"),
     }
@@ -60,7 +60,8 @@ def forecast_volume(facts: DataFrame, first_test_day: date) -> Forecast:
 
     model = LinearModel({"to_month_median": 0.5})
     if training.count() >= MIN_TRAINING_ROWS:
-        model = fit(LinearRegression(solver="normal", regParam=RIDGE), training.withColumn("label", actual - baseline), features)
+        regression = LinearRegression(solver="normal", regParam=RIDGE)
+        model = fit(regression, training.withColumn("label", actual - baseline), features)
     rows = held_out.select("coin_id", "day", actual, baseline, (baseline + model.predict()).alias("forecast"))
     errors = rows.agg(*[F.sqrt(F.avg((actual - guess) ** 2)) for guess in (F.col("forecast"), baseline)]).first()
     log.info("Volume forecast: RMSE %s on held-out days, against %s for the previous day's volume", *errors)
@@ -80,7 +81,7 @@ def forecast_volatility(facts: DataFrame, first_test_day: date) -> Forecast:
         "five_day_mean": F.coalesce(F.avg(calmed).over(coin_days(-5, -1)), fortnight),
         "fortnight_mean": fortnight,
         "eight_week_mean": F.avg(calmed).over(coin_days(-56, -1)),
-        "eight_week_median": _trailing_median(actual, 56),
+        "eight_week_median": sorted_median(sorted_days_before(actual, 56)),
     }
     moves = log_returns(facts).select("coin_id", "day", F.abs("log_return").alias("actual"))
     is_ready = F.count(actual).over(coin_days(-14, -1)) >= MIN_RECENT_MOVES
@@ -94,17 +95,14 @@ def forecast_volatility(facts: DataFrame, first_test_day: date) -> Forecast:
             weight = 1 / F.greatest(F.abs(actual - model.predict()), F.lit(RESIDUAL_FLOOR))
             model = fit(regression, examples.withColumn("weight", weight), features)
 
-    rows = held_out.where("is_ready").select("coin_id", "day", actual, F.greatest(model.predict(), F.lit(0.0)).alias("forecast"))
+    forecast = F.greatest(model.predict(), F.lit(0.0))
+    rows = held_out.where("is_ready").select("coin_id", "day", actual, forecast.alias("forecast"))
     median_move = F.lit(exact_quantiles(training, [], "actual", median=0.5).first().median)
     errors = rows.agg(*[F.avg(F.abs(actual - guess)) for guess in (F.col("forecast"), median_move)]).first()
     log.info("Volatility forecast: MAE %s on held-out days, against %s for the median move", *errors)
     return Forecast(rows, model, *errors)
 
 
-def _trailing_median(value: Column, days: int) -> Column:
-    return sorted_median(F.sort_array(F.collect_list(value).over(coin_days(-days, -1))))
-
-
 def _split(examples: DataFrame, first_test_day: date) -> tuple[DataFrame, DataFrame]:
     is_training = F.col("day") < F.lit(first_test_day)
     return examples.where(is_training), examples.where(~is_training)

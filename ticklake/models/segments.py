@@ -81,15 +81,13 @@ def _tightest_centres(points: DataFrame, first_assignments: list[Column], segmen
 def _nearest(centres: Centres) -> Column:
     """The squared ``distance`` from ``point`` to its nearest centre, and that centre's number as ``segment``."""
 
-    def distance(centre: Column) -> Column:
+    def candidate(centre: Column, index: Column) -> Column:
         squares = F.zip_with("point", centre, lambda one, other: (one - other) * (one - other))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), index.alias("segment"))
 
     # As one constant, the centres leave the generated code the same from pass to pass.
-    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    return F.array_min(
-        F.transform(constant, lambda centre, index: F.struct(distance(centre).alias("distance"), index.alias("segment")))
-    )
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), candidate))
 
 
 def _clusters(points: DataFrame, assignments: list[Column]) -> list[list[Row]]:

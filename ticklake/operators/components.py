@@ -33,7 +33,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """Distinct edges from their greater node, ``high``, to their lesser one, ``low``."""
-    return rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(*ends).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -142,7 +142,9 @@ def _two_pass(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.nansum(x * y, axis=1) / np.where(varies, scale, np.nan)
 
 
-def _best_per_row(ids: np.ndarray, peer_ids: np.ndarray, correlation: np.ndarray, shared: np.ndarray, peers: int) -> pd.DataFrame:
+def _best_per_row(
+    ids: np.ndarray, peer_ids: np.ndarray, correlation: np.ndarray, shared: np.ndarray, peers: int
+) -> pd.DataFrame:
     """Peers are sorted by id and ``argmax`` takes the first of equals, which settles ties."""
     scores = np.where(np.isnan(correlation), -np.inf, correlation.round(RANK_DECIMALS)).copy(order="C")
     rows, columns = [np.empty(0, int)], [np.empty(0, int)]

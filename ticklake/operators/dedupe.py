@@ -1,4 +1,4 @@
-"""Deterministic choice of one row per key."""
+"""Distinct values, and the deterministic choice of one row per key."""
 
 from collections.abc import Callable, Sequence
 
@@ -31,6 +31,11 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _extreme_per(rows, keys, order, F.max)
 
 
+def days_of(rows: DataFrame, day: Column) -> list:
+    """The distinct values of a day or period column as a sorted list; the calendar bounds its length."""
+    return sorted(row[0] for row in rows.select(day).distinct().collect())
+
+
 def _extreme_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:

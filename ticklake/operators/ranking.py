@@ -27,12 +27,12 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, /, **fract
     """
     tallies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
     tallies = tallies.withColumn("_band", magnitude_band(F.col(value)))
-    of_key = Window.partitionBy(*keys).orderBy("_band")
+    of_key = Window.partitionBy(*keys)
     bands = (
         tallies.groupBy(*keys, "_band")
         .agg(F.sum("_rows").alias("_size"))
-        .withColumn("_total", F.sum("_size").over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn("_first", F.sum("_size").over(of_key) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(of_key))
+        .withColumn("_first", F.sum("_size").over(of_key.orderBy("_band")) - F.col("_size"))
     )
     positions = {name: (F.col("_total") - 1) * fraction for name, fraction in fractions.items()}
     is_wanted = F.lit(False)

@@ -46,7 +46,8 @@ def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick that would survive in one file per symbol and second, and how many it would overwrite."""
-    return last_write_wins(read_table(spark, data_dir, BRONZE_TICKS)).select("object_key", *BRONZE_TICK.names, "overwritten")
+    survivors = last_write_wins(read_table(spark, data_dir, BRONZE_TICKS))
+    return survivors.select("object_key", *BRONZE_TICK.names, "overwritten")
 
 
 def repeat_polls_daily(spark: SparkSession, data_dir: str) -> DataFrame:

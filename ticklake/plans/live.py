@@ -57,9 +57,9 @@ def _bronze_halves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def _replay(spark: SparkSession, deliveries: list[DataFrame], stream: Callable[..., StreamingQuery], **options) -> str:
     """Run ``stream`` over the deliveries and return the folder of its tables."""
     root, columns = new_folder(spark, "live"), deliveries[0].schema
-    deliver(
-        spark,
-        deliveries,
-        lambda inbox, checkpoint: stream(spark.readStream.schema(columns).parquet(inbox), root, checkpoint, every=None, **options),
-    )
+
+    def start(inbox: str, checkpoint: str) -> StreamingQuery:
+        return stream(spark.readStream.schema(columns).parquet(inbox), root, checkpoint, every=None, **options)
+
+    deliver(spark, deliveries, start)
     return root

@@ -10,7 +10,15 @@ from ticklake.jobs import cleaning, flow, gold_load
 from ticklake.operators.cleaning import clean_ticks
 from ticklake.operators.ingest import decode_ticks, flatten_responses
 from ticklake.operators.star import candidate_facts, load_counts, new_fact_rows, with_coin
-from ticklake.plans.replay import CLEANING_TIME, LOAD_TIME, append_parquet, copy_of_gold, deliver, halves, scratch_database
+from ticklake.plans.replay import (
+    CLEANING_TIME,
+    LOAD_TIME,
+    append_parquet,
+    copy_of_gold,
+    deliver,
+    halves,
+    scratch_database,
+)
 from ticklake.schemas import SILVER_TICK, TICK
 from ticklake.sources import silver
 from ticklake.sources.bronze import WRITE_OPTIONS, bronze_scan, bronze_sink

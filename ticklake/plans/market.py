@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.market import bars, comovement, daily, overview, series
+from ticklake.market import as_of, bars, comovement, daily, overview, paths, smoothing
 from ticklake.sources.tables import COINS, FACTS, read_table
 
 # The coin that others are priced in and measured against, unless the caller names another.
@@ -36,27 +36,27 @@ def approx_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_24h_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote with the high and low of its coin's trailing 24 hours."""
-    return series.trailing_range(read_table(spark, data_dir, FACTS))
+    return paths.trailing_range(read_table(spark, data_dir, FACTS))
 
 
 def price_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote with an exponential average whose half-life is 24 hours."""
-    return series.price_ema(read_table(spark, data_dir, FACTS))
+    return smoothing.price_ema(read_table(spark, data_dir, FACTS))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's deepest fall from a peak, and when it recovered."""
-    return series.max_drawdown(read_table(spark, data_dir, FACTS))
+    return paths.max_drawdown(read_table(spark, data_dir, FACTS))
 
 
 def supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mints and burns, as steps in the circulating supply."""
-    return series.supply_changes(read_table(spark, data_dir, FACTS))
+    return paths.supply_changes(read_table(spark, data_dir, FACTS))
 
 
 def cross_rates(spark: SparkSession, data_dir: str, base: str = MAIN_COIN) -> DataFrame:
     """Every quote priced in a base coin."""
-    return series.cross_rates(read_table(spark, data_dir, FACTS), base)
+    return as_of.cross_rates(read_table(spark, data_dir, FACTS), base)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze tick's arrival time in the text form of the run stamps."""
-    return read_table(spark, data_dir, BRONZE_TICKS).select("ingest_seq", clock.iso_stamp("ingest_ts").alias("arrived_at"))
+    ticks = read_table(spark, data_dir, BRONZE_TICKS)
+    return ticks.select("ingest_seq", clock.iso_stamp("ingest_ts").alias("arrived_at"))
 
 
 def stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,5 +95,7 @@ def identity_groups(responses: DataFrame) -> DataFrame:
     owned = owners.groupBy(F.col("owner").alias("api_id")).agg(F.count(F.lit(1)).alias("tickers"))
     ids = usage.select("api_id").distinct().join(owned, "api_id", "left").fillna({"tickers": 0})
     members = connected_components(ids, links)
-    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_coins"), F.sum("tickers").alias("group_tickers"))
+    sizes = members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_coins"), F.sum("tickers").alias("group_tickers")
+    )
     return lookup(members.drop("tickers"), sizes, "group_id", "inner", spread_by=["api_id"])

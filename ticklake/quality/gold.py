@@ -7,7 +7,8 @@ from ticklake.functions.clock import DAY, HOUR, micros_between, millis_between,
 from ticklake.functions.keys import fact_id
 from ticklake.functions.numbers import is_positive, sorted_median
 from ticklake.functions.reuse import evaluated_once
-from ticklake.operators.cleaning import priced_quotes, with_quote_time
+from ticklake.market.quotes import QUOTE_ORDER, quotes_of
+from ticklake.operators.cleaning import with_quote_time
 from ticklake.operators.windows import with_neighbours
 
 MAX_SILENCE = DAY
@@ -68,7 +69,7 @@ def feed_gaps(facts: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
     No such gap fits inside a period of that length, so only the ends of each period are compared.
     """
     spans = (
-        priced_quotes(facts)
+        quotes_of(facts)
         .groupBy("coin_id", period("quoted_at", max_silence))
         .agg(F.min("quoted_at").alias("gap_end"), F.max("quoted_at").alias("last"))
     )
@@ -80,9 +81,8 @@ def feed_gaps(facts: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
 
 def stale_coins(coins: DataFrame, facts: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
     """The dimension's coins without a quote, or without one in the day before the newest quote of all."""
-    quotes = priced_quotes(facts)
-    latest = quotes.groupBy("coin_id").agg(F.max("quoted_at").alias("last_quoted_at"))
-    now = quotes.agg(F.max("quoted_at")).scalar()
+    latest = quotes_of(facts).groupBy("coin_id").agg(F.max("quoted_at").alias("last_quoted_at"))
+    now = latest.agg(F.max("last_quoted_at")).scalar()
     silences = coins.join(latest, "coin_id", "left").select(
         "coin_id", "coin_name", "last_quoted_at", millis_between("last_quoted_at", now).alias("silent_ms")
     )
@@ -92,7 +92,8 @@ def stale_coins(coins: DataFrame, facts: DataFrame, max_silence: int = MAX_SILEN
 def market_cap_mismatches(facts: DataFrame, tolerance: float = CAP_TOLERANCE) -> DataFrame:
     """The facts whose market cap is off price times supply by more than ``tolerance``."""
     implied = F.col("price") * F.col("circulating_supply")
-    compared = facts.where(is_positive("price") & is_positive("market_cap_usd") & is_positive("circulating_supply")).select(
+    is_complete = is_positive("price") & is_positive("market_cap_usd") & is_positive("circulating_supply")
+    compared = facts.where(is_complete).select(
         "fact_id",
         "coin_id",
         "timestamp",
@@ -105,11 +106,11 @@ def market_cap_mismatches(facts: DataFrame, tolerance: float = CAP_TOLERANCE) ->
 
 def price_spikes(facts: DataFrame, max_ratio: float = SPIKE_RATIO) -> DataFrame:
     """Bad prints: prices more than ``max_ratio`` times off the median of three quotes on either side."""
-    offsets = {f"neighbour_{index}": offset for index, offset in enumerate(range(-SPIKE_REACH, SPIKE_REACH + 1)) if offset}
-    quotes = priced_quotes(facts).select("fact_id", "coin_id", "quoted_at", "price")
-    surrounded = with_neighbours(
-        quotes, ["coin_id"], ["quoted_at", "fact_id"], period("quoted_at", HOUR), F.col("price"), **offsets
-    )
+    offsets = {f"before_{step}": -step for step in range(1, SPIKE_REACH + 1)}
+    offsets |= {f"after_{step}": step for step in range(1, SPIKE_REACH + 1)}
+    quotes = quotes_of(facts)
+    hour = period("quoted_at", HOUR)
+    surrounded = with_neighbours(quotes, ["coin_id"], QUOTE_ORDER, hour, F.col("price"), **offsets)
     judged = surrounded.withColumn("neighbours", evaluated_once(F.sort_array(F.array_compact(F.array(*offsets)))))
     ratios = (
         judged.where(F.size("neighbours") >= SPIKE_MIN_NEIGHBOURS)

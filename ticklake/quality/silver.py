@@ -52,7 +52,8 @@ def conflicting_quotes(silver: DataFrame) -> DataFrame:
 
 def reconcile(silver: DataFrame, facts: DataFrame) -> DataFrame:
     """Per coin, the facts on which silver and gold agree or differ, and those that only one of them has."""
-    paired = candidate_facts(silver).alias("new").join(facts.alias("old"), F.col("new.fact_id") == F.col("old.fact_id"), "full")
+    implied, stored = candidate_facts(silver).alias("new"), facts.alias("old")
+    paired = implied.join(stored, F.col("new.fact_id") == F.col("old.fact_id"), "full")
     in_silver, in_gold = F.col("new.fact_id").isNotNull(), F.col("old.fact_id").isNotNull()
     same = same_measures("new", "old")
     return paired.groupBy(F.coalesce("old.coin_id", "new.coin_id").alias("coin_id")).agg(
@@ -74,9 +75,11 @@ def name_history(silver: DataFrame) -> DataFrame:
     hour, name = period("quoted_at", HOUR), F.col("coin_name")
     sightings = with_quote_time(silver).select("symbol", *order).distinct()
 
-    polls = Window.partitionBy("symbol", *order[: order.index("ingest_seq")], floor_div(F.col("ingest_seq"), MESSAGES_PER_SLICE))
+    # Where messages have a partition, their numbers are in order only within it.
+    block = [*message_key(silver)[:-1], floor_div(F.col("ingest_seq"), MESSAGES_PER_SLICE)]
+    polls = Window.partitionBy("symbol", "quoted_at", *block).orderBy(*order)
     is_change = ~name.eqNullSafe(F.col("previous"))
-    thinned = sightings.withColumn("previous", F.lag(name).over(polls.orderBy(*order))).where(is_change).drop("previous")
+    thinned = sightings.withColumn("previous", F.lag(name).over(polls)).where(is_change).drop("previous")
     starts = materialize(with_neighbours(thinned, ["symbol"], order, hour, name, previous=-1).where(is_change))
 
     dated = with_neighbours(starts, ["symbol"], order, hour, F.col("quoted_at"), valid_to=1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.functions.clock import DAY, floor_div
-from ticklake.operators.dedupe import last_per
+from ticklake.operators.dedupe import days_of, last_per
 from ticklake.schemas import FLAG, LONG, schema
 from ticklake.session import batched_listing
 from ticklake.sources.files import Location
@@ -107,7 +107,7 @@ class PeriodLog:
         log = _scan(spark, self.path, schema(self.columns, **{BATCH_COLUMN: LONG, "day_number": LONG}))
         if batch_id == 0:
             return log.select(*self.columns.names).limit(0)
-        periods = [row.period for row in rows.select("period").distinct().collect()]
+        periods = days_of(rows, F.col("period"))
         days = {period // (DAY // self.width) for period in periods}
         is_touched = _is_among("day_number", days) & _is_among("period", periods)
         return log.where(is_touched & (F.col(BATCH_COLUMN) < batch_id)).select(*self.columns.names)

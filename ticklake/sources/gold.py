@@ -43,11 +43,6 @@ def fact_folder() -> Column:
     return F.when(is_sound, quote_day("timestamp")).otherwise(UNDATED)
 
 
-def days_of(rows: DataFrame, day: Column) -> list[str]:
-    """The distinct values of a day column; the calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
-
-
 @dataclass(frozen=True)
 class Gold:
     """The two gold tables below ``root``. They take one writer at a time."""

@@ -85,7 +85,9 @@ def gold_stream(
             on_batch(report)
 
     silver = silver_source(spark, awaited_folder(spark, silver_path), max_files)
-    return start(spark, silver.writeStream.foreachBatch(load), checkpoint, every)
+    # Spark refuses a second active query of the same name, which keeps it to one load per gold.
+    writer = silver.writeStream.queryName(f"load {gold_path.rstrip('/')}").foreachBatch(load)
+    return start(spark, writer, checkpoint, every)
 
 
 def warehouse_load(gold: Gold, warehouse: Warehouse, checkpoint: str) -> None:
@@ -100,8 +102,8 @@ def warehouse_load(gold: Gold, warehouse: Warehouse, checkpoint: str) -> None:
         require_settled(spark, path)
         current = edition(spark, path)
         target = warehouse.table_path(table, current)
-        files = spark.readStream.schema(columns).option("recursiveFileLookup", "true").parquet(awaited_folder(spark, path))
-        writer = files.writeStream.format("parquet").option("path", target)
+        reader = spark.readStream.schema(columns).option("recursiveFileLookup", "true")
+        writer = reader.parquet(awaited_folder(spark, path)).writeStream.format("parquet").option("path", target)
         loads.append((table, columns, target, start(spark, writer, f"{checkpoint}/{table}/{current}", every=None)))
     for table, columns, target, query in loads:
         query.awaitTermination()

@@ -34,7 +34,9 @@ def listing_table(root: str) -> BatchTable:
     return BatchTable(f"{root}/new_listings", LISTING)
 
 
-def quality_alert_stream(ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def quality_alert_stream(
+    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL
+) -> StreamingQuery:
     """Keep the share of skipped ticks per sliding hour, with an alert from three ticks and one in ten.
 
     There is no watermark, so no row is dropped as late; the state grows by just 96 windows a day.
@@ -54,7 +56,9 @@ def quality_alert_stream(ticks: DataFrame, root: str, checkpoint: str, every: st
     return start(ticks.sparkSession, writer, checkpoint, every)
 
 
-def feed_session_stream(ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def feed_session_stream(
+    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL
+) -> StreamingQuery:
     """Keep the stretches in which each symbol's ticks arrived at most five minutes apart.
 
     Ticks within one five-minute period always share a session, so a batch is first reduced to such
@@ -83,8 +87,9 @@ def feed_session_stream(ticks: DataFrame, root: str, checkpoint: str, every: str
             seen.append(arrived, batch_id)
             table.commit(_session_changes(within_reach, spans.drop("period")), batch_id)
 
-    usable = usable_ticks(ticks).select("symbol", "ingest_ts", *message, period("ingest_ts", SESSION_GAP).alias("period"))
-    return start(ticks.sparkSession, usable.writeStream.foreachBatch(update), checkpoint, every)
+    usable = usable_ticks(ticks).withColumn("period", period("ingest_ts", SESSION_GAP))
+    writer = usable.select("symbol", "ingest_ts", "period", *message).writeStream.foreachBatch(update)
+    return start(ticks.sparkSession, writer, checkpoint, every)
 
 
 def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def candle_stream(messages: DataFrame, root: str, checkpoint: str, every: str |
     the candles that it touches anew.
     """
     table, seen = candle_table(root), PeriodLog(f"{root}/candle_quotes", SEEN_QUOTE, CANDLE_WIDTH)
-    ticks = with_quote_time(usable_ticks(decode_ticks(messages))).withColumn("period", period("quoted_at", CANDLE_WIDTH))
+    ticks = with_quote_time(usable_ticks(decode_ticks(messages)))
+    ticks = ticks.withColumn("period", period("quoted_at", CANDLE_WIDTH))
     arrival = arrival_order(ticks)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +91,9 @@ def _candles(quotes: DataFrame, arrival: list[str]) -> DataFrame:
     return candles.withColumn("window_start", F.timestamp_micros(F.col("period") * CANDLE_WIDTH))
 
 
-def latest_quote_stream(ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL) -> StreamingQuery:
+def latest_quote_stream(
+    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL
+) -> StreamingQuery:
     """Upsert each symbol's quote with the greatest source time; of equal ones, the first to arrive.
 
     The state is one row per symbol, and a late tick simply loses against it.
