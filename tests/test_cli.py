@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests.comparing import assert_rows
-from tests.rows import quote
+from tests.rows import payload, quote
 from ticklake.cli import main
 from ticklake.plans.replay import scratch_database
 from ticklake.sources.gold import Gold
@@ -34,6 +34,13 @@ def test_the_commands_take_raw_responses_through_a_lake(spark, tmp_path, capsys)
     assert_rows(spark.read.parquet(f"{tmp_path}/latest").select("symbol", "price"), [("X1", 2.0)])
 
 
+def test_cleaning_takes_labels_and_extra_fields(spark, tmp_path):
+    (tmp_path / "bronze").mkdir()
+    (tmp_path / "bronze" / "tick.json").write_text(json.dumps(payload(venue="desk")))
+    main(["clean", "--lake", str(tmp_path), "--currency", "EUR", "--extra-fields", "venue string"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/silver").select("currency", "venue"), [("EUR", "desk")])
+
+
 def test_a_query_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp_path):
     main(
         [

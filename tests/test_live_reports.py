@@ -90,19 +90,13 @@ def test_a_stop_between_the_alerts_and_the_remembered_quote_repeats_no_alert(spa
 
 
 def test_a_batch_table_upserts_removes_and_merges_its_folders(spark, tmp_path):
-    table = BatchTable(str(tmp_path), schema(key=TEXT, value=LONG), ("key",), max_folders=3)
-    batches = [
-        [("a", 0, False), ("b", 0, False)],
-        [("a", 1, False)],
-        [("b", 0, True)],
-        [("c", 3, False)],
-        [("a", 4, False)],
-    ]
-    for number, rows in enumerate(batches):
-        table.commit(spark.createDataFrame(rows, "key string, value long, is_removed boolean"), number)
-    table.commit(spark.createDataFrame([("a", 99)], "key string, value long"), 4)
-
-    assert_rows(table.read(spark), [("a", 4), ("c", 3)])
-    assert sorted(path.name for path in tmp_path.glob("batch_id=*")) == ["batch_id=2", "batch_id=3", "batch_id=4"]
+    table = BatchTable(str(tmp_path), schema(key=TEXT, value=LONG), ("key",), fan_in=2)
+    changes = [("a", 0, False), ("b", 1, False), ("c", 2, False), ("a", 3, False), ("b", 1, True), ("c", 5, False)]
+    for number, change in enumerate([*changes, ("d", 6, False)]):
+        table.commit(spark.createDataFrame([change], "key string, value long, is_removed boolean"), number)
+    table.commit(spark.createDataFrame([("a", 99)], "key string, value long"), 6)
+
+    assert_rows(table.read(spark), [("a", 3), ("c", 5), ("d", 6)])
+    assert sorted(path.name for path in tmp_path.glob("batch_id=*")) == ["batch_id=3", "batch_id=5", "batch_id=6"]
     with pytest.raises(ValueError, match="checkpoint"):
         table.has_batch(spark, 0)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same, rows_of, shared_rows, stated
 from tests.rows import at, fact, frame, spelled
-from ticklake.market import comovement, overview, paths, smoothing
+from ticklake.functions.clock import MINUTE
+from ticklake.market import as_of, comovement, overview, paths, smoothing
 from ticklake.operators.correlation import strongest_peers
 from ticklake.schemas import FACT
 from ticklake.sources.tables import FACTS, read_table
@@ -88,6 +89,18 @@ def test_a_shorter_trailing_range_equals_the_plain_frame(facts, awkward_dir, hou
     )
 
 
+@pytest.mark.parametrize("minutes", [0, 10, 600])
+def test_cross_rates_match_within_any_age(facts, awkward_dir, minutes):
+    plain = f"""
+        SELECT q.fact_id, last(b.price ORDER BY b.quoted_at, b.fact_id)
+        FROM quotes q LEFT JOIN quotes b
+          ON b.coin_id = 'W1' AND b.quoted_at BETWEEN q.quoted_at - INTERVAL {minutes} MINUTES AND q.quoted_at
+        WHERE q.coin_id <> 'W1' GROUP BY 1
+    """
+    rates = as_of.cross_rates(facts, "W1", minutes * MINUTE)
+    assert_rows(rates.select("fact_id", "base_price"), shared_rows(plain, awkward_dir))
+
+
 def test_a_return_to_exactly_the_peak_is_a_recovery_but_no_new_peak(spark):
     prices = [10.0, 9.0, 10.0, 5.0, 7.0, 10.0, 5.0, 12.0]
     facts = frame(spark, [fact("A", spelled(at(minutes=40 * step)), price) for step, price in enumerate(prices)], FACT)

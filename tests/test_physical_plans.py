@@ -58,12 +58,11 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters(spark, awkward_d
 
 def test_a_load_reads_only_the_ids_of_the_touched_days(spark, tmp_path):
     gold = Gold(spark, str(tmp_path))
-    gold.append_facts(frame(spark, [fact("A", NOON)], FACT))
-    text = plan(
-        star.new_fact_rows(star.candidate_facts(frame(spark, [cleaned(0)], SILVER_TICK)), gold.facts(["2026-04-27"]))
-    )
-    assert "ReadSchema: struct<fact_id:string>" in text
-    assert re.search(r"PartitionFilters: .*quote_day", text)
+    gold.append_facts(frame(spark, [fact("A", NOON), fact("A", "2026-03-01T00:00:00Z")], FACT))
+    stored = gold.facts(["2026-04-27", "2026-04-28"])
+    new_facts = star.new_fact_rows(star.candidate_facts(frame(spark, [cleaned(0)], SILVER_TICK)), stored)
+    assert "ReadSchema: struct<fact_id:string>" in plan(new_facts)
+    assert [file.split("/")[-2] for file in stored.inputFiles()] == ["quote_day=2026-04-27"]
 
 
 def test_the_top_movers_are_cut_before_they_are_shuffled(spark, awkward_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, assert_same
 from ticklake.operators.balancing import lookup
 from ticklake.operators.components import connected_components
-from ticklake.operators.dedupe import first_per, last_per
+from ticklake.operators.dedupe import COPIES_PER_PORTION, first_per, last_per, missing_copies
 from ticklake.operators.ranking import descending_rank, exact_quantiles
 from ticklake.operators.windows import with_earlier, with_neighbours
 
@@ -54,6 +54,18 @@ def test_first_and_last_rows_equal_the_plain_window(rows):
         assert_same(choose(rows, ["key"], ["step"]), plain)
 
 
+def test_missing_copies_equal_the_multiset_difference(spark):
+    def copies(counts):
+        listed = spark.createDataFrame(list(counts.items()), "value double, copies int")
+        return listed.select("value", F.explode(F.array_repeat(F.lit(0), "copies"))).select("value")
+
+    rows = copies({1.0: 2 * COPIES_PER_PORTION + 8, 2.0: COPIES_PER_PORTION, None: 3, 4.0: 1})
+    missing = missing_copies(rows, copies({1.0: 1, None: 1, 4.0: 2, 5.0: 1}))
+    assert_rows(
+        missing.groupBy("value").count(), [(1.0, 2 * COPIES_PER_PORTION + 7), (2.0, COPIES_PER_PORTION), (None, 2)]
+    )
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_salted_lookup_equals_the_plain_join(spark, rows, how):
     table = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key string, label int")

@@ -10,11 +10,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticklake.jobs import cleaning, flow, gold_load, maintenance
+from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.plans.catalog import named_queries
 from ticklake.quality.silver import name_history
-from ticklake.session import build_session
+from ticklake.schemas import NO_FIELDS
+from ticklake.session import batched_listing, build_session
 from ticklake.sources.bronze import bronze_scan, bronze_source
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
 from ticklake.sources.lake import Lake
@@ -56,6 +59,9 @@ OPTIONS = {
     "kafka-topic": {"default": TOPIC_NAME, "help": "its name (default: %(default)s)"},
     "kafka-start": {"default": "latest", "help": "where a first run starts to read (default: %(default)s)"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time that rows are stamped with (default: now)"},
+    "extra-fields": {"metavar": "DDL", "help": "more tick fields to keep, such as 'venue string, is_stale boolean'"},
+    "currency": {"default": CURRENCY, "help": "currency label of the cleaned rows (default: %(default)s)"},
+    "source": {"default": SOURCE, "help": "source label of the cleaned rows (default: %(default)s)"},
     "database": {"default": DEFAULT_DATABASE, "help": "database of the SQL tables (default: %(default)s)"},
     "first-day": {"type": date.fromisoformat, "required": True},
     "last-day": {"type": date.fromisoformat, "required": True},
@@ -66,6 +72,7 @@ OPTIONS = {
     "set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE", "help": "a parameter of the query"},
     "output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
+CLEANING = ("extra-fields", "currency", "source")
 STREAM = ("checkpoint", "every", "once")
 TOPIC = ("topic", "kafka", "kafka-topic", "kafka-start")
 
@@ -79,17 +86,19 @@ def publish(spark: SparkSession, args: Args) -> None:
 
 def land(spark: SparkSession, args: Args) -> None:
     """Land every message of the topic in bronze."""
-    ingest.bronze_stream(spark, _topic(spark, args), _at(args, "bronze"), *_pace(args, "land")).awaitTermination()
+    topic, bronze = _topic(spark, args), _at(args, "bronze")
+    ingest.bronze_stream(spark, topic, bronze, *_pace(args, "land"), _extra_fields(args)).awaitTermination()
 
 
 def clean(spark: SparkSession, args: Args) -> None:
     """Clean all of bronze and append it to silver."""
-    cleaning.bronze_to_silver(spark, _at(args, "bronze"), _at(args, "silver"), args.run_time)
+    cleaning.bronze_to_silver(spark, _at(args, "bronze"), _at(args, "silver"), args.run_time, **_cleaning(args))
 
 
 def clean_on_arrival(spark: SparkSession, args: Args) -> None:
     """Clean each bronze file into silver once, as it arrives."""
-    layers.silver_stream(spark, _at(args, "bronze"), _at(args, "silver"), *_pace(args, "clean")).awaitTermination()
+    bronze, silver = _at(args, "bronze"), _at(args, "silver")
+    layers.silver_stream(spark, bronze, silver, *_pace(args, "clean"), **_cleaning(args)).awaitTermination()
 
 
 def load_gold(spark: SparkSession, args: Args) -> None:
@@ -197,9 +206,9 @@ def queries(_: Args) -> None:
 
 COMMANDS = {
     publish: ("responses", "format", "watchlist", "ids", *TOPIC, *STREAM),
-    land: (*TOPIC, "bronze", *STREAM),
-    clean: ("bronze", "silver", "run-time"),
-    clean_on_arrival: ("bronze", "silver", *STREAM),
+    land: (*TOPIC, "bronze", "extra-fields", *STREAM),
+    clean: ("bronze", "silver", "run-time", *CLEANING),
+    clean_on_arrival: ("bronze", "silver", *CLEANING, *STREAM),
     load_gold: ("silver", "gold", "run-time"),
     load_coins: ("silver", "gold", "run-time"),
     load_on_arrival: ("silver", "gold", *STREAM),
@@ -227,7 +236,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command is queries:
         queries(args)
     else:
-        args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+        spark = SparkSession.getActiveSession() or build_session(args.master)
+        with batched_listing(spark):
+            args.command(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -260,6 +271,14 @@ def _pace(args: Args, stream: str) -> tuple[str, str | None]:
     return _checkpoint(args, stream), None if args.once else args.every
 
 
+def _extra_fields(args: Args) -> StructType:
+    return StructType.fromDDL(args.extra_fields) if args.extra_fields else NO_FIELDS
+
+
+def _cleaning(args: Args) -> dict[str, object]:
+    return {"extra_fields": _extra_fields(args), "currency": args.currency, "source": args.source}
+
+
 def _topic(spark: SparkSession, args: Args) -> Topic:
     if args.kafka:
         return KafkaTopic(args.kafka, args.kafka_topic, args.kafka_start)

@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from ticklake.functions.clock import utc_day
 from ticklake.operators.cleaning import CURRENCY, SOURCE, clean_ticks, load_tally, rejected_ticks
-from ticklake.operators.dedupe import days_of
+from ticklake.operators.dedupe import days_of, missing_copies
 from ticklake.schemas import BRONZE, DATE, NO_FIELDS, TEXT, schema
 from ticklake.sources.bronze import bronze_scan
-from ticklake.sources.files import Location
+from ticklake.sources.readers import stored_parquet
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import rows_of_run, silver_sink
 
@@ -74,7 +74,7 @@ def append_cleaned(
     stamp = sample[0].processed_at
     stored = rows_of_run(ticks.sparkSession, silver_path, stamp, cleaned.schema) if may_be_repeat else None
     if stored is not None and not stored.isEmpty():
-        silver_sink(cleaned.exceptAll(stored), silver_path)
+        silver_sink(missing_copies(cleaned, stored), silver_path)
         counts = ticks.agg(*load_tally()).first().asDict()
     else:
         tally = Observation()
@@ -91,9 +91,8 @@ def quarantine(ticks: DataFrame, quarantine_path: str) -> int:
     spark = ticks.sparkSession
     rejected = rejected_ticks(ticks).withColumn("arrival_day", utc_day("ingest_ts"))
     with cached(rejected.to(QUARANTINE)) as rows:
-        if Location(spark, quarantine_path).data_names():
-            days = days_of(rows, F.col("arrival_day"))
-            rows = rows.exceptAll(quarantine_scan(spark, quarantine_path).where(F.col("arrival_day").isin(days)))
+        days = {f"arrival_day={day}" for day in days_of(rows, F.col("arrival_day"))}
+        rows = missing_copies(rows, stored_parquet(spark, quarantine_path, QUARANTINE, days))
         added = rows.count()
         if added:
             by_day = rows.hint("rebalance", "arrival_day")
@@ -104,9 +103,7 @@ def quarantine(ticks: DataFrame, quarantine_path: str) -> int:
 
 def quarantine_scan(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The quarantined ticks."""
-    if not Location(spark, quarantine_path).data_names():
-        return spark.createDataFrame([], QUARANTINE)
-    return spark.read.schema(QUARANTINE).parquet(quarantine_path)
+    return stored_parquet(spark, quarantine_path, QUARANTINE)
 
 
 def _reported(report: CleaningReport) -> CleaningReport:

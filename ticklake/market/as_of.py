@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, HOUR, micros_between, period
 from ticklake.market.quotes import QUOTE_ORDER, in_order, quotes_of
-from ticklake.operators.windows import with_earlier
 
 
 def cross_rates(facts: DataFrame, base: str, max_age: int = HOUR) -> DataFrame:
@@ -15,18 +14,20 @@ def cross_rates(facts: DataFrame, base: str, max_age: int = HOUR) -> DataFrame:
     many coins there are. The quotes then look up their instant with an ordinary equi-join.
     """
     quotes, is_base = quotes_of(facts), F.col("coin_id") == base
-    others = quotes.where(~is_base)
-    known = quotes.where(is_base).select("quoted_at", F.lit(False).alias("is_asked"), in_order("price").alias("base"))
-    asked = others.select("quoted_at", F.lit(True).alias("is_asked")).distinct()
-    timeline = with_earlier(
-        known.unionByName(asked, allowMissingColumns=True),
-        [],
-        ["quoted_at", "is_asked"],
-        period("quoted_at", HOUR),
-        match=(F.max, F.col("base")),
-    )
-    matches = timeline.where(F.col("is_asked") & (micros_between("match.quoted_at", "quoted_at") <= max_age)).select(
-        "quoted_at", F.col("match.quoted_at").alias("base_quoted_at"), F.col("match.price").alias("base_price")
+    others, hour = quotes.where(~is_base), period("quoted_at", HOUR).alias("hour")
+    known = quotes.where(is_base).select(hour, "quoted_at", in_order("price").alias("base"))
+    # An hour's last base quote also opens the later hours in which it can still match.
+    later_hours = F.sequence(F.col("hour") + 1, F.col("hour") + max_age // HOUR + 1)
+    carried = known.groupBy("hour").agg(F.max("base").alias("base")).withColumn("hour", F.explode(later_hours))
+    asked = others.select("quoted_at").distinct().select(hour, "quoted_at")
+
+    timeline = known.unionByName(carried, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
+    so_far = Window.partitionBy("hour").orderBy(F.asc_nulls_first("quoted_at"))
+    is_fresh = micros_between("match.quoted_at", "quoted_at") <= max_age
+    matches = (
+        timeline.withColumn("match", F.max("base").over(so_far))
+        .where(F.col("base").isNull() & is_fresh)
+        .select("quoted_at", F.col("match.quoted_at").alias("base_quoted_at"), F.col("match.price").alias("base_price"))
     )
     return others.join(matches, "quoted_at", "left").select(
         *quotes.columns, "base_quoted_at", "base_price", (F.col("price") / F.col("base_price")).alias("rate")

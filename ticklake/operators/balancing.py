@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.session import parallelism
+
 # Spark estimates files by their compressed size, so this leaves room for a tenfold expansion.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 SALTS = 64
 
 # Less input than the first is not worth a shuffle; with the second per core, the files' own splits suffice.
-SPREAD_FROM_BYTES, SPLIT_BYTES = 256 * 1024, 128 * 1024 * 1024
+SPREAD_FROM_BYTES, SPLIT_BYTES = 256 * 1024, 32 * 1024 * 1024
 
 
 def lookup(
@@ -37,14 +39,14 @@ def lookup(
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out to all cores before a costly step, unless the input is large enough to do that itself.
+    """Deal a smallish input out to all cores before a costly step.
 
-    A stream's batch is often a single file, or mostly one topic partition, and JSON compresses so
-    well that a few megabytes can be minutes of parsing.
+    JSON compresses so well that a few megabytes, which Spark would read in one task, can be minutes
+    of parsing. Large inputs and streams are split by their source and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or SPREAD_FROM_BYTES <= estimated_bytes(rows) < cores * SPLIT_BYTES:
-        return rows.repartition(cores, *by)
+    tasks = parallelism(rows.sparkSession)
+    if not rows.isStreaming and SPREAD_FROM_BYTES <= estimated_bytes(rows) < tasks * SPLIT_BYTES:
+        return rows.repartition(tasks, *by)
     return rows
 
 

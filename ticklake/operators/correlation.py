@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.session import parallelism
 from ticklake.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -97,7 +98,7 @@ def _map_tiles(
     )
     tiles = copies.withColumns({"lesser": F.least("block", "partner"), "greater": F.greatest("block", "partner")})
     # A tile is few bytes but much work, so the task count is fixed here instead of by data size.
-    tasks = min(blocks * (blocks + 1) // 2, 16 * points.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(blocks * (blocks + 1) // 2, 16 * parallelism(points.sparkSession))
     return tiles.repartition(tasks, "lesser", "greater").groupBy("lesser", "greater").applyInPandas(search, columns)
 
 

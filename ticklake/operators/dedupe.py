@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.session import parallelism
+
+COPIES_PER_PORTION = 100_000
+
 
 def message_key(ticks: DataFrame) -> list[str]:
     """The columns that identify a message: its number, and its topic partition where that is known."""
@@ -31,6 +35,20 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _extreme_per(rows, keys, order, F.max)
 
 
+def missing_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows.exceptAll(stored)``, for tables in which one row may be repeated any number of times.
+
+    Spark's own version builds all copies of a row in one task's memory. Here they are counted, and
+    made again in portions that are dealt out to all cores.
+    """
+    signed = rows.withColumn("_copies", F.lit(1)).unionByName(stored.withColumn("_copies", F.lit(-1)))
+    missing = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies")).where(F.col("_copies") > 0)
+    portions = missing.withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-COPIES_PER_PORTION))))
+    dealt = portions.repartition(parallelism(rows.sparkSession), "_left", *rows.columns)
+    size = F.least("_left", F.lit(COPIES_PER_PORTION)).cast("int")
+    return dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).select(*rows.columns)
+
+
 def days_of(rows: DataFrame, day: Column) -> list:
     """The distinct values of a day or period column as a sorted list; the calendar bounds its length."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())

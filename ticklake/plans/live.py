@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.operators.balancing import spread
 from ticklake.plans.replay import deliver, halves
+from ticklake.sources.readers import arriving_files
 from ticklake.sources.scratch import new_folder
 from ticklake.sources.tables import BRONZE_TICKS, COINS, MESSAGES, read_table
 from ticklake.streaming import monitors, prices
@@ -16,7 +18,8 @@ from ticklake.streaming import monitors, prices
 
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles per symbol, straight from the topic."""
-    deliveries = halves(read_table(spark, data_dir, MESSAGES), "broker_ts")[::-1]
+    messages = spread(read_table(spark, data_dir, MESSAGES), "msg_partition", "msg_offset")
+    deliveries = halves(messages, "broker_ts")[::-1]
     return prices.candle_table(_replay(spark, deliveries, prices.candle_stream)).read(spark)
 
 
@@ -59,7 +62,7 @@ def _replay(spark: SparkSession, deliveries: list[DataFrame], stream: Callable[.
     root, columns = new_folder(spark, "live"), deliveries[0].schema
 
     def start(inbox: str, checkpoint: str) -> StreamingQuery:
-        return stream(spark.readStream.schema(columns).parquet(inbox), root, checkpoint, every=None, **options)
+        return stream(arriving_files(spark, columns).parquet(inbox), root, checkpoint, every=None, **options)
 
     deliver(spark, deliveries, start)
     return root

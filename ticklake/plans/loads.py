@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.keys import routing_key
 from ticklake.jobs import cleaning, flow, gold_load
+from ticklake.operators.balancing import spread
 from ticklake.operators.cleaning import clean_ticks
 from ticklake.operators.ingest import decode_ticks, flatten_responses
 from ticklake.operators.star import candidate_facts, load_counts, new_fact_rows, with_coin
@@ -49,7 +50,7 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, watchlist = FolderTopic(new_folder(spark, "topic")), read_table(spark, data_dir, WATCHED)
     deliver(
         spark,
-        halves(read_table(spark, data_dir, RESPONSES), "fetched_at"),
+        halves(spread(read_table(spark, data_dir, RESPONSES), "response_id"), "fetched_at"),
         lambda inbox, checkpoint: ingest.snapshot_stream(
             response_scan(spark, inbox, streaming=True), watchlist, topic, checkpoint, every=None
         ),
@@ -62,7 +63,7 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = new_folder(spark, "bronze")
     deliver(
         spark,
-        halves(read_table(spark, data_dir, MESSAGES), "broker_ts"),
+        halves(spread(read_table(spark, data_dir, MESSAGES), "msg_partition", "msg_offset"), "broker_ts"),
         lambda inbox, checkpoint: ingest.bronze_stream(spark, FolderTopic(inbox), bronze, checkpoint, every=None),
     )
     return bronze_scan(spark, bronze).select(
@@ -166,7 +167,7 @@ def warehouse_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def responses_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the responses through every stage of an empty lake and return the SQL facts with their names."""
     lake = Lake(new_folder(spark, "lake"))
-    append_parquet(read_table(spark, data_dir, RESPONSES), lake.responses)
+    append_parquet(spread(read_table(spark, data_dir, RESPONSES), "response_id"), lake.responses)
     warehouse = flow.end_to_end(spark, lake, read_table(spark, data_dir, WATCHED), database=scratch_database())
     return with_coin(warehouse.table(FACT_TABLE), warehouse.table(DIM_TABLE), "coin_name")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.session import batched_listing
 from ticklake.sources.gold import Gold, write_facts
 from ticklake.sources.scratch import new_folder, temporary_folder
 from ticklake.sources.tables import COINS, FACTS, read_table
@@ -51,7 +52,7 @@ def deliver(
 
     The stream is started anew for each delivery, so every replay also goes through a restart.
     """
-    with temporary_folder(spark, "replay") as folder:
+    with temporary_folder(spark, "replay") as folder, batched_listing(spark):
         for rows in deliveries:
             write(rows, f"{folder}/inbox")
             start(f"{folder}/inbox", f"{folder}/checkpoint").awaitTermination()

@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,13 +40,19 @@ def is_local(master: str) -> bool:
     return master.startswith("local")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. Its cores alone say too little while executors are still starting."""
+    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(shuffle_partitions) if shuffle_partitions.isdigit() else 0)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core instead of Spark's default of one task per folder.
 
     Bronze and silver have a folder per symbol, and starting a task costs far more than listing one.
+    A file stream lists anew for each batch, so this helps it only for as long as the block lasts.
     """
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return _setting(spark, key, str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism)))
+    return _setting(spark, LISTING_TASKS, str(min(int(spark.conf.get(LISTING_TASKS)), parallelism(spark))))
 
 
 def parallel_folder_writes(spark: SparkSession) -> AbstractContextManager[None]:

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from ticklake.functions.clock import DAY, floor_div
 from ticklake.operators.dedupe import days_of, last_per
 from ticklake.schemas import FLAG, LONG, schema
-from ticklake.session import batched_listing
 from ticklake.sources.files import Location
+from ticklake.sources.readers import stored_parquet
 from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
 
 BATCH_COLUMN = "batch_id"
@@ -27,24 +27,21 @@ class BatchTable:
     """A table with a folder per batch. It belongs to one stream and that stream's checkpoint.
 
     Without ``keys`` the batches add up. With ``keys`` each batch is an upsert: a key's row of the
-    latest batch counts, and ``is_removed`` withdraws it. Once there are ``max_folders`` folders, they
-    are merged into one, which keeps reads quick.
+    latest batch counts, and ``is_removed`` withdraws it. To keep reads quick, every ``fan_in`` batches
+    are merged into one folder, every ``fan_in`` of those into one, and so on. So a row is rewritten
+    only a few times in its life.
     """
 
     path: str
     columns: StructType
     keys: tuple[str, ...] = ()
-    max_folders: int = 100
+    fan_in: int = 32
 
     def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` applies to all versions of a row, before the latest is chosen."""
         require_settled(spark, self.path)
-        stored = _scan(spark, self.path, schema(self.columns, **{REMOVED_COLUMN: FLAG, BATCH_COLUMN: LONG}))
-        if where is not None:
-            stored = stored.where(where)
-        if self.keys and len(Location(spark, self.path).data_names()) > 1:
-            stored = last_per(stored, self.keys, [BATCH_COLUMN])
-        return stored.where(~F.col(REMOVED_COLUMN).eqNullSafe(True)).select(*self.columns.names)
+        latest = self._latest(spark, self._batch_ids(spark), where)
+        return latest.where(~F.col(REMOVED_COLUMN).eqNullSafe(True)).select(*self.columns.names)
 
     def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether the batch is stored already. Call this first: it also repairs an interrupted merge."""
@@ -59,10 +56,7 @@ class BatchTable:
         spark = rows.sparkSession
         if self.has_batch(spark, batch_id):
             return
-        stored = self._batch_ids(spark)
-        if len(stored) >= self.max_folders:
-            merged = self.read(spark).hint("rebalance")
-            rewrite(spark, self.path, lambda path: merged.write.parquet(f"{path}/{BATCH_COLUMN}={max(stored)}"))
+        self._merge_before(spark, batch_id)
         table = Location(spark, self.path)
         pending = table / "_pending" / uuid.uuid4().hex
         removal = [REMOVED_COLUMN] if REMOVED_COLUMN in rows.columns else []
@@ -76,6 +70,24 @@ class BatchTable:
         else:
             self.commit(updates, batch_id)
 
+    def _merge_before(self, spark: SparkSession, batch_id: int) -> None:
+        """Merge the batches of the largest power of ``fan_in`` that ends here. Removals are kept."""
+        span = 1
+        while batch_id and batch_id % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        batches = [stored for stored in self._batch_ids(spark) if stored >= batch_id - span]
+        if len(batches) > 1:
+            merged = self._latest(spark, batches).drop(BATCH_COLUMN).hint("rebalance")
+            folders = [f"{BATCH_COLUMN}={stored}" for stored in sorted(batches)]
+            rewrite(spark, self.path, lambda path: merged.write.parquet(f"{path}/{folders[-1]}"), folders)
+
+    def _latest(self, spark: SparkSession, batches: list[int], where: Column | None = None) -> DataFrame:
+        columns = schema(self.columns, **{REMOVED_COLUMN: FLAG, BATCH_COLUMN: LONG})
+        stored = stored_parquet(spark, self.path, columns, [f"{BATCH_COLUMN}={batch}" for batch in batches])
+        if where is not None:
+            stored = stored.where(where)
+        return last_per(stored, self.keys, [BATCH_COLUMN]) if self.keys and len(batches) > 1 else stored
+
     def _batch_ids(self, spark: SparkSession) -> list[int]:
         return [int(name.partition("=")[2]) for name in Location(spark, self.path).data_names()]
 
@@ -103,23 +115,10 @@ class PeriodLog:
 
     def earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches logged in the periods of ``rows``; the calendar bounds their number."""
-        spark = rows.sparkSession
-        log = _scan(spark, self.path, schema(self.columns, **{BATCH_COLUMN: LONG, "day_number": LONG}))
-        if batch_id == 0:
-            return log.select(*self.columns.names).limit(0)
-        periods = days_of(rows, F.col("period"))
-        days = {period // (DAY // self.width) for period in periods}
-        is_touched = _is_among("day_number", days) & _is_among("period", periods)
+        periods = days_of(rows, F.col("period")) if batch_id else []
+        days = {f"day_number={period // (DAY // self.width)}" for period in periods}
+        columns = schema(self.columns, **{BATCH_COLUMN: LONG, "day_number": LONG})
+        log = stored_parquet(rows.sparkSession, self.path, columns, days)
+        # As text, because ``isin`` would send thousands of literals to the JVM one call at a time.
+        is_touched = F.expr(f"period IN ({','.join(map(str, periods)) or 'NULL'})")
         return log.where(is_touched & (F.col(BATCH_COLUMN) < batch_id)).select(*self.columns.names)
-
-
-def _is_among(column: str, numbers: list[int] | set[int]) -> Column:
-    """Like ``isin``, which would send thousands of literals to the JVM one call at a time."""
-    return F.expr(f"{column} IN ({','.join(map(str, numbers))})") if numbers else F.lit(False)
-
-
-def _scan(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    if not Location(spark, path).data_names():
-        return spark.createDataFrame([], columns).limit(0)
-    with batched_listing(spark):
-        return spark.read.schema(columns).parquet(path)

@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 from ticklake.schemas import BRONZE, NO_FIELDS, TICK, schema
 from ticklake.session import batched_listing, parallel_folder_writes
+from ticklake.sources.readers import STRICT_FILES, arriving_files
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
 # Spark's default format would cut arrival times to milliseconds.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-READ_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC", "mode": "PERMISSIVE"}
+READ_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC", "mode": "PERMISSIVE", **STRICT_FILES}
 
 
 def bronze_scan(spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS) -> DataFrame:
@@ -24,8 +25,8 @@ def bronze_source(
     spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS, max_files: int | None = None
 ) -> DataFrame:
     """The ticks of each bronze file once, as a stream of at most ``max_files`` files per batch."""
-    reader = spark.readStream.schema(schema(BRONZE, extra_fields)).options(**READ_OPTIONS)
-    return _with_arrival((reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).json(path))
+    reader = arriving_files(spark, schema(BRONZE, extra_fields), max_files)
+    return _with_arrival(reader.options(**READ_OPTIONS).json(path))
 
 
 def bronze_sink(ticks: DataFrame, path: str) -> None:

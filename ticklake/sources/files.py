@@ -25,7 +25,10 @@ class Location:
         system, path = self.resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        # Joined in the JVM, so that a folder of any size takes the same few calls.
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        joined = self._jvm_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
     def data_names(self) -> list[str]:
         """The names that Spark would read, without markers, checksums and work folders."""
@@ -45,5 +48,8 @@ class Location:
 
     def resolve(self) -> tuple[Any, Any]:
         """The Hadoop ``FileSystem`` and ``Path`` objects of this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._jvm_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _jvm_class(self, name: str) -> Any:
+        return getattr(self.spark._jvm, name)

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from ticklake.functions.keys import UNDATED, fact_id, quote_day
 from ticklake.schemas import DIM, FACT, TEXT, schema
-from ticklake.session import batched_listing
 from ticklake.sources.files import Location
+from ticklake.sources.readers import stored_parquet
 from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
 from ticklake.sources.scratch import cached
 
@@ -25,16 +25,15 @@ FACT_TABLE = "fact_market_metrics"
 DAY_COLUMN = "quote_day"
 
 
-def gold_scan_or_empty(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+def gold_scan_or_empty(
+    spark: SparkSession, path: str, columns: StructType, folders: Collection[str] | None = None
+) -> DataFrame:
     """A gold table. Only a missing or empty folder counts as empty; unreadable files raise an error.
 
     Taking a read error for an empty table would make the next load store everything a second time.
     """
     require_settled(spark, path)
-    if not Location(spark, path).data_names():
-        return spark.createDataFrame([], columns).limit(0)
-    with batched_listing(spark):
-        return spark.read.schema(columns).options(ignoreCorruptFiles="false", ignoreMissingFiles="false").parquet(path)
+    return stored_parquet(spark, path, columns, folders)
 
 
 def fact_folder() -> Column:
@@ -63,8 +62,8 @@ class Gold:
 
     def facts(self, days: Collection[str] | None = None) -> DataFrame:
         """All facts, or those in the folders of ``days``."""
-        stored = gold_scan_or_empty(self.spark, self.fact_path, schema(FACT, **{DAY_COLUMN: TEXT}))
-        return (stored if days is None else stored.where(F.col(DAY_COLUMN).isin(list(days)))).drop(DAY_COLUMN)
+        columns = schema(FACT, **{DAY_COLUMN: TEXT})
+        return gold_scan_or_empty(self.spark, self.fact_path, columns, _day_folders(days)).drop(DAY_COLUMN)
 
     def open_for_writing(self) -> None:
         """Complete an interrupted rewrite, and make sure that the facts are filed by day."""
@@ -86,8 +85,7 @@ class Gold:
 
     def replace_facts(self, facts: DataFrame, days: Collection[str] | None = None) -> None:
         """Make ``facts`` the whole content of the folders of ``days``, or of the table."""
-        folders = None if days is None else {f"{DAY_COLUMN}={day}" for day in days}
-        rewrite(self.spark, self.fact_path, lambda path: write_facts(facts, path), folders)
+        rewrite(self.spark, self.fact_path, lambda path: write_facts(facts, path), _day_folders(days))
 
 
 def write_facts(facts: DataFrame, path: str) -> int:
@@ -102,3 +100,7 @@ def write_facts(facts: DataFrame, path: str) -> int:
     writer = ordered.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.partitionBy(DAY_COLUMN).parquet(path)
     return written.get.get("rows", 0)
+
+
+def _day_folders(days: Collection[str] | None) -> set[str] | None:
+    return None if days is None else {f"{DAY_COLUMN}={day}" for day in days}

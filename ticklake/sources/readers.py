@@ -1,0 +1,45 @@
+"""The two ways in which all stores are read: as the files that are there, and as files arrive."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from ticklake.session import batched_listing
+from ticklake.sources.files import Location
+
+# A session may be set to skip files that it cannot read, which here would pass for missing rows.
+STRICT_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
+
+def stored_parquet(
+    spark: SparkSession, path: str, columns: StructType, folders: Collection[str] | None = None, **options: str
+) -> DataFrame:
+    """A Parquet table, or only the named ``folders`` of it. The others are then not even listed.
+
+    Only a missing or empty folder is an empty table; a file that cannot be read raises an error.
+    """
+    table = Location(spark, path)
+    present = table.data_names()
+    if folders is not None:
+        present = sorted(set(present).intersection(folders))
+    if not present:
+        return spark.createDataFrame([], columns).limit(0)
+    reader = spark.read.schema(columns).options(**STRICT_FILES, **options)
+    with batched_listing(spark):
+        if folders is None:
+            return reader.parquet(path)
+        return reader.option("basePath", path).parquet(*[(table / name).path for name in present])
+
+
+def arriving_files(spark: SparkSession, columns: StructType | None, max_files: int | None = None) -> DataStreamReader:
+    """A reader of each file below a folder once, in batches of at most ``max_files`` files.
+
+    By default Spark silently skips files that are a week older than the newest, such as a backlog
+    that is moved in late.
+    """
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d", **STRICT_FILES)
+    if columns is not None:
+        reader = reader.schema(columns)
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)

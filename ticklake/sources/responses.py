@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.schemas import RESPONSE, WATCHLIST
+from ticklake.sources.readers import arriving_files
 
 FORMATS = ("parquet", "text")
 
@@ -15,7 +16,7 @@ def response_scan(spark: SparkSession, path: str, file_format: str = "parquet",
     """
     if file_format not in FORMATS:
         raise ValueError(f"Responses are stored as one of {FORMATS}, not {file_format!r}")
-    reader = spark.readStream if streaming else spark.read
+    reader = arriving_files(spark, None) if streaming else spark.read.option("recursiveFileLookup", "true")
     if file_format == "parquet":
         return reader.schema(RESPONSE).parquet(path)
     return reader.text(path, wholetext=True).select(

@@ -1,5 +1,6 @@
 """Silver: cleaned ticks, not deduplicated, as plain Parquet in a folder per symbol."""
 
+import re
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from ticklake.functions.keys import folder_name
 from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
 from ticklake.session import batched_listing, parallel_folder_writes
-from ticklake.sources.files import Location
+from ticklake.sources.readers import arriving_files, stored_parquet
 from ticklake.sources.rewrites import finish_rewrite, require_settled
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
@@ -25,7 +26,9 @@ def silver_scan(spark: SparkSession, path: str, extra_fields: StructType = NO_FI
 def symbol_slice(spark: SparkSession, path: str, symbol: str) -> DataFrame:
     """The rows of one symbol, in any case. Only that symbol's folder is read."""
     wanted = F.upper(F.lit(symbol))
-    silver = _read(spark, path, schema(SILVER, **{FOLDER_COLUMN: TEXT}))
+    # A clean symbol names its folder outright, which also saves listing the others.
+    folders = [f"{FOLDER_COLUMN}={symbol.lower()}"] if re.fullmatch("[A-Za-z0-9]{1,64}", symbol) else None
+    silver = _read(spark, path, schema(SILVER, **{FOLDER_COLUMN: TEXT}), folders)
     # Spark reads the folder of the empty symbol back as null.
     in_folder = F.col(FOLDER_COLUMN) == folder_name(wanted) if symbol else F.col(FOLDER_COLUMN).isNull()
     return silver.where(in_folder & (F.col("symbol") == wanted)).drop(FOLDER_COLUMN)
@@ -47,8 +50,7 @@ def stored_extra_fields(spark: SparkSession, path: str) -> StructType:
 
 def silver_source(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The rows of each silver file once, as a stream of at most ``max_files`` files per batch."""
-    reader = spark.readStream.schema(SILVER).option("recursiveFileLookup", "true")
-    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(path)
+    return arriving_files(spark, SILVER, max_files).parquet(path)
 
 
 def silver_sink(silver: DataFrame, path: str) -> None:
@@ -59,10 +61,8 @@ def silver_sink(silver: DataFrame, path: str) -> None:
         by_symbol_folder(silver).write.mode("append").partitionBy(FOLDER_COLUMN).parquet(path)
 
 
-def _read(spark: SparkSession, path: str, columns: StructType, **options: str) -> DataFrame:
-    """A silver that no run has written to yet is empty."""
-    if not Location(spark, path).exists():
-        return spark.createDataFrame([], columns).limit(0)
+def _read(
+    spark: SparkSession, path: str, columns: StructType, folders: list[str] | None = None, **options: str
+) -> DataFrame:
     require_settled(spark, path)
-    with batched_listing(spark):
-        return spark.read.schema(columns).options(**options).parquet(path)
+    return stored_parquet(spark, path, columns, folders, **options)

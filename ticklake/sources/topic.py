@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ticklake.schemas import MESSAGE
+from ticklake.session import parallelism
+from ticklake.sources.readers import arriving_files
 
 # The topic that producers and consumers of ticks agree on.
 TOPIC_NAME = "crypto_prices"
@@ -32,8 +34,9 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
 
     def source(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as a stream."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options()).load())
+        """The topic's messages as a stream. A busy partition is cut into several tasks."""
+        reader = spark.readStream.format("kafka").options(**self.source_options(), minPartitions=parallelism(spark))
+        return from_kafka_records(reader.load())
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of messages."""
@@ -48,7 +51,7 @@ class FolderTopic:
 
     def source(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream, from the first one on."""
-        return spark.readStream.schema(MESSAGE).parquet(self.path)
+        return arriving_files(spark, MESSAGE).parquet(self.path)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of messages."""

@@ -42,9 +42,10 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def preview(self, table: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-        """Any few rows of a table, as a quick check of a load."""
-        return self.spark.sql(f"SELECT * FROM {self.qualified(table)} LIMIT {int(rows)}")
+    def preview(self, table: str, rows: int = PREVIEW_ROWS, order_by: str | None = None) -> DataFrame:
+        """Any few rows of a table, or the first ones by a column, as a quick check of a load."""
+        everything = self.spark.sql(f"SELECT * FROM {self.qualified(table)}")
+        return (everything.orderBy(order_by) if order_by else everything).limit(rows)
 
 
 def _literal(text: str) -> str:

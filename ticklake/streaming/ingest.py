@@ -25,7 +25,7 @@ def snapshot_stream(
 
     An unreadable response never stops the stream; it becomes a tick of nulls that cleaning counts.
     """
-    return start(responses.sparkSession, topic.sink(tick_messages(responses, watchlist)), checkpoint, every)
+    return start(topic.sink(tick_messages(responses, watchlist)), checkpoint, every)
 
 
 def bronze_stream(
@@ -39,4 +39,4 @@ def bronze_stream(
     """Land every message of the topic in bronze exactly once, corrupt ones included."""
     ticks = decode_ticks(topic.source(spark), extra_fields)
     with parallel_folder_writes(spark):
-        return start(spark, bronze_stream_sink(ticks, bronze_path), checkpoint, every)
+        return start(bronze_stream_sink(ticks, bronze_path), checkpoint, every)

@@ -16,6 +16,7 @@ from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.schemas import DIM, FACT, NO_FIELDS
 from ticklake.sources.bronze import bronze_source
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
+from ticklake.sources.readers import arriving_files
 from ticklake.sources.rewrites import edition, require_settled
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import silver_source
@@ -59,7 +60,7 @@ def silver_stream(
             on_batch(report)
 
     stamped = ticks.withColumn("batch_ts", F.current_timestamp())
-    return start(spark, stamped.writeStream.foreachBatch(clean), checkpoint, every)
+    return start(stamped.writeStream.foreachBatch(clean), checkpoint, every)
 
 
 def gold_stream(
@@ -87,7 +88,7 @@ def gold_stream(
     silver = silver_source(spark, awaited_folder(spark, silver_path), max_files)
     # Spark refuses a second active query of the same name, which keeps it to one load per gold.
     writer = silver.writeStream.queryName(f"load {gold_path.rstrip('/')}").foreachBatch(load)
-    return start(spark, writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def warehouse_load(gold: Gold, warehouse: Warehouse, checkpoint: str) -> None:
@@ -102,9 +103,9 @@ def warehouse_load(gold: Gold, warehouse: Warehouse, checkpoint: str) -> None:
         require_settled(spark, path)
         current = edition(spark, path)
         target = warehouse.table_path(table, current)
-        reader = spark.readStream.schema(columns).option("recursiveFileLookup", "true")
-        writer = reader.parquet(awaited_folder(spark, path)).writeStream.format("parquet").option("path", target)
-        loads.append((table, columns, target, start(spark, writer, f"{checkpoint}/{table}/{current}", every=None)))
+        files = arriving_files(spark, columns).parquet(awaited_folder(spark, path))
+        writer = files.writeStream.format("parquet").option("path", target)
+        loads.append((table, columns, target, start(writer, f"{checkpoint}/{table}/{current}", every=None)))
     for table, columns, target, query in loads:
         query.awaitTermination()
         warehouse.register(table, columns, target)

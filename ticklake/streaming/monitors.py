@@ -53,7 +53,7 @@ def quality_alert_stream(
         }
     )
     writer = judged.writeStream.outputMode("update").foreachBatch(quality_table(root).commit_updates)
-    return start(ticks.sparkSession, writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def feed_session_stream(
@@ -89,7 +89,7 @@ def feed_session_stream(
 
     usable = usable_ticks(ticks).withColumn("period", period("ingest_ts", SESSION_GAP))
     writer = usable.select("symbol", "ingest_ts", "period", *message).writeStream.foreachBatch(update)
-    return start(ticks.sparkSession, writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
@@ -135,4 +135,4 @@ def new_listing_stream(
         F.col("price").alias("first_price"),
         *arrival,
     )
-    return start(ticks.sparkSession, sightings.writeStream.foreachBatch(announce), checkpoint, every)
+    return start(sightings.writeStream.foreachBatch(announce), checkpoint, every)

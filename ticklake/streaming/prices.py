@@ -76,7 +76,7 @@ def candle_stream(messages: DataFrame, root: str, checkpoint: str, every: str |
             table.commit(_candles(first_per(by_candle, ["symbol", "period", "timestamp"], arrival), arrival), batch_id)
 
     writer = ticks.select(*SEEN_QUOTE.names).writeStream.foreachBatch(update)
-    return start(messages.sparkSession, writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def _candles(quotes: DataFrame, arrival: list[str]) -> DataFrame:
@@ -104,7 +104,7 @@ def latest_quote_stream(
     best_first = F.struct((-F.unix_micros("quoted_at")).alias("age"), *order, *payload)
     latest = quotes.groupBy("symbol").agg(F.min(best_first).alias("quote")).select("symbol", "quote.*")
     writer = latest.writeStream.outputMode("update").foreachBatch(latest_quote_table(root).commit_updates)
-    return start(ticks.sparkSession, writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def price_jump_stream(
@@ -131,7 +131,7 @@ def price_jump_stream(
             last_accepted.commit(newest.select("symbol", "quote.*"), batch_id)
 
     writer = quotes.select(*ACCEPTED_QUOTE.names, *arrival).writeStream.foreachBatch(update)
-    return start(ticks.sparkSession, writer, checkpoint, every)
+    return start(writer, checkpoint, every)
 
 
 def _accepted(batch: DataFrame, remembered: DataFrame, arrival: list[str]) -> DataFrame:

@@ -3,18 +3,16 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ticklake.session import batched_listing
 from ticklake.sources.files import Location
 
 # The pace at which the quote API is polled.
 POLL_INTERVAL = "10 seconds"
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that runs a batch ``every`` so often, or only until it has caught up."""
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    with batched_listing(spark):
-        return writer.option("checkpointLocation", checkpoint).start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def awaited_folder(spark: SparkSession, path: str) -> str:
