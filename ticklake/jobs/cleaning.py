@@ -92,7 +92,9 @@ def quarantine(ticks: DataFrame, quarantine_path: str) -> int:
     rejected = rejected_ticks(ticks).withColumn("arrival_day", utc_day("ingest_ts"))
     with cached(rejected.to(QUARANTINE)) as rows:
         days = {f"arrival_day={day}" for day in days_of(rows, F.col("arrival_day"))}
-        rows = missing_copies(rows, stored_parquet(spark, quarantine_path, QUARANTINE, days))
+        stored = stored_parquet(spark, quarantine_path, QUARANTINE, days)
+        if not stored.isEmpty():
+            rows = missing_copies(rows, stored)
         added = rows.count()
         if added:
             by_day = rows.hint("rebalance", "arrival_day")

@@ -3,7 +3,7 @@
 Each tick gets four deviations in units of what is usual: its price from the coin's recent level, its
 market cap from price times supply, its volume from the coin's norm, and its delay from the feed's.
 The score is the Mahalanobis length of these four, so deviations that normally go together count less
-than the same ones pulling apart. Norms are medians and quartile ranges, which bad prints in the
+than the same ones pulling apart. Norms are medians and quantile ranges, which bad prints in the
 history do not shift.
 """
 
@@ -25,8 +25,8 @@ from ticklake.sources.scratch import materialize
 DEVIATIONS = ("price", "market_cap", "volume", "delay")
 ANOMALY_SCORE = 6.0
 MIN_CLOSES, RECENT_CLOSES = 5, 3
-# The quartile range of a normal distribution, in standard deviations.
-QUARTILE_RANGE = 1.349
+# The width of the middle half and of the middle nine tenths of a normal distribution, in standard deviations.
+MIDDLE_HALF, MIDDLE_NINE_TENTHS = 1.349, 3.290
 # The least that counts as a usual deviation, on a logarithmic scale; pegged coins would have none.
 MIN_SCALES = {"price": 0.002, "market_cap": 0.01, "volume": 0.1, "delay": 0.25}
 # Correlations are learned from deviations cut off at this size, and then shrunk towards none.
@@ -45,7 +45,8 @@ def coin_profiles(facts: DataFrame) -> DataFrame:
 
     def norm(value: Column, name: str) -> Column:
         quartiles = F.percentile(value, [0.25, 0.5, 0.75])
-        return F.struct(quartiles[1].alias("centre"), _scale(quartiles[0], quartiles[2], name).alias("scale"))
+        scale = _floored((quartiles[2] - quartiles[0]) / MIDDLE_HALF, name)
+        return F.struct(quartiles[1].alias("centre"), scale.alias("scale"))
 
     profiles = closes.groupBy(F.col("coin_id").alias("symbol")).agg(
         F.median(F.when(F.col("age") <= RECENT_CLOSES, level)).alias("level"),
@@ -81,7 +82,8 @@ def _deviations(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("delay", F.signum(lag) * F.log1p(F.abs(lag)))
     )
-    low, centre, high = map(F.lit, exact_quantiles(quotes, [], "delay", low=0.25, centre=0.5, high=0.75).first())
+    # Polling an unchanged quote again is ordinary and gives delays a long tail, which quartiles would miss.
+    low, centre, high = map(F.lit, exact_quantiles(quotes, [], "delay", low=0.05, centre=0.5, high=0.95).first())
 
     level = positive_log("price")
     # Like a random walk, a price may stray with the square root of the time since its level was taken.
@@ -93,7 +95,7 @@ def _deviations(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
         "price_z": (level - F.col("level")) / (F.col("step_norm.scale") * F.sqrt(days_apart)),
         "market_cap_z": (_cap_gap(level) - cap_centre) / cap_scale,
         "volume_z": (positive_log("volume_24h_usd") - F.col("volume_norm.centre")) / F.col("volume_norm.scale"),
-        "delay_z": (F.col("delay") - centre) / _scale(low, high, "delay"),
+        "delay_z": (F.col("delay") - centre) / _floored((high - low) / MIDDLE_NINE_TENTHS, "delay"),
     }
     compared = lookup(quotes, profiles, "symbol", "left", spread_by=message).withColumns(deviations)
     return compared.select(*message, "symbol", "ingest_ts", "price", *deviations)
@@ -114,5 +116,5 @@ def _cap_gap(log_price: Column) -> Column:
     return positive_log("market_cap_usd") - positive_log("circulating_supply") - log_price
 
 
-def _scale(low: Column, high: Column, name: str) -> Column:
-    return F.greatest((high - low) / QUARTILE_RANGE, F.lit(MIN_SCALES[name]))
+def _floored(scale: Column, name: str) -> Column:
+    return F.greatest(scale, F.lit(MIN_SCALES[name]))

@@ -21,15 +21,17 @@ TRAINING_SPAN = timedelta(weeks=26)
 MIN_TRAINING_WEEKS, MIN_ROWS_PER_OUTCOME = 3, 25
 # Prices are close to a random walk, so the prior on the weights is that of this many blank examples.
 PRIOR_ROWS = 200
+# Coins rise and fall together, so a day is worth only a few independent examples, however many coins it has.
+INDEPENDENT_ROWS_PER_DAY = 10
 PARALLEL_FITS = 4
 
 
 @dataclass(frozen=True)
 class _Fold:
-    """A week to forecast, with the number of outcomes to learn from and the share of rises among them."""
+    """A week to forecast, with the worth of the outcomes to learn from and the share of rises among them."""
 
     monday: date
-    outcomes: int
+    independent_rows: int
     base_rate: float
 
 
@@ -49,10 +51,10 @@ def forecast_direction(facts: DataFrame) -> DataFrame:
 
     # One row per week, which is safe to broadcast.
     models = spark.createDataFrame(
-        [(fold.monday, fold.base_rate, model.intercept, [*model.weights.values()]) for fold, model in zip(folds, fits)],
-        "trained_before date, base_rate double, intercept double, weights array<double>",
+        [(fold.monday, fold.base_rate, [*model.weights.values()]) for fold, model in zip(folds, fits)],
+        "trained_before date, base_rate double, weights array<double>",
     )
-    log_odds = sum((F.col(name) * F.col("weights")[index] for index, name in enumerate(FEATURES)), F.col("intercept"))
+    log_odds = sum(F.col(name) * F.col("weights")[index] for index, name in enumerate(FEATURES))
     return examples.join(F.broadcast(models), week_start("day") == F.col("trained_before")).select(
         "coin_id", "day", (1 / (1 + F.exp(-log_odds))).alias("probability_up"), "base_rate", "went_up", "trained_before"
     )
@@ -84,7 +86,8 @@ def _folds(examples: DataFrame) -> list[_Fold]:
         past = [week for week in weeks if week.outcomes and timedelta(0) < monday - week.monday <= TRAINING_SPAN]
         rises, outcomes = sum(week.rises for week in past), sum(week.outcomes for week in past)
         if len(past) >= MIN_TRAINING_WEEKS and min(rises, outcomes - rises) >= MIN_ROWS_PER_OUTCOME:
-            folds.append(_Fold(monday, outcomes, rises / outcomes))
+            independent_rows = min(outcomes, len(past) * 7 * INDEPENDENT_ROWS_PER_DAY)
+            folds.append(_Fold(monday, independent_rows, rises / outcomes))
     return folds
 
 
@@ -92,7 +95,8 @@ def _fit(examples: DataFrame, fold: _Fold) -> LinearModel:
     """Fit on the examples whose outcome, which the day after them brings, was known before the fold's Monday."""
     days_known = F.date_diff(F.lit(fold.monday), F.date_add("day", 1))
     training = examples.where(days_known.between(1, TRAINING_SPAN.days) & F.col("went_up").isNotNull())
-    regression = LogisticRegression(regParam=PRIOR_ROWS / 4 / fold.outcomes, maxIter=25, tol=1e-8)
+    # An intercept would escape the prior and only carry the last weeks' market trend forward.
+    regression = LogisticRegression(regParam=PRIOR_ROWS / 4 / fold.independent_rows, fitIntercept=False)
     return fit(regression, training.withColumn("label", F.col("went_up").cast("double")), FEATURES)
 
 
