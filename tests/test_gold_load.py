@@ -5,6 +5,7 @@ import pytest
 
 from tests.comparing import assert_rows, assert_same
 from tests.rows import NOON, at, cleaned, coin, fact, files_below, frame, hashed, tick
+from ticklake.jobs import gold_load
 from ticklake.jobs.flow import bronze_to_gold
 from ticklake.jobs.gold_load import LoadReport, load_dim_coin, load_gold, silver_to_gold
 from ticklake.jobs.maintenance import partition_facts
@@ -45,7 +46,9 @@ def test_the_first_load_writes_both_tables_and_a_second_nothing(spark, tmp_path,
     assert files_below(gold.root) == before
 
 
-def test_a_load_adds_only_what_is_new_and_changes_nothing_stored(spark, gold):
+@pytest.mark.parametrize("sifting_from_bytes", [0, gold_load.SIFTING_FROM_BYTES])
+def test_a_load_adds_only_what_is_new_and_changes_nothing_stored(spark, gold, monkeypatch, sifting_from_bytes):
+    monkeypatch.setattr(gold_load, "SIFTING_FROM_BYTES", sifting_from_bytes)
     gold.append_coins(frame(spark, [coin("BTC", "Old name")], DIM))
     gold.append_facts(frame(spark, [fact("BTC", NOON, 9.0)], FACT))
     assert load(gold, SILVER) == LoadReport(3, 1, 2)
@@ -100,6 +103,14 @@ def test_a_load_reads_only_the_days_that_it_touches(gold):
     assert load(gold, SILVER).new_fact_rows == 3
 
 
+def test_only_a_batch_of_known_small_size_is_broadcast_to_sift_gold(spark, gold, monkeypatch):
+    monkeypatch.setattr(gold_load, "SIFTING_FROM_BYTES", 0)
+    load(gold, SILVER)
+    batch = frame(spark, SILVER[:1], SILVER_TICK)
+    sizes = (1, gold_load.SIFTING_BATCH_ROWS + 1)
+    assert [gold_load.stored_counterparts(batch, gold, {"2026-04-27": size}).count() for size in sizes] == [1, 3]
+
+
 def test_a_rerun_completes_a_load_that_stopped_between_the_appends(gold, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Gold, "append_facts", lambda *_: 1 / 0)

@@ -11,13 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.keys import UNDATED, quote_day
+from ticklake.functions.keys import UNDATED, fact_id, quote_day
+from ticklake.operators.balancing import BROADCAST_LIMIT_BYTES, estimated_bytes
 from ticklake.operators.star import candidate_facts, new_dim_rows, new_fact_rows
 from ticklake.sources.gold import Gold
 from ticklake.sources.silver import silver_scan
 
 log = logging.getLogger(__name__)
 
+# A batch of up to this many rows is broadcast as one number per row, unless gold is small anyway.
+SIFTING_BATCH_ROWS = 2_000_000
+SIFTING_FROM_BYTES = BROADCAST_LIMIT_BYTES
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -51,7 +56,7 @@ def load_gold(silver: DataFrame, gold: Gold, run_ts: datetime | None = None, cou
     if count_stored:
         report = replace(report, existing_dim_rows=gold.coins().count(), existing_fact_rows=gold.facts().count())
     report = replace(report, new_dim_rows=add_coins(silver, gold, run_ts))
-    new_facts = new_fact_rows(candidate_facts(silver), gold.facts({*day_sizes, UNDATED}))
+    new_facts = new_fact_rows(candidate_facts(silver), stored_counterparts(silver, gold, day_sizes))
     report = replace(report, new_fact_rows=gold.append_facts(new_facts))
     log.info("%s", report)
     return report
@@ -70,6 +75,19 @@ def add_coins(silver: DataFrame, gold: Gold, run_ts: datetime | None = None) ->
     return gold.append_coins(new_dim_rows(silver, gold.coins(), run_ts))
 
 
+def stored_counterparts(silver: DataFrame, gold: Gold, day_sizes: dict[str, int]) -> DataFrame:
+    """Stored facts among which are all that share an id with a silver row; ``day_sizes`` is ``rows_per_day``.
+
+    These lie in the folders of silver's days. Where a small batch meets large days, as in a stream,
+    hashes of its ids are broadcast and sift the facts during the scan, so gold is never shuffled.
+    """
+    stored = gold.facts({*day_sizes, UNDATED})
+    if sum(day_sizes.values()) > SIFTING_BATCH_ROWS or estimated_bytes(stored) <= SIFTING_FROM_BYTES:
+        return stored
+    hashes = silver.select(F.xxhash64(fact_id("symbol", "timestamp")).alias("id_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64("fact_id") == F.col("id_hash"), "left_semi")
+
+
 def rows_per_day(silver: DataFrame) -> dict[str, int]:
     """The number of silver rows for each day folder of gold; the calendar bounds the size of this."""
     days = silver.groupBy(F.substring("timestamp", 1, 10).alias("prefix")).count()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.keys import UNDATED
-from ticklake.jobs.gold_load import add_coins, rows_per_day
+from ticklake.jobs.gold_load import add_coins, rows_per_day, stored_counterparts
 from ticklake.operators.dedupe import first_per, message_key
 from ticklake.operators.star import INSERTED, UPDATED, candidate_facts, fact_changes, new_fact_rows
 from ticklake.schemas import FACT
@@ -94,7 +94,7 @@ def merge_corrections(silver: DataFrame, gold: Gold, run_ts: datetime | None = N
     gold.open_for_writing()
     add_coins(silver, gold, run_ts)
 
-    changes = materialize(fact_changes(silver, gold.facts({*rows_per_day(silver), UNDATED})))
+    changes = materialize(fact_changes(silver, stored_counterparts(silver, gold, rows_per_day(silver))))
     tallies = changes.groupBy("action", fact_folder().alias("day")).count().collect()
     counts = {action: sum(row["count"] for row in tallies if row.action == action) for action in (INSERTED, UPDATED)}
     updates, inserts = (changes.where(F.col("action") == action).select(*FACT.names) for action in (UPDATED, INSERTED))

@@ -25,8 +25,8 @@ from ticklake.sources.scratch import materialize
 DEVIATIONS = ("price", "market_cap", "volume", "delay")
 ANOMALY_SCORE = 6.0
 MIN_CLOSES, RECENT_CLOSES = 5, 3
-# The width of the middle half and of the middle nine tenths of a normal distribution, in standard deviations.
-MIDDLE_HALF, MIDDLE_NINE_TENTHS = 1.349, 3.290
+# For a normal distribution in standard deviations: its quartile range, and its median's distance to a decile.
+QUARTILE_RANGE, DECILE_DISTANCE = 1.349, 1.282
 # The least that counts as a usual deviation, on a logarithmic scale; pegged coins would have none.
 MIN_SCALES = {"price": 0.002, "market_cap": 0.01, "volume": 0.1, "delay": 0.25}
 # Correlations are learned from deviations cut off at this size, and then shrunk towards none.
@@ -45,7 +45,7 @@ def coin_profiles(facts: DataFrame) -> DataFrame:
 
     def norm(value: Column, name: str) -> Column:
         quartiles = F.percentile(value, [0.25, 0.5, 0.75])
-        scale = _floored((quartiles[2] - quartiles[0]) / MIDDLE_HALF, name)
+        scale = _floored((quartiles[2] - quartiles[0]) / QUARTILE_RANGE, name)
         return F.struct(quartiles[1].alias("centre"), scale.alias("scale"))
 
     profiles = closes.groupBy(F.col("coin_id").alias("symbol")).agg(
@@ -82,8 +82,9 @@ def _deviations(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("delay", F.signum(lag) * F.log1p(F.abs(lag)))
     )
-    # Polling an unchanged quote again is ordinary and gives delays a long tail, which quartiles would miss.
-    low, centre, high = map(F.lit, exact_quantiles(quotes, [], "delay", low=0.05, centre=0.5, high=0.95).first())
+    # Late ticks are common and early ones are not, so each side of the usual delay has its own scale.
+    low, centre, high = map(F.lit, exact_quantiles(quotes, [], "delay", low=0.1, centre=0.5, high=0.9).first())
+    delay_scale = F.when(F.col("delay") < centre, centre - low).otherwise(high - centre) / DECILE_DISTANCE
 
     level = positive_log("price")
     # Like a random walk, a price may stray with the square root of the time since its level was taken.
@@ -95,7 +96,7 @@ def _deviations(ticks: DataFrame, profiles: DataFrame) -> DataFrame:
         "price_z": (level - F.col("level")) / (F.col("step_norm.scale") * F.sqrt(days_apart)),
         "market_cap_z": (_cap_gap(level) - cap_centre) / cap_scale,
         "volume_z": (positive_log("volume_24h_usd") - F.col("volume_norm.centre")) / F.col("volume_norm.scale"),
-        "delay_z": (F.col("delay") - centre) / _floored((high - low) / MIDDLE_NINE_TENTHS, "delay"),
+        "delay_z": (F.col("delay") - centre) / _floored(delay_scale, "delay"),
     }
     compared = lookup(quotes, profiles, "symbol", "left", spread_by=message).withColumns(deviations)
     return compared.select(*message, "symbol", "ingest_ts", "price", *deviations)

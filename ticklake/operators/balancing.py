@@ -1,11 +1,12 @@
 """Keeping all cores equally busy where keys or input files would not."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.session import parallelism
+from ticklake.session import parallelism, settings
 
 # Spark estimates files by their compressed size, so this leaves room for a tenfold expansion.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -44,12 +45,28 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     JSON compresses so well that a few megabytes, which Spark would read in one task, can be minutes
     of parsing. Large inputs and streams are split by their source and are not shuffled.
     """
-    tasks = parallelism(rows.sparkSession)
-    if not rows.isStreaming and SPREAD_FROM_BYTES <= estimated_bytes(rows) < tasks * SPLIT_BYTES:
-        return rows.repartition(tasks, *by)
+    if _is_smallish(rows) and estimated_bytes(rows) >= SPREAD_FROM_BYTES:
+        return rows.repartition(parallelism(rows.sparkSession), *by)
     return rows
 
 
+def balanced_write(rows: DataFrame) -> AbstractContextManager[None]:
+    """The settings under which a write of rebalanced ``rows`` keeps all cores busy, whatever its size.
+
+    Adaptive execution merges small folders into one task and splits those above its target size. A
+    small write's cost is in opening a file per folder, so it should not be merged down to one task,
+    and below a few target sizes per core, a busy folder would not be split at all.
+    """
+    values = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    if _is_smallish(rows):
+        values["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
+    return settings(rows.sparkSession, values)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate, which is huge where it knows nothing."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _is_smallish(rows: DataFrame) -> bool:
+    return not rows.isStreaming and estimated_bytes(rows) < parallelism(rows.sparkSession) * SPLIT_BYTES

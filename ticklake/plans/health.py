@@ -86,6 +86,11 @@ def silver_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.symbol_sizes(read_table(spark, data_dir, SILVER_TICKS))
 
 
+def silver_cleaning_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaning run appended to silver, and how much of it was new."""
+    return silver.cleaning_runs(read_table(spark, data_dir, SILVER_TICKS))
+
+
 def conflicting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes that arrived in several versions."""
     return silver.conflicting_quotes(read_table(spark, data_dir, SILVER_TICKS))
@@ -106,6 +111,11 @@ def same_instant_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.same_instant_facts(read_table(spark, data_dir, FACTS))
 
 
+def load_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the stored facts were when they were cleaned, per day, against a target of two hours."""
+    return gold.load_latency(read_table(spark, data_dir, FACTS))
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of more than a day in which a coin has no quote."""
     return gold.feed_gaps(read_table(spark, data_dir, FACTS))

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import DAY, HOUR, micros_between, millis_between, period, quote_time
+from ticklake.functions.clock import DAY, HOUR, SECOND, micros_between, millis_between, period, quote_time, utc_day
 from ticklake.functions.keys import fact_id
 from ticklake.functions.numbers import is_positive, sorted_median
 from ticklake.functions.reuse import evaluated_once
 from ticklake.market.quotes import QUOTE_ORDER, quotes_of
 from ticklake.operators.cleaning import with_quote_time
+from ticklake.operators.ranking import exact_quantiles
 from ticklake.operators.windows import with_neighbours
 
+LATENCY_TARGET = 2 * HOUR
 MAX_SILENCE = DAY
 CAP_TOLERANCE = 0.05
 SPIKE_RATIO, SPIKE_REACH, SPIKE_MIN_NEIGHBOURS = 1.5, 3, 4
@@ -63,6 +65,21 @@ def same_instant_facts(facts: DataFrame) -> DataFrame:
     return instants.where(F.col("facts") > 1)
 
 
+def load_latency(facts: DataFrame, target: int = LATENCY_TARGET) -> DataFrame:
+    """Per day of cleaning, how many seconds old its facts were by then, and how many missed ``target``."""
+    cleaned_at = F.when(F.col("processed_at").endswith("Z"), F.col("processed_at").try_cast("timestamp"))
+    ages = with_quote_time(facts).select(
+        utc_day(cleaned_at).alias("day"), (micros_between("quoted_at", cleaned_at) / SECOND).alias("age")
+    )
+    ages = ages.where(F.col("day").isNotNull())
+    counts = ages.groupBy("day").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count_if(F.col("age") > target / SECOND).alias("over_target"),
+        F.max("age").alias("max_age"),
+    )
+    return counts.join(exact_quantiles(ages, ["day"], "age", median_age=0.5, p95_age=0.95), "day")
+
+
 def feed_gaps(facts: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
     """The stretches of more than ``max_silence`` microseconds between two quotes of a coin.
 

@@ -29,6 +29,22 @@ def symbol_sizes(silver: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_runs(silver: DataFrame) -> DataFrame:
+    """Per cleaning run, the rows that it appended and how many of them brought a message for the first time.
+
+    A run with few new messages has cleaned old bronze files again.
+    """
+    message = message_key(silver)
+    appended = silver.groupBy("processed_at").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("ingest_ts").alias("first_arrival"),
+        F.max("ingest_ts").alias("last_arrival"),
+    )
+    first_runs = silver.groupBy(*message).agg(F.min("processed_at").alias("processed_at"))
+    new = first_runs.groupBy("processed_at").agg(F.count(F.lit(1)).alias("new_messages"))
+    return appended.join(new, "processed_at", "left").fillna({"new_messages": 0})
+
+
 def conflicting_quotes(silver: DataFrame) -> DataFrame:
     """The quotes that arrived with more than one set of numbers; gold keeps only the first."""
     by_arrival = F.struct(*arrival_order(silver), "price")

@@ -52,19 +52,17 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     Bronze and silver have a folder per symbol, and starting a task costs far more than listing one.
     A file stream lists anew for each batch, so this helps it only for as long as the block lasts.
     """
-    return _setting(spark, LISTING_TASKS, str(min(int(spark.conf.get(LISTING_TASKS)), parallelism(spark))))
-
-
-def parallel_folder_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep a small write on all cores. Its cost is in opening a file per folder, not in its bytes."""
-    return _setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    return settings(spark, {LISTING_TASKS: min(int(spark.conf.get(LISTING_TASKS)), parallelism(spark))})
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

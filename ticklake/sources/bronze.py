@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import BRONZE, NO_FIELDS, TICK, schema
-from ticklake.session import batched_listing, parallel_folder_writes
+from ticklake.session import batched_listing
 from ticklake.sources.readers import STRICT_FILES, arriving_files
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
@@ -32,7 +33,7 @@ def bronze_source(
 def bronze_sink(ticks: DataFrame, path: str) -> None:
     """Append a batch of ticks."""
     require_no_sink_log(ticks.sparkSession, path)
-    with parallel_folder_writes(ticks.sparkSession):
+    with balanced_write(ticks):
         by_symbol_folder(ticks).write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDER_COLUMN).json(path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.functions.keys import UNDATED, fact_id, quote_day
+from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import DIM, FACT, TEXT, schema
 from ticklake.sources.files import Location
 from ticklake.sources.readers import stored_parquet
@@ -98,7 +99,8 @@ def write_facts(facts: DataFrame, path: str) -> int:
     filed = facts.select(*FACT.names).withColumn(DAY_COLUMN, fact_folder()).hint("rebalance", DAY_COLUMN)
     ordered = filed.observe(written, F.count(F.lit(1)).alias("rows")).sortWithinPartitions(DAY_COLUMN, "coin_id")
     writer = ordered.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy(DAY_COLUMN).parquet(path)
+    with balanced_write(facts):
+        writer.partitionBy(DAY_COLUMN).parquet(path)
     return written.get.get("rows", 0)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.functions.keys import folder_name
+from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
-from ticklake.session import batched_listing, parallel_folder_writes
+from ticklake.session import batched_listing
 from ticklake.sources.readers import arriving_files, stored_parquet
 from ticklake.sources.rewrites import finish_rewrite, require_settled
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
@@ -57,7 +58,7 @@ def silver_sink(silver: DataFrame, path: str) -> None:
     """Append rows to their symbols' folders, in one write."""
     require_no_sink_log(silver.sparkSession, path)
     finish_rewrite(silver.sparkSession, path)
-    with parallel_folder_writes(silver.sparkSession):
+    with balanced_write(silver):
         by_symbol_folder(silver).write.mode("append").partitionBy(FOLDER_COLUMN).parquet(path)
 
 

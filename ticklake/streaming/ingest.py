@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ticklake.operators.balancing import balanced_write
 from ticklake.operators.ingest import decode_ticks, tick_messages
 from ticklake.schemas import NO_FIELDS
-from ticklake.session import parallel_folder_writes
 from ticklake.sources.bronze import bronze_stream_sink
 from ticklake.sources.topic import Topic
 from ticklake.streaming.runner import POLL_INTERVAL, start
@@ -38,5 +38,5 @@ def bronze_stream(
 ) -> StreamingQuery:
     """Land every message of the topic in bronze exactly once, corrupt ones included."""
     ticks = decode_ticks(topic.source(spark), extra_fields)
-    with parallel_folder_writes(spark):
+    with balanced_write(ticks):
         return start(bronze_stream_sink(ticks, bronze_path), checkpoint, every)
