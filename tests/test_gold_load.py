@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -119,6 +120,16 @@ def test_a_rerun_completes_a_load_that_stopped_between_the_appends(gold, monkeyp
     assert load(gold, SILVER) == LoadReport(3, 0, 3)
 
 
+def test_what_a_killed_load_left_behind_is_not_committed_by_the_next(spark, tmp_path, gold):
+    finished = Gold(spark, f"{tmp_path}/finished")
+    load(finished, SILVER)
+    # A task's files wait here until the whole write commits, which a killed application never does.
+    for written, target in ((finished.dim_path, gold.dim_path), (finished.fact_path, gold.fact_path)):
+        shutil.copytree(written, Path(target, "_temporary", "0", "task_202605050000_0001_m_000000"))
+    load(gold, SILVER)
+    assert (gold.coins().count(), gold.facts().count()) == (2, 3)
+
+
 def test_the_dimension_can_be_loaded_alone(spark, gold):
     silver = frame(spark, SILVER, SILVER_TICK)
     assert load_dim_coin(silver, gold) == LoadReport(3, new_dim_rows=2, existing_dim_rows=0)

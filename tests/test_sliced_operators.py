@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same
+from ticklake.operators import balancing
 from ticklake.operators.balancing import lookup
 from ticklake.operators.components import connected_components
 from ticklake.operators.dedupe import COPIES_PER_PORTION, first_per, last_per, missing_copies
@@ -67,11 +68,24 @@ def test_missing_copies_equal_the_multiset_difference(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_the_salted_lookup_equals_the_plain_join(spark, rows, how):
-    table = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key string, label int")
+@pytest.mark.parametrize("frequent_keys", [2, balancing.FREQUENT_KEYS])
+def test_the_salted_lookup_equals_the_plain_join(spark, rows, monkeypatch, how, frequent_keys):
+    monkeypatch.setattr(balancing, "FREQUENT_KEYS", frequent_keys)
+    table = spark.createDataFrame(
+        [("hot", 1), ("a", 2), ("single", 5), ("unused", 3), (None, 4)], "key string, label int"
+    )
     assert_same(lookup(rows, table, "key", how, spread_by=["step"], broadcast_limit=0), rows.join(table, "key", how))
 
 
+def test_a_stream_can_look_up_a_table_beyond_the_broadcast_limit(spark, rows, tmp_path):
+    table = spark.createDataFrame([("hot", 1), ("a", 2)], "key string, label int")
+    rows.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")
+    writer = lookup(stream, table, "key", "left", spread_by=["step"], broadcast_limit=0).writeStream
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/ck").awaitTermination()
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), rows.join(table, "key", "left"))
+
+
 def test_quantiles_equal_those_of_numpy(rows):
     fractions = {"least": 0.0, "quarter": 0.25, "median": 0.5, "most": 1.0}
     groups = rows.where("key IS NOT NULL").groupBy("key").agg(F.collect_list("value")).collect()

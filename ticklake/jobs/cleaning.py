@@ -12,8 +12,8 @@ from ticklake.functions.clock import utc_day
 from ticklake.operators.cleaning import CURRENCY, SOURCE, clean_ticks, load_tally, rejected_ticks
 from ticklake.operators.dedupe import days_of, missing_copies
 from ticklake.schemas import BRONZE, DATE, NO_FIELDS, TEXT, schema
+from ticklake.sources.access import appending, stored_parquet
 from ticklake.sources.bronze import bronze_scan
-from ticklake.sources.readers import stored_parquet
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import rows_of_run, silver_sink
 
@@ -97,8 +97,7 @@ def quarantine(ticks: DataFrame, quarantine_path: str) -> int:
             rows = missing_copies(rows, stored)
         added = rows.count()
         if added:
-            by_day = rows.hint("rebalance", "arrival_day")
-            by_day.write.mode("append").partitionBy("arrival_day").parquet(quarantine_path)
+            appending(rows.hint("rebalance", "arrival_day")).partitionBy("arrival_day").parquet(quarantine_path)
     log.info("Quarantined %d ticks", added)
     return added
 

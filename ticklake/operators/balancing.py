@@ -10,7 +10,8 @@ from ticklake.session import parallelism, settings
 
 # Spark estimates files by their compressed size, so this leaves room for a tenfold expansion.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-SALTS = 64
+# Any key outside the most frequent thousand holds at most a thousandth of the rows.
+FREQUENT_KEYS, SALTS = 1_000, 256
 
 # Less input than the first is not worth a shuffle; with the second per core, the files' own splits suffice.
 SPREAD_FROM_BYTES, SPLIT_BYTES = 256 * 1024, 32 * 1024 * 1024
@@ -27,15 +28,22 @@ def lookup(
     """An inner, left, semi or anti join on ``key`` that no frequent key can unbalance.
 
     ``table`` is broadcast if Spark's estimate of its size is within the limit. Otherwise the rows of
-    each key are dealt into ``SALTS`` groups by the ``spread_by`` columns, and each group meets its own
-    copy of ``table``.
+    the most frequent keys are dealt into ``SALTS`` groups by the ``spread_by`` columns, and each group
+    meets its own copy of that key's row of ``table``. A stream cannot be counted ahead, so there this
+    is left to adaptive execution, which splits skewed partitions in each batch.
     """
     if estimated_bytes(table) <= broadcast_limit:
         joined = rows.join(F.broadcast(table), key, how)
+    elif rows.isStreaming:
+        joined = rows.join(table.hint("rebalance"), key, how)
     else:
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = salted.join(copies, [key, "_salt"], how).drop("_salt")
+        ranked = rows.groupBy(key).count().orderBy(F.desc("count"), key)
+        frequent = F.broadcast(ranked.limit(FREQUENT_KEYS).select(key, F.lit(SALTS).alias("_salts")))
+        # Rows with a null key match nothing, but would still all go to one task.
+        salts = F.coalesce("_salts", F.when(F.col(key).isNull(), SALTS), F.lit(1))
+        salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+        copies = table.join(frequent, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
     return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.operators.balancing import spread
 from ticklake.plans.replay import deliver, halves
-from ticklake.sources.readers import arriving_files
+from ticklake.sources.access import arriving_files
 from ticklake.sources.scratch import new_folder
 from ticklake.sources.tables import BRONZE_TICKS, COINS, MESSAGES, read_table
 from ticklake.streaming import monitors, prices

@@ -27,12 +27,12 @@ LOCAL_DEFAULTS = {
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; without ``master``, spark-submit decides where it runs."""
-    settings = dict(DEFAULTS)
+    config = dict(DEFAULTS)
     if master:
-        settings["spark.master"] = master
+        config["spark.master"] = master
         if is_local(master):
-            settings |= LOCAL_DEFAULTS
-    return SparkSession.builder.appName("ticklake").config(map=settings | dict(options or {})).getOrCreate()
+            config |= LOCAL_DEFAULTS
+    return SparkSession.builder.appName("ticklake").config(map=config | dict(options or {})).getOrCreate()
 
 
 def is_local(master: str) -> bool:

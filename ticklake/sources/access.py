@@ -1,8 +1,9 @@
-"""The two ways in which all stores are read: as the files that are there, and as files arrive."""
+"""How all stores are read and appended to, where Spark's defaults could lose or repeat rows."""
 
+import secrets
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -43,3 +44,18 @@ def arriving_files(spark: SparkSession, columns: StructType | None, max_files: i
     if columns is not None:
         reader = reader.schema(columns)
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds exactly these rows to a folder.
+
+    Hadoop commits all finished tasks that it finds in a write's work folder, and by default every
+    write has the same one. The files of a killed application would then be added along with those of
+    its rerun, so each write gets a work folder of its own. No success marker is written, which means
+    that a partitioned write without rows changes no file.
+    """
+    options = {
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1)),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    return rows.write.mode("append").options(**options)

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from ticklake.functions.clock import DAY, floor_div
 from ticklake.operators.dedupe import days_of, last_per
 from ticklake.schemas import FLAG, LONG, schema
+from ticklake.sources.access import appending, stored_parquet
 from ticklake.sources.files import Location
-from ticklake.sources.readers import stored_parquet
 from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
 
 BATCH_COLUMN = "batch_id"
@@ -111,7 +111,7 @@ class PeriodLog:
             {BATCH_COLUMN: F.lit(batch_id).cast(LONG), "day_number": floor_div(F.col("period"), DAY // self.width)}
         )
         ordered = filed.hint("rebalance", "day_number").sortWithinPartitions("day_number", "period")
-        ordered.write.mode("append").partitionBy("day_number").parquet(self.path)
+        appending(ordered).partitionBy("day_number").parquet(self.path)
 
     def earlier(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches logged in the periods of ``rows``; the calendar bounds their number."""

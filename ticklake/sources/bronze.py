@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import BRONZE, NO_FIELDS, TICK, schema
 from ticklake.session import batched_listing
-from ticklake.sources.readers import STRICT_FILES, arriving_files
+from ticklake.sources.access import STRICT_FILES, appending, arriving_files
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
 # Spark's default format would cut arrival times to milliseconds.
@@ -34,7 +34,7 @@ def bronze_sink(ticks: DataFrame, path: str) -> None:
     """Append a batch of ticks."""
     require_no_sink_log(ticks.sparkSession, path)
     with balanced_write(ticks):
-        by_symbol_folder(ticks).write.mode("append").options(**WRITE_OPTIONS).partitionBy(FOLDER_COLUMN).json(path)
+        appending(by_symbol_folder(ticks)).options(**WRITE_OPTIONS).partitionBy(FOLDER_COLUMN).json(path)
 
 
 def bronze_stream_sink(ticks: DataFrame, path: str) -> DataStreamWriter:

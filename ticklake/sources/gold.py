@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from ticklake.functions.keys import UNDATED, fact_id, quote_day
 from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import DIM, FACT, TEXT, schema
+from ticklake.sources.access import appending, stored_parquet
 from ticklake.sources.files import Location
-from ticklake.sources.readers import stored_parquet
 from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
 from ticklake.sources.scratch import cached
 
@@ -77,7 +77,7 @@ class Gold:
         with cached(coins.select(*DIM.names)) as rows:
             count = rows.count()
             if count:
-                rows.hint("rebalance").write.mode("append").parquet(self.dim_path)
+                appending(rows.hint("rebalance")).parquet(self.dim_path)
         return count
 
     def append_facts(self, facts: DataFrame) -> int:
@@ -92,15 +92,13 @@ class Gold:
 def write_facts(facts: DataFrame, path: str) -> int:
     """Append facts to their day folders, sorted by coin so that a query for one coin skips row groups.
 
-    The rows are counted by the writing tasks, so they are computed once and never cached. A
-    partitioned write makes files only for rows, and the success marker is left out.
+    The rows are counted by the writing tasks, so they are computed once and never cached.
     """
     written = Observation()
     filed = facts.select(*FACT.names).withColumn(DAY_COLUMN, fact_folder()).hint("rebalance", DAY_COLUMN)
     ordered = filed.observe(written, F.count(F.lit(1)).alias("rows")).sortWithinPartitions(DAY_COLUMN, "coin_id")
-    writer = ordered.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     with balanced_write(facts):
-        writer.partitionBy(DAY_COLUMN).parquet(path)
+        appending(ordered).partitionBy(DAY_COLUMN).parquet(path)
     return written.get.get("rows", 0)
 
 

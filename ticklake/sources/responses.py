@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.schemas import RESPONSE, WATCHLIST
-from ticklake.sources.readers import arriving_files
+from ticklake.sources.access import arriving_files
 
 FORMATS = ("parquet", "text")
 

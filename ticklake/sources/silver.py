@@ -11,7 +11,7 @@ from ticklake.functions.keys import folder_name
 from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
 from ticklake.session import batched_listing
-from ticklake.sources.readers import arriving_files, stored_parquet
+from ticklake.sources.access import appending, arriving_files, stored_parquet
 from ticklake.sources.rewrites import finish_rewrite, require_settled
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
@@ -59,7 +59,7 @@ def silver_sink(silver: DataFrame, path: str) -> None:
     require_no_sink_log(silver.sparkSession, path)
     finish_rewrite(silver.sparkSession, path)
     with balanced_write(silver):
-        by_symbol_folder(silver).write.mode("append").partitionBy(FOLDER_COLUMN).parquet(path)
+        appending(by_symbol_folder(silver)).partitionBy(FOLDER_COLUMN).parquet(path)
 
 
 def _read(

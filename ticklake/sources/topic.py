@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ticklake.schemas import MESSAGE
 from ticklake.session import parallelism
-from ticklake.sources.readers import arriving_files
+from ticklake.sources.access import arriving_files
 
 # The topic that producers and consumers of ticks agree on.
 TOPIC_NAME = "crypto_prices"

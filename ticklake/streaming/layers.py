@@ -14,9 +14,9 @@ from ticklake.jobs.cleaning import CleaningReport, append_cleaned
 from ticklake.jobs.gold_load import LoadReport, load_gold
 from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.schemas import DIM, FACT, NO_FIELDS
+from ticklake.sources.access import arriving_files
 from ticklake.sources.bronze import bronze_source
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
-from ticklake.sources.readers import arriving_files
 from ticklake.sources.rewrites import edition, require_settled
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import silver_source
