@@ -82,9 +82,8 @@ def test_hot_symbols_are_all_found(spark, folder):
 
 def test_hot_symbols_stand_out_among_more_keys_than_the_sketch_holds(spark):
     number = F.col("id")
-    symbol = F.when(number % 3 == 0, "HOT").when(number % 99 == 1, "warm").when(
-        number % 249 == 2, "mild"
-    ).otherwise(number.cast("string"))
+    frequent = F.when(number % 3 == 0, "HOT").when(number % 99 == 1, "warm").when(number % 249 == 2, "mild")
+    symbol = F.coalesce(frequent, number.cast("string"))
     ticks = spark.range(0, 200_000, 1, 8).select(symbol.alias("symbol"))
     counts = dict(ticks.groupBy(F.lower("symbol")).count().where("count > 1").collect())
     counts["all others"] = 200_000 - sum(counts.values())

@@ -150,6 +150,5 @@ def test_an_unpartitioned_gold_is_refused_until_it_is_partitioned(spark, gold):
 def test_a_rerun_from_bronze_adds_nothing_to_gold(spark, tmp_path, gold):
     bronze_sink(frame(spark, [tick(0), tick(1), tick(2, price=None)], BRONZE_TICK), f"{tmp_path}/bronze")
     runs = [bronze_to_gold(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", gold.root) for _ in range(2)]
-    assert [
-        (cleaning.loaded, cleaning.skipped, load.new_fact_rows) for cleaning, load in runs
-    ] == [(2, 1, 1), (2, 1, 0)]
+    counts = [(cleaning.loaded, cleaning.skipped, load.new_fact_rows) for cleaning, load in runs]
+    assert counts == [(2, 1, 1), (2, 1, 0)]

@@ -49,9 +49,8 @@ def test_neighbours_equal_the_plain_window(rows, width, offsets):
 
 def test_first_and_last_rows_equal_the_plain_window(rows):
     for choose, order in ((first_per, F.asc("step")), (last_per, F.desc("step"))):
-        plain = rows.withColumn(
-            "n", F.row_number().over(Window.partitionBy("key").orderBy(order))
-        ).where("n = 1").drop("n")
+        number = F.row_number().over(Window.partitionBy("key").orderBy(order))
+        plain = rows.withColumn("number", number).where("number = 1").drop("number")
         assert_same(choose(rows, ["key"], ["step"]), plain)
 
 

@@ -21,78 +21,29 @@ KINDS = {
 }
 
 TRICKY = [
-    *[
-        "",
-        " ",
-        "null",
-        "17",
-        '"text"',
-        "{}",
-        "[]",
-        " {\n} ",
-        '{"price": 1,}',
-        "{'price': 1}",
-        '{"price": NaN}',
-        '{"price": 01}',
-    ],
-    *[
-        '{"price": 1} x',
-        '{"price": 1}{"price": 2}',
-        '{"price": 1},{"end": 1}]',
-        '[1] x',
-        '[1],["end"]]',
-        '{"price": 1}]',
-    ],
-    *[
-        '{"price": "1"}',
-        '{"price": "NaN"}',
-        '{"price": true}',
-        '{"name": 42}',
-        '{"name": "42"}',
-        '{"name": {"a": 1}}',
-        '{"end": "true"}',
-    ],
-    *[
-        '{"price": 1, "price": 2}',
-        '{"name": "a", "name": 1}',
-        '{"x": {"k": 1, "k": 2}, "name": "b"}',
-        '{"Name": "a", "sname": "b"}',
-    ],
-    *[
-        '{"price": 1, "price": "2"}',
-        '{"name": 1, "name": "a"}',
-        '{"name": "true", "price": -0.0}',
-        '{"name": "[x]"}',
-        '{"price": 1e400}',
-    ],
-    *[
-        '{"name": 1e400, "price": -1e400}',
-        '{"price": 1}]}',
-        '{"flaw": "x", "is_whole": false}',
-        '[{"price": 1}, null]',
-        '[[{"price": 1}]]',
-    ],
-    *[
-        '{"name": "a\tb"}',
-        '{"name": "\\x"}',
-        '{"name": "$1 \\\\ \\" \\u00e9 😀"}',
-        '{"name": "' + "long \\n" * 20_000 + '"}',
-    ],
-    *[
-        '[null, 1, "{\\"price\\": 1}", [{"price": 1}], {"price": 2, "name": ""}]',
-        '[{"price": 1}, {"price": ',
-        '[""]',
-        '[{"name": 7}]',
-    ],
+    # Not one whole, well-formed value, or not an object.
+    *["", " ", "null", "17", '"text"', "{}", "[]", " {\n} ", '{"price": 1,}', "{'price': 1}", '{"price": NaN}'],
+    *['{"price": 01}', '{"price": 1} x', '{"price": 1}{"price": 2}', '{"price": 1},{"end": 1}]', "[1] x"],
+    *['[1],["end"]]', '{"price": 1}]', '{"price": 1}]}', '{"name": "a\tb"}', '{"name": "\\x"}'],
+    # Values of another type, and values that only look like it.
+    *['{"price": "1"}', '{"price": "NaN"}', '{"price": true}', '{"name": 42}', '{"name": "42"}', '{"end": "true"}'],
+    *['{"name": {"a": 1}}', '{"name": "true", "price": -0.0}', '{"name": "[x]"}', '{"price": 1e400}'],
+    '{"name": 1e400, "price": -1e400}',
+    # Repeated names, and names that could be taken for others.
+    *['{"price": 1, "price": 2}', '{"price": 1, "price": "2"}', '{"name": "a", "name": 1}', '{"name": 1, "name": "a"}'],
+    *['{"x": {"k": 1, "k": 2}, "name": "b"}', '{"Name": "a", "sname": "b"}', '{"flaw": "x", "is_whole": false}'],
+    # Escapes, and a very long string.
+    *['{"name": "$1 \\\\ \\" \\u00e9 😀"}', '{"name": "' + "long \\n" * 20_000 + '"}'],
+    # Arrays with odd elements.
+    *['[null, 1, "{\\"price\\": 1}", [{"price": 1}], {"price": 2, "name": ""}]', '[{"price": 1}, {"price": '],
+    *['[""]', '[{"name": 7}]', '[{"price": 1}, null]', '[[{"price": 1}]]'],
 ]
 
+names = st.sampled_from([*FIELDS.names, "other"])
+numbers = st.integers(-(10**20), 10**20) | st.floats(allow_nan=False, allow_infinity=False)
 values = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**20), 10**20) | st.floats(
-        allow_nan=False, allow_infinity=False
-    ) | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
-        st.sampled_from([*FIELDS.names, "other"]), inner, max_size=4
-    ),
+    st.none() | st.booleans() | numbers | st.text(max_size=5),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(names, inner, max_size=4),
     max_leaves=8,
 )
 

@@ -68,7 +68,8 @@ def backfill_days(
     days = [(first_day + timedelta(days=offset)).isoformat() for offset in range((last_day - first_day).days + 1)]
     in_range = F.substring("timestamp", 1, 10).isin(days) & F.col("timestamp").isNotNull()
     # Unlike the test of the prefix, a plain range lets Parquet skip row groups.
-    silver = silver.where(F.col("timestamp").between(days[0], days[-1][:-1] + chr(ord(days[-1][-1]) + 1)) & in_range)
+    day_after = (last_day + timedelta(days=1)).isoformat()
+    silver = silver.where(F.col("timestamp").between(days[0], day_after) & in_range)
 
     gold.open_for_writing()
     add_coins(silver, gold, run_ts)

@@ -26,7 +26,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, /, **fract
     sorted, each band on its own.
     """
     tallies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
-    tallies = tallies.withColumn("_band", magnitude_band(F.col(value)))
+    # Were the band nullable, the join below would filter only one side, which could then not share its shuffle.
+    tallies = tallies.withColumn("_band", F.coalesce(magnitude_band(F.col(value)), F.lit(0)))
     of_key = Window.partitionBy(*keys)
     bands = (
         tallies.groupBy(*keys, "_band")

@@ -49,6 +49,7 @@ def ingest_lag(ticks: DataFrame, width: int = HOUR, late_after: float = LATE_AFT
     lags = (
         with_quote_time(ticks)
         .select(*message_key(ticks), period_start("ingest_ts", width).alias("hour_start"), lag_seconds().alias("lag"))
+        .where(F.col("hour_start").isNotNull() & F.col("lag").isNotNull())
         .distinct()
     )
     counts = lags.groupBy("hour_start").agg(

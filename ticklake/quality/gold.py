@@ -71,7 +71,7 @@ def load_latency(facts: DataFrame, target: int = LATENCY_TARGET) -> DataFrame:
     ages = with_quote_time(facts).select(
         utc_day(cleaned_at).alias("day"), (micros_between("quoted_at", cleaned_at) / SECOND).alias("age")
     )
-    ages = ages.where(F.col("day").isNotNull())
+    ages = ages.where(F.col("day").isNotNull() & F.col("age").isNotNull())
     counts = ages.groupBy("day").agg(
         F.count(F.lit(1)).alias("facts"),
         F.count_if(F.col("age") > target / SECOND).alias("over_target"),

@@ -21,12 +21,14 @@ class Warehouse:
     database: str = DEFAULT_DATABASE
 
     def qualified(self, table: str) -> str:
+        """The table's name for use in SQL."""
         for name in (self.database, table):
             if not re.fullmatch(r"\w+", name, re.ASCII):
                 raise ValueError(f"{name!r} is not a plain SQL name")
         return f"`{self.database}`.`{table}`"
 
     def table_path(self, table: str, edition: int) -> str:
+        """The folder of the table's copy of one edition of gold."""
         return (Location(self.spark, self.root) / table / f"edition-{edition}").path
 
     def register(self, table: str, columns: StructType, path: str) -> None:

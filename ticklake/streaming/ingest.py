@@ -24,6 +24,7 @@ def snapshot_stream(
     """Publish a tick for each watched coin in a stream of responses, changed or not.
 
     An unreadable response never stops the stream; it becomes a tick of nulls that cleaning counts.
+    A watchlist table is read as it was when the stream started.
     """
     return start(topic.sink(tick_messages(responses, watchlist)), checkpoint, every)
 

@@ -23,14 +23,17 @@ LISTING = schema(symbol=TEXT, raw_symbol=TEXT, coin_name=TEXT, first_price=NUMBE
 
 
 def quality_table(root: str) -> BatchTable:
+    """The table that ``quality_alert_stream`` keeps below ``root``."""
     return BatchTable(f"{root}/quality_windows", QUALITY_WINDOW, ("window_start",))
 
 
 def session_table(root: str) -> BatchTable:
+    """The table that ``feed_session_stream`` keeps below ``root``."""
     return BatchTable(f"{root}/feed_sessions", SESSION, ("symbol", "session_start"))
 
 
 def listing_table(root: str) -> BatchTable:
+    """The table that ``new_listing_stream`` keeps below ``root``."""
     return BatchTable(f"{root}/new_listings", LISTING)
 
 

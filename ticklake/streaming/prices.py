@@ -42,14 +42,17 @@ JUMP = schema(schema(ingest_seq=LONG), ACCEPTED_QUOTE, previous_quoted_at=INSTAN
 
 
 def candle_table(root: str) -> BatchTable:
+    """The table that ``candle_stream`` keeps below ``root``."""
     return BatchTable(f"{root}/candles", CANDLE, ("symbol", "window_start"))
 
 
 def latest_quote_table(root: str) -> BatchTable:
+    """The table that ``latest_quote_stream`` keeps below ``root``."""
     return BatchTable(f"{root}/latest_quotes", LATEST_QUOTE, ("symbol",))
 
 
 def jump_table(root: str) -> BatchTable:
+    """The table that ``price_jump_stream`` keeps below ``root``."""
     return BatchTable(f"{root}/price_jumps", JUMP)
 
 
