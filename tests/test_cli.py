@@ -23,6 +23,9 @@ def test_the_commands_take_raw_responses_through_a_lake(spark, tmp_path, capsys)
         [("X1", 2.0, "2026-05-05T00:00:00.000000Z")],
     )
 
+    main(["query", "--name", "snapshot_scan", "--data", str(tmp_path), "--output", f"{tmp_path}/coins"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/coins").select("position", "api_id"), enumerate("aab"))
+
     for command in ("quarantine", "merge-corrections", "update-names"):
         main([command, *lake])
     main(["load-warehouse", *lake, "--database", scratch_database()])

@@ -93,4 +93,5 @@ def test_kafka_records_map_to_messages_and_back(spark):
 def test_a_kafka_stream_starts_at_the_latest_offset_by_default():
     topic = KafkaTopic("broker:9092")
     assert topic.source_options().items() >= {"subscribe": "crypto_prices", "startingOffsets": "latest"}.items()
+    assert topic.from_start().source_options()["startingOffsets"] == "earliest"
     assert topic.sink_options().items() >= {"kafka.bootstrap.servers": "broker:9092", "topic": "crypto_prices"}.items()

@@ -75,6 +75,12 @@ def test_a_lookup_broadcasts_only_within_its_limit(spark, awkward_dir):
     assert "_salt" in plan(lookup(facts, coins, "coin_id", "left", ["fact_id"], broadcast_limit=10))
 
 
+def test_a_job_leaves_the_session_settings_as_it_found_them(spark, awkward_dir):
+    before = spark.conf.getAll
+    loads.gold_first_load(spark, awkward_dir)
+    assert spark.conf.getAll == before
+
+
 def test_work_folders_lie_in_the_shared_checkpoint_directory(spark):
     with temporary_folder(spark, "test") as folder:
         assert folder.startswith(shared_folder(spark))

@@ -57,7 +57,7 @@ OPTIONS = {
     "format": {"choices": FORMATS, "default": FORMATS[0], "help": "how responses are stored (default: %(default)s)"},
     "kafka": {"metavar": "SERVERS", "help": "use a Kafka topic instead of the topic folder"},
     "kafka-topic": {"default": TOPIC_NAME, "help": "its name (default: %(default)s)"},
-    "kafka-start": {"default": "latest", "help": "where a first run starts to read (default: %(default)s)"},
+    "kafka-start": {"default": KafkaTopic.start, "help": "where a first run starts to read (default: %(default)s)"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time that rows are stamped with (default: now)"},
     "extra-fields": {"metavar": "DDL", "help": "more tick fields to keep, such as 'venue string, is_stale boolean'"},
     "currency": {"default": CURRENCY, "help": "currency label of the cleaned rows (default: %(default)s)"},
@@ -74,7 +74,7 @@ OPTIONS = {
 }
 CLEANING = ("extra-fields", "currency", "source")
 STREAM = ("checkpoint", "every", "once")
-TOPIC = ("topic", "kafka", "kafka-topic", "kafka-start")
+TOPIC = ("topic", "kafka", "kafka-topic")
 
 
 def publish(spark: SparkSession, args: Args) -> None:
@@ -206,7 +206,7 @@ def queries(_: Args) -> None:
 
 COMMANDS = {
     publish: ("responses", "format", "watchlist", "ids", *TOPIC, *STREAM),
-    land: (*TOPIC, "bronze", "extra-fields", *STREAM),
+    land: (*TOPIC, "kafka-start", "bronze", "extra-fields", *STREAM),
     clean: ("bronze", "silver", "run-time", *CLEANING),
     clean_on_arrival: ("bronze", "silver", *CLEANING, *STREAM),
     load_gold: ("silver", "gold", "run-time"),
@@ -222,7 +222,7 @@ COMMANDS = {
     partition_facts: ("gold",),
     update_names: ("silver", "names"),
     show_symbol: ("silver", "symbol", "output"),
-    watch: ("report", "live", "bronze", "gold", *TOPIC, *STREAM),
+    watch: ("report", "live", "bronze", "gold", *TOPIC, "kafka-start", *STREAM),
     show_live: ("report", "live", "output"),
     query: ("name", "data", "set", "output"),
     queries: (),
@@ -281,7 +281,7 @@ def _cleaning(args: Args) -> dict[str, object]:
 
 def _topic(spark: SparkSession, args: Args) -> Topic:
     if args.kafka:
-        return KafkaTopic(args.kafka, args.kafka_topic, args.kafka_start)
+        return KafkaTopic(args.kafka, args.kafka_topic, getattr(args, "kafka_start", KafkaTopic.start))
     return FolderTopic(awaited_folder(spark, _at(args, "topic")))
 
 

@@ -38,7 +38,8 @@ def end_to_end(
     Each stage has its own checkpoint. A call after a stop, or after more responses have arrived,
     does exactly the work that is left, so this can simply be put on a schedule.
     """
-    topic = topic or FolderTopic(lake.topic)
+    # Landing starts after publishing has ended, so from the latest offset it would miss the first run's ticks.
+    topic = (topic or FolderTopic(lake.topic)).from_start()
     responses = response_scan(spark, lake.responses, response_format, streaming=True)
     warehouse = Warehouse(spark, lake.warehouse, database)
     with batched_listing(spark):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.schemas import RESPONSE, WATCHLIST
 from ticklake.sources.access import arriving_files
+from ticklake.sources.files import Location
 
 FORMATS = ("parquet", "text")
 
@@ -28,6 +29,12 @@ def response_scan(spark: SparkSession, path: str, file_format: str = "parquet",
     )
 
 
+def stored_format(spark: SparkSession, path: str) -> str:
+    """``text`` if a folder of responses has files with another suffix than Parquet's, such as ``.json``."""
+    names = [name for name in Location(spark, path).data_names() if "." in name]
+    return "parquet" if all(name.endswith(".parquet") for name in names) else "text"
+
+
 def watchlist_scan(spark: SparkSession, path: str) -> DataFrame:
     """The table of API ids whose quotes are published."""
     return spark.read.schema(WATCHLIST).parquet(path)

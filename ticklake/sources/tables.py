@@ -11,7 +11,7 @@ from ticklake.sources.bronze import bronze_scan
 from ticklake.sources.files import Location
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
 from ticklake.sources.lake import Lake
-from ticklake.sources.responses import response_scan, watchlist_scan
+from ticklake.sources.responses import response_scan, stored_format, watchlist_scan
 from ticklake.sources.silver import silver_scan
 from ticklake.sources.topic import FolderTopic
 
@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not any(Location(spark, path).exists() for path in (lake.responses, lake.bronze, lake.silver, lake.gold)):
         raise FileNotFoundError(f"{data_dir} is no lake and has no {name}.parquet")
     readers = {
-        RESPONSES: lambda: response_scan(spark, lake.responses),
+        RESPONSES: lambda: response_scan(spark, lake.responses, stored_format(spark, lake.responses)),
         WATCHED: lambda: watchlist_scan(spark, lake.watchlist),
         MESSAGES: lambda: FolderTopic(lake.topic).log(spark),
         BRONZE_TICKS: lambda: bronze_scan(spark, lake.bronze).select(*BRONZE_TICK.names, "msg_partition"),

@@ -1,6 +1,6 @@
 """The tick topic: a Kafka topic, or a folder of message records where there is no broker."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ class KafkaTopic:
     name: str = TOPIC_NAME
     start: str = "latest"
 
+    def from_start(self) -> "KafkaTopic":
+        """The same topic, with a first run reading all that the broker still holds."""
+        return replace(self, start="earliest")
+
     def source_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": self.start}
 
@@ -49,6 +53,10 @@ class FolderTopic:
 
     path: str
 
+    def from_start(self) -> "FolderTopic":
+        """A folder is always read from its first message."""
+        return self
+
     def source(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream, from the first one on."""
         return arriving_files(spark, MESSAGE).parquet(self.path)
