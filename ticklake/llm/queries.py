@@ -3,14 +3,26 @@
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import byte_bpe, packing, token_counts, token_files
+from ticklake.llm import (
+    byte_bpe,
+    jaccard_join,
+    language,
+    neighbours,
+    packing,
+    quality,
+    secret_scan,
+    token_counts,
+    token_files,
+)
 from ticklake.llm.tasks import tokenizer_path
 from ticklake.sources.scratch import new_folder
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
+LEAST_QUALITY = 0.3
+QUERY_EVERY = 20
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -51,3 +63,67 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = token_counts.prefix_tables(read(spark, data_dir, "documents"), tokenizer_path(WORD_BPE))
     over_limit = F.col("n_tokens") > packing.SEQUENCE_LENGTH
     return tables.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by pattern, and the places of all."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    documents = read(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(documents, secret_scan.learn_thresholds(documents))
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(F.filter("secrets", lambda span: span.kind != "random")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("random"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that did not see the labels of a fifth of them."""
+    documents = read(spark, data_dir, "documents")
+    scored = quality.score_quality(documents, quality_model(spark, documents, data_dir))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int")
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> quality.AttentionModel:
+    """The quality model of these documents, from the labels outside the held-out fifth."""
+    return quality.train_quality_model(documents, read(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from filters that did not see a quarter of the documents."""
+    documents = read(spark, data_dir, "documents")
+    predicted = language.identify_languages(documents, language_filters(documents))
+    return predicted.select("doc_id", _in_fold(2, 4).alias("held_out"), "lang_pred", "score")
+
+
+def language_filters(documents: DataFrame) -> language.LanguageFilters:
+    """The language filters of the documents outside the held-out quarter."""
+    return language.learn_languages(documents.where(~_in_fold(2, 4)))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth id."""
+    embeddings = read(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search_index(neighbours.build_index(embeddings), queries, k=20)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, at a similarity of 0.75 or more."""
+    return jaccard_join.near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's id falls into one of ``folds`` fixed parts of the corpus; never for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
