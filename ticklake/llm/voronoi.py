@@ -53,6 +53,10 @@ class Sets:
         start = others.offsets[first]
         common = run_sums(self.marks[others.codes[start:]], others.offsets[first:] - start)
         self.marks[own] = False
+        # With itself, a set also shares the elements that no other set has.
+        alike = (common == len(own)) & (np.diff(others.offsets[first:]) == len(own))
+        itself = alike & (others.ids[first:] == self.ids[row]) & (others.sizes[first:] == self.sizes[row])
+        common[itself] = self.sizes[row]
         union = self.sizes[row] + others.sizes[first:] - common
         return 1 - common / union, 100 * common >= percent * union
 
