@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
 last return rows of the documents table, so a stage can be left out, repeated or run on its own.
+
+Decisions are made by ``doc_id``: rows that share one go together, and a row without one is never dropped.
+Null or empty texts go in the first stage. Other nulls and extra columns are passed on, and an empty table
+gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from ticklake.llm import jaccard_join, language, packing, quality, queries, secret_scan
 from ticklake.llm.tasks import tokenizer_path
 from ticklake.operators.balancing import lookup
+from ticklake.operators.dedupe import first_per
 from ticklake.sources.scratch import materialize, new_folder, temporary_folder
 
 # Text in a learned language has far more of its n-grams in that language's filter.
@@ -30,9 +35,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, and one row of an id that is repeated."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keep the least id of each group of near duplicates, and the least row of an id that is repeated."""
+    groups = jaccard_join.near_duplicate_groups(docs).where(F.col("doc_id").isNotNull())
+    ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    stays, is_repeated = F.col("doc_id") == F.col("kept"), F.col("rows") > 1
+    single = _without(docs, ids.where(~stays | is_repeated))
+    repeated = materialize(ids.where(stays & is_repeated).select("doc_id"))
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(first_per(lookup(docs, repeated, "doc_id", "semi", spread_by=["text"]), ["doc_id"], []))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,10 +51,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = secret_scan.find_secrets(rows, secret_scan.learn_thresholds(docs))
     cleaned = found.select("row", "secrets", secret_scan.redacted(F.col("text"), F.col("secrets")).alias("text"))
-    changed = {
-        "text": F.col("text"),
-        "n_chars": F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars")),
-    }
+    n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
