@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from ticklake.llm import byte_bpe, packing, queries, token_counts, token_files
-from ticklake.llm.tasks import BATCH_BYTES, bounded, tokenizer_path
+from ticklake.llm.tasks import BATCH_BYTES, bounded, flat_bytes, tokenizer_path
 from ticklake.llm.token_ids import Encoder
 from ticklake.llm.words import WordMemo
 
@@ -65,6 +65,12 @@ def test_batches_are_cut_by_their_text_and_lose_no_row():
     assert [text for part in parts for text in part["text"].to_pylist()] == texts
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string(), pa.binary()])
+def test_a_slice_of_a_column_gives_its_own_bytes(kind):
+    offsets, data = flat_bytes(pa.array([str(number) for number in range(100)], kind)[43:45])
+    assert (offsets.tolist(), data.tobytes()) == ([0, 2, 4], b"4344")
+
+
 def test_a_full_memo_forgets_without_changing_its_answers():
     memo = WordMemo(lambda words: pa.array([word.upper().encode() for word in words]), capacity_bytes=200)
     for seed in range(5):
