@@ -90,7 +90,7 @@ def redacted(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Co
         rest = between(F.element_at(covered, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(secrets, up_to), ""), rest)
 
-    ends = _running(secrets["end"], F.greatest)
+    ends = _running(secrets["end"], lambda reached, end: F.greatest(reached, end))
     rebuilt = bind(F.split(text, ""), lambda characters: bind(ends, lambda covered: rebuild(characters, covered)))
     return F.when(F.size(secrets) > 0, rebuilt).otherwise(text)
 
