@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, assert_same, rows_of, shared_rows
 from tests.rows import at, fact, frame, spelled, tick
 from ticklake.models import anomalies, direction, forecasts, segments
+from ticklake.models.linear import LinearModel, ridge
 from ticklake.schemas import BRONZE_TICK, FACT
 from ticklake.sources.tables import FACTS, read_table
 
@@ -80,6 +81,33 @@ def test_forecasts_are_finite_on_awkward_data_and_without_training_days(spark, a
     assert values and all(math.isfinite(value) for value, in values)
 
 
+@pytest.mark.parametrize("count, expected", [(0, 0.5), (1, 1.25), (9, 1.85), (999, 1.9985)])
+def test_one_fit_moves_from_the_rule_of_thumb_to_the_data_as_rows_come_in(spark, count, expected):
+    rows = spark.range(count).select(F.lit(1.0).alias("x"))
+    assert ridge(rows, 2 * F.col("x"), LinearModel({"x": 0.5}), strength=1.0).weights == {"x": expected}
+
+
+def test_a_few_training_days_already_change_the_volume_forecast(spark):
+    rows = [fact("AAA", spelled(at(days=day)), volume_24h_usd=1e5 * 3**day) for day in range(9)]
+    result = forecasts.forecast_volume(frame(spark, rows, FACT), at(days=7).date())
+    assert result.error < result.baseline_error
+
+
+def test_the_direction_forecast_learns_from_all_weeks_unless_it_is_told_otherwise(spark):
+    rises = [day < 70 or day % 2 for day in range(30 * 7)]
+    levels = np.cumsum([0, *(0.01 if up else -0.01 for up in rises)])
+    facts = frame(spark, [fact("AAA", spelled(at(days=day)), math.exp(level)) for day, level in enumerate(levels)], FACT)
+    examples, last_monday = direction.examples_of(facts).cache(), at(days=30 * 7).date()
+    whole, recent = (direction.folds_of(examples, weeks)[-1] for weeks in (None, 10))
+    assert (whole.monday, whole.known_since, recent.known_since) == (last_monday, at().date(), at(days=20 * 7).date())
+    assert (whole.base_rate, recent.base_rate) == pytest.approx((np.mean(rises[:-1]), 0.5))
+
+
+def test_segments_that_have_not_converged_are_an_error(facts):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        segments.coin_segments(facts, max_passes=1)
+
+
 def test_the_direction_forecast_learns_momentum_from_the_past_only(spark):
     chance, rows = random.Random(3), []
     for name in range(25):

@@ -17,7 +17,6 @@ from ticklake.sources.scratch import materialize
 
 FEATURES = ("last_move", "week_trend", "above_week_mean", "recent_up_share", "market_move")
 FEATURE_LIMIT = 3.0
-TRAINING_SPAN = timedelta(weeks=26)
 MIN_TRAINING_WEEKS, MIN_ROWS_PER_OUTCOME = 3, 25
 # Prices are close to a random walk, so the prior on the weights is that of this many blank examples.
 PRIOR_ROWS = 200
@@ -27,24 +26,28 @@ PARALLEL_FITS = 4
 
 
 @dataclass(frozen=True)
-class _Fold:
-    """A week to forecast, with the worth of the outcomes to learn from and the share of rises among them."""
+class Fold:
+    """A week to forecast, with the start and worth of the outcomes to learn from and their share of rises."""
 
     monday: date
+    known_since: date
     independent_rows: int
     base_rate: float
 
 
-def forecast_direction(facts: DataFrame) -> DataFrame:
+def forecast_direction(facts: DataFrame, training_weeks: int | None = None) -> DataFrame:
     """For each close, the probability that the next day's close is higher, and whether it was.
 
     A logistic regression is fitted anew for every week, on outcomes that were known before its
     Monday, so each row is an honest forecast. ``base_rate`` is the share of rises in those outcomes.
     ``went_up`` is null where the next day has no close, as for the last day: those are the live
     forecasts. Weeks without enough history before them get no rows.
+
+    Each fit learns from all earlier outcomes. ``training_weeks`` limits it to those of the last so
+    many weeks, which makes a long history cheaper to backtest and lets the model forget old regimes.
     """
-    spark, examples = facts.sparkSession, materialize(_examples(facts))
-    folds = _folds(examples)
+    spark, examples = facts.sparkSession, materialize(examples_of(facts))
+    folds = folds_of(examples, training_weeks)
     # Each fit is a chain of small jobs, so several of them share the cluster well.
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         fits = list(pool.map(inheritable_thread_target(spark)(lambda fold: _fit(examples, fold)), folds))
@@ -75,7 +78,7 @@ def backtest(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _folds(examples: DataFrame) -> list[_Fold]:
+def folds_of(examples: DataFrame, training_weeks: int | None) -> list[Fold]:
     """The weeks that have enough known outcomes before them. The calendar bounds their number."""
     known_by_week = examples.groupBy(week_start(F.date_add("day", 1)).alias("monday")).agg(
         F.count_if("went_up").alias("rises"), F.count("went_up").alias("outcomes")
@@ -83,24 +86,26 @@ def _folds(examples: DataFrame) -> list[_Fold]:
     weeks = known_by_week.collect()
     folds = []
     for monday in sorted(week.monday for week in weeks):
-        past = [week for week in weeks if week.outcomes and timedelta(0) < monday - week.monday <= TRAINING_SPAN]
+        since = date.min if training_weeks is None else monday - timedelta(weeks=training_weeks)
+        past = [week for week in weeks if week.outcomes and since <= week.monday < monday]
         rises, outcomes = sum(week.rises for week in past), sum(week.outcomes for week in past)
         if len(past) >= MIN_TRAINING_WEEKS and min(rises, outcomes - rises) >= MIN_ROWS_PER_OUTCOME:
             independent_rows = min(outcomes, len(past) * 7 * INDEPENDENT_ROWS_PER_DAY)
-            folds.append(_Fold(monday, independent_rows, rises / outcomes))
+            folds.append(Fold(monday, min(week.monday for week in past), independent_rows, rises / outcomes))
     return folds
 
 
-def _fit(examples: DataFrame, fold: _Fold) -> LinearModel:
+def _fit(examples: DataFrame, fold: Fold) -> LinearModel:
     """Fit on the examples whose outcome, which the day after them brings, was known before the fold's Monday."""
-    days_known = F.date_diff(F.lit(fold.monday), F.date_add("day", 1))
-    training = examples.where(days_known.between(1, TRAINING_SPAN.days) & F.col("went_up").isNotNull())
+    known_on = F.date_add("day", 1)
+    in_span = (known_on >= F.lit(fold.known_since)) & (known_on < F.lit(fold.monday))
+    training = examples.where(in_span & F.col("went_up").isNotNull())
     # An intercept would escape the prior and only carry the last weeks' market trend forward.
     regression = LogisticRegression(regParam=PRIOR_ROWS / 4 / fold.independent_rows, fitIntercept=False)
     return fit(regression, training.withColumn("label", F.col("went_up").cast("double")), FEATURES)
 
 
-def _examples(facts: DataFrame) -> DataFrame:
+def examples_of(facts: DataFrame) -> DataFrame:
     """Each close with what was known at that moment, in units of the coin's usual move, and its outcome."""
     level, move = F.log("close"), F.col("move")
     week, month = coin_days(-6, 0), coin_days(-27, 0)

@@ -8,21 +8,20 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.numbers import is_positive, sorted_median
 from ticklake.market.quotes import coin_days, daily_closes, log_returns, on_previous_day, sorted_days_before
-from ticklake.models.linear import LinearModel, fit
+from ticklake.models.linear import LinearModel, ridge
 from ticklake.operators.ranking import exact_quantiles
 from ticklake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-RIDGE = 1e-3
-# With fewer training rows than this, a fixed rule of thumb is safer than a fit.
-MIN_TRAINING_ROWS = 50
+# Each fit is drawn to a rule of thumb, about as strongly as by ten typical rows.
+VOLUME_RULE, VOLUME_RULE_STRENGTH = {"to_month_median": 0.5}, 1.0
+VOLATILITY_RULE, VOLATILITY_RULE_STRENGTH = {"fortnight_mean": 0.4, "eight_week_median": 0.5}, 0.5
 
 MIN_RECENT_MOVES = 5
 # A larger daily move is more likely a bad print than a sign of the next day's move.
@@ -53,15 +52,14 @@ def forecast_volume(facts: DataFrame, first_test_day: date) -> Forecast:
         "to_month_median": sorted_median(sorted_days_before(actual, 28)) - baseline,
         "is_weekend": (F.weekday("day") >= 5).cast("double"),
         "was_weekend": (F.weekday(F.date_sub("day", 1)) >= 5).cast("double"),
+        "constant": F.lit(1.0),
     }
     days = volumes.select("coin_id", "day", F.log("volume_24h_usd").alias("actual"))
     examples = days.withColumn("baseline", on_previous_day(actual)).withColumns(features).where(baseline.isNotNull())
     training, held_out = _split(materialize(examples), first_test_day)
 
-    model = LinearModel({"to_month_median": 0.5})
-    if training.count() >= MIN_TRAINING_ROWS:
-        regression = LinearRegression(solver="normal", regParam=RIDGE)
-        model = fit(regression, training.withColumn("label", actual - baseline), features)
+    rule = LinearModel(dict.fromkeys(features, 0.0) | VOLUME_RULE)
+    model = ridge(training, actual - baseline, rule, VOLUME_RULE_STRENGTH)
     rows = held_out.select("coin_id", "day", actual, baseline, (baseline + model.predict()).alias("forecast"))
     errors = rows.agg(*[F.sqrt(F.avg((actual - guess) ** 2)) for guess in (F.col("forecast"), baseline)]).first()
     log.info("Volume forecast: RMSE %s on held-out days, against %s for the previous day's volume", *errors)
@@ -87,13 +85,10 @@ def forecast_volatility(facts: DataFrame, first_test_day: date) -> Forecast:
     is_ready = F.count(actual).over(coin_days(-14, -1)) >= MIN_RECENT_MOVES
     training, held_out = _split(materialize(moves.withColumns({**features, "is_ready": is_ready})), first_test_day)
 
-    model = LinearModel({"fortnight_mean": 0.4, "eight_week_median": 0.5})
-    examples = training.where("is_ready").withColumn("label", actual)
-    if examples.where(actual > 0).count() >= MIN_TRAINING_ROWS:
-        regression = LinearRegression(solver="normal", regParam=RIDGE**2, fitIntercept=False, weightCol="weight")
-        for _ in range(REWEIGHTINGS):
-            weight = 1 / F.greatest(F.abs(actual - model.predict()), F.lit(RESIDUAL_FLOOR))
-            model = fit(regression, examples.withColumn("weight", weight), features)
+    model = rule = LinearModel(dict.fromkeys(features, 0.0) | VOLATILITY_RULE)
+    for _ in range(REWEIGHTINGS):
+        weight = 1 / F.greatest(F.abs(actual - model.predict()), F.lit(RESIDUAL_FLOOR))
+        model = ridge(training.where("is_ready"), actual, rule, VOLATILITY_RULE_STRENGTH, weight)
 
     forecast = F.greatest(model.predict(), F.lit(0.0))
     rows = held_out.where("is_ready").select("coin_id", "day", actual, forecast.alias("forecast"))

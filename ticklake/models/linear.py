@@ -1,8 +1,9 @@
-"""Linear models fitted with MLlib and applied as plain column expressions."""
+"""Linear models, fitted across the cluster and applied as plain column expressions."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -28,3 +29,19 @@ def fit(estimator: Estimator, rows: DataFrame, features: Sequence[str]) -> Linea
     model = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
     weights = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
     return LinearModel(dict(zip(features, weights)), round(model.intercept, COEFFICIENT_DECIMALS))
+
+
+def ridge(
+    rows: DataFrame, label: Column, prior: LinearModel, strength: float, weight: Column | None = None
+) -> LinearModel:
+    """Weighted least squares on the features of ``prior``, whose weights they are drawn to by ``strength``.
+
+    The normal equations are one aggregate. They can be solved for any number of rows: many outweigh
+    the prior, few barely move it, and none return it. A feature of ones serves as an intercept.
+    """
+    features, start = [F.col(name) for name in prior.weights], np.array([*prior.weights.values()])
+    weighted = features if weight is None else [weight * feature for feature in features]
+    sums = rows.agg(*[F.sum(one * other) for one in weighted for other in (*features, label)]).first()
+    moments = np.array([value or 0.0 for value in sums]).reshape(len(features), -1)
+    solved = np.linalg.solve(moments[:, :-1] + strength * np.eye(len(features)), moments[:, -1] + strength * start)
+    return LinearModel(dict(zip(prior.weights, solved.round(COEFFICIENT_DECIMALS).tolist())))

@@ -18,7 +18,7 @@ FEATURES = ("spread", "size", "turnover")
 SEGMENTS = 4
 MIN_QUOTES = 10
 SPREAD_FLOOR = 0.001
-MAX_PASSES = 100
+MAX_PASSES = 1000
 # A start has converged when its squared distances shrink by less than this share in a pass.
 TOLERANCE = 1e-5
 NOISE = 1e-9
@@ -39,11 +39,12 @@ def coin_features(facts: DataFrame) -> DataFrame:
     return coins.where(F.col("quotes") >= MIN_QUOTES).drop("quotes")
 
 
-def coin_segments(facts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def coin_segments(facts: DataFrame, segments: int = SEGMENTS, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each coin's features and its segment. Segments are numbered from 0 by the size of their coins.
 
     There is one start per feature, with the coins cut at that feature's quantiles, and the tightest
-    result wins. Features are scaled to unit variance; a constant one is left out.
+    result wins. Features are scaled to unit variance; a constant one is left out. Segments that have not
+    converged after ``max_passes`` raise an error.
     """
     coins = materialize(coin_features(facts))
     fractions = [index / segments for index in range(1, segments)]
@@ -58,24 +59,24 @@ def coin_segments(facts: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     points = coins.withColumn("point", F.array(*coordinates))
     with cached(points) as stored:
-        centres = _tightest_centres(stored, cuts, segments)
+        centres = _tightest_centres(stored, cuts, segments, max_passes)
     by_size = sorted(centres, key=lambda centre: (centre[FEATURES.index("size")], centre))
     return points.select("coin_id", *FEATURES, _nearest(by_size)["segment"].alias("segment"))
 
 
-def _tightest_centres(points: DataFrame, first_assignments: list[Column], segments: int) -> Centres:
+def _tightest_centres(points: DataFrame, first_assignments: list[Column], segments: int, passes: int) -> Centres:
     """Lloyd's iteration from several starts at once, with one aggregate over the points per pass."""
     found, costs = _clusters(points, first_assignments), [math.inf] * len(first_assignments)
-    for _ in range(MAX_PASSES):
+    for _ in range(passes):
         starts = [_next_centres(clusters, segments) for clusters in found]
         found = _clusters(points, [_nearest(centres) for centres in starts])
         previous, costs = costs, [sum(cluster.cost for cluster in clusters) for clusters in found]
         is_improving = any(cost < before * (1 - TOLERANCE) - NOISE for cost, before in zip(costs, previous))
         can_split = any(len(_next_centres(clusters, segments)) > len(clusters) for clusters in found)
         if not (is_improving or can_split):
-            break
-    best = min(range(len(starts)), key=lambda start: round(costs[start], 6))
-    return [starts[best][cluster.segment] for cluster in found[best]]
+            best = min(range(len(starts)), key=lambda start: round(costs[start], 6))
+            return [starts[best][cluster.segment] for cluster in found[best]]
+    raise RuntimeError(f"The segments did not converge in {passes} passes")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -1,6 +1,5 @@
 """Reports that fit a model to the stored facts."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.models import anomalies, direction, forecasts, segments
 from ticklake.sources.tables import BRONZE_TICKS, FACTS, read_table
 
-log = logging.getLogger(__name__)
-
 # Forecasts are fitted on the days before this one, unless the caller names another.
 FIRST_TEST_DAY = date(2026, 4, 13)
 
@@ -29,17 +26,14 @@ def volatility_forecast(spark: SparkSession, data_dir: str, first_test_day: date
     return forecasts.forecast_volatility(read_table(spark, data_dir, FACTS), first_test_day).rows
 
 
-def price_direction_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk-forward probabilities that each coin closes higher the next day; the backtest is logged."""
-    rows = direction.forecast_direction(read_table(spark, data_dir, FACTS))
-    for week in direction.backtest(rows).collect():
-        log.info("Direction backtest: %s", week.asDict())
-    return rows
+def price_direction_forecast(spark: SparkSession, data_dir: str, training_weeks: int = 0) -> DataFrame:
+    """Walk-forward probabilities that each coin closes higher the next day, by default from all earlier weeks."""
+    return direction.forecast_direction(read_table(spark, data_dir, FACTS), training_weeks or None)
 
 
-def price_direction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_direction_backtest(spark: SparkSession, data_dir: str, training_weeks: int = 0) -> DataFrame:
     """The weekly and overall scores of the direction forecast, beside those of the base rate."""
-    return direction.backtest(direction.forecast_direction(read_table(spark, data_dir, FACTS)))
+    return direction.backtest(price_direction_forecast(spark, data_dir, training_weeks))
 
 
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
