@@ -25,6 +25,33 @@ def test_peers_and_groups_do_not_depend_on_the_block_size(facts, awkward_dir):
     assert_same(comovement.comovement_groups(facts, block_size=3), stated("comovement_groups", awkward_dir))
 
 
+def test_tiles_within_a_block_and_skipped_tiles_change_no_peer(spark):
+    chance = np.random.default_rng(1)
+    values = chance.normal(size=(60, 30))
+    points = spark.createDataFrame(
+        [
+            (f"s{row:02d}", date(2026, 1, 1) + timedelta(days=day + 100 * (row % 2)), float(value))
+            for (row, day), value in np.ndenumerate(values)
+        ],
+        "id string, day date, value double",
+    )
+    correlations = np.corrcoef(values)
+    best = {row: max(set(range(row % 2, 60, 2)) - {row}, key=correlations[row].item) for row in range(60)}
+    assert_rows(
+        strongest_peers(points, peers=1, min_days=20, block_size=3).select("id", "peer_id", "correlation"),
+        [(f"s{row:02d}", f"s{peer:02d}", correlations[row, peer]) for row, peer in best.items()],
+    )
+
+
+@pytest.mark.parametrize("days", [1, 33, 900])
+def test_the_leading_eigenvector_is_found_from_products_alone(days):
+    z = np.random.default_rng(days).normal(size=(1000, days))
+    value, vector = comovement.leading_eigenpair(lambda vectors: z.T @ (z @ vectors), days)
+    values, vectors = np.linalg.eigh(z.T @ z)
+    assert value == pytest.approx(values[-1], rel=1e-12)
+    assert vector * np.sign(vector @ vectors[:, -1]) == pytest.approx(vectors[:, -1], abs=1e-7)
+
+
 def test_a_series_that_is_constant_on_the_shared_days_has_no_peer(spark):
     chance = np.random.default_rng(0)
     wavy = chance.normal(size=30)

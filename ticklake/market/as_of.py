@@ -3,33 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import DAY, HOUR, micros_between, period
+from ticklake.functions.clock import DAY, HOUR, MINUTE, micros_between, period
 from ticklake.market.quotes import QUOTE_ORDER, in_order, quotes_of
+from ticklake.operators.balancing import lookup
+from ticklake.sources.scratch import materialize
+
+SLOT = 5 * MINUTE
 
 
 def cross_rates(facts: DataFrame, base: str, max_age: int = HOUR) -> DataFrame:
     """Every other coin's quotes priced in ``base``, by its last quote that is at most ``max_age`` older.
 
-    The match is found once per distinct instant, of which an hour has at most 3.6 million however
-    many coins there are. The quotes then look up their instant with an ordinary equi-join.
+    The match is found once per distinct instant, of which five minutes have at most 300,000 however
+    many coins there are. The quotes then look up their instant, which coins polled together share.
     """
     quotes, is_base = quotes_of(facts), F.col("coin_id") == base
-    others, hour = quotes.where(~is_base), period("quoted_at", HOUR).alias("hour")
-    known = quotes.where(is_base).select(hour, "quoted_at", in_order("price").alias("base"))
-    # An hour's last base quote also opens the later hours in which it can still match.
-    later_hours = F.sequence(F.col("hour") + 1, F.col("hour") + max_age // HOUR + 1)
-    carried = known.groupBy("hour").agg(F.max("base").alias("base")).withColumn("hour", F.explode(later_hours))
-    asked = others.select("quoted_at").distinct().select(hour, "quoted_at")
+    others, slot = quotes.where(~is_base), period("quoted_at", SLOT).alias("slot")
+    known = quotes.where(is_base).select(slot, "quoted_at", in_order("price").alias("base"))
+    # A slot's last base quote also opens the later slots in which it can still match.
+    later_slots = F.sequence(F.col("slot") + 1, F.col("slot") + max_age // SLOT + 1)
+    carried = known.groupBy("slot").agg(F.max("base").alias("base")).withColumn("slot", F.explode(later_slots))
+    asked = others.select("quoted_at").distinct().select(slot, "quoted_at")
 
     timeline = known.unionByName(carried, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
-    so_far = Window.partitionBy("hour").orderBy(F.asc_nulls_first("quoted_at"))
+    so_far = Window.partitionBy("slot").orderBy(F.asc_nulls_first("quoted_at"))
     is_fresh = micros_between("match.quoted_at", "quoted_at") <= max_age
     matches = (
         timeline.withColumn("match", F.max("base").over(so_far))
         .where(F.col("base").isNull() & is_fresh)
         .select("quoted_at", F.col("match.quoted_at").alias("base_quoted_at"), F.col("match.price").alias("base_price"))
     )
-    return others.join(matches, "quoted_at", "left").select(
+    return lookup(others, materialize(matches), "quoted_at", "left", spread_by=["fact_id"]).select(
         *quotes.columns, "base_quoted_at", "base_price", (F.col("price") / F.col("base_price")).alias("rate")
     )
 

@@ -1,6 +1,6 @@
 """Which coins move together, judged by their daily log returns."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,9 @@ from ticklake.sources.scratch import materialize
 MIN_DAYS = 20
 PEERS = 3
 LINK_CORRELATION = 0.8
+# The eigenvector search multiplies this many vectors per pass and starts over beyond this many in all.
+VECTORS_PER_PASS, MOST_VECTORS = 32, 256
+RESIDUAL, MOST_PASSES = 1e-11, 500
 
 
 def correlated_peers(
@@ -43,29 +46,45 @@ def market_factor(facts: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Each coin's loading on the first principal component of standardised returns, and that one's share.
 
     With ``Z`` as coins by days, ``Z Z'`` has a row per coin, but it shares its eigenvalues with ``Z' Z``,
-    which has a row per day. Tasks add up that small matrix, and its leading eigenvector is then
-    projected back onto the coins.
+    which has a row per day. That matrix is never formed: tasks multiply a few vectors by it per pass,
+    and its leading eigenvector is then projected back onto the coins.
     """
     rows = materialize(_standardised_returns(facts, min_days))
     calendar = np.array(days_of(rows, F.explode("days")))
     if not len(calendar):
         return rows.select("coin_id", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
 
-    gram, column_sums = _day_products(rows, calendar)
-    eigenvalues, eigenvectors = np.linalg.eigh(gram)
-    weights = eigenvectors[:, -1] / np.sqrt(eigenvalues[-1])
-    if column_sums @ weights < 0:
-        weights = -weights
+    eigenvalue, vector = leading_eigenpair(lambda vectors: _products(rows, calendar, vectors), len(calendar))
+    weights = vector / np.sqrt(eigenvalue)
 
     # One row per day, which is safe to broadcast.
     by_day = rows.sparkSession.createDataFrame(pa.table({"day": calendar, "weight": weights}))
     cells = rows.select("coin_id", F.inline(F.arrays_zip("days", "z")).alias("day", "z"))
-    return (
-        cells.join(F.broadcast(by_day), "day")
-        .groupBy("coin_id")
-        .agg(F.sum(F.col("z") * F.col("weight")).alias("loading"))
-        .withColumn("explained_share", F.lit(float(eigenvalues[-1] / np.trace(gram))))
-    )
+    sums = F.sum(F.col("z") * F.col("weight")).alias("loading"), F.sum(F.col("z") ** 2).alias("squares")
+    loadings = materialize(cells.join(F.broadcast(by_day), "day").groupBy("coin_id").agg(*sums))
+    total, squares = loadings.agg(F.sum("loading"), F.sum("squares")).first()
+    loading = -F.col("loading") if total < 0 else F.col("loading")
+    return loadings.select("coin_id", loading.alias("loading"), F.lit(eigenvalue / squares).alias("explained_share"))
+
+
+def leading_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
+    """The largest eigenvalue of a symmetric matrix and its unit vector, from the matrix's products alone.
+
+    Each pass widens the search space by the residuals of its best estimates: block Lanczos with restarts.
+    """
+    basis = images = np.zeros((size, 0))
+    directions = np.random.default_rng(0).normal(size=(size, VECTORS_PER_PASS))
+    for _ in range(MOST_PASSES):
+        new = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, new]), np.hstack([images, multiply(new)])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        values, rotation = values[::-1][:VECTORS_PER_PASS], rotation[:, ::-1][:, :VECTORS_PER_PASS]
+        directions = images @ rotation - basis @ rotation * values
+        if np.linalg.norm(directions[:, 0]) <= RESIDUAL * values[0]:
+            return float(values[0]), basis @ rotation[:, 0]
+        if basis.shape[1] >= MOST_VECTORS:
+            basis, images = basis @ rotation, images @ rotation
+    raise RuntimeError(f"The leading eigenvector did not converge in {MOST_PASSES} passes")
 
 
 def _standardised_returns(facts: DataFrame, min_days: int) -> DataFrame:
@@ -82,28 +101,21 @@ def _standardised_returns(facts: DataFrame, min_days: int) -> DataFrame:
     return eligible.select("coin_id", F.col("points.day").alias("days"), z.alias("z"))
 
 
-def _day_products(rows: DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``Z' Z`` and the column sums of ``Z``. Their size depends on the calendar only, not on the coins."""
-    size = len(calendar)
+def _products(rows: DataFrame, calendar: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """``Z' Z`` times ``vectors``, which have a row per day. Each task sends a result of that same size."""
 
     def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((size + 1, size))
+        total = np.zeros_like(vectors)
         for batch in batches:
-            coins = np.repeat(np.arange(len(batch)), batch["days"].map(len))
-            days = np.searchsorted(calendar, np.concatenate(batch["days"].to_list()))
-            z = np.zeros((len(batch), size))
-            z[coins, days] = np.concatenate(batch["z"].to_list())
-            total += np.vstack([z.T @ z, z.sum(axis=0)])
-        yield pd.DataFrame({"row": np.arange(size + 1), "cells": list(total)})
-
-    summed = (
-        rows.select("days", "z")
-        .mapInPandas(partial_products, "row int, cells array<double>")
-        .select("row", F.posexplode("cells").alias("column", "cell"))
-        .groupBy("row", "column")
-        .agg(F.sum("cell").alias("cell"))
-        .toArrow()
-    )
-    total = np.zeros((size + 1, size))
-    total[summed["row"].to_numpy(), summed["column"].to_numpy()] = summed["cell"].to_numpy()
-    return total[:size], total[size]
+            for first in range(0, len(batch), 1024):
+                part = batch.iloc[first : first + 1024]
+                coins = np.repeat(np.arange(len(part)), part["days"].map(len))
+                days = np.searchsorted(calendar, np.concatenate(part["days"].to_list()))
+                z = np.zeros((len(part), len(calendar)))
+                z[coins, days] = np.concatenate(part["z"].to_list())
+                total += z.T @ (z @ vectors)
+        yield pd.DataFrame({"place": np.arange(total.size), "cell": total.ravel()})
+
+    partial = rows.select("days", "z").mapInPandas(partial_products, "place long, cell double")
+    summed = partial.groupBy("place").agg(F.sum("cell").alias("cell")).toArrow().sort_by("place")
+    return summed["cell"].to_numpy().reshape(vectors.shape)

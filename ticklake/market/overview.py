@@ -26,9 +26,13 @@ LARGE_CAP, MID_CAP = 1e9, 1e7
 def market_board(facts: DataFrame, coins: DataFrame) -> DataFrame:
     """Each coin's latest quote with its name, its change over 24 hours and its rank by market cap."""
     latest = materialize(latest_quotes(facts))
-    ranks = descending_rank(latest.where(is_positive("market_cap_usd")), "market_cap_usd", "cap_rank")
+    has_cap = F.coalesce(is_positive("market_cap_usd"), F.lit(False))
+    ranks = descending_rank(latest.where(has_cap), "market_cap_usd", "cap_rank")
+    # Coins without a cap stay out of the join, where they would all meet in one task.
     return (
-        latest.join(ranks, "market_cap_usd", "left")
+        latest.where(has_cap)
+        .join(ranks, "market_cap_usd")
+        .unionByName(latest.where(~has_cap), allowMissingColumns=True)
         .join(coins.select("coin_id", "coin_name"), "coin_id", "left")
         .select(
             "coin_id",

@@ -1,15 +1,17 @@
 """Exact searches among the pairwise correlations of many series with gaps.
 
 Every pair is a candidate, and with gaps each pair has its own common days, so no index can rule one
-out. But no pair is ever a row. The series are dealt into blocks, each pair of blocks is one task,
-and that task gets all its correlations from a few matrix products. It emits only what can matter: a
-few peers per series, or a spanning forest of its links. Memory per task is fixed by the block size.
+out. But no pair is ever a row. The series are dealt into blocks, as large as memory and parallelism
+allow, and each pair of blocks is one task. That task works through tiles of a fixed size, each a few matrix
+products, and skips those with too few common days. It emits only what can matter: a few peers per series,
+or a spanning forest of its links.
 """
 
 import math
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,8 @@ from ticklake.sources.scratch import materialize
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_SIZE = 2048
+# Series per side of a tile, and the most cells (series times days) in a block that is shuffled.
+BLOCK_SIZE, BLOCK_CELLS = 2048, 4_000_000
 ROWS_PER_PRODUCT = 256
 RANK_DECIMALS = 9
 
@@ -66,7 +69,7 @@ def correlation_links(points: DataFrame, threshold: float, min_days: int, block_
 
 @dataclass(frozen=True)
 class _Tile:
-    """The correlations of two blocks, with sorted ids; NaN where a pair is not comparable."""
+    """The correlations of two groups of series, with sorted ids; NaN where a pair is not comparable."""
 
     left: np.ndarray
     right: np.ndarray
@@ -81,27 +84,46 @@ def _map_tiles(
     dated = F.array_sort(F.collect_list(F.struct(F.unix_date("day").alias("day"), "value")))
     series = points.groupBy("id").agg(dated.alias("points")).where(F.size("points") >= min_days)
     series = materialize(series.select("id", F.col("points.day").alias("days"), F.col("points.value").alias("values")))
-    blocks = max(1, math.ceil(series.count() / block_size))
+    count, days = series.agg(F.count(F.lit(1)), F.max(F.array_max("days")) - F.min(F.array_min("days")) + 1).first()
+    blocks = _shuffle_blocks(count, days or 0, block_size, parallelism(points.sparkSession))
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
-        values = _dense(rows["days"], rows["values"])
-        left, right, is_diagonal = block == key[0], block == key[1], key[0] == key[1]
-        correlation, shared = _correlations(values[left], values[right], min_days)
-        if is_diagonal:
-            np.fill_diagonal(correlation, np.nan)
-        return reduce(_Tile(ids[left], ids[right], correlation, shared, is_diagonal))
+        # Series that begin at about the same time share a tile, so that more tiles can be skipped.
+        rows = rows.assign(first_day=rows["days"].map(min)).sort_values(["first_day", "id"])
+        ids, block, values = rows["id"].to_numpy(), rows["block"].to_numpy(), _dense(rows["days"], rows["values"])
+
+        def sides(number: int) -> list[np.ndarray]:
+            members = np.flatnonzero(block == number)
+            parts = np.split(members, range(block_size, len(members), block_size))
+            return [part[np.argsort(ids[part])] for part in parts]
+
+        is_one_block = key[0] == key[1]
+        pairs = combinations_with_replacement(sides(key[0]), 2) if is_one_block else product(*map(sides, key))
+        found = []
+        for left, right in pairs:
+            common_days = ~np.isnan(values[left]).all(axis=0) & ~np.isnan(values[right]).all(axis=0)
+            if common_days.sum() >= min_days:
+                correlation, shared = _correlations(*(values[side][:, common_days] for side in (left, right)), min_days)
+                if left is right:
+                    np.fill_diagonal(correlation, np.nan)
+                found.append(reduce(_Tile(ids[left], ids[right], correlation, shared, left is right)))
+        return pd.concat(found) if found else pd.DataFrame()
 
     copies = series.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
         "partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
     tiles = copies.withColumns({"lesser": F.least("block", "partner"), "greater": F.greatest("block", "partner")})
-    # A tile is few bytes but much work, so the task count is fixed here instead of by data size.
+    # A pair of blocks is few bytes but much work, so the task count is fixed here instead of by data size.
     tasks = min(blocks * (blocks + 1) // 2, 16 * parallelism(points.sparkSession))
     return tiles.repartition(tasks, "lesser", "greater").groupBy("lesser", "greater").applyInPandas(search, columns)
 
 
+def _shuffle_blocks(series: int, days: int, tile_size: int, cores: int) -> int:
+    """Each series is shuffled once per block, so there are only as many as memory or idle cores call for."""
+    for_cores = min(math.ceil(series / tile_size), math.ceil(math.sqrt(4 * cores)))
+    return max(1, for_cores, math.ceil(series * days / BLOCK_CELLS))
+
+
 def _dense(days: pd.Series, values: pd.Series) -> np.ndarray:
     """A series per row and a day per column, NaN in the gaps, each row centred on its median."""
     calendar, columns = np.unique(np.concatenate(days.to_list()), return_inverse=True)
