@@ -76,6 +76,14 @@ def test_a_late_tick_joins_two_sessions_and_partitions_count_apart(spark, tmp_pa
     assert_rows(sessions, [("AAA", at(0), at(600), 4), ("AAA", at(901), at(901), 1)])
 
 
+def test_a_very_late_tick_reaches_only_its_own_symbols_sessions_around_its_time(spark, tmp_path):
+    table = monitors.session_table(str(tmp_path))
+    stored = [(symbol, at(days=day), at(days=day, minutes=9), 2) for symbol in ("AAA", "BBB") for day in range(10)]
+    table.commit(spark.createDataFrame(stored, monitors.SESSION), 0)
+    ticks = frame(spark, [tick(0, ingest_ts=at(days=1, minutes=-4)), tick(1, ingest_ts=at(days=9, minutes=12))], BRONZE)
+    assert_rows(monitors.sessions_within_reach(table, ticks), [stored[1], stored[9]])
+
+
 def test_a_stop_between_the_alerts_and_the_remembered_quote_repeats_no_alert(spark, tmp_path):
     ticks = [
         tick(second, price=price, timestamp=f"2026-04-27T12:00:0{second}Z")

@@ -37,10 +37,13 @@ class BatchTable:
     keys: tuple[str, ...] = ()
     fan_in: int = 32
 
-    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` applies to all versions of a row, before the latest is chosen."""
+    def read(self, spark: SparkSession, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``among`` in its columns, which must be keys.
+
+        ``where`` applies to all versions of a row, before the latest is chosen.
+        """
         require_settled(spark, self.path)
-        latest = self._latest(spark, self._batch_ids(spark), where)
+        latest = self._latest(spark, self._batch_ids(spark), where, among)
         return latest.where(~F.col(REMOVED_COLUMN).eqNullSafe(True)).select(*self.columns.names)
 
     def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
@@ -81,11 +84,15 @@ class BatchTable:
             folders = [f"{BATCH_COLUMN}={stored}" for stored in sorted(batches)]
             rewrite(spark, self.path, lambda path: merged.write.parquet(f"{path}/{folders[-1]}"), folders)
 
-    def _latest(self, spark: SparkSession, batches: list[int], where: Column | None = None) -> DataFrame:
+    def _latest(
+        self, spark: SparkSession, batches: list[int], where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         columns = schema(self.columns, **{REMOVED_COLUMN: FLAG, BATCH_COLUMN: LONG})
         stored = stored_parquet(spark, self.path, columns, [f"{BATCH_COLUMN}={batch}" for batch in batches])
         if where is not None:
             stored = stored.where(where)
+        if among is not None:
+            stored = stored.join(among, among.columns, "left_semi")
         return last_per(stored, self.keys, [BATCH_COLUMN]) if self.keys and len(batches) > 1 else stored
 
     def _batch_ids(self, spark: SparkSession) -> list[int]:

@@ -1,13 +1,15 @@
 """Live watch over the feed itself: its quality, its silences and its new symbols."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.clock import SECOND, micros_between, period
+from ticklake.functions.clock import HOUR, SECOND, micros_between, period
 from ticklake.functions.keys import normalize_symbol
 from ticklake.operators.cleaning import is_usable, usable_ticks, valid_ticks
-from ticklake.operators.dedupe import arrival_order, first_per, message_key
+from ticklake.operators.dedupe import arrival_order, days_of, first_per, message_key
 from ticklake.schemas import FLAG, INSTANT, LONG, NUMBER, TEXT, schema
 from ticklake.sources.batch_tables import REMOVED_COLUMN, BatchTable, PeriodLog
 from ticklake.sources.scratch import cached
@@ -77,7 +79,6 @@ def feed_session_stream(
         if table.has_batch(spark, batch_id):
             return
         with cached(batch.distinct()) as arrived:
-            earliest = arrived.agg(F.min(F.unix_micros("ingest_ts"))).first()[0] or 0
             counted = seen.earlier(arrived, batch_id).select(F.struct(*message).alias("message"))
             fresh = arrived.join(counted, F.struct(*message) == F.col("message"), "left_anti")
             spans = fresh.groupBy("symbol", "period").agg(
@@ -85,8 +86,7 @@ def feed_session_stream(
                 F.max("ingest_ts").alias("session_end"),
                 F.count(F.lit(1)).alias("ticks"),
             )
-            # A session's end never moves back, so old versions can be skipped along with old sessions.
-            within_reach = table.read(spark, F.col("session_end") >= F.timestamp_micros(F.lit(earliest - SESSION_GAP)))
+            within_reach = sessions_within_reach(table, arrived)
             seen.append(arrived, batch_id)
             table.commit(_session_changes(within_reach, spans.drop("period")), batch_id)
 
@@ -95,6 +95,22 @@ def feed_session_stream(
     return start(writer, checkpoint, every)
 
 
+def sessions_within_reach(table: BatchTable, ticks: DataFrame) -> DataFrame:
+    """The stored sessions that ``ticks`` may extend: those of their symbols, around their hours.
+
+    A session's end never moves back, so old versions can be skipped along with old sessions. One very
+    late tick adds one more range to the scan, and not all the time since.
+    """
+    hours = days_of(ticks, period("ingest_ts", HOUR))
+    stretches = [[hour for _, hour in run] for _, run in groupby(enumerate(hours), lambda pair: pair[1] - pair[0])]
+    ranges = [
+        f"session_end >= timestamp_micros({stretch[0] * HOUR - SESSION_GAP})"
+        f" AND session_start <= timestamp_micros({(stretch[-1] + 1) * HOUR + SESSION_GAP})"
+        for stretch in stretches
+    ]
+    return table.read(ticks.sparkSession, F.expr(" OR ".join(ranges) or "false"), ticks.select("symbol").distinct())
+
+
 def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The sessions that ``spans`` start or change, and the removal of stored ones that they swallow."""
     parts = stored.withColumn("is_new", F.lit(False)).unionByName(spans.withColumn("is_new", F.lit(True)))
