@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.keys import UNDATED, fact_id, quote_day
 from ticklake.operators.balancing import BROADCAST_LIMIT_BYTES, estimated_bytes
-from ticklake.operators.star import candidate_facts, new_dim_rows, new_fact_rows
+from ticklake.operators.star import candidate_facts, new_dim_rows, new_fact_rows, with_fact_id
 from ticklake.sources.gold import Gold
 from ticklake.sources.silver import silver_scan
 
@@ -46,7 +46,8 @@ def load_gold(silver: DataFrame, gold: Gold, run_ts: datetime | None = None, cou
     Only the stored facts of the days that ``silver`` touches are read, and of those only the ids.
     ``count_stored`` also opens the footer of every stored file, which a frequent load should skip.
     """
-    day_sizes = rows_per_day(silver)
+    coins = gold.coins()
+    day_sizes, has_new_symbols = _days_and_novelty(silver, coins)
     if not day_sizes:
         log.warning("Silver is empty; gold is left as it is")
         return LoadReport()
@@ -54,9 +55,15 @@ def load_gold(silver: DataFrame, gold: Gold, run_ts: datetime | None = None, cou
     gold.open_for_writing()
     report = LoadReport(silver_rows=sum(day_sizes.values()))
     if count_stored:
-        report = replace(report, existing_dim_rows=gold.coins().count(), existing_fact_rows=gold.facts().count())
-    report = replace(report, new_dim_rows=add_coins(silver, gold, run_ts))
-    new_facts = new_fact_rows(candidate_facts(silver), stored_counterparts(silver, gold, day_sizes))
+        report = replace(report, existing_dim_rows=coins.count(), existing_fact_rows=gold.facts().count())
+    if has_new_symbols:
+        report = replace(report, new_dim_rows=gold.append_coins(new_dim_rows(silver, coins, run_ts)))
+    stored = stored_counterparts(silver, gold, day_sizes)
+    if report.silver_rows <= SIFTING_BATCH_ROWS:
+        # No quote of so small a batch is a hot key, so stored ones can go before first arrivals are sorted out.
+        new_facts = candidate_facts(new_fact_rows(with_fact_id(silver), stored))
+    else:
+        new_facts = new_fact_rows(candidate_facts(silver), stored)
     report = replace(report, new_fact_rows=gold.append_facts(new_facts))
     log.info("%s", report)
     return report
@@ -92,3 +99,13 @@ def rows_per_day(silver: DataFrame) -> dict[str, int]:
     """The number of silver rows for each day folder of gold; the calendar bounds the size of this."""
     days = silver.groupBy(F.substring("timestamp", 1, 10).alias("prefix")).count()
     return dict(days.groupBy(quote_day("prefix")).sum("count").collect())
+
+
+def _days_and_novelty(silver: DataFrame, coins: DataFrame) -> tuple[dict[str, int], bool]:
+    """``rows_per_day``, and whether any symbol is new to ``coins``, from one scan of silver."""
+    counts = silver.groupBy("symbol", F.substring("timestamp", 1, 10).alias("prefix")).count()
+    known = coins.select("symbol", F.lit(True).alias("is_known")).distinct()
+    # A symbol has one row per day here, so none is a hot key.
+    marked = counts.join(known, "symbol", "left")
+    days = marked.groupBy(quote_day("prefix")).agg(F.sum("count"), F.bool_or(F.col("is_known").isNull())).collect()
+    return {day: rows for day, rows, _ in days}, any(has_new for _, _, has_new in days)
