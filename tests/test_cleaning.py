@@ -136,3 +136,14 @@ def test_the_quarantine_takes_only_rows_that_it_lacks(spark, tmp_path):
     assert files_below(tmp_path) == before
     assert quarantine(frame(spark, [*ticks, tick(2, price=0.0)], BRONZE_TICK), str(tmp_path)) == 1
     assert_rows(quarantine_scan(spark, str(tmp_path)).select("ingest_seq"), [(0,), (0,), (2,)])
+
+
+def test_undeclared_fields_reach_silver_only_if_they_are_to_be_inferred(spark, tmp_path):
+    (tmp_path / "bronze").mkdir()
+    lines = [json.dumps(payload(venue="north", depth={"bids": 3}, currency="EUR")), json.dumps(payload()), "{cut off"]
+    (tmp_path / "bronze/ticks.json").write_text("\n".join(lines))
+    bronze_to_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "declared"))
+    assert "venue" not in spark.read.parquet(str(tmp_path / "declared")).columns
+    bronze_to_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "inferred"), infer_fields=True)
+    silver = spark.read.parquet(str(tmp_path / "inferred"))
+    assert_rows(silver.select("venue", "depth.bids", "currency"), [("north", 3, "USD"), (None, None, "USD")])

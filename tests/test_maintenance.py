@@ -4,14 +4,24 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same
 from tests.rows import cleaned, fact, files_below, frame
-from ticklake.jobs.maintenance import RewriteReport, backfill_days, compact_silver, merge_corrections, publish_table
+from ticklake.jobs.maintenance import (
+    RewriteReport,
+    backfill_days,
+    compact_gold,
+    compact_silver,
+    merge_corrections,
+    publish_table,
+)
+from ticklake.jobs.warehouse_load import warehouse_load
+from ticklake.plans.replay import scratch_database
 from ticklake.schemas import FACT, SILVER, SILVER_TICK, TEXT, schema
 from ticklake.sources.files import Location
 from ticklake.sources.gold import Gold
-from ticklake.sources.rewrites import RewriteInProgress, edition, finish_rewrite, require_settled, rewrite
+from ticklake.sources.rewrites import RewriteInProgress, finish_rewrite, require_settled, rewrite
 from ticklake.sources.silver import silver_scan, silver_sink
+from ticklake.sources.warehouse import Warehouse
 
 DAYS = [f"2026-04-{day}T10:00:00Z" for day in (23, 24, 25, 26)]
 
@@ -56,7 +66,7 @@ def test_a_rewrite_that_stops_anywhere_leaves_the_old_or_the_new_table(spark, tm
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_at_move(patch, stop)
         rewrite(spark, str(tmp_path), lambda path: write_parts(path, a="new", d="new"), ["a", "b", "d"])
-    assert edition(spark, str(tmp_path)) == 0
+    assert not list(tmp_path.glob("_rewrites/*/done"))
     if stop:
         with pytest.raises(RewriteInProgress):
             require_settled(spark, str(tmp_path))
@@ -98,6 +108,56 @@ def test_compaction_keeps_each_message_once_with_all_its_columns(spark, tmp_path
     assert len(list(tmp_path.glob("symbol_key=aaa/*.parquet"))) == 1
 
 
+def test_the_journal_lists_one_entry_however_many_rewrites_there_were(spark, tmp_path):
+    for number in range(4):
+        rewrite(spark, str(tmp_path), lambda path: write_parts(path, a=str(number)))
+    assert Location(spark, f"{tmp_path}/_rewrites").data_names() == ["000004"]
+    assert sorted(file.read_text() for file in tmp_path.rglob("data")) == ["0", "1", "2", "3"]
+
+
+def test_compaction_rewrites_only_folders_with_copies_or_several_small_writes(spark, tmp_path):
+    path = str(tmp_path / "a silver+1")
+    silver_sink(frame(spark, [cleaned(0, "CALM"), cleaned(1, "TWICE"), cleaned(1, "TWICE"), cleaned(2)], SILVER), path)
+    silver_sink(frame(spark, [cleaned(3)], SILVER), path)
+    calm = files_below(f"{path}/symbol_key=calm")
+    assert compact_silver(spark, path) == RewriteReport(5, 4)
+    assert files_below(f"{path}/symbol_key=calm") == calm
+    assert len(list(Path(path).glob("symbol_key=*/*.parquet"))) == 3
+    compacted = files_below(path)
+    assert compact_silver(spark, path) == RewriteReport(4, 4) and files_below(path) == compacted
+
+
+def test_gold_compaction_merges_only_the_days_that_several_loads_wrote_to(spark, gold):
+    gold.append_facts(frame(spark, [fact("BBB", DAYS[1])], FACT))
+    facts, other_day = gold.facts().collect(), files_below(f"{gold.fact_path}/quote_day=2026-04-23")
+    assert compact_gold(gold) == ["2026-04-24"]
+    assert_rows(gold.facts(), map(tuple, facts))
+    compacted = files_below(gold.root)
+    assert other_day.items() <= compacted.items()
+    assert compact_gold(gold) == [] and files_below(gold.root) == compacted
+
+
+@pytest.mark.parametrize("stop", [1, 3])
+def test_after_a_backfill_the_warehouse_copies_only_that_day_even_if_it_stops(spark, gold, tmp_path, monkeypatch, stop):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), scratch_database())
+    warehouse_load(gold, warehouse)
+    folder = Path(warehouse.table_path("fact_market_metrics"))
+    before = {file: file.stat().st_mtime_ns for file in folder.glob("gold_file=*/*.parquet")}
+    backfill_days(frame(spark, [cleaned(0, "NEW", 2.0, DAYS[1])], SILVER_TICK), gold, *[date(2026, 4, 24)] * 2)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at_move(patch, stop)
+        warehouse_load(gold, warehouse)
+
+    warehouse_load(gold, warehouse)
+    after = {file: file.stat().st_mtime_ns for file in folder.glob("gold_file=*/*.parquet")}
+    assert (len(before), len(after), len(before.items() & after.items())) == (5, 5, 4)
+    assert_same(warehouse.table("fact_market_metrics"), gold.facts())
+    assert_same(warehouse.table("dim_coin"), gold.coins())
+    loaded = files_below(warehouse.root)
+    warehouse_load(gold, warehouse)
+    assert files_below(warehouse.root) == loaded
+
+
 def test_a_backfill_replaces_its_days_and_touches_no_other(spark, gold, monkeypatch):
     silver = frame(spark, [cleaned(0, "NEW", 2.0, DAYS[1]), cleaned(1, "OUT", 3.0, DAYS[3])], SILVER_TICK)
     others = files_below(f"{gold.fact_path}/quote_day=2026-04-23") | files_below(f"{gold.fact_path}/quote_day=undated")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticklake.jobs import cleaning, flow, gold_load, maintenance
+from ticklake.jobs.warehouse_load import warehouse_load
 from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.plans.catalog import named_queries
 from ticklake.quality.silver import name_history
@@ -60,6 +61,7 @@ OPTIONS = {
     "kafka-start": {"default": KafkaTopic.start, "help": "where a first run starts to read (default: %(default)s)"},
     "run-time": {"type": datetime.fromisoformat, "help": "ISO time that rows are stamped with (default: now)"},
     "extra-fields": {"metavar": "DDL", "help": "more tick fields to keep, such as 'venue string, is_stale boolean'"},
+    "infer-fields": {"action": "store_true", "help": "also keep the fields that were not declared"},
     "currency": {"default": CURRENCY, "help": "currency label of the cleaned rows (default: %(default)s)"},
     "source": {"default": SOURCE, "help": "source label of the cleaned rows (default: %(default)s)"},
     "database": {"default": DEFAULT_DATABASE, "help": "database of the SQL tables (default: %(default)s)"},
@@ -92,7 +94,8 @@ def land(spark: SparkSession, args: Args) -> None:
 
 def clean(spark: SparkSession, args: Args) -> None:
     """Clean all of bronze and append it to silver."""
-    cleaning.bronze_to_silver(spark, _at(args, "bronze"), _at(args, "silver"), args.run_time, **_cleaning(args))
+    bronze, silver = _at(args, "bronze"), _at(args, "silver")
+    cleaning.bronze_to_silver(spark, bronze, silver, args.run_time, infer_fields=args.infer_fields, **_cleaning(args))
 
 
 def clean_on_arrival(spark: SparkSession, args: Args) -> None:
@@ -124,7 +127,7 @@ def bronze_to_gold(spark: SparkSession, args: Args) -> None:
 def load_warehouse(spark: SparkSession, args: Args) -> None:
     """Load new gold files into the SQL tables and show five rows of each."""
     warehouse = Warehouse(spark, _at(args, "warehouse"), args.database)
-    layers.warehouse_load(_gold(spark, args), warehouse, _checkpoint(args, "warehouse"))
+    warehouse_load(_gold(spark, args), warehouse)
     _preview(warehouse)
 
 
@@ -146,6 +149,11 @@ def compact(spark: SparkSession, args: Args) -> None:
     maintenance.compact_silver(spark, _at(args, "silver"))
 
 
+def compact_gold(spark: SparkSession, args: Args) -> None:
+    """Merge the small files of the days that several loads wrote to."""
+    maintenance.compact_gold(_gold(spark, args))
+
+
 def backfill(spark: SparkSession, args: Args) -> None:
     """Rebuild a range of days of the fact table from silver."""
     maintenance.backfill_days(_silver(spark, args), _gold(spark, args), args.first_day, args.last_day, args.run_time)
@@ -207,16 +215,17 @@ def queries(_: Args) -> None:
 COMMANDS = {
     publish: ("responses", "format", "watchlist", "ids", *TOPIC, *STREAM),
     land: (*TOPIC, "kafka-start", "bronze", "extra-fields", *STREAM),
-    clean: ("bronze", "silver", "run-time", *CLEANING),
+    clean: ("bronze", "silver", "run-time", "infer-fields", *CLEANING),
     clean_on_arrival: ("bronze", "silver", *CLEANING, *STREAM),
     load_gold: ("silver", "gold", "run-time"),
     load_coins: ("silver", "gold", "run-time"),
     load_on_arrival: ("silver", "gold", *STREAM),
     bronze_to_gold: ("bronze", "silver", "gold", "run-time"),
-    load_warehouse: ("gold", "warehouse", "database", "checkpoint"),
+    load_warehouse: ("gold", "warehouse", "database"),
     run_all: ("format", "watchlist", "ids", *TOPIC, "database"),
     quarantine: ("bronze", "quarantine"),
     compact: ("silver",),
+    compact_gold: ("gold",),
     backfill: ("silver", "gold", "first-day", "last-day", "run-time"),
     merge_corrections: ("silver", "gold", "run-time"),
     partition_facts: ("gold",),

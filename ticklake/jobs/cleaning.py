@@ -13,7 +13,7 @@ from ticklake.operators.cleaning import CURRENCY, SOURCE, clean_ticks, load_tall
 from ticklake.operators.dedupe import days_of, missing_copies
 from ticklake.schemas import BRONZE, DATE, NO_FIELDS, TEXT, schema
 from ticklake.sources.access import appending, stored_parquet
-from ticklake.sources.bronze import bronze_scan
+from ticklake.sources.bronze import bronze_scan, inferred_fields
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import rows_of_run, silver_sink
 
@@ -41,12 +41,18 @@ def bronze_to_silver(
     currency: str = CURRENCY,
     source: str = SOURCE,
     extra_fields: StructType = NO_FIELDS,
+    infer_fields: bool = False,
 ) -> CleaningReport:
     """Clean everything below ``bronze_path`` and append it to silver.
 
     This is for a backlog that is cleaned once. For a bronze that keeps growing, ``silver_stream``
-    remembers which files it has seen.
+    remembers which files it has seen. With ``infer_fields``, fields that were not declared reach silver
+    too, with the types that their values suggest.
     """
+    if infer_fields:
+        declared = {name.lower() for name in extra_fields.names}
+        found = [field for field in inferred_fields(spark, bronze_path) if field.name.lower() not in declared]
+        extra_fields = schema(extra_fields, StructType(found))
     ticks = bronze_scan(spark, bronze_path, extra_fields)
     return append_cleaned(ticks, silver_path, run_ts, currency=currency, source=source)
 

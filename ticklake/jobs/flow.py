@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.jobs.cleaning import CleaningReport, bronze_to_silver
 from ticklake.jobs.gold_load import LoadReport, silver_to_gold
+from ticklake.jobs.warehouse_load import warehouse_load
 from ticklake.session import batched_listing
 from ticklake.sources.gold import Gold
 from ticklake.sources.lake import Lake
@@ -14,7 +15,7 @@ from ticklake.sources.responses import response_scan
 from ticklake.sources.topic import FolderTopic, Topic
 from ticklake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from ticklake.streaming.ingest import bronze_stream, snapshot_stream
-from ticklake.streaming.layers import gold_stream, silver_stream, warehouse_load
+from ticklake.streaming.layers import gold_stream, silver_stream
 
 
 def bronze_to_gold(
@@ -35,7 +36,7 @@ def end_to_end(
 ) -> Warehouse:
     """Take the responses that have arrived in the lake through every stage, up to the SQL tables.
 
-    Each stage has its own checkpoint. A call after a stop, or after more responses have arrived,
+    Each stage knows how far it came. A call after a stop, or after more responses have arrived,
     does exactly the work that is left, so this can simply be put on a schedule.
     """
     # Landing starts after publishing has ended, so from the latest offset it would miss the first run's ticks.
@@ -47,5 +48,5 @@ def end_to_end(
         bronze_stream(spark, topic, lake.bronze, lake.checkpoint("land"), every=None).awaitTermination()
         silver_stream(spark, lake.bronze, lake.silver, lake.checkpoint("clean"), every=None).awaitTermination()
         gold_stream(spark, lake.silver, lake.gold, lake.checkpoint("load"), every=None).awaitTermination()
-        warehouse_load(Gold(spark, lake.gold), warehouse, lake.checkpoint("warehouse"))
+        warehouse_load(Gold(spark, lake.gold), warehouse)
     return warehouse

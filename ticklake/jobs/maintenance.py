@@ -8,22 +8,27 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.keys import UNDATED
 from ticklake.jobs.gold_load import add_coins, rows_per_day, stored_counterparts
 from ticklake.operators.dedupe import first_per, message_key
 from ticklake.operators.star import INSERTED, UPDATED, candidate_facts, fact_changes, new_fact_rows
-from ticklake.schemas import FACT
-from ticklake.sources.gold import Gold, fact_folder
+from ticklake.schemas import FACT, SILVER, schema
+from ticklake.session import batched_listing
+from ticklake.sources.access import stored_parquet
+from ticklake.sources.files import Location
+from ticklake.sources.gold import DAY_COLUMN, Gold, fact_folder
 from ticklake.sources.rewrites import finish_rewrite, rewrite
 from ticklake.sources.scratch import materialize
 from ticklake.sources.silver import silver_scan, silver_sink, stored_extra_fields
-from ticklake.sources.symbol_folders import require_no_sink_log
+from ticklake.sources.symbol_folders import FOLDER_COLUMN, require_no_sink_log
 
 log = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class RewriteReport:
@@ -43,19 +48,40 @@ class MergeReport:
 
 
 def compact_silver(spark: SparkSession, silver_path: str) -> RewriteReport:
-    """Rewrite silver with one row per message, that of its earliest cleaning run, in few files per symbol."""
+    """Leave one row per message in silver, that of its earliest cleaning run, in few files per symbol.
+
+    Only the folders with copies or with small files of several writes are rewritten. Finding them reads
+    the message numbers alone, and a second run changes no file. The report counts all of silver.
+    """
     require_no_sink_log(spark, silver_path)
     finish_rewrite(spark, silver_path)
-    before = silver_scan(spark, silver_path).count()
+    silver = silver_scan(spark, silver_path)
+    before = after = silver.count()
     if before:
-        silver = silver_scan(spark, silver_path, stored_extra_fields(spark, silver_path))
-        messages = first_per(silver, message_key(silver), ["processed_at"])
-        rewrite(spark, silver_path, lambda path: silver_sink(messages, path))
-    report = RewriteReport(before, silver_scan(spark, silver_path).count())
+        folders = None
+        if all(name.startswith(f"{FOLDER_COLUMN}=") for name in Location(spark, silver_path).data_names()):
+            folders = _folders_with_copies(silver) | _fragmented_folders(spark, silver_path)
+        if folders is None or folders:
+            columns = schema(SILVER, stored_extra_fields(spark, silver_path, folders))
+            rows = stored_parquet(spark, silver_path, columns, folders, recursiveFileLookup="true")
+            messages = first_per(rows, message_key(rows), ["processed_at"])
+            rewrite(spark, silver_path, lambda path: silver_sink(messages, path), folders)
+            after = silver_scan(spark, silver_path).count()
+    report = RewriteReport(before, after)
     log.info("Compacted silver: %s", report)
     return report
 
 
+def compact_gold(gold: Gold) -> list[str]:
+    """Merge the small files that frequent loads leave in a day's folder, and return the days rewritten."""
+    gold.open_for_writing()
+    days = sorted(name.removeprefix(f"{DAY_COLUMN}=") for name in _fragmented_folders(gold.spark, gold.fact_path))
+    if days:
+        gold.replace_facts(gold.facts(days), days)
+    log.info("Compacted %d days of gold", len(days))
+    return days
+
+
 def backfill_days(
     silver: DataFrame, gold: Gold, first_day: date, last_day: date, run_ts: datetime | None = None
 ) -> RewriteReport:
@@ -118,3 +144,27 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     rewrite(spark, path, lambda target: rows.write.parquet(target))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _folders_with_copies(silver: DataFrame) -> set[str]:
+    messages = silver.select(*message_key(silver), _folder().alias("folder")).groupBy(*message_key(silver))
+    copied = messages.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("folder").alias("folders")).where("rows > 1")
+    return {folder for folder, in copied.select(F.explode("folders")).distinct().collect()}
+
+
+def _fragmented_folders(spark: SparkSession, path: str) -> set[str]:
+    """The folders with small files of more than one write. Spark puts a write's id into its files' names."""
+    if not Location(spark, path).data_names():
+        return set()
+    with batched_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    write = F.regexp_replace("_metadata.file_name", r"^part-\d+-|[.-]c\d+\..*$", "")
+    small = files.where(F.col("length") < SMALL_FILE_BYTES).select(_folder().alias("folder"), write.alias("write"))
+    writes = small.groupBy("folder").agg((F.min("write") != F.max("write")).alias("several"))
+    return {row.folder for row in writes.where("several").collect()}
+
+
+def _folder() -> Column:
+    """The name of the folder that a row was read from."""
+    encoded = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.keys import routing_key
 from ticklake.jobs import cleaning, flow, gold_load
+from ticklake.jobs.warehouse_load import warehouse_load as load_warehouse
 from ticklake.operators.balancing import spread
 from ticklake.operators.cleaning import clean_ticks
 from ticklake.operators.ingest import decode_ticks, flatten_responses
@@ -176,13 +177,12 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), scratch_database())
     facts, is_early = read_table(spark, data_dir, FACTS), F.col("fact_id") < "8"
     with temporary_folder(spark, "lake") as folder:
-        lake = Lake(folder)
-        gold = Gold(spark, lake.gold)
+        gold = Gold(spark, folder)
         append_parquet(facts.where(is_early), gold.fact_path)
-        layers.warehouse_load(gold, warehouse, lake.checkpoint("warehouse"))
+        load_warehouse(gold, warehouse)
         append_parquet(facts.where(~is_early), gold.fact_path)
         append_parquet(read_table(spark, data_dir, COINS), gold.dim_path)
-        layers.warehouse_load(gold, warehouse, lake.checkpoint("warehouse"))
+        load_warehouse(gold, warehouse)
     return warehouse
 
 

@@ -35,7 +35,8 @@ def halves(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """All rows as two deliveries: those up to the middle of the time span in ``arrival``, and the rest."""
     first, last = rows.agg(F.min(F.unix_micros(arrival)), F.max(F.unix_micros(arrival))).first()
     middle = F.timestamp_micros(F.lit((first + last) // 2 if first is not None else 0))
-    return [rows.where(F.col(arrival) <= middle), rows.where(F.col(arrival) > middle)]
+    is_early = F.coalesce(F.col(arrival) <= middle, F.lit(False))
+    return [rows.where(is_early), rows.where(~is_early)]
 
 
 def append_parquet(rows: DataFrame, path: str) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ticklake.operators.balancing import balanced_write
-from ticklake.schemas import BRONZE, NO_FIELDS, TICK, schema
+from ticklake.operators.windows import with_earlier
+from ticklake.schemas import BRONZE, NO_FIELDS, SILVER, TICK, schema
 from ticklake.session import batched_listing
 from ticklake.sources.access import STRICT_FILES, appending, arriving_files
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
@@ -14,20 +15,59 @@ from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, req
 # Spark's default format would cut arrival times to milliseconds.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 READ_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC", "mode": "PERMISSIVE", **STRICT_FILES}
+FILE, SPLIT = "_bronze_file", "_bronze_split"
 
 
 def bronze_scan(spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS) -> DataFrame:
     """All ticks below ``path``, whatever its folders are called. An unreadable line is a tick of nulls."""
     with batched_listing(spark):
-        return _with_arrival(spark.read.schema(schema(BRONZE, extra_fields)).options(**READ_OPTIONS).json(path))
+        ticks = spark.read.schema(schema(BRONZE, extra_fields)).options(**READ_OPTIONS).json(path)
+    return numbered(_with_origin(ticks))
+
+
+def inferred_fields(spark: SparkSession, path: str) -> StructType:
+    """The fields below ``path`` that neither layer defines, typed by one more pass over all files."""
+    with batched_listing(spark):
+        found = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="corrupt_text", dropFieldIfAllNull="true")
+        fields = found.json(path).schema
+    defined = {*BRONZE.names, *SILVER.names, FOLDER_COLUMN}
+    return StructType([field for field in fields if field.name.lower() not in defined])
 
 
 def bronze_source(
     spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS, max_files: int | None = None
 ) -> DataFrame:
-    """The ticks of each bronze file once, as a stream of at most ``max_files`` files per batch."""
+    """The ticks of each bronze file once, as a stream of at most ``max_files`` files per batch.
+
+    A stream cannot count lines, so ticks without a message number get one from their file and values,
+    which equal polls in one file share. ``bronze_batches`` keeps those apart.
+    """
+    ticks = bronze_batches(spark, path, extra_fields, max_files)
+    return ticks.withColumn("ingest_seq", F.coalesce("ingest_seq", F.xxhash64(FILE, *TICK.names))).drop(FILE, SPLIT)
+
+
+def bronze_batches(
+    spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS, max_files: int | None = None
+) -> DataFrame:
+    """A stream of each bronze file once, whose batches are to be given to ``numbered``."""
     reader = arriving_files(spark, schema(BRONZE, extra_fields), max_files)
-    return _with_arrival(reader.options(**READ_OPTIONS).json(path))
+    return _with_origin(reader.options(**READ_OPTIONS).json(path))
+
+
+def numbered(ticks: DataFrame) -> DataFrame:
+    """Ticks as they were read, with a message number for those whose files hold only the tick fields.
+
+    It is a hash of the file's path plus the tick's position there. So equal polls stay apart, an earlier
+    line is the earlier message, and reading the file again gives the same numbers however it is split.
+    """
+    plain = ticks.where(F.col("ingest_seq").isNull())
+    if plain.isEmpty():
+        return ticks.drop(FILE, SPLIT)
+    lines = plain.withColumn("_line", F.monotonically_increasing_id())
+    counted = with_earlier(lines, [FILE], ["_line"], F.col(SPLIT), _position=(F.sum, F.lit(1)))
+    number = F.shiftright(F.xxhash64(FILE), 1) + F.coalesce("_position", F.lit(0))
+    given = ticks.where(F.col("ingest_seq").isNotNull())
+    return given.unionByName(counted.withColumn("ingest_seq", number).drop("_line", "_position")).drop(FILE, SPLIT)
 
 
 def bronze_sink(ticks: DataFrame, path: str) -> None:
@@ -43,11 +83,12 @@ def bronze_stream_sink(ticks: DataFrame, path: str) -> DataStreamWriter:
     return writer.partitionBy(FOLDER_COLUMN).option("path", path)
 
 
-def _with_arrival(ticks: DataFrame) -> DataFrame:
-    """Files that hold only the tick fields take their arrival time and message number from the file."""
+def _with_origin(ticks: DataFrame) -> DataFrame:
+    """Add where each tick was read. Files that hold only the tick fields give their own time of arrival."""
     return ticks.withColumns(
         {
             "ingest_ts": F.coalesce("ingest_ts", "_metadata.file_modification_time"),
-            "ingest_seq": F.coalesce("ingest_seq", F.xxhash64("_metadata.file_path", *TICK.names)),
+            FILE: F.col("_metadata.file_path"),
+            SPLIT: F.col("_metadata.file_block_start"),
         }
     )

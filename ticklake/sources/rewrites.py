@@ -8,7 +8,9 @@ in ``<table>/_rewrites/<number>/``, which Spark's readers ignore:
 3. The replaced files move into ``old/`` and the new ones into the table.
 
 Whoever writes to the table next completes an interrupted step 3. Nothing is deleted: ``old/`` is the
-undo copy until the storage's lifecycle rules expire it. A table must have one writer at a time.
+undo copy until the storage's lifecycle rules expire it. The next rewrite moves the entry to
+``_rewrites/_earlier/``, so readers list one entry however old the table is. A table must have one writer
+at a time.
 """
 
 from collections.abc import Callable, Collection
@@ -17,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from ticklake.sources.files import Location
 
-JOURNAL = "_rewrites"
+JOURNAL, ARCHIVE = "_rewrites", "_earlier"
 
 
 class RewriteInProgress(RuntimeError):
@@ -28,8 +30,8 @@ def rewrite(spark: SparkSession, path: str, write: Callable[[str], None], names:
     """Replace the folders ``names`` of a table, or all of it, by what ``write`` puts at the path it is given."""
     finish_rewrite(spark, path)
     table = Location(spark, path)
-    retired = [name for name in table.data_names() if names is None or name in names]
-    entry = _entry(table, max(_numbers(table), default=0) + 1)
+    retired = table.data_names() if names is None else sorted(set(table.data_names()).intersection(names))
+    entry = _new_entry(table)
     write((entry / "new").path)
 
     kept = set(table.data_names()) - set(retired)
@@ -63,10 +65,14 @@ def require_settled(spark: SparkSession, path: str) -> None:
         raise RewriteInProgress(f"{path} is being rewritten; wait for that job, or run it again if it stopped")
 
 
-def edition(spark: SparkSession, path: str) -> int:
-    """The number of the table's last completed rewrite, or 0. Within one edition, files are only added."""
-    table = Location(spark, path)
-    return next((number for number in reversed(_numbers(table)) if (_entry(table, number) / "done").exists()), 0)
+def _new_entry(table: Location) -> Location:
+    earlier = _numbers(table)
+    entry = _entry(table, max(earlier, default=0) + 1)
+    entry.make_folder()
+    for number in earlier:
+        (table / JOURNAL / ARCHIVE).make_folder()
+        _entry(table, number).move_to(table / JOURNAL / ARCHIVE / f"{number:06d}")
+    return entry
 
 
 def _numbers(table: Location) -> list[int]:

@@ -1,7 +1,7 @@
 """Silver: cleaned ticks, not deduplicated, as plain Parquet in a folder per symbol."""
 
 import re
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,10 @@ from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
 from ticklake.session import batched_listing
 from ticklake.sources.access import appending, arriving_files, stored_parquet
+from ticklake.sources.files import Location
 from ticklake.sources.rewrites import finish_rewrite, require_settled
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
-# How far the storage's clock may be behind that of the Spark application.
-CLOCK_SKEW = timedelta(hours=1)
-
 
 def silver_scan(spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS) -> DataFrame:
     """All symbol folders as one table. Files written before an extra field existed give null for it."""
@@ -36,16 +34,15 @@ def symbol_slice(spark: SparkSession, path: str, symbol: str) -> DataFrame:
 
 
 def rows_of_run(spark: SparkSession, path: str, stamp: str, columns: StructType) -> DataFrame:
-    """What the cleaning run with this ``processed_at`` has stored. Older files are not opened."""
-    earliest = datetime.fromisoformat(stamp).astimezone(UTC) - CLOCK_SKEW
-    options = {"modifiedAfter": f"{earliest:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC", "recursiveFileLookup": "true"}
-    return _read(spark, path, columns, **options).where(F.col("processed_at") == stamp)
+    """What the cleaning run with this ``processed_at`` has stored. Of other files, only the footers are read."""
+    return _read(spark, path, columns, recursiveFileLookup="true").where(F.col("processed_at") == stamp)
 
 
-def stored_extra_fields(spark: SparkSession, path: str) -> StructType:
-    """The columns beyond the usual ones in any silver file. This opens the footer of every file."""
+def stored_extra_fields(spark: SparkSession, path: str, folders: Collection[str] | None = None) -> StructType:
+    """The columns beyond the usual ones in any file of silver, or of ``folders``. This opens every footer."""
+    paths = [path] if folders is None else [(Location(spark, path) / name).path for name in folders]
     with batched_listing(spark):
-        merged = spark.read.options(mergeSchema="true", recursiveFileLookup="true").parquet(path).schema
+        merged = spark.read.options(mergeSchema="true", recursiveFileLookup="true").parquet(*paths).schema
     return StructType([field for field in merged if field.name not in SILVER.names])
 
 

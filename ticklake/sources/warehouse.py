@@ -27,18 +27,19 @@ class Warehouse:
                 raise ValueError(f"{name!r} is not a plain SQL name")
         return f"`{self.database}`.`{table}`"
 
-    def table_path(self, table: str, edition: int) -> str:
-        """The folder of the table's copy of one edition of gold."""
-        return (Location(self.spark, self.root) / table / f"edition-{edition}").path
-
-    def register(self, table: str, columns: StructType, path: str) -> None:
-        """Create the table if it is missing, point it at ``path`` and drop Spark's cached file list."""
-        name = self.qualified(table)
+    def table_path(self, table: str) -> str:
+        """The folder of the table's files."""
+        return (Location(self.spark, self.root) / table).path
+
+    def register(self, table: str, columns: StructType) -> None:
+        """Create the table if it is missing, point it at its folder and drop Spark's cached file list."""
+        name, path = self.qualified(table), self.table_path(table)
+        Location(self.spark, path).make_folder()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(self.root)}")
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
         else:
-            self.spark.catalog.createTable(name, path=path, source="parquet", schema=columns)
+            self.spark.catalog.createTable(name, path=path, source="parquet", schema=columns, recursiveFileLookup="true")
         self.spark.catalog.refreshTable(name)
 
     def table(self, table: str) -> DataFrame:

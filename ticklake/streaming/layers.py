@@ -1,6 +1,5 @@
-"""Bronze to silver, silver to gold and gold to the warehouse, each as its input files arrive."""
+"""Bronze to silver and silver to gold, each as its input files arrive."""
 
-import logging
 from collections.abc import Callable
 from datetime import datetime
 
@@ -13,17 +12,12 @@ from ticklake.functions.clock import iso_stamp
 from ticklake.jobs.cleaning import CleaningReport, append_cleaned
 from ticklake.jobs.gold_load import LoadReport, load_gold
 from ticklake.operators.cleaning import CURRENCY, SOURCE
-from ticklake.schemas import DIM, FACT, NO_FIELDS
-from ticklake.sources.access import arriving_files
-from ticklake.sources.bronze import bronze_source
-from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
-from ticklake.sources.rewrites import edition, require_settled
+from ticklake.schemas import NO_FIELDS
+from ticklake.sources.bronze import bronze_batches, numbered
+from ticklake.sources.gold import Gold
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import silver_source
-from ticklake.sources.warehouse import Warehouse
-from ticklake.streaming.runner import POLL_INTERVAL, awaited_folder, start
-
-log = logging.getLogger(__name__)
+from ticklake.streaming.runner import POLL_INTERVAL, awaited_folder, begin_batch, start
 
 
 def silver_stream(
@@ -42,20 +36,20 @@ def silver_stream(
     """Clean each bronze file into silver exactly once, and report the counts of each batch.
 
     Spark's file sink would tie silver to this one stream and rule out compaction, so the batches are
-    plain appends. Rows are stamped with the batch's time, which Spark keeps in the checkpoint. Only
-    the first batch after a start can be a repeat, and it finds its earlier rows by that stamp.
+    plain appends. Rows are stamped with the batch's time, which Spark keeps in the checkpoint. The
+    checkpoint also records which batch has begun, and one that begins again finds its earlier rows by
+    that stamp.
     """
-    ticks = bronze_source(spark, awaited_folder(spark, bronze_path), extra_fields, max_files)
-    may_be_repeat = True
+    ticks = bronze_batches(spark, awaited_folder(spark, bronze_path), extra_fields, max_files)
 
-    def clean(batch: DataFrame, _: int) -> None:
-        nonlocal may_be_repeat
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        may_be_repeat = begin_batch(batch.sparkSession, checkpoint, batch_id)
         first = batch.select(iso_stamp("batch_ts")).first()
         run_ts = datetime.fromisoformat(first[0]) if first else None
-        report = append_cleaned(
-            batch.drop("batch_ts"), silver_path, run_ts, currency=currency, source=source, may_be_repeat=may_be_repeat
-        )
-        may_be_repeat = False
+        with cached(batch.drop("batch_ts")) as arrived:
+            report = append_cleaned(
+                numbered(arrived), silver_path, run_ts, currency=currency, source=source, may_be_repeat=may_be_repeat
+            )
         if on_batch:
             on_batch(report)
 
@@ -89,24 +83,3 @@ def gold_stream(
     # Spark refuses a second active query of the same name, which keeps it to one load per gold.
     writer = silver.writeStream.queryName(f"load {gold_path.rstrip('/')}").foreachBatch(load)
     return start(writer, checkpoint, every)
-
-
-def warehouse_load(gold: Gold, warehouse: Warehouse, checkpoint: str) -> None:
-    """Copy the gold files that have arrived since the last call into the two SQL tables, each file once.
-
-    A backfill or merge replaces gold files instead of adding to them. The table is then loaded afresh
-    into a new folder, and its name keeps serving the old one until that is complete.
-    """
-    spark = gold.spark
-    loads = []
-    for table, path, columns in ((DIM_TABLE, gold.dim_path, DIM), (FACT_TABLE, gold.fact_path, FACT)):
-        require_settled(spark, path)
-        current = edition(spark, path)
-        target = warehouse.table_path(table, current)
-        files = arriving_files(spark, columns).parquet(awaited_folder(spark, path))
-        writer = files.writeStream.format("parquet").option("path", target)
-        loads.append((table, columns, target, start(writer, f"{checkpoint}/{table}/{current}", every=None)))
-    for table, columns, target, query in loads:
-        query.awaitTermination()
-        warehouse.register(table, columns, target)
-        log.info("Loaded %d rows into %s", sum(batch.numInputRows for batch in query.recentProgress), table)

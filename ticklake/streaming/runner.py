@@ -15,6 +15,21 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def begin_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> bool:
+    """Record in the checkpoint that a batch has begun, and return whether it may have begun before.
+
+    The record is one folder that is renamed for each batch, so it needs no clock and does not grow.
+    """
+    folder = Location(spark, checkpoint) / "begun"
+    begun = folder.data_names()
+    if not begun:
+        (folder / str(batch_id)).make_folder()
+        return batch_id > 0
+    if begun != [str(batch_id)]:
+        (folder / begun[0]).move_to(folder / str(batch_id))
+    return begun == [str(batch_id)]
+
+
 def awaited_folder(spark: SparkSession, path: str) -> str:
     """``path``, created if need be: a stream may start before the stage that feeds it has written."""
     folder = Location(spark, path)
