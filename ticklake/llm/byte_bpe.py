@@ -107,7 +107,7 @@ def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
 
 def decoded_bytes(spark: SparkSession, ids: Column, rank_file: str) -> Column:
     """The raw bytes that a column of packed ids stands for."""
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     ranks = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
 
     @F.arrow_udf("binary")

@@ -41,7 +41,7 @@ def build_index(embeddings: DataFrame, shard_size: int = 16_384, degree: int = 2
     ``candidates`` nearest predecessors. Equal vectors of a shard share a node. Vectors of different
     lengths get separate shards and never meet. No usable vector gives an index without rows.
     """
-    ship_library(embeddings.sparkSession.sparkContext)
+    ship_library(embeddings.sparkSession)
 
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ids, vectors = _arrays(rows.sort_by("vec_id"))
@@ -67,7 +67,7 @@ def build_index(embeddings: DataFrame, shard_size: int = 16_384, degree: int = 2
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 2048
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 8192
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each usable query's ``k`` nearest found.
 
@@ -75,7 +75,7 @@ def search_index(
     precision, and ties go to the smaller id. A wider ``beam`` finds more at a higher cost. Queries are
     searched in blocks of about ``block_size``; one with fewer than ``k`` candidates gets all of them.
     """
-    ship_library(index.sparkSession.sparkContext)
+    ship_library(index.sparkSession)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (shard.num_rows and block.num_rows):

@@ -1,21 +1,24 @@
 """What the Python tasks of this package share: their input, their batch size and their code."""
 
+import io
 import os
-import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.sources.files import Location
+from ticklake.sources.scratch import new_folder
+
 # Tasks work on this much text at a time, whatever the size of Spark's Arrow batches.
 BATCH_BYTES = 4 * 1024 * 1024
 
+_shipped_to: set[str] = set()
+
 
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8, with the empty text for null."""
@@ -29,7 +32,7 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
 
 def map_texts(texts: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str) -> DataFrame:
     """``mapInArrow`` over batches that hold about ``BATCH_BYTES`` of ``text``, or one longer document."""
-    ship_library(texts.sparkSession.sparkContext)
+    ship_library(texts.sparkSession)
     return texts.mapInArrow(lambda batches: iter(work(bounded(batches))), schema)
 
 
@@ -99,13 +102,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@cache
-def ship_library(context: SparkContext) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once per application, so that it need not be installed there."""
     package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
-        archive = Path(tempfile.mkdtemp(prefix="ticklake-code-")) / f"{package.name}.zip"
-        with zipfile.ZipFile(archive, "w") as files:
-            for source in package.rglob("*.py"):
-                files.write(source, source.relative_to(package.parent))
-        context.addPyFile(str(archive))
+    if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as files:
+        for source in package.rglob("*.py"):
+            files.write(source, source.relative_to(package.parent))
+    system, path = (Location(spark, new_folder(spark, "code")) / f"{package.name}.zip").resolve()
+    stream = system.create(path)
+    stream.write(content.getvalue())
+    stream.close()
+    spark.sparkContext.addPyFile(system.makeQualified(path).toString())
+    _shipped_to.add(spark.sparkContext.applicationId)
