@@ -26,7 +26,7 @@ from ticklake.llm.words import WordMemo
 WORD_BPE, BYTE_BPE = tokenizer_path(queries.WORD_BPE), tokenizer_path(queries.BYTE_BPE)
 TEXTS = [*ODD_TEXTS, prose(1, 3000), *(prose(seed, 5 * seed) for seed in range(2, 40))]
 ROWS = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "no id")]
-FRAGMENTS = ["'", "re", "s", "ll", " ", "\n", "  ", "the", "ing", "A", "7", "!", ".", "é", "́", "İ", "汉", " "]
+FRAGMENTS = ["'", "re", "s", "ll", " ", "\n", "  ", "the", "ing", "A", "7", "!", ".", "é", "́", "İ", "J\u030c", "汉", " "]
 tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|"]) | st.characters(codec="utf-8"), max_size=20)
 
 
@@ -97,8 +97,10 @@ def test_prefix_tables_of_odd_texts_and_long_words(counter, word_ids):
     for text in [*ODD_TEXTS[1:], prose(3, 150), prose(4, 150).replace(" ", "")]:
         _, steps = counter.steps(pa.array([text]))
         assert np.cumsum(steps).tolist() == [len(word_ids(text[:end])) for end in range(1, len(text) + 1)]
-    unbroken = prose(5, 30_000).replace(" ", "")
-    assert counter.steps(pa.array([unbroken]))[1].sum() == len(word_ids(unbroken))
+    for unbroken in [prose(5, 30_000).replace(" ", ""), prose(6, 10_000).replace(" ", "e\u0301")]:
+        counts = np.cumsum(counter.steps(pa.array([unbroken]))[1])
+        for end in [*range(5000, 5020), len(unbroken)]:
+            assert counts[end - 1] == len(word_ids(unbroken[:end]))
 
 
 def test_tables_answer_budget_and_truncation_questions(spark, word_ids):

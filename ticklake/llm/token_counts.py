@@ -16,6 +16,7 @@ import re
 import sys
 import unicodedata
 from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from operator import sub
@@ -25,6 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from ticklake.llm.tasks import binaries, flat_bytes, map_texts, run_sums, texts_of
@@ -34,6 +36,7 @@ from ticklake.llm.words import WordMemo
 # The tokenizer's own split, over the classes of a word's characters: letter, digit, blank or other.
 RUNS = re.compile(r"L+|N|S|O+")
 CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)", re.IGNORECASE | re.ASCII)
+LONGEST_CONTRACTION = 3
 REMEMBERED_TAILS = 200_000
 
 
@@ -48,6 +51,9 @@ class PrefixCounter:
         # Inside a word no token carries the end mark; the tokenizer's own model puts it on the last one.
         merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in config["model"]["merges"]]
         self._open, self._closed = BPE(config["model"]["vocab"], merges), self._tokenizer.model
+        # For text that is normalised already and holds no special string.
+        self._bare = Tokenizer(self._closed)
+        self._bare.pre_tokenizer = self._tokenizer.pre_tokenizer
         self._tails: dict[tuple[str, str, str], tuple[tuple[str, ...], int] | tuple[()]] = {}
         self._kinds, self._spellings = _Table(self._kind), _Table(self._spelling)
         self._memo = WordMemo(lambda words: pa.array(map(self._word_steps, words), pa.binary()))
@@ -73,21 +79,34 @@ class PrefixCounter:
         if word.isascii() or unicodedata.is_normalized("NFC", word) and len(word.lower()) == len(word):
             return self._normal_counts(word)
         # Marks compose with the character before them, so only a prefix that ends between two such
-        # clusters is a prefix of the normal form. The few others are encoded as they are.
+        # clusters is a prefix of the normal form. Any other has its last tokens merged anew.
         normalize = self._tokenizer.normalizer.normalize_str
         clusters = regex.findall(r"\X", word)
         forms = [normalize(cluster) for cluster in clusters]
         normal = "".join(forms)
-        known, counts, done = self._normal_counts(normal), [0], 0
+        known, count_with = self._normal_counts(normal), self._other_endings(normal)
+        counts, done = [0], 0
         for cluster, form in zip(clusters, forms):
-            counts += [self._count(normal[:done] + cluster[:end]) for end in range(1, len(cluster))]
+            counts += [count_with(done, normalize(cluster[:end])) for end in range(1, len(cluster))]
             done += len(form)
             counts.append(known[done])
         return counts
 
-    def _count(self, text: str) -> int:
-        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(text))
-        return sum(len(self._closed.tokenize(piece)) for piece, _ in pieces)
+    def _other_endings(self, normal: str) -> Callable[[int, str], int]:
+        """A counter of ``normal[:length] + ending`` that goes back only to a token that stays as it is."""
+        whole = self._bare.encode(normal)
+        ids, spans = whole.ids, whole.offsets
+        starts = [start for start, _ in spans]
+
+        def count(length: int, ending: str) -> int:
+            for token in range(bisect_right(starts, length - LONGEST_CONTRACTION) - 1, 0, -1):
+                if starts[token] >= spans[token - 1][1]:
+                    tail = self._bare.encode(normal[starts[token] : length] + ending).ids
+                    if tail[0] == ids[token]:
+                        return token + len(tail)
+            return len(self._bare.encode(normal[:length] + ending))
+
+        return count
 
     def _normal_counts(self, word: str) -> list[int]:
         """The count of every prefix of a word that normalisation changes character by character."""
@@ -95,7 +114,8 @@ class PrefixCounter:
         while at < len(word):
             before = counts[-1]
             if word[at] == "'" and (contraction := CONTRACTION.match(word, at)):
-                counts += [before + self._count(word[at:end]) for end in range(at + 1, contraction.end() + 1)]
+                parts = [word[at:end].lower() for end in range(at + 1, contraction.end() + 1)]
+                counts += [before + len(self._bare.encode(part)) for part in parts]
             elif kinds[at] == "S":
                 counts.append(before)
             else:
