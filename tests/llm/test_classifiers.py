@@ -112,7 +112,8 @@ def test_without_labels_every_score_is_one_half(spark):
 
 
 def test_the_named_queries_are_accurate_on_their_held_out_documents(spark, sample_dir):
-    truth = queries.read(spark, sample_dir, "documents").join(queries.read(spark, sample_dir, "labels"), "doc_id", "left")
+    labels = queries.read(spark, sample_dir, "labels")
+    truth = queries.read(spark, sample_dir, "documents").join(labels, "doc_id", "left")
     for predicted, right in [
         (queries.predicted_languages(spark, sample_dir), F.col("lang_pred") == F.col("lang")),
         (queries.quality_scores(spark, sample_dir), F.col("predicted") == F.col("quality")),

@@ -21,7 +21,7 @@ LEAKY = {500: prose(500, 100) + ' token = "made-up-value-123" ' + prose(501, 20)
 def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     texts = CLEAN | JUNK | UNREADABLE | COPIES | LEAKY
-    rows = [(key, text, "en" if key % 9 else None, None, text and len(text) or 0, "x", "y") for key, text in texts.items()]
+    rows = [(key, text, "en" if key % 9 else None, None, len(text or ""), "x", "y") for key, text in texts.items()]
     spark.createDataFrame([*rows, rows[3]], SCHEMA).write.parquet(str(folder / "documents.parquet"))
     labels = [(key, 1) for key in CLEAN | LEAKY] + [(key, 0) for key in JUNK]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))

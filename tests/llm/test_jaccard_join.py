@@ -71,7 +71,8 @@ def test_shingle_sets_have_the_sizes_and_overlaps_of_the_definition():
 def test_pivots_and_windows_lose_no_link(sets, percent):
     counts = Counter(element for one in sets for element in one)
     shared = [np.array([element for element in one if counts[element] > 1], np.uint64).tobytes() for one in sets]
-    columns = {"doc_id": np.arange(len(sets)), "size": np.array([*map(len, sets)], int), "shared": pa.array(shared, "binary")}
+    sizes = np.array([len(one) for one in sets], int)
+    columns = {"doc_id": np.arange(len(sets)), "size": sizes, "shared": pa.array(shared, pa.binary())}
     links = voronoi.spanning_links(voronoi.Sets.of(pa.table(columns)), percent)
     assert components(range(len(sets)), links) == components(range(len(sets)), all_links([*enumerate(sets)], percent))
 

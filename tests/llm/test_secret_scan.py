@@ -42,7 +42,8 @@ def noise(chance: random.Random, alphabet: str, length: int) -> str:
 
 def test_pattern_spans_digests_and_redaction_equal_a_plain_scan(spark, tmp_path):
     chance = random.Random(0)
-    texts = [*ODD_TEXTS, "token=password: abcdefghijklmn", "é 0123456789abcdef" * 700, prose(1, 20_000) + " " + "f" * 16]
+    texts = [*ODD_TEXTS, "token=password: abcdefghijklmn", "é 0123456789abcdef" * 700]
+    texts.append(prose(1, 20_000) + " " + "f" * 16)
     texts += ["".join(chance.choices(FRAGMENTS, k=40)) for _ in range(300)]
     frame = documents(spark, [*enumerate(texts), (3, texts[3])], "secrets", "spans")
     frame.write.parquet(str(tmp_path / "documents.parquet"))
@@ -73,7 +74,7 @@ def test_p_values_of_uniform_noise_are_rarely_small_in_any_encoding(spark):
 def test_random_tokens_are_added_and_structured_ones_are_left_alone(spark):
     chance = random.Random(2)
     keys = [noise(chance, secret_scan.ALPHABETS[5 + number % 3], 28 + number % 20) for number in range(60)]
-    rows = [*enumerate(f"😀 see {token} here" for token in [*keys, *STRUCTURED]), (99, "averylongwordoflowercaseletters")]
+    rows = list(enumerate(f"😀 see {token} here" for token in [*keys, *STRUCTURED, "averylongwordoflowercaseletters"]))
     frame = documents(spark, rows + rows[:1] * 200)
     found = secret_scan.find_secrets(frame, secret_scan.learn_thresholds(frame)).collect()
     reported = {row.text[span.start : span.end] for row in found for span in row.secrets if span.kind == "random"}

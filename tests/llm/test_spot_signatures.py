@@ -27,7 +27,8 @@ def jaccard(one: frozenset, other: frozenset) -> float:
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     chance, words = random.Random(0), prose(1, 400).split()
-    variants = [" ".join(word for word in words[: chance.randrange(250, 400)] if chance.random() > 0.02) for _ in range(40)]
+    starts = [words[: chance.randrange(250, 400)] for _ in range(40)]
+    variants = [" ".join(word for word in start if chance.random() > 0.02) for start in starts]
     return [*ODD_TEXTS, *variants, *[prose(2, 50)] * 30, prose(2, 50).upper(), "no anchors", "menu | home | news", "?!"]
 
 

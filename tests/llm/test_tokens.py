@@ -26,8 +26,11 @@ from ticklake.llm.words import WordMemo
 WORD_BPE, BYTE_BPE = tokenizer_path(queries.WORD_BPE), tokenizer_path(queries.BYTE_BPE)
 TEXTS = [*ODD_TEXTS, prose(1, 3000), *(prose(seed, 5 * seed) for seed in range(2, 40))]
 ROWS = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "no id")]
-FRAGMENTS = ["'", "re", "s", "ll", " ", "\n", "  ", "the", "ing", "A", "7", "!", ".", "é", "́", "İ", "J\u030c", "汉", " "]
-tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|"]) | st.characters(codec="utf-8"), max_size=20)
+FRAGMENTS = [
+    *["'", "re", "s", "ll", " ", "\n", "  ", "the", "ing", "A", "7", "!", ".", "<|endoftext|>", "<|"],
+    *["é", "\u0301", "İ", "J\u030c", "汉", "\u00a0"],
+]
+tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=20)
 
 
 @pytest.fixture(scope="module")
@@ -138,7 +141,8 @@ def test_long_blanks_are_encoded_as_the_pattern_says(codec, byte_ids):
 def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark, byte_ids):
     encoded = byte_bpe.encode_documents(documents(spark, ROWS, "ids", "decoded"), BYTE_BPE)
     found = Counter(map(tuple, byte_bpe.decode_documents(encoded, BYTE_BPE).collect()))
-    assert found == Counter((key, len(byte_ids(text)), packed(byte_ids(text)), (text or "").encode()) for key, text in ROWS)
+    expected = [(key, byte_ids(text), text or "") for key, text in ROWS]
+    assert found == Counter((key, len(ids), packed(ids), text.encode()) for key, ids, text in expected)
 
 
 def test_decoding_keeps_bytes_that_are_no_whole_character(codec, byte_ids):
@@ -160,7 +164,8 @@ def one_by_one(lengths: list[int], capacity: int) -> list[int]:
 @given(st.lists(st.integers(1, 24), max_size=120))
 def test_the_plan_equals_best_fit_piece_by_piece(lengths):
     layouts = packing.plan_layouts(Counter(lengths), 24)
-    sequences = [[length for length, copies in one.contents for _ in range(copies)] for one in layouts for _ in range(one.count)]
+    contents = [layout.contents for layout in layouts for _ in range(layout.count)]
+    sequences = [[length for length, copies in one for _ in range(copies)] for one in contents]
     assert sorted(length for sequence in sequences for length in sequence) == sorted(lengths)
     assert sorted(24 - sum(sequence) for sequence in sequences) == one_by_one(lengths, 24)
 
