@@ -96,8 +96,8 @@ def test_a_few_training_days_already_change_the_volume_forecast(spark):
 def test_the_direction_forecast_learns_from_all_weeks_unless_it_is_told_otherwise(spark):
     rises = [day < 70 or day % 2 for day in range(30 * 7)]
     levels = np.cumsum([0, *(0.01 if up else -0.01 for up in rises)])
-    facts = frame(spark, [fact("AAA", spelled(at(days=day)), math.exp(level)) for day, level in enumerate(levels)], FACT)
-    examples, last_monday = direction.examples_of(facts).cache(), at(days=30 * 7).date()
+    rows = [fact("AAA", spelled(at(days=day)), math.exp(level)) for day, level in enumerate(levels)]
+    examples, last_monday = direction.examples_of(frame(spark, rows, FACT)), at(days=30 * 7).date()
     whole, recent = (direction.folds_of(examples, weeks)[-1] for weeks in (None, 10))
     assert (whole.monday, whole.known_since, recent.known_since) == (last_monday, at().date(), at(days=20 * 7).date())
     assert (whole.base_rate, recent.base_rate) == pytest.approx((np.mean(rises[:-1]), 0.5))

@@ -39,7 +39,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
         else:
-            self.spark.catalog.createTable(name, path=path, source="parquet", schema=columns, recursiveFileLookup="true")
+            self.spark.catalog.createTable(name, path, "parquet", columns, recursiveFileLookup="true")
         self.spark.catalog.refreshTable(name)
 
     def table(self, table: str) -> DataFrame:
