@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from ticklake.llm import voronoi
-from ticklake.llm.jaccard_join import SET_OVERHEAD, near_duplicate_groups
+from ticklake.llm.jaccard_join import SET_OVERHEAD, near_duplicate_groups, similarity_join
 from ticklake.llm.shingles import shared_shingles, shingle_sets
 
 
@@ -73,8 +73,10 @@ def test_pivots_and_windows_lose_no_link(sets, percent):
     shared = [np.array([element for element in one if counts[element] > 1], np.uint64).tobytes() for one in sets]
     sizes = np.array([len(one) for one in sets], int)
     columns = {"doc_id": np.arange(len(sets)), "size": sizes, "shared": pa.array(shared, pa.binary())}
-    links = voronoi.spanning_links(voronoi.Sets.of(pa.table(columns)), percent)
-    assert components(range(len(sets)), links) == components(range(len(sets)), all_links([*enumerate(sets)], percent))
+    space, expected = voronoi.Sets.of(pa.table(columns)), all_links([*enumerate(sets)], percent)
+    spanning = voronoi.spanning_links(space, percent)
+    assert components(range(len(sets)), spanning) == components(range(len(sets)), expected)
+    assert sorted((min(ends), max(ends)) for *ends, _ in zip(*voronoi.all_links(space, percent))) == expected
 
 
 def test_linked_documents_always_share_one_of_their_rarest_shingles(spark):
@@ -96,5 +98,19 @@ def test_groups_equal_those_of_all_pairs_however_regions_are_split(spark, sets_p
     assert Counter(map(tuple, found)) == Counter([*wanted, (None, len(shingles(prose(0, 80))), None)])
 
 
-def test_an_empty_table_has_no_groups(spark):
+def test_the_join_lists_every_link_between_classes_and_counts_those_of_copies(spark):
+    sets = {key: shingles(text) for key, text in corpus()}
+    classes = {key: min(other for other in sets if sets[other] == one) if one else key for key, one in sets.items()}
+    links = all_links(list(sets.items()))
+    result = similarity_join(documents(spark, [*corpus(), (None, "no id")], "digest"), task_bytes=40 * SET_OVERHEAD)
+    similarities = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in links}
+    between_classes = {(a, b): value for (a, b), value in similarities.items() if (classes[a], classes[b]) == (a, b)}
+    assert {(one, other): value for one, other, value in result.pairs.collect()} == pytest.approx(between_classes)
+    counts = Counter(key for link in links for key in link)
+    expected = {key: (classes[key], counts[key]) for key in sets} | {None: (None, 0)}
+    assert {row.doc_id: (row.class_id, row.n_links) for row in result.link_counts().collect()} == expected
+
+
+def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert similarity_join(documents(spark, [])).link_counts().isEmpty()

@@ -22,6 +22,7 @@ from ticklake.llm import byte_bpe, packing, queries, token_counts, token_files
 from ticklake.llm.tasks import BATCH_BYTES, bounded, flat_bytes, tokenizer_path
 from ticklake.llm.token_ids import Encoder
 from ticklake.llm.words import WordMemo
+from ticklake.sources.files import Location
 
 WORD_BPE, BYTE_BPE = tokenizer_path(queries.WORD_BPE), tokenizer_path(queries.BYTE_BPE)
 TEXTS = [*ODD_TEXTS, prose(1, 3000), *(prose(seed, 5 * seed) for seed in range(2, 40))]
@@ -243,3 +244,16 @@ def test_the_named_queries_report_digests_of_the_ids(spark, word_ids, byte_ids,
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
     for row in queries.document_token_counts(spark, str(tmp_path)).collect():
         assert row.over_limit == (len(word_ids(texts[row.doc_id])) > 2048)
+
+
+def test_shards_have_several_stripes_with_indexes_bloom_filters_and_run_lengths(spark, tmp_path):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.md5(F.col("id").cast("string")).alias("text"))
+    token_files.write_token_files(rows, str(tmp_path / "corpus"), WORD_BPE, end_id=2, shards=1, stripe_bytes=65_536)
+    [shard] = (tmp_path / "corpus/shards").glob("*.orc")
+    orc_file = spark._jvm.org.apache.orc.OrcFile
+    options = orc_file.readerOptions(spark._jsc.hadoopConfiguration())
+    reader = orc_file.createReader(Location(spark, str(shard)).resolve()[1], options)
+    footer = reader.rows().readStripeFooter(reader.getStripes()[0])
+    streams = {(stream.getColumn(), stream.getKind().name()) for stream in footer.getStreamsList()}
+    assert len(reader.getStripes()) > 1 and {(1, "ROW_INDEX"), (1, "BLOOM_FILTER_UTF8")} <= streams
+    assert footer.getColumns(footer.getColumnsCount() - 1).getKind().name() == "DIRECT_V2"

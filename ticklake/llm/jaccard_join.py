@@ -5,18 +5,20 @@ therefore starts from regions that no link can leave: documents connected by one
 Within them, all links are found by pivots, Voronoi cells and windows (see ``voronoi``).
 
 A region that fits a task is split recursively there. A larger one is split across the cluster: its blocks
-meet the same pivots, each cell meets its window in tiles, and the rest goes round again. If pivots hardly
-shrink a region, its blocks meet pairwise instead. No pair of documents ever becomes a row unless it is
-needed to connect them.
+meet the same pivots, each cell meets its window in tiles, and the rest is split again. If pivots hardly
+shrink a region, its blocks meet pairwise instead. To find groups, no pair of documents becomes a row unless
+it is needed to connect them. Listing all links is a separate call, since near copies have very many.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm import voronoi
@@ -41,6 +43,28 @@ SPLIT_SCHEMA = (
 # Every step writes a table, so its shuffle files are of no use once it has ended.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Store = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class JoinResult:
+    """``members``: each row's ``doc_id``, ``n_shingles`` and ``class_id``, the least id with an equal set.
+
+    ``pairs``: ``class_id``, a greater ``other_class_id`` and the ``similarity`` of each link between classes.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``: how many other rows each one links to, its copies included."""
+        sizes = self.members.groupBy("class_id").agg(F.count("doc_id").alias("rows"))
+        ends = F.stack(F.lit(2), "class_id", "other_class_id", "other_class_id", "class_id").alias("own", "class_id")
+        linked = lookup(self.pairs.select(ends), sizes, "class_id", "inner", spread_by=["own"])
+        counts = linked.select("own", "rows").union(sizes.withColumn("rows", F.col("rows") - 1))
+        totals = counts.groupBy(F.col("own").alias("class_id")).agg(F.sum("rows").alias("n_links"))
+        return lookup(self.members, totals, "class_id", "left", spread_by=["doc_id"]).fillna(0, ["n_links"])
+
 
 def near_duplicate_groups(
     documents: DataFrame, width: int = 5, percent: int = 75, task_bytes: int = TASK_BYTES
@@ -52,22 +76,55 @@ def near_duplicate_groups(
     nothing. Rows with one id are one document with the links of all of them; a row without an id takes
     no part and has no component.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100")
-    spark = documents.sparkSession
-    with temporary_folder(spark, "jaccard") as folder, settings(spark, FREE_SHUFFLES):
-        tables = (f"{folder}/{number}" for number in count())
-
-        def store(rows: DataFrame) -> DataFrame:
-            return materialize(rows, next(tables))
-
+    with _work_tables(documents.sparkSession) as store:
         sets = store(shared_shingles(documents, width, percent))
         links = _join_regions(_start_regions(sets, store), percent, task_bytes, store)
         sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
         return connected_components(sizes, _contracted(links)).withColumnRenamed("group_id", "component_id")
 
 
-def _start_regions(sets: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similarity_join(
+    documents: DataFrame, width: int = 5, percent: int = 75, task_bytes: int = TASK_BYTES
+) -> JoinResult:
+    """Every link of ``near_duplicate_groups``, with its similarity. Copies form a class and make no pairs.
+
+    A text without words is a class of its own, and a row without an id has none.
+    """
+
+    def join(tile: pa.Table) -> pa.Table:
+        by_place = replace(Sets.of(tile), ids=np.arange(tile.num_rows))
+        one, other, similarity = voronoi.all_links(by_place, percent)
+        ids, blocks, partners = (tile[name].to_numpy() for name in ("doc_id", "block", "partner"))
+        wanted = (blocks[one] == partners[other]) & (ids[one] != ids[other])
+        ends = np.sort([ids[one][wanted], ids[other][wanted]], axis=0)
+        return pa.table({"class_id": ends[0], "other_class_id": ends[1], "similarity": similarity[wanted]})
+
+    with _work_tables(documents.sparkSession) as store:
+        sets = store(shared_shingles(documents, width, percent))
+        # A set that has an equal shares all its shingles, so its packed list identifies it.
+        keyed = sets.withColumn("digest", F.when(F.octet_length("shared") == 8 * F.col("size"), F.md5("shared")))
+        classes = store(keyed.groupBy("digest").agg(F.min("doc_id").alias("class_id")).dropna())
+        classed = lookup(keyed, classes, "digest", "left", spread_by=["doc_id"])
+        classed = classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        members = materialize(classed.select("doc_id", F.col("size").alias("n_shingles"), "class_id"))
+
+        distinct = _start_regions(store(classed.where(F.col("doc_id") == F.col("class_id"))), store)
+        regions, tile_bytes, _ = _measure(distinct, task_bytes, F.lit(False), store)
+        columns = "class_id long, other_class_id long, similarity double"
+        found = _map_tiles(_in_blocks(distinct, regions), tile_bytes // task_bytes + 1, join, columns)
+        pairs = found.groupBy("class_id", "other_class_id").agg(F.max("similarity").alias("similarity"))
+        return JoinResult(members, materialize(pairs))
+
+
+@contextmanager
+def _work_tables(spark: SparkSession) -> Iterator[Store]:
+    """A way to write intermediate tables that are removed when the block ends."""
+    with temporary_folder(spark, "jaccard") as folder, settings(spark, FREE_SHUFFLES):
+        numbers = count()
+        yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
+
+
+def _start_regions(sets: DataFrame, store: Store) -> DataFrame:
     """The sets that may have a link, each with its ``region``."""
     near = sets.where(F.col("shared").isNotNull())
     probes = near.select("doc_id", F.explode("rarest").alias("shingle"))
@@ -80,23 +137,17 @@ def _start_regions(sets: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
     return members.withColumn("before", F.lit(None).cast("long"))
 
 
-def _join_regions(
-    members: DataFrame, percent: int, task_bytes: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Links that connect what is connected in each region. ``before`` is a region's weight one round ago."""
-    found = []
+def _join_regions(members: DataFrame, percent: int, task_bytes: int, store: Store) -> DataFrame:
+    """Links that connect what is connected in each region. ``before`` is a region's weight one pass ago."""
+
+    def connect(tile: pa.Table) -> pa.Table:
+        return _link_table(voronoi.spanning_links(Sets.of(tile), percent))
+
+    found, shrank = [], F.coalesce(F.col("weight") <= STALLED * F.col("before"), F.lit(True))
     while True:
-        regions = members.groupBy("region").agg(F.sum(_weight()).alias("weight"), F.max("before").alias("before"))
-        shrank = F.coalesce(F.col("weight") <= STALLED * F.col("before"), F.lit(True))
-        blocks = F.ceil(F.col("weight") / task_bytes)
-        wide = shrank & (blocks > 1)
-        regions = store(regions.select("region", "weight", blocks.alias("blocks"), wide.alias("wide")))
-        tile_bytes = F.sum(F.when(~F.col("wide"), F.col("weight") * F.col("blocks")))
-        to_tile, to_split = regions.agg(tile_bytes, F.count_if("wide")).first()
-
-        placed = lookup(members.drop("before"), regions, "region", "inner", spread_by=["doc_id"])
-        placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        found.append(_join_tiles(placed.where(~F.col("wide")), (to_tile or 0) // task_bytes + 1, percent))
+        regions, tile_bytes, to_split = _measure(members, task_bytes, shrank, store)
+        placed = _in_blocks(members, regions)
+        found.append(_map_tiles(placed.where(~F.col("wide")), tile_bytes // task_bytes + 1, connect, LINK_SCHEMA))
         if not to_split:
             return store(reduce(lambda rows, more: rows.unionByName(more), found))
         parts = store(_split_regions(placed.where("wide"), percent))
@@ -105,20 +156,40 @@ def _join_regions(
         members = parts.where(F.col("role") == "rest").select("region", "before", *SET_COLUMNS)
 
 
-def _join_tiles(members: DataFrame, groups: int, percent: int) -> DataFrame:
+def _measure(members: DataFrame, task_bytes: int, may_split: Column, store: Store) -> tuple[DataFrame, int, int]:
+    """Each region's ``weight``, its ``blocks`` and whether it is ``wide``, which means that it is to be split.
+
+    Also returns the bytes in the tiles of all other regions, and the number of wide ones.
+    """
+    regions = members.groupBy("region").agg(F.sum(_weight()).alias("weight"), F.max("before").alias("before"))
+    blocks = F.ceil(F.col("weight") / task_bytes)
+    wide = may_split & (blocks > 1)
+    regions = store(regions.select("region", "weight", blocks.alias("blocks"), wide.alias("wide")))
+    tiled = F.sum(F.when(~F.col("wide"), F.col("weight") * F.col("blocks")))
+    tile_bytes, wide_regions = regions.agg(tiled, F.count_if("wide")).first()
+    return regions, tile_bytes or 0, wide_regions
+
+
+def _in_blocks(members: DataFrame, regions: DataFrame) -> DataFrame:
+    placed = lookup(members.drop("before"), regions, "region", "inner", spread_by=["doc_id"])
+    return placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+
+
+def _map_tiles(members: DataFrame, groups: int, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Join each pair of a region's blocks in a task. Most regions are one small block, and many share a task."""
 
-    def join(rows: pa.Table) -> pa.Table:
+    def join_each(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("region", "ascending"), ("tile", "ascending")]).combine_chunks()
         changes = (np.diff(rows["region"].to_numpy()) != 0) | (np.diff(rows["tile"].to_numpy()) != 0)
         cuts = [0, *(np.flatnonzero(changes) + 1), rows.num_rows]
         tiles = [rows.slice(first, stop - first) for first, stop in zip(cuts, cuts[1:]) if stop - first > 1]
-        return _link_table([link for tile in tiles for link in voronoi.spanning_links(Sets.of(tile), percent)])
+        return pa.concat_tables(map(join, tiles or [rows.slice(0, 1)])).combine_chunks()
 
     tile = F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")
-    tiled = members.withColumn("partner", _each(F.col("blocks"))).select("region", tile.alias("tile"), *SET_COLUMNS)
+    copies = members.withColumn("partner", _each(F.col("blocks")))
+    tiled = copies.select("region", tile.alias("tile"), "block", "partner", *SET_COLUMNS)
     grouped = tiled.withColumn("group", F.pmod(F.xxhash64("region", "tile"), F.lit(groups))).groupBy("group")
-    return grouped.applyInArrow(join, LINK_SCHEMA)
+    return grouped.applyInArrow(join_each, schema)
 
 
 def _split_regions(members: DataFrame, percent: int) -> DataFrame:
@@ -168,9 +239,7 @@ def _block_splitter(percent: int) -> Callable[[pa.Table], pa.Table]:
     return split
 
 
-def _join_windows(
-    rows: DataFrame, percent: int, task_bytes: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _join_windows(rows: DataFrame, percent: int, task_bytes: int, store: Store) -> DataFrame:
     """Let every block of a cell meet every block of its window."""
 
     def join(tile: pa.Table) -> pa.Table:

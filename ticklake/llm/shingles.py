@@ -61,6 +61,8 @@ def shared_shingles(documents: DataFrame, width: int, percent: int, block_bytes:
     need. ``rarest`` is the part of them in which a similar row's ``rarest`` must have one too. Both are
     null for a row with too many shingles of its own, with none at all, or without an id.
     """
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
     ship_library(documents.sparkSession)
     texts = texts_of(documents)
     blocks = (texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // block_bytes + 1

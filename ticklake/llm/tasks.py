@@ -115,5 +115,6 @@ def ship_library(spark: SparkSession) -> None:
     stream = system.create(path)
     stream.write(content.getvalue())
     stream.close()
+    system.deleteOnExit(path.getParent())
     spark.sparkContext.addPyFile(system.makeQualified(path).toString())
     _shipped_to.add(spark.sparkContext.applicationId)

@@ -7,6 +7,7 @@ to one of them only from within ``2r`` of that pivot, so only such sets are copi
 The rest is split again with new pivots.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,14 +111,10 @@ def admitted(
     return found
 
 
-def spanning_links(sets: Sets, percent: int) -> Links:
+def spanning_links(everything: Sets, percent: int) -> Links:
     """Pairs of ids that connect exactly the sets that a chain of links connects."""
     links = []
-    # Sets with few elements of their own lie in the middle of their group and make the best pivots.
-    sets = sets.take(np.argsort(1 - np.diff(sets.offsets) / sets.sizes, kind="stable"))
-    while len(sets) > 1:
-        count = min(PIVOTS, len(sets) // 2)
-        cells = split(sets, sets.take(np.arange(count)), percent)
+    for sets, cells in _splits(everything, percent):
         links += cells.links
         origins = np.where(cells.home == REST, sets.ids, cells.pivot_ids[cells.home])
         for cell in np.flatnonzero(cells.in_window.any(axis=0)):
@@ -125,10 +122,27 @@ def spanning_links(sets: Sets, percent: int) -> Links:
             away = cells.distances[:, cell]
             found = admitted(sets.take(homes), away[homes], sets.take(guests), away[guests], origins[guests], percent)
             links += [(origin, cells.pivot_ids[cell]) for origin in found]
-        sets = sets.take(np.flatnonzero(cells.home == REST))
     return links
 
 
+def all_links(everything: Sets, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both ids and the similarity of every link, once each. Here sets of one cell must be compared too."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for sets, cells in _splits(everything, percent):
+        for cell, away in enumerate(cells.distances.T):
+            members = np.flatnonzero(cells.home == cell)
+            members = members[np.argsort(away[members])]
+            homes = sets.take(members)
+            firsts = np.searchsorted(away[members], away - _radius(percent) - SLACK)
+            firsts[(cells.home != REST) & (cells.home < cell)] = len(members)
+            firsts[members] = np.arange(len(members)) + 1
+            for row in np.flatnonzero(firsts < len(members)):
+                distances, linked = sets.compare(row, homes, percent, firsts[row])
+                partners = homes.ids[firsts[row] :][linked]
+                found.append((np.full(len(partners), sets.ids[row]), partners, 1 - distances[linked]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def least_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the least node that these edges connect it with."""
     labels = np.arange(count)
@@ -139,5 +153,15 @@ def least_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return labels
 
 
+def _splits(sets: Sets, percent: int) -> Iterator[tuple[Sets, Cells]]:
+    """The sets with their cells, then the rest with its cells, and so on."""
+    # Sets with few elements of their own lie in the middle of their group and make the best pivots.
+    sets = sets.take(np.argsort(1 - np.diff(sets.offsets) / sets.sizes, kind="stable"))
+    while len(sets) > 1:
+        cells = split(sets, sets.take(np.arange(min(PIVOTS, len(sets) // 2))), percent)
+        yield sets, cells
+        sets = sets.take(np.flatnonzero(cells.home == REST))
+
+
 def _radius(percent: int) -> float:
     return 1 - percent / 100
