@@ -46,9 +46,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a new table and read it back, which cuts their lineage."""
-    path = path or new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    """Compute ``rows`` once into a new table and read it back, which cuts their lineage.
+
+    Without a ``path``, the table gets a work folder that is removed when the application ends.
+    """
+    if path is None:
+        path = new_folder(rows.sparkSession, "table")
+        rows.write.parquet(path)
+        system, own = Location(rows.sparkSession, path).resolve()
+        system.deleteOnExit(own)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

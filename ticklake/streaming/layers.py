@@ -1,14 +1,11 @@
 """Bronze to silver and silver to gold, each as its input files arrive."""
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ticklake.functions.clock import iso_stamp
 from ticklake.jobs.cleaning import CleaningReport, append_cleaned
 from ticklake.jobs.gold_load import LoadReport, load_gold
 from ticklake.operators.cleaning import CURRENCY, SOURCE
@@ -36,25 +33,21 @@ def silver_stream(
     """Clean each bronze file into silver exactly once, and report the counts of each batch.
 
     Spark's file sink would tie silver to this one stream and rule out compaction, so the batches are
-    plain appends. Rows are stamped with the batch's time, which Spark keeps in the checkpoint. The
-    checkpoint also records which batch has begun, and one that begins again finds its earlier rows by
-    that stamp.
+    plain appends. Rows are stamped with the time at which their batch first began, which the checkpoint
+    records. A batch that begins again finds its earlier rows by that stamp.
     """
     ticks = bronze_batches(spark, awaited_folder(spark, bronze_path), extra_fields, max_files)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
-        may_be_repeat = begin_batch(batch.sparkSession, checkpoint, batch_id)
-        first = batch.select(iso_stamp("batch_ts")).first()
-        run_ts = datetime.fromisoformat(first[0]) if first else None
-        with cached(batch.drop("batch_ts")) as arrived:
+        run_ts, is_repeat = begin_batch(batch.sparkSession, checkpoint, batch_id)
+        with cached(batch) as arrived:
             report = append_cleaned(
-                numbered(arrived), silver_path, run_ts, currency=currency, source=source, may_be_repeat=may_be_repeat
+                numbered(arrived), silver_path, run_ts, currency=currency, source=source, may_be_repeat=is_repeat
             )
         if on_batch:
             on_batch(report)
 
-    stamped = ticks.withColumn("batch_ts", F.current_timestamp())
-    return start(stamped.writeStream.foreachBatch(clean), checkpoint, every)
+    return start(ticks.writeStream.foreachBatch(clean), checkpoint, every)
 
 
 def gold_stream(

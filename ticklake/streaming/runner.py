@@ -1,5 +1,7 @@
 """Starting streams."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -7,6 +9,7 @@ from ticklake.sources.files import Location
 
 # The pace at which the quote API is polled.
 POLL_INTERVAL = "10 seconds"
+BEGUN_FORMAT = "%Y%m%dT%H%M%S%fZ"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -15,19 +18,20 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def begin_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> bool:
-    """Record in the checkpoint that a batch has begun, and return whether it may have begun before.
+def begin_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> tuple[datetime, bool]:
+    """Record in the checkpoint that a batch has begun. Returns when it first did, and whether it is a repeat.
 
-    The record is one folder that is renamed for each batch, so it needs no clock and does not grow.
+    The record is the name of one folder that is renamed for each batch, so it does not grow.
     """
-    folder = Location(spark, checkpoint) / "begun"
-    begun = folder.data_names()
-    if not begun:
-        (folder / str(batch_id)).make_folder()
-        return batch_id > 0
-    if begun != [str(batch_id)]:
-        (folder / begun[0]).move_to(folder / str(batch_id))
-    return begun == [str(batch_id)]
+    folder, now = Location(spark, checkpoint) / "begun", datetime.now(UTC)
+    record = folder / f"{batch_id}-{now:{BEGUN_FORMAT}}"
+    for last in folder.data_names():
+        last_id, _, began = last.partition("-")
+        if int(last_id) == batch_id:
+            return datetime.strptime(began, BEGUN_FORMAT).replace(tzinfo=UTC), True
+        (folder / last).move_to(record)
+    record.make_folder()
+    return now, False
 
 
 def awaited_folder(spark: SparkSession, path: str) -> str:
