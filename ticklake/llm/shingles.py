@@ -2,7 +2,7 @@
 
 Each block of documents sends its distinct shingles, with their counts, to the buckets that own them, and
 gets back how common each is in the whole corpus. A shingle that is in a third of all documents thus costs
-one entry per block. Messages are packed arrays of six bytes per shingle, and answers of one.
+one entry per block. All that a block has for one bucket travels as one row of packed arrays.
 """
 
 import numpy as np

@@ -189,7 +189,8 @@ def prefix_tables(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Counts are those of the tokenizers library without added special tokens; a special string inside a
     text is one token. An empty or null text has no tokens and an empty table. Rows are independent, so
-    repeated rows and null ids are passed on. The tokenizer must be a word-level BPE.
+    repeated rows and null ids are passed on. The tokenizer must be a word-level BPE. The time is linear in
+    the text, except within one cluster of combining marks.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer_file)
     if not encodes_word_by_word(definition.value):
