@@ -98,6 +98,14 @@ def test_groups_equal_those_of_all_pairs_however_regions_are_split(spark, sets_p
     assert Counter(map(tuple, found)) == Counter([*wanted, (None, len(shingles(prose(0, 80))), None)])
 
 
+def test_a_set_that_links_to_a_cell_but_not_to_its_pivot_is_found_through_the_window(spark):
+    words = prose(5, 200).split()
+    rows = [*enumerate([" ".join(words[:104])] * 40), (40, " ".join(words[12:116])), (41, " ".join(words[24:128]))]
+    rows.append((42, " ".join(words[:84] + words[150:170])))
+    found = near_duplicate_groups(documents(spark, rows), task_bytes=12 * SET_OVERHEAD).collect()
+    assert {row.doc_id: row.component_id for row in found} == dict.fromkeys(range(42), 0) | {42: 42}
+
+
 def test_the_join_lists_every_link_between_classes_and_counts_those_of_copies(spark):
     sets = {key: shingles(text) for key, text in corpus()}
     classes = {key: min(other for other in sets if sets[other] == one) if one else key for key, one in sets.items()}

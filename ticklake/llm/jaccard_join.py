@@ -193,10 +193,16 @@ def _map_tiles(members: DataFrame, groups: int, join: Callable[[pa.Table], pa.Ta
 
 
 def _split_regions(members: DataFrame, percent: int) -> DataFrame:
-    """Let every block of a region meet its pivots. Rows have the role home, guest, rest or link."""
-    own_share = 1 - F.octet_length("shared") / 8 / F.col("size")
-    central = F.row_number().over(Window.partitionBy("region").orderBy(own_share, F.xxhash64("doc_id"), "shared"))
-    pivots = members.withColumn("place", central).where(F.col("place") <= voronoi.PIVOTS)
+    """Let every block of a region meet its pivots. Rows have the role home, guest, rest or link.
+
+    Half the pivots are sets with few shingles of their own, which lie in the middle of their group. The
+    others are drawn by hash, so that the largest group gets one even if some outlying copies look central.
+    """
+    drawn, own_share = F.pmod(F.hash("doc_id"), F.lit(2)), 1 - F.octet_length("shared") / 8 / F.col("size")
+    in_half = Window.partitionBy("region", "drawn").orderBy((1 - drawn) * own_share, F.xxhash64("doc_id"), "shared")
+    ranked = members.withColumn("drawn", drawn).withColumn("rank", F.row_number().over(in_half))
+    place = F.col("rank") + voronoi.PIVOTS * drawn
+    pivots = ranked.where(F.col("rank") <= voronoi.PIVOTS // 2).withColumn("place", place)
     copies = pivots.select("region", _each(F.col("blocks")).alias("block"), "weight", "place", *SET_COLUMNS)
     blocks = members.select("region", "block", "weight", F.lit(None).cast("int").alias("place"), *SET_COLUMNS)
     return blocks.unionByName(copies).groupBy("region", "block").applyInArrow(_block_splitter(percent), SPLIT_SCHEMA)
@@ -257,9 +263,14 @@ def _join_windows(rows: DataFrame, percent: int, task_bytes: int, store: Store)
         F.ceil(F.sum(F.when(at_home, _weight())) / task_bytes).alias("home_blocks"),
         F.ceil(F.sum(F.when(~at_home, _weight())) / task_bytes).alias("guest_blocks"),
         F.max(F.when(at_home, F.col("distance"))).alias("radius"),
+        F.min(F.when(at_home, F.col("size"))).alias("least_size"),
     )
     placed = lookup(rows, store(cells.dropna()), "cell", "inner", spread_by=["doc_id"])
-    within_reach = F.col("distance") <= F.col("radius") + (1 - percent / 100) + voronoi.SLACK
+    # A guest is at best as similar as if the smallest set at home had all the shingles that it shares.
+    most_common = F.octet_length("shared") / 8
+    least_union = F.col("size") + F.greatest(F.col("least_size") - most_common, F.lit(0))
+    is_near = F.col("distance") <= F.col("radius") + (1 - percent / 100) + voronoi.SLACK
+    within_reach = at_home | is_near & (100 * most_common >= percent * least_union)
     own = F.pmod(F.xxhash64("doc_id"), F.when(at_home, F.col("home_blocks")).otherwise(F.col("guest_blocks")))
     partners = F.when(at_home, F.col("guest_blocks")).otherwise(F.col("home_blocks"))
     tiled = placed.where(within_reach).withColumn("partner", _each(partners)).select(
