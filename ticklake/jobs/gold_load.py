@@ -5,6 +5,7 @@ Both appends add only what is missing, which makes any rerun complete the load w
 """
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -15,6 +16,7 @@ from ticklake.functions.keys import UNDATED, fact_id, quote_day
 from ticklake.operators.balancing import BROADCAST_LIMIT_BYTES, estimated_bytes
 from ticklake.operators.star import candidate_facts, new_dim_rows, new_fact_rows, with_fact_id
 from ticklake.sources.gold import Gold
+from ticklake.sources.scratch import cached
 from ticklake.sources.silver import silver_scan
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 # A batch of up to this many rows is broadcast as one number per row, unless gold is small anyway.
 SIFTING_BATCH_ROWS = 2_000_000
 SIFTING_FROM_BYTES = BROADCAST_LIMIT_BYTES
+# Up to this size silver is read once and kept: opening its many small files costs more than their content.
+CACHED_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,9 @@ class LoadReport:
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, run_ts: datetime | None = None) -> LoadReport:
     """Load all of silver into gold; with an empty silver, gold is left untouched."""
-    return load_gold(silver_scan(spark, silver_path), Gold(spark, gold_path), run_ts, count_stored=True)
+    silver = silver_scan(spark, silver_path)
+    with cached(silver) if estimated_bytes(silver) <= CACHED_BYTES else nullcontext():
+        return load_gold(silver, Gold(spark, gold_path), run_ts, count_stored=True)
 
 
 def load_gold(silver: DataFrame, gold: Gold, run_ts: datetime | None = None, count_stored: bool = False) -> LoadReport:

@@ -5,7 +5,9 @@ adds and retires them, so the two listings tell what is left to do and there is
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,8 +31,15 @@ def warehouse_load(gold: Gold, warehouse: Warehouse) -> None:
     After a backfill, a merge or a compaction, only the days that it replaced are copied again. A load
     that stopped is completed by the next one.
     """
-    for table, path, columns in ((DIM_TABLE, gold.dim_path, DIM), (FACT_TABLE, gold.fact_path, FACT)):
-        added, retired = _mirror(Location(gold.spark, path), Location(gold.spark, warehouse.table_path(table)), columns)
+    spark, tables = gold.spark, {DIM_TABLE: (gold.dim_path, DIM), FACT_TABLE: (gold.fact_path, FACT)}
+
+    def mirror(table: str) -> tuple[int, int]:
+        path, columns = tables[table]
+        return _mirror(Location(spark, path), Location(spark, warehouse.table_path(table)), columns)
+
+    with batched_listing(spark), ThreadPoolExecutor(len(tables)) as pool:
+        changes = list(pool.map(inheritable_thread_target(spark)(mirror), tables))
+    for (table, (_, columns)), (added, retired) in zip(tables.items(), changes):
         warehouse.register(table, columns)
         log.info("Loaded %d files into %s and retired %d", added, table, retired)
 
@@ -60,8 +69,7 @@ def _file_keys(table: Location) -> set[str]:
     """The key of each file of a table. No file is opened."""
     if not table.data_names():
         return set()
-    with batched_listing(table.spark):
-        files = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.path)
+    files = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.path)
     return {key for key, in _keyed(files).select(FILE_COLUMN).collect()}
 
 
