@@ -29,6 +29,17 @@ def test_every_layer_is_a_flat_array_of_links_within_it():
     assert sorted(graph.search(vectors, vectors[:1], beam=700)[0]) == list(range(700))
 
 
+def test_nodes_inserted_by_search_link_to_their_nearest_and_to_none_twice():
+    vectors = np.random.default_rng(2).normal(size=(3000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lowest = build_graph(vectors, degree=8, candidates=32).layers()[0][:, :-1]
+    nearest = (vectors @ vectors.T - 2 * np.eye(len(vectors))).argmax(axis=1)
+    assert (lowest == nearest[:, None]).any(axis=1).mean() >= 0.98
+    for node, links in enumerate(lowest):
+        linked = links[links != NO_NODE]
+        assert node not in linked and len(set(linked)) == len(linked)
+
+
 @pytest.mark.parametrize("spread_of_norms", [0.0, 0.5])
 def test_recall_against_brute_force_with_a_third_of_the_rows_in_one_cluster(spark, spread_of_norms):
     chance = np.random.default_rng(1)

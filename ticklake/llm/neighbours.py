@@ -37,10 +37,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def build_index(embeddings: DataFrame, shard_size: int = 16_384, degree: int = 24, candidates: int = 96) -> DataFrame:
     """The index of all usable vectors, in shards of about ``shard_size``.
 
-    A node has ``degree`` links on the upper layers and twice as many on the lowest, chosen among its
-    ``candidates`` nearest predecessors. Equal vectors of a shard share a node. Vectors of different
-    lengths get separate shards and never meet. No usable vector gives an index without rows. The index
-    is a work table of this application; write it as Parquet to search it later.
+    A node has ``degree`` links on the upper layers and twice as many on the lowest, chosen among the
+    ``candidates`` nearest that a search of the graph so far finds. Equal vectors of a shard share a node.
+    Vectors of different lengths get separate shards and never meet. No usable vector gives an index
+    without rows. The index is a work table of this application; write it as Parquet to search it later.
     """
     ship_library(embeddings.sparkSession)
 

@@ -11,6 +11,9 @@ import numpy as np
 
 NO_NODE = -1
 NODES_AT_ONCE, QUERIES_AT_ONCE, EXPANDED_AT_ONCE = 256, 128, 4
+UPPER_BEAM = 8
+# While a layer grows, a node may hold this many links too many, so that it is seldom pruned.
+SPARE_LINKS = 16
 
 
 @dataclass(frozen=True)
@@ -29,13 +32,10 @@ class Graph:
 
     def search(self, vectors: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query the ``beam`` nearest nodes found, nearest first; ``NO_NODE`` where there are fewer."""
-        found, layers = [], self.layers()
+        found, (lowest, *above) = [], self.layers()
         for first in range(0, len(queries), QUERIES_AT_ONCE):
             some = queries[first : first + QUERIES_AT_ONCE]
-            entries = np.zeros((len(some), 1), np.int32)
-            for links in reversed(layers):
-                entries = _search_layer(vectors, links, some, entries, beam if links is layers[0] else min(beam, 8))
-            found.append(entries)
+            found.append(_search_layer(vectors, lowest, some, _descend(vectors, above, some), beam))
         return np.concatenate(found)
 
 
@@ -44,46 +44,70 @@ def build_graph(vectors: np.ndarray, degree: int, candidates: int) -> Graph:
     sizes = [len(vectors)]
     while sizes[-1] > degree:
         sizes.append(sizes[-1] // degree)
-    layers = [
-        _build_layer(vectors[:size], degree, degree if level else 2 * degree, candidates)
-        for level, size in enumerate(sizes)
-    ]
+    layers = []
+    for level, size in reversed(list(enumerate(sizes))):
+        layers.insert(0, _build_layer(vectors[:size], layers, degree, degree if level else 2 * degree, candidates))
     return Graph(sizes, degree, np.concatenate([links.ravel() for links in layers]).astype(np.int32))
 
 
-def _build_layer(vectors: np.ndarray, degree: int, width: int, candidates: int) -> np.ndarray:
-    """Insert the nodes in order. Each links to earlier ones, which link back as far as they have room."""
-    count = len(vectors)
-    blocks = [np.arange(first, min(first + NODES_AT_ONCE, count)) for first in range(0, count, NODES_AT_ONCE)]
-    outgoing = np.full((count, degree), NO_NODE)
-    for nodes in blocks:
-        nearness = vectors[nodes] @ vectors[: nodes[-1] + 1].T
-        nearness[:, nodes[0] :][np.triu_indices(len(nodes))] = -np.inf
-        wanted = min(candidates, nearness.shape[1])
-        nearest = np.argpartition(nearness, -wanted, axis=1)[:, -wanted:]
-        chosen = _diverse(vectors, nodes, np.where(nearest < nodes[:, None], nearest, NO_NODE), degree)
-        outgoing[nodes, : chosen.shape[1]] = chosen
-
-    sources, places = np.nonzero(outgoing != NO_NODE)
-    targets = outgoing[sources, places]
-    order = np.argsort(targets, kind="stable")
-    sources, targets = sources[order], targets[order]
-    arrival = np.arange(len(targets)) - np.searchsorted(targets, targets)
-    links = np.full((count, width), NO_NODE)
-    links[:, : degree - 1] = outgoing[:, : degree - 1]
-    # Back links are taken in as they arrived, a batch at a time, so a popular node needs no wider arrays.
-    for first in range(0, arrival.max(initial=-1) + 1, width):
-        batch = (arrival >= first) & (arrival < first + width)
-        receivers, rows = np.unique(targets[batch], return_inverse=True)
-        incoming = np.full((len(receivers), width), NO_NODE)
-        incoming[rows, arrival[batch] - first] = sources[batch]
-        for at in range(0, len(receivers), NODES_AT_ONCE):
-            nodes = receivers[at : at + NODES_AT_ONCE]
-            offered = np.hstack([links[nodes, :-1], incoming[at : at + NODES_AT_ONCE]])
-            links[nodes, :-1] = _diverse(vectors, nodes, offered, width - 1)
+def _build_layer(vectors: np.ndarray, above: list[np.ndarray], degree: int, width: int, candidates: int) -> np.ndarray:
+    """Insert the nodes in order. Each searches the graph so far and links to what it finds, which links back."""
+    count, kept = len(vectors), width - 1
+    links = np.full((count, kept + SPARE_LINKS), NO_NODE, np.int32)
+    for nodes in _in_batches(np.arange(count)):
+        chosen = _diverse(vectors, nodes, _candidates(vectors, above, links[: nodes[0]], nodes, candidates), degree - 1)
+        links[nodes, : chosen.shape[1]] = chosen
+        _link_back(vectors, links, nodes, chosen, kept)
+    for nodes in _in_batches(np.flatnonzero(links[:, kept] != NO_NODE)):
+        links[nodes, :kept] = _diverse(vectors, nodes, links[nodes], kept)
     # The last link of each node closes a ring, so that pruning can cut no node off.
-    links[:, -1] = (np.arange(count) + 1) % count
-    return links
+    return np.column_stack([links[:, :kept], (np.arange(count) + 1) % count])
+
+
+def _candidates(
+    vectors: np.ndarray, above: list[np.ndarray], inserted: np.ndarray, nodes: np.ndarray, wanted: int
+) -> np.ndarray:
+    """The nearest predecessors of new ``nodes``: those found in the graph, and the earlier ones of their batch."""
+    new = vectors[nodes]
+    offered, nearness = np.where(nodes < nodes[:, None], nodes, NO_NODE), new @ new.T
+    if len(inserted):
+        entries = _descend(vectors, above, new)
+        found = _search_layer(vectors, inserted, new, np.where(entries < len(inserted), entries, 0), wanted)
+        offered = np.hstack([found, offered])
+        nearness = np.hstack([np.einsum("ncd,nd->nc", vectors[found], new), nearness])
+    order = np.argsort(np.where(offered == NO_NODE, np.inf, -nearness), axis=1)
+    return np.take_along_axis(offered, order[:, :wanted], 1)
+
+
+def _link_back(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, chosen: np.ndarray, kept: int) -> None:
+    """Link each of ``chosen`` to its new node. One that has no room left is pruned to ``kept`` links."""
+    rows, places = np.nonzero(chosen != NO_NODE)
+    order = np.argsort(chosen[rows, places], kind="stable")
+    sources, targets, room = nodes[rows[order]], chosen[rows, places][order], links.shape[1]
+    slots = (links[targets] != NO_NODE).sum(axis=1) + np.arange(len(targets)) - np.searchsorted(targets, targets)
+    fits = slots < room
+    links[targets[fits], slots[fits]] = sources[fits]
+    # The others are taken in a few at a time, so a popular node needs no wider arrays.
+    for first in range(room, slots.max(initial=0) + 1, SPARE_LINKS):
+        waiting = (slots >= first) & (slots < first + SPARE_LINKS)
+        receivers, receiver_of = np.unique(targets[waiting], return_inverse=True)
+        incoming = np.full((len(receivers), SPARE_LINKS), NO_NODE)
+        incoming[receiver_of, slots[waiting] - first] = sources[waiting]
+        for some, offers in zip(_in_batches(receivers), _in_batches(incoming)):
+            links[some, :kept] = _diverse(vectors, some, np.hstack([links[some], offers]), kept)
+        links[receivers, kept:] = NO_NODE
+
+
+def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[first : first + NODES_AT_ONCE] for first in range(0, len(rows), NODES_AT_ONCE)]
+
+
+def _descend(vectors: np.ndarray, above: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
+    """Where each query enters the layer below those ``above``, having walked them from the top."""
+    entries = np.zeros((len(queries), 1), np.int32)
+    for links in reversed(above):
+        entries = _search_layer(vectors, links, queries, entries, UPPER_BEAM)
+    return entries
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, offered: np.ndarray, wanted: int) -> np.ndarray:
