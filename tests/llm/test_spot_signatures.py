@@ -1,7 +1,8 @@
 """SpotSigs against a plain reading of the method and the comparison of all pairs."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, groupby
 
 import pytest
 import regex
@@ -17,7 +18,11 @@ def chains(text: str | None) -> frozenset:
     for at, word in enumerate(words):
         if word in ANCHORS:
             found.add((word, *[later for later in words[at : at + 60] if later not in ANCHORS][:2]))
-    return frozenset(found or {tuple(words[at : at + 3]) for at in range(len(words))} or {text or ""})
+    ignored = spot_signatures.LONGEST_GAP if found else 0
+    for is_anchor, run in groupby(range(len(words)), lambda at: words[at] in ANCHORS):
+        if not is_anchor and len(places := list(run)) > ignored:
+            found |= {tuple(words[at : at + 3]) for at in places}
+    return frozenset(found or {text or ""})
 
 
 def jaccard(one: frozenset, other: frozenset) -> float:
@@ -39,6 +44,39 @@ def test_menus_between_the_text_do_not_change_a_fingerprint(spark):
     assert plain == framed and len(plain[0]) == 4 and len(long[0]) == len(chains(rows[2][1]))
 
 
+@pytest.mark.parametrize("items, distinct", [(24, 1), (25, 2)])
+def test_long_lists_that_share_only_one_sentence_have_different_fingerprints(spark, items, distinct):
+    lists = [" | ".join(f"{kind}{number}" for number in range(items)) for kind in ("fruit", "tool")]
+    frame = documents(spark, list(enumerate(f"{listed} The list ends here." for listed in lists)))
+    assert frame.select(spot_signatures.fingerprint(F.col("text"))).distinct().count() == distinct
+
+
+def test_groups_equal_the_components_of_all_pairs(spark, texts):
+    words = prose(4, 900).split()
+    texts = [*texts, *(" ".join(words[start : start + 300]) for start in range(0, 600, 35))]
+    sets, least = [chains(text) for text in texts], list(range(len(texts)))
+    for one, other in combinations(range(len(texts)), 2):
+        if jaccard(sets[one], sets[other]) >= 0.75:
+            joined = least[one], least[other]
+            least = [min(joined) if group in joined else group for group in least]
+    frame = documents(spark, [*enumerate(texts), (4, texts[4]), (None, "a text without an id")], "group_id", "cell")
+    found = [(row.doc_id, row.group_id) for row in spot_signatures.near_duplicate_groups(frame).collect()]
+    assert Counter(found) == Counter([*enumerate(least), (4, least[4]), (None, None)])
+
+
+def test_near_copies_are_grouped_with_a_few_comparisons_each(spark, monkeypatch):
+    compared, links, text = [], spot_signatures._links, prose(5, 300)
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.select(*spot_signatures.PAIR).distinct().count())
+        return links(candidates, *arguments)
+
+    monkeypatch.setattr(spot_signatures, "_links", counting)
+    frame = documents(spark, [(key, f"{text} the copy {key}") for key in range(400)])
+    assert spot_signatures.near_duplicate_groups(frame).groupBy("group_id").count().collect() == [(0, 400)]
+    assert sum(compared) <= spot_signatures.LEADER_DRAWS * 400
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.75])
 def test_classes_and_their_links_equal_those_of_all_pairs(spark, texts, threshold):
     sets = [chains(text) for text in texts]
@@ -56,3 +94,4 @@ def test_classes_and_their_links_equal_those_of_all_pairs(spark, texts, threshol
 
 def test_an_empty_table_has_no_classes(spark):
     assert spot_signatures.similar_classes(spot_signatures.fingerprint_classes(documents(spark, []))).isEmpty()
+    assert spot_signatures.near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.reuse import bind, evaluated_once
 from ticklake.operators.balancing import lookup
+from ticklake.operators.components import connected_components
 from ticklake.sources.scratch import materialize
 
 # Articles, auxiliary verbs and the commonest connectives of English, German, French and Spanish.
@@ -23,14 +24,18 @@ ANCHORS = """
     el los las una del al es son y o en con por para se no
 """.split()
 WORD = r"[\p{L}\p{N}]+"
-CHAIN_LENGTH = 2
+CHAIN_LENGTH, LONGEST_GAP = 2, 24
+# Leaders are drawn in this many ways, so that one outlier cannot lead all buckets of a group.
+LEADER_DRAWS = 3
+PAIR = "class_id", "other_class_id"
 
 
-def fingerprint(text: Column, chain_length: int = CHAIN_LENGTH) -> Column:
+def fingerprint(text: Column, chain_length: int = CHAIN_LENGTH, longest_gap: int = LONGEST_GAP) -> Column:
     """The sorted, distinct 64-bit signatures of a whole text. Case and punctuation do not matter.
 
-    A text without anchors has a signature for every word and the chain after it, and a text without
-    words has one for itself. So no fingerprint is empty, and null equals the empty text.
+    Up to ``longest_gap`` words without an anchor, such as a menu, add nothing. In a longer stretch, such as
+    a list or a table, and in a text without anchors, every word starts a chain. A text without words has
+    one signature for itself. So no fingerprint is empty, and null equals the empty text.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -38,13 +43,18 @@ def fingerprint(text: Column, chain_length: int = CHAIN_LENGTH) -> Column:
         return F.xxhash64(first, *(F.get(words, at + step) for step in range(chain_length)))
 
     def signatures(words: Column, anchors: Column) -> Column:
+        def long_stretch(before: Column, after: Column) -> Column:
+            ignored = F.when(F.size(anchors) > 0, longest_gap).otherwise(0)
+            return F.when(after - before - 1 > ignored, F.sequence(before + 1, after - 1))
+
         # Before the n-th anchor stand n anchors, so its place less n is that of the next content word.
         anchored = bind(
             F.filter(words, lambda word: ~word.isin(ANCHORS)),
             lambda content: F.transform(anchors, lambda place, n: chain(words[place], content, place - n)),
         )
-        unanchored = F.transform(words, lambda word, place: chain(word, words, place + 1))
-        found = F.when(F.size(anchors) > 0, anchored).when(F.size(words) > 0, unanchored)
+        gaps = F.zip_with(F.array_prepend(anchors, -1), F.array_append(anchors, F.size(words)), long_stretch)
+        unanchored = F.transform(F.flatten(F.array_compact(gaps)), lambda place: chain(words[place], words, place + 1))
+        found = F.when(F.size(words) > 0, F.concat(anchored, unanchored))
         return F.sort_array(F.array_distinct(found.otherwise(F.array(F.xxhash64(text)))))
 
     def of_words(words: Column) -> Column:
@@ -82,33 +92,83 @@ def similar_classes(classes: DataFrame, threshold: float = 0.75) -> DataFrame:
 
     Fingerprints are partitioned by size, in bands so wide that only neighbouring ones can match. Within
     them, two are compared only if they share one of their rarest signatures early enough to still
-    reach the threshold. Copies are one class, so they make no pairs.
+    reach the threshold. Copies are one class, so they make no pairs. Of different texts under one id, the
+    least fingerprint counts.
+    """
+    sets, rare = _rarest_signatures(classes, threshold)
+    return _links(_candidates(rare.withColumn("group_id", F.col("class_id")), threshold), sets, threshold)
+
+
+def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``group_id``, the least id that the links of ``similar_classes`` lead to.
+
+    Each class is first compared with the leaders of its rarest signatures, which joins near copies with
+    a few comparisons each. Only classes that this leaves in different groups then meet in pairs, so no
+    link between groups is lost. Every row is kept; a class with only null ids has no group.
+    """
+    classes = materialize(fingerprint_classes(documents))
+    sets, rare = _rarest_signatures(classes, threshold)
+    draw = F.xxhash64("class_id", F.pmod("signature", F.lit(LEADER_DRAWS)))
+    leaders = rare.groupBy("bucket").agg(F.min_by("class_id", draw).alias("other_class_id"))
+    followers = lookup(rare, leaders, "bucket", "inner", spread_by=["class_id"])
+    led, ids = materialize(_links(followers, sets, threshold).select(*PAIR)), sets.select("class_id")
+
+    grouped = lookup(rare, connected_components(ids, led), "class_id", "inner", spread_by=["signature"])
+    between = _links(_candidates(materialize(grouped), threshold), sets, threshold).select(*PAIR)
+    groups = connected_components(ids, led.union(between))
+    return lookup(classes.select("doc_id", "class_id"), groups, "class_id", "left", spread_by=["doc_id"])
+
+
+def _rarest_signatures(classes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each class's fingerprint, and a row for each signature that could be the first it shares with a match.
+
+    ``left`` counts the signatures from that one on, and ``bucket`` stands for it and the band of sizes.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
-    sets = classes.where(F.col("doc_id") == F.col("class_id")).select("class_id", "signatures")
-    sets = materialize(sets.dropDuplicates(["class_id"]))
+    named = classes.where(F.col("doc_id") == F.col("class_id"))
+    sets = materialize(named.groupBy("class_id").agg(F.min("signatures").alias("signatures")))
     postings = sets.select("class_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     counted = lookup(postings, postings.groupBy("signature").count(), "signature", "inner", spread_by=["class_id"])
     place = F.row_number().over(Window.partitionBy("class_id").orderBy("count", "signature"))
     rare = counted.withColumn("left", F.col("size") - place + 1).where(
         (F.col("left") / F.col("size") >= threshold) & (F.col("count") > 1)
     )
-    band = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
-    rare = materialize(rare.select("signature", band.alias("band"), "class_id", "size", "left"))
+    banded = rare.withColumn("band", F.floor(F.log("size") / (1e-9 - math.log(threshold))))
+    return sets, materialize(banded.drop("count").withColumn("bucket", F.xxhash64("signature", "band")))
 
-    larger = rare.select(
-        "signature",
-        F.explode(F.array(F.col("band") - 1, F.col("band"))).alias("band"),
-        *(F.col(name).alias(f"other_{name}") for name in ("class_id", "size", "left")),
-    )
+
+def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of classes with different ``group_id`` that share a rare signature and could still match.
+
+    A cell is one group's part of a bucket. Cells are paired before their classes are, and the smaller one
+    visits the larger, so a large group is neither copied nor compared with itself.
+    """
+    members = rare.withColumn("cell", F.xxhash64("bucket", "group_id"))
+    cells = materialize(members.groupBy("signature", "band", "bucket", "group_id", "cell").count())
+    nearby = F.array(*(F.xxhash64("signature", F.col("band") + step) for step in (-1, 0, 1)))
+    others = cells.select(F.explode(nearby).alias("bucket"), *_as_other("group_id", "cell", "count"))
+    is_larger = F.array("count", "cell") > F.array("other_count", "other_cell")
+    meetings = lookup(cells, others, "bucket", "inner", spread_by=["cell"])
+    meetings = meetings.where(is_larger & (F.col("group_id") != F.col("other_group_id"))).select("cell", "other_cell")
+
+    guests = members.select(*_as_other("cell", "class_id", "size", "left"))
+    visits = lookup(guests, materialize(meetings), "other_cell", "inner", spread_by=["other_class_id"])
+    pairs = lookup(members, materialize(visits), "cell", "inner", spread_by=["class_id"])
     reachable = F.least("left", "other_left")
-    in_order = F.array("size", "class_id") < F.array("other_size", "other_class_id")
-    candidates = rare.join(larger, ["signature", "band"]).where(
-        in_order & (reachable / (F.col("size") + F.col("other_size") - reachable) >= threshold)
-    )
-    ids = "class_id", "other_class_id"
-    pairs = candidates.select(F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1])).distinct()
-    compared = pairs.join(sets, ids[0]).join(sets.toDF(ids[1], "other_signatures"), ids[1])
+    return pairs.where(reachable / (F.col("size") + F.col("other_size") - reachable) >= threshold)
+
+
+def _links(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs among ``candidates`` that reach ``threshold``, with their ``likeness``."""
+    one, other = PAIR
+    pairs = candidates.where(F.col(one) != F.col(other))
+    pairs = materialize(pairs.select(F.least(*PAIR).alias(one), F.greatest(*PAIR).alias(other)).distinct())
+    compared = lookup(pairs, sets, one, "inner", spread_by=[other])
+    compared = lookup(compared, sets.select(*_as_other(*sets.columns)), other, "inner", spread_by=[one])
     similarity = evaluated_once(likeness(F.col("signatures"), F.col("other_signatures"), threshold))
-    return compared.select(*ids, similarity.alias("likeness")).where(F.col("likeness") >= threshold)
+    return compared.select(*PAIR, similarity.alias("likeness")).where(F.col("likeness") >= threshold)
+
+
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
