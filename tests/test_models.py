@@ -128,6 +128,21 @@ def test_the_direction_forecast_learns_momentum_from_the_past_only(spark):
     )
 
 
+def test_the_holdout_scores_only_later_weeks_and_shows_that_momentum_has_ended(spark):
+    def quotes(days, run):
+        levels = np.cumsum([0.01 if day // run % 2 else -0.01 for day in days])
+        rows = [
+            fact(f"C{name}", spelled(at(days=day)), math.exp(level))
+            for name in range(5)
+            for day, level in zip(days, levels)
+        ]
+        return frame(spark, rows, FACT)
+
+    scores = direction.holdout(quotes(range(28), run=7), quotes(range(28, 35), run=1))
+    assert_rows(scores.select("trained_before", "forecasts"), [(at(days=28).date(), 30), (None, 30)])
+    assert scores.first().hit_rate <= 0.5
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_segments_are_tight_and_repeatable(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -78,6 +78,16 @@ def backtest(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def holdout(facts: DataFrame, later_facts: DataFrame, training_weeks: int | None = None) -> DataFrame:
+    """``backtest`` for the weeks of ``later_facts`` that begin after the last close of ``facts``.
+
+    Settings that were chosen with a backtest of ``facts`` flatter it. These weeks had no part in that choice.
+    """
+    last_day = daily_closes(facts).agg(F.max("day")).first()[0] or date.min
+    forecasts = forecast_direction(facts.unionByName(later_facts), training_weeks)
+    return backtest(forecasts.where(F.col("trained_before") > F.lit(last_day)))
+
+
 def folds_of(examples: DataFrame, training_weeks: int | None) -> list[Fold]:
     """The weeks that have enough known outcomes before them. The calendar bounds their number."""
     known_by_week = examples.groupBy(week_start(F.date_add("day", 1)).alias("monday")).agg(

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.models import anomalies, direction, forecasts, segments
-from ticklake.sources.tables import BRONZE_TICKS, FACTS, read_table
+from ticklake.operators.star import candidate_facts, new_fact_rows
+from ticklake.sources.tables import BRONZE_TICKS, FACTS, SILVER_TICKS, read_table
 
 # Forecasts are fitted on the days before this one, unless the caller names another.
 FIRST_TEST_DAY = date(2026, 4, 13)
@@ -36,6 +37,13 @@ def price_direction_backtest(spark: SparkSession, data_dir: str, training_weeks:
     return direction.backtest(price_direction_forecast(spark, data_dir, training_weeks))
 
 
+def price_direction_holdout(spark: SparkSession, data_dir: str, training_weeks: int = 0) -> DataFrame:
+    """The scores of the direction forecast on the weeks of silver that gold has not loaded yet."""
+    facts = read_table(spark, data_dir, FACTS)
+    unloaded = new_fact_rows(candidate_facts(read_table(spark, data_dir, SILVER_TICKS)), facts)
+    return direction.holdout(facts, unloaded, training_weeks or None)
+
+
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable bronze tick scored against its coin's history in gold."""
     return anomalies.score_ticks(read_table(spark, data_dir, BRONZE_TICKS), read_table(spark, data_dir, FACTS))
