@@ -110,3 +110,18 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
 
     found = connected_components(spark.range(600), spark.createDataFrame(links, "one long, other long"))
     assert_rows(found, [(node, min(group)) for node, group in groups.items()])
+
+
+@pytest.mark.parametrize("limit", [-1, 2**70])
+def test_a_lookup_passes_on_columns_of_any_name_and_type(spark, limit):
+    columns = "key int, _salt string, _SALTS string, `meta.url` string, `a``b` string, tags map<string,int>"
+    rows = spark.createDataFrame([(key, "s", "t", "u", "v", {"k": key}) for key in (1, 2)], columns)
+    kept = lookup(rows, spark.createDataFrame([(2,)], "key int"), "key", "anti", ["key"], broadcast_limit=limit)
+    assert kept.columns == rows.columns and kept.collect() == [(1, "s", "t", "u", "v", {"k": 1})]
+
+
+def test_first_and_last_rows_are_chosen_among_maps_too(spark):
+    data = [(1, 0, {"k": 2}, "r"), (1, 0, {"k": 1}, "r"), (1, 5, None, "r")]
+    rows = spark.createDataFrame(data, "key int, step int, `meta.tags` map<string,int>, _row string")
+    assert first_per(rows, ["key"], ["step"]).collect() == [data[1]]
+    assert last_per(rows, ["key"], ["step"]).collect() == [data[2]]

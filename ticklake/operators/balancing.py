@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.names import named, unused_name
 from ticklake.session import parallelism, settings
 
 # Spark estimates files by their compressed size, so this leaves room for a tenfold expansion.
@@ -37,14 +38,15 @@ def lookup(
     elif rows.isStreaming:
         joined = rows.join(table.hint("rebalance"), key, how)
     else:
+        salt, group_count = unused_name("_salt", rows, table), unused_name("_salts", rows, table)
         ranked = rows.groupBy(key).count().orderBy(F.desc("count"), key)
-        frequent = F.broadcast(ranked.limit(FREQUENT_KEYS).select(key, F.lit(SALTS).alias("_salts")))
+        frequent = F.broadcast(ranked.limit(FREQUENT_KEYS).select(key, F.lit(SALTS).alias(group_count)))
         # Rows with a null key match nothing, but would still all go to one task.
-        salts = F.coalesce("_salts", F.when(F.col(key).isNull(), SALTS), F.lit(1))
-        salted = rows.join(frequent, key, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-        copies = table.join(frequent, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
-    return joined.select(*rows.columns, *[name for name in joined.columns if name not in rows.columns])
+        salts = F.coalesce(group_count, F.when(F.col(key).isNull(), SALTS), F.lit(1))
+        salted = rows.join(frequent, key, "left").withColumn(salt, F.pmod(F.hash(*spread_by), salts))
+        copies = table.join(frequent, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.drop(group_count).join(copies.drop(group_count), [key, salt], how).drop(salt)
+    return joined.select(*map(named, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from ticklake.functions.names import named, unused_name
 from ticklake.session import parallelism
 
 COPIES_PER_PORTION = 100_000
@@ -25,7 +27,8 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """The first row of each key by ``order``; remaining ties go by the other columns.
 
     This is an aggregate, not a window: each task sends at most one row per key to the shuffle, so a
-    key that holds most of the rows costs no more than any other.
+    key that holds most of the rows costs no more than any other. Maps and variants, which have no
+    order, break ties by their JSON text.
     """
     return _extreme_per(rows, keys, order, F.min)
 
@@ -58,5 +61,20 @@ def _extreme_per(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:
     ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    chosen = rows.groupBy(*keys).agg(extreme(F.struct(*ranked)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*rows.columns)
+    unordered = {field.name for field in rows.schema if not _has_order(field.dataType)}
+    values, row = F.struct(*map(named, ranked)), unused_name("_row", rows)
+    if unordered:
+        rank = F.struct(*[F.to_json(F.array(named(name))) if name in unordered else named(name) for name in ranked])
+        winner = (F.min_by if extreme is F.min else F.max_by)(values, rank)
+    else:
+        winner = extreme(values)
+    chosen = rows.groupBy(*keys).agg(winner.alias(row))
+    return chosen.select(*keys, f"{row}.*").select(*map(named, rows.columns))
+
+
+def _has_order(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_order(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _has_order(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

@@ -45,6 +45,15 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that is removed, with everything in it, when the application ends."""
+    folder = Location(spark, new_folder(spark, label))
+    folder.make_folder()
+    system, path = folder.resolve()
+    system.deleteOnExit(path)
+    return folder.path
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table and read it back, which cuts their lineage.
 
