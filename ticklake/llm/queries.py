@@ -7,22 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm import (
+    alignment,
     byte_bpe,
     jaccard_join,
     language,
+    lexical_search,
     neighbours,
     packing,
     quality,
     secret_scan,
+    sharding,
     token_counts,
     token_files,
 )
-from ticklake.llm.tasks import tokenizer_path
-from ticklake.sources.scratch import new_folder
+from ticklake.llm.tasks import small_transfers, texts_of, tokenizer_path
+from ticklake.sources.scratch import materialize, new_folder
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 LEAST_QUALITY = 0.3
 QUERY_EVERY = 20
+# The number of shards, and the bytes that a stored row takes beside its text.
+SHARDS, ROW_OVERHEAD = 40, 16
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -124,6 +130,36 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read(spark, data_dir, "documents"))
 
 
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard of 40 and its slot there, and the shard that it would have with one more."""
+    sized = texts_of(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.octet_length("text").cast("long") + ROW_OVERHEAD).alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    placed = sharding.assign_shards(sized, sharding.Topology.uniform(SHARDS))
+    grown = sharding.shard_of("doc_id", sharding.Topology.uniform(SHARDS + 1))
+    return placed.select(*sized.columns, "shard", "slot", grown.alias("grown_shard"), "region", "rack")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are in the corpus."""
+    documents = read(spark, data_dir, "documents")
+    aligned = alignment.align_documents(documents, tokenizer_path(BYTE_LEVEL_BPE), tokenizer_path(PIECE_BPE))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    with small_transfers(spark):
+        stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups", "ends"))
+        scored = alignment.score_links(stored, alignment.count_links(stored))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25."""
+    index = lexical_search.build_index(read(spark, data_dir, "documents"))
+    return lexical_search.search(index, read(spark, data_dir, "benchmark"), k=50)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a row's id falls into one of ``folds`` fixed parts of the corpus; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

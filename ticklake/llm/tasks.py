@@ -1,23 +1,36 @@
-"""What the Python tasks of this package share: their input, their batch size and their code."""
+"""What the Python tasks of this package share: their input, their batch size, their memory and their code."""
 
+import ctypes
+import gc
+import inspect
 import io
 import os
+import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import AbstractContextManager
+from functools import wraps
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ticklake.session import settings
 from ticklake.sources.files import Location
 from ticklake.sources.scratch import new_folder
 
 # Tasks work on this much text at a time, whatever the size of Spark's Arrow batches.
 BATCH_BYTES = 4 * 1024 * 1024
 
+Tool = TypeVar("Tool")
+Work = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
 _shipped_to: set[str] = set()
+_kept_tool: dict[tuple, object] = {}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -30,22 +43,80 @@ def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *more)
 
 
-def map_texts(texts: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable], schema: str) -> DataFrame:
-    """``mapInArrow`` over batches that hold about ``BATCH_BYTES`` of ``text``, or one longer document."""
-    ship_library(texts.sparkSession)
-    return texts.mapInArrow(lambda batches: iter(work(bounded(batches))), schema)
+def map_texts(texts: DataFrame, work: Work, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``mapInArrow`` over batches that hold about ``batch_bytes`` of ``text``, or one longer document."""
+    return map_batches(texts, "text", work, schema, batch_bytes)
+
+
+def map_batches(
+    rows: DataFrame, column: str, work: Work, schema: str | StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """``mapInArrow`` over batches that hold about ``batch_bytes`` of a text or binary column without nulls."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(bounded(batches, column, batch_bytes))
+        release_memory()
+
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
-def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str = "text", batch_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``batch_bytes`` of that column."""
     for batch in batches:
         if batch.num_rows:
-            offsets, _ = flat_bytes(batch["text"])
-            cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // BATCH_BYTES)) + 1), batch.num_rows]
+            offsets, _ = flat_bytes(batch[column])
+            cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // batch_bytes)) + 1), batch.num_rows]
             for first, stop in zip(cuts, cuts[1:]):
                 yield batch.slice(first, stop - first)
 
 
+def small_transfers(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> AbstractContextManager[None]:
+    """For the jobs of a block, have Spark send its Python workers about ``batch_bytes`` at a time.
+
+    By default a batch may take 64 MB, which both the JVM and the worker then hold more than once.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": batch_bytes})
+
+
+def worker_tool(make: Callable[..., Tool], *arguments: Hashable) -> Tool:
+    """``make(*arguments)``, kept so that what it remembers serves the worker's next task too.
+
+    A worker lives as long as its executor, so it keeps only the tool that was asked for last.
+    """
+    key = (make, *arguments)
+    if key not in _kept_tool:
+        _kept_tool.clear()
+        gc.collect()
+        release_memory()
+        # Spark gives a task one core, so the tokenizers library must not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _kept_tool[key] = make(*arguments)
+    return _kept_tool[key]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Otherwise a reused worker stays as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
+def releasing(work: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """A grouped function that calls ``release_memory`` after each group, since it cannot tell a task's last."""
+
+    @wraps(work)
+    def released(*tables: pa.Table) -> pa.Table:
+        result = work(*tables)
+        release_memory()
+        return result
+
+    released.__signature__ = inspect.signature(work)
+    return released
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Offsets from zero and the joined bytes of strings or binaries without nulls."""
     if isinstance(values, pa.ChunkedArray):

@@ -55,10 +55,11 @@ class WordMemo:
     def joined(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets per text into the bytes of all its words in order, empty words included."""
         words = split_words(texts, keep_empty=True)
-        word_offsets, data = flat_bytes(self._lookup(words.vocabulary).cast(pa.large_binary()).take(words.codes))
+        word_offsets, data = flat_bytes(self.lookup(words.vocabulary).cast(pa.large_binary()).take(words.codes))
         return word_offsets[words.offsets], data
 
-    def _lookup(self, vocabulary: pa.Array) -> pa.Array:
+    def lookup(self, vocabulary: pa.Array) -> pa.Array:
+        """The bytes of each of these distinct words."""
         # The batch's words are the hashed side, because they are far fewer than the remembered ones.
         in_batch = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         remembered = np.flatnonzero(in_batch >= 0)
@@ -73,5 +74,6 @@ class WordMemo:
         found = self._values.take(places)
         while self._words.nbytes + self._values.nbytes > self._capacity_bytes:
             half = len(self._words) // 2
-            self._words, self._values = self._words[:half], self._values[:half]
+            # Copied, because a slice would keep the whole buffers alive.
+            self._words, self._values = pa.concat_arrays([self._words[:half]]), pa.concat_arrays([self._values[:half]])
         return found
