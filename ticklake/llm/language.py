@@ -81,7 +81,7 @@ def learn_languages(documents: DataFrame, least_frequency: float = 2e-6, least_r
             .withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
             .where(frequency >= least_ratio * F.col("highest"))
         )
-        fields = [F.shiftrightunsigned("gram", SLOT_BITS * probe) % 2**SLOT_BITS for probe in range(PROBES)]
+        fields = [F.pmod(F.shiftright("gram", SLOT_BITS * probe), 2**SLOT_BITS) for probe in range(PROBES)]
         slots = typical.select("number", F.explode(F.array(*fields)).alias("slot"))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
         set_bits = slots.groupBy("number", F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
