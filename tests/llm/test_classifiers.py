@@ -1,6 +1,8 @@
 """Language ID and the quality classifier, by their accuracy on documents that they did not learn from."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,26 @@ def test_a_fuller_filter_gains_nothing_from_its_false_positives(filters):
     assert language.LanguageFilters(filters.languages, slices, rates).predict(text)[0] == [other]
 
 
+def test_the_filters_agree_with_exact_sets_of_ngrams(spark):
+    def ngrams(text: str) -> list[str]:
+        words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+        return [word[at : at + n] for word in words for n in language.ORDERS for at in range(len(word) - n + 1)]
+
+    corpus = {lang: speech(lang, 1, 400) for lang in SYLLABLES}
+    counts = {lang: Counter(ngrams(text)) for lang, text in corpus.items()}
+    shares = {lang: {gram: n / seen.total() for gram, n in seen.items()} for lang, seen in counts.items()}
+    typical = {
+        lang: {gram for gram in own if own[gram] >= 0.2 * max(other.get(gram, 0) for other in shares.values())}
+        for lang, own in shares.items()
+    }
+    rows = [(0, text, lang) for lang, text in corpus.items()]
+    learned = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [f"{speech(lang, 9, 40)}, {speech('l4', 8, 15)}" for lang in SYLLABLES]
+    for text, found, score in zip(texts, *learned.predict(pa.array(texts))):
+        exact = {lang: np.mean([gram in grams for gram in ngrams(text)]) for lang, grams in typical.items()}
+        assert found == max(exact, key=exact.get) and score == pytest.approx(exact[found], abs=1e-6)
+
+
 def test_without_training_text_every_language_is_undetermined(spark):
     nothing = language.learn_languages(documents(spark, [], "lang"))
     assert nothing.predict(pa.array(["some words"]))[0] == ["und"]
@@ -104,6 +126,39 @@ def test_attention_finds_the_one_bad_passage_of_held_out_documents(spark):
     assert all(row.key_passage == spoiled[row.doc_id] for row in held_out if row.doc_id in spoiled)
 
 
+def test_one_bad_passage_among_two_hundred_is_learned_by_several_tasks(spark):
+    chance, good, rows = random.Random(1), [prose(seed, PASSAGE_WORDS) for seed in range(400)], []
+    for key in range(48):
+        parts = chance.sample(good, 200)
+        if key % 2:
+            parts[4 * key + 1] = parts[4 * key + 1].upper().replace(" ", "$$ ")
+        rows.append((key, " ".join(parts)))
+    labels = spark.createDataFrame([(key, 1 - key % 2) for key in range(36)], "doc_id long, quality int")
+    model = quality.train_quality_model(documents(spark, rows), labels, group_bytes=600_000)
+    held_out = quality.score_quality(documents(spark, rows[36:]), model).collect()
+    assert [row.score < 0.5 for row in held_out] == [row.doc_id % 2 == 1 for row in held_out]
+    assert all(row.key_passage == 4 * row.doc_id + 1 for row in held_out if row.doc_id % 2)
+
+
+def test_scores_equal_a_plain_loop_over_bags_and_passages(spark):
+    chance = np.random.default_rng(2)
+    w = {name: chance.normal(0, 0.4, value.shape) for name, value in quality.initial_weights(chance, FEATURES).items()}
+
+    def plain_score(text: str | None) -> float:
+        total, pooled = 0.0, 0.0
+        for passage in encode_passages(pa.array([text or ""]))[1]:
+            hidden = np.tanh(np.clip((passage - 0.25) / 2, -6, 6) @ w["encoder"] + w["encoder_bias"])
+            gated = np.tanh(hidden @ w["content"]) / (1 + np.exp(-hidden @ w["gate"]))
+            raised = np.exp(gated @ w["attention"])
+            total, pooled = total + raised, pooled + raised * hidden
+        return 1 / (1 + np.exp(-(pooled / total) @ w["output"] - w["output_bias"][0]))
+
+    texts = [*ODD_TEXTS, prose(1, 5000), prose(2, 65)]
+    model = quality.AttentionModel(w, np.full(FEATURES, 0.25), np.full(FEATURES, 2.0))
+    scored = quality.score_quality(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, texts)), rel=1e-5)
+
+
 def test_without_labels_every_score_is_one_half(spark):
     frame = documents(spark, [(1, "text"), (2, None)])
     model = quality.train_quality_model(frame, spark.createDataFrame([], "doc_id long, quality int"))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from ticklake.llm import voronoi
+from ticklake.llm import queries, voronoi
 from ticklake.llm.jaccard_join import SET_OVERHEAD, near_duplicate_groups, similarity_join
 from ticklake.llm.shingles import shared_shingles, shingle_sets
 
@@ -122,3 +122,12 @@ def test_the_join_lists_every_link_between_classes_and_counts_those_of_copies(sp
 def test_an_empty_table_has_no_groups_and_no_links(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     assert similarity_join(documents(spark, [])).link_counts().isEmpty()
+
+
+def test_the_named_query_equals_the_comparison_of_all_pairs(spark, sample_dir):
+    rows = queries.read(spark, sample_dir, "documents").collect()
+    sets = [(row.doc_id, set(map(" ".join, shingles(row.text)))) for row in rows]
+    meeting = (pair for pair in combinations(sets, 2) if not pair[0][1].isdisjoint(pair[1][1]))
+    roots = components([key for key, _ in sets], [link for pair in meeting for link in all_links(pair)])
+    found = queries.near_duplicate_components(spark, sample_dir).collect()
+    assert sorted(found) == sorted((key, len(own), roots[key]) for key, own in sets)

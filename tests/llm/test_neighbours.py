@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ticklake.llm import neighbours
+from ticklake.llm.queries import nearest_embeddings, read
 from ticklake.llm.small_world import NO_NODE, build_graph
 
 
@@ -75,3 +76,14 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 
 def test_an_empty_table_gives_no_neighbours(spark):
     assert search(embeddings(spark, [])) == {}
+
+
+def test_the_named_query_finds_nine_in_ten_of_the_true_neighbours(spark, sample_dir):
+    rows = neighbours.usable_vectors(read(spark, sample_dir, "embeddings")).orderBy("vec_id").collect()
+    ids, vectors = np.array([row.vec_id for row in rows]), np.array([row.embedding for row in rows])
+    truth = set()
+    for query in np.flatnonzero(ids % 20 == 0):
+        nearest = np.argsort(-vectors @ vectors[query], kind="stable")
+        truth |= {(ids[query], key) for key in ids[nearest[nearest != query][:20]]}
+    found = [(row.query_id, row.vec_id) for row in nearest_embeddings(spark, sample_dir).collect()]
+    assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)

@@ -3,10 +3,15 @@
 A document is a bag of passages and only the bag has a label. Each passage is encoded, a gated attention
 unit weighs the passages against each other, and their weighted mean is scored (Ilse, Tomczak and Welling,
 "Attention-based Deep Multiple Instance Learning", 2018). So a few telling passages can decide.
+
+Bags are trained on whole and never leave the executors. They are dealt into groups of bounded size, each group
+takes some steps from the same weights, and the results are averaged (McMahan et al., "Communication-Efficient
+Learning of Deep Networks from Decentralized Data", 2017).
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.llm.passages import FEATURES, encode_passages
-from ticklake.llm.tasks import binaries, flat_bytes, map_texts, offsets_of, owners_of, ranges, texts_of
+from ticklake.llm.tasks import binaries, flat_bytes, map_texts, offsets_of, owners_of, ranges, small_transfers, texts_of
+from ticklake.sources.scratch import cached, materialize
 
 HIDDEN, ATTENTION = 24, 12
-STEPS, BAGS_PER_STEP, LEARNING_RATE = 800, 128, 0.01
+ROUNDS, STEPS_PER_ROUND, BAGS_PER_STEP, LEARNING_RATE = 5, 160, 128, 0.01
+# The precision of the weights' normal prior. Its pull fades as the sample grows.
+PRIOR_STRENGTH = 0.1
+GROUP_BYTES = 8 * 1024 * 1024
 Weights = dict[str, np.ndarray]
 
 
@@ -38,15 +47,24 @@ class AttentionModel:
         return np.clip((passages - self.centre) / self.scale, -6, 6).astype(np.float64)
 
 
+@dataclass(frozen=True)
+class Bags:
+    """Bag ``i`` has the passages ``offsets[i]:offsets[i + 1]`` and the label ``targets[i]``."""
+
+    offsets: np.ndarray
+    passages: np.ndarray
+    targets: np.ndarray
+
+
 def train_quality_model(
-    documents: DataFrame, labels: DataFrame, sample_documents: int = 10_000, sample_passages: int = 32
+    documents: DataFrame, labels: DataFrame, sample_documents: int = 10_000, group_bytes: int = GROUP_BYTES
 ) -> AttentionModel:
     """Fit the model to ``labels`` (``doc_id`` and a ``quality`` of 0 or 1).
 
-    The fit uses at most ``sample_documents`` labelled documents, chosen by a hash of their ids, and at most
-    ``sample_passages`` evenly spaced passages of each; that bounds what is collected to 46 MB by default.
-    Null labels are ignored, and a document labelled several times gets their mean. Without any labelled
-    document, the model scores every text 0.5.
+    The fit uses at most ``sample_documents`` labelled documents, chosen by a hash of their ids, and every
+    passage of each. A task holds about ``group_bytes`` of encoded passages. Null labels are ignored, and a
+    document labelled several times gets their mean. Without any labelled document, the model scores every
+    text 0.5.
     """
     targets = labels.where(F.col("quality").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     targets = targets.agg(F.avg("quality").alias("target")).join(documents.select("doc_id"), "doc_id", "semi")
@@ -55,18 +73,30 @@ def train_quality_model(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             offsets, passages = encode_passages(batch["text"])
-            counts = np.diff(offsets)
-            kept = offsets_of(np.minimum(counts, sample_passages))
-            bags = owners_of(kept)
-            picks = offsets[bags] + (np.arange(len(bags)) - kept[bags]) * counts[bags] // np.diff(kept)[bags]
-            yield batch.select(["doc_id", "target"]).append_column("bag", binaries(kept * FEATURES, passages[picks]))
+            bags = binaries(offsets * FEATURES, passages)
+            yield batch.select(["doc_id", "target"]).append_column("bag", bags)
 
     sampled = texts_of(documents).join(F.broadcast(chosen), "doc_id")
-    bags = map_texts(sampled, encode, "doc_id long, target double, bag binary")
-    one_per_id = bags.groupBy("doc_id", "target").agg(F.min("bag").alias("bag")).toArrow().sort_by("doc_id")
-    offsets, data = flat_bytes(one_per_id["bag"])
-    passages = data.view(np.float32).reshape(-1, FEATURES)
-    return fit(offsets // (4 * FEATURES), passages, one_per_id["target"].to_numpy())
+    encoded = map_texts(sampled, encode, "doc_id long, target double, bag binary")
+    with small_transfers(documents.sparkSession):
+        bags = materialize(encoded.groupBy("doc_id", "target").agg(F.min("bag").alias("bag")))
+    count, size = bags.agg(F.count("bag"), F.sum(F.octet_length("bag"))).first()
+    weights = initial_weights(np.random.default_rng(0), FEATURES)
+    if not count:
+        return AttentionModel(weights, np.zeros(FEATURES), np.ones(FEATURES))
+
+    groups = size // group_bytes + 1
+    dealt = bags.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).repartition(groups, "group")
+    with cached(dealt):
+        passages, sums, squares = _summed(dealt, _moments).reshape(3, FEATURES)
+        centre = sums / passages
+        model = AttentionModel(weights, centre, np.sqrt(np.maximum(squares / passages - centre**2, 0)) + 0.05)
+        for number in range(ROUNDS):
+            averaged = _summed(dealt, partial(_trained_weights, model, number, PRIOR_STRENGTH / count)) / count
+            parts = np.split(averaged, np.cumsum([value.size for value in weights.values()]))
+            shaped = {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}
+            model = replace(model, weights=shaped)
+    return model
 
 
 def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
@@ -86,26 +116,46 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
     return map_texts(texts_of(documents), score, "doc_id long, score double, key_passage long")
 
 
-def fit(offsets: np.ndarray, passages: np.ndarray, targets: np.ndarray) -> AttentionModel:
-    """Minimise the log loss of the bags with Adam. The weight penalty fades as the sample grows."""
-    chance = np.random.default_rng(0)
-    weights = initial_weights(chance, passages.shape[1])
-    if not len(targets):
-        return AttentionModel(weights, np.zeros(passages.shape[1]), np.ones(passages.shape[1]))
-    model = AttentionModel(weights, passages.mean(axis=0), passages.std(axis=0) + np.float32(0.05))
+def _summed(dealt: DataFrame, measure: Callable[[Bags], np.ndarray]) -> np.ndarray:
+    """The sum of a vector over all groups of bags. It is taken in decimals, so their order cannot change it."""
+
+    def measure_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        offsets, data = flat_bytes(rows["bag"])
+        bags = Bags(offsets // (4 * FEATURES), data.view(np.float32).reshape(-1, FEATURES), rows["target"].to_numpy())
+        vector = measure(bags)
+        return pa.table({"place": np.arange(len(vector)), "value": vector})
+
+    parts = dealt.groupBy("group").applyInArrow(measure_group, "place long, value double")
+    totals = parts.groupBy("place").agg(F.sum(F.col("value").cast("decimal(30, 12)")).cast("double").alias("value"))
+    return totals.toArrow().sort_by("place")["value"].to_numpy()
+
+
+def _moments(bags: Bags) -> np.ndarray:
+    passages = bags.passages.astype(np.float64)
+    return np.concatenate([(passages**power).sum(axis=0) for power in range(3)])
+
+
+def _trained_weights(model: AttentionModel, round_number: int, penalty: float, bags: Bags) -> np.ndarray:
+    """The weights after one round of Adam on the log loss of these bags, in a row and times their number.
+
+    The learning rate fades as the rounds go by.
+    """
+    chance, count = np.random.default_rng(round_number), len(bags.targets)
+    weights, scaled = {name: value.copy() for name, value in model.weights.items()}, model.scaled(bags.passages)
     means, squares = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
-    for step in range(1, STEPS + 1):
-        bags = chance.integers(len(targets), size=BAGS_PER_STEP)
-        sizes = offsets[bags + 1] - offsets[bags]
-        inputs = model.scaled(passages[ranges(offsets[bags], sizes)])
-        for name, gradient in gradients(weights, inputs, offsets_of(sizes), targets[bags]).items():
+    for step in range(1, STEPS_PER_ROUND + 1):
+        picks = chance.choice(count, min(count, BAGS_PER_STEP), replace=False)
+        sizes = bags.offsets[picks + 1] - bags.offsets[picks]
+        inputs = scaled[ranges(bags.offsets[picks], sizes)]
+        rate = LEARNING_RATE * (1 - (round_number * STEPS_PER_ROUND + step) / (ROUNDS * STEPS_PER_ROUND + 1))
+        for name, gradient in gradients(weights, inputs, offsets_of(sizes), bags.targets[picks]).items():
             if not name.endswith("bias"):
-                gradient = gradient + weights[name] / len(targets)
+                gradient = gradient + penalty * weights[name]
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (gradient**2 - squares[name])
-            change = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8)
-            weights[name] -= LEARNING_RATE * (1 - step / (STEPS + 1)) * change
-    return model
+            weights[name] -= rate * means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8)
+    return count * np.concatenate([value.ravel() for value in weights.values()])
 
 
 def initial_weights(chance: np.random.Generator, features: int) -> Weights:
