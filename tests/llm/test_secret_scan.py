@@ -4,8 +4,10 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +83,18 @@ def test_random_tokens_are_added_and_structured_ones_are_left_alone(spark):
     assert reported <= set(keys) and len(reported) >= 58
 
 
+def test_keys_in_paths_are_found_among_real_identifiers_with_the_stated_share_of_false_reports(spark):
+    chance = random.Random(3)
+    source = " ".join(file.read_text(errors="replace") for file in Path(pyspark.__file__).parent.rglob("*.py"))
+    names = sorted(set(re.findall(r"\b[A-Za-z][A-Za-z0-9_]{19,}(?=\()", source)))
+    keys = [noise(chance, secret_scan.ALPHABETS[chance.choice([3, 5, 7])], 24 + number % 20) for number in range(100)]
+    frame = documents(spark, list(enumerate([*names, *(f"GET /api/my-app/{key}/items" for key in keys)])))
+    found = secret_scan.find_secrets(frame, secret_scan.learn_thresholds(frame, 0.01)).collect()
+    reported = [row.text[span.start : span.end] for row in found for span in row.secrets if span.kind == "random"]
+    assert len(names) > 500 and len(set(reported) & set(keys)) >= 95
+    assert len([token for token in reported if token not in keys]) <= 0.01 * len(reported)
+
+
 @pytest.mark.parametrize("structured", [0, 5, 400])
 def test_the_threshold_dismisses_what_the_sorted_procedure_dismisses(structured):
     chance = np.random.default_rng(structured)

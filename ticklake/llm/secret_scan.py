@@ -1,10 +1,11 @@
 """Finding and redacting secrets, with Spark's built-in functions only.
 
-Three patterns find the secrets that announce themselves. Any other long token is tested for randomness:
-its encoding is inferred, and a battery asks whether it could be uniform noise in that alphabet. Names,
-paths and other structured tokens fail. Short tokens give weaker evidence than long ones, so the line is
-drawn per band of length, by the Benjamini-Hochberg procedure over the whole corpus: of the tokens that
-are dismissed as structured, at most a chosen share is expected to be random after all.
+Three patterns find the secrets that announce themselves. Any other long token, and every long segment of a
+path, is tested for randomness: its encoding is inferred, and a battery asks whether it could be uniform
+noise in that alphabet. Passing proves little, since a short name often does. So a token that passes is also
+weighed against a model of names and paths, which gives a p-value for "this is only a name". Short tokens give
+weaker evidence than long ones, so the line is drawn per band of length, by the Benjamini-Hochberg procedure
+over the whole corpus: of the tokens that are reported, at most a chosen share is expected to be names.
 """
 
 import math
@@ -22,7 +23,7 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEAST_ASSIGNED = 12
 ACCESS_KEY, HEX_RUN = r"AKIA[A-Z0-9]{14,}", r"[0-9a-f]{16,}"
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+TOKEN, SEGMENT = r"[A-Za-z0-9+/_-]{20,}", r"[A-Za-z0-9+_-]{20,}"
 
 # The alphabets of RFC 4648 and of plain base 36 and 62. A token has the first that holds all its characters.
 ALPHABETS = (
@@ -35,23 +36,47 @@ ALPHABETS = (
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/",
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 )
+# The battery dismisses this share of the tokens that are noise.
+BATTERY_LEVEL = 0.001
+# A token is taken for a path if one of its segments has this much more evidence of being noise than all of it.
+PATH_EVIDENCE = 4.0
+
+# The model of names: the classes of characters, and the chance of each class after a lower-case letter, a single
+# capital, a digit, a separator or the start, and a capital that follows another.
+CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+NEXT_CLASS = (
+    (0.80, 0.10, 0.02, 0.08),
+    (0.78, 0.16, 0.03, 0.03),
+    (0.10, 0.15, 0.55, 0.20),
+    (0.60, 0.26, 0.12, 0.02),
+    (0.10, 0.76, 0.03, 0.11),
+)
+# The share of each letter from a to z in English text, in percent, and the share of letters drawn evenly instead.
+LETTER_PERCENTS = (
+    *(8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4),
+    *(6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1),
+)
+EVEN_LETTERS = 0.15
+
 # P-values are counted on a logarithmic grid, so the procedure needs no sort of all tokens.
 GRID_STEPS_PER_DECADE, GRID_STEPS = 20, 400
 SCAN_CHUNK = 256
 
 
-def learn_thresholds(documents: DataFrame, false_discovery_rate: float = 0.02) -> dict[int, float]:
-    """For each band of length, the p-value up to which a token counts as structured.
+def learn_thresholds(documents: DataFrame, false_discovery_rate: float = 0.01) -> dict[int, float]:
+    """For each band of length, the ``name_p_value`` up to which a token is reported.
 
-    Every distinct token of the corpus is one hypothesis, however often it was copied. What is collected
-    has at most a row per band and grid step. A band in which nothing is dismissed has no entry.
+    Every distinct token and path segment of the corpus is one hypothesis, however often it was copied. What is
+    collected has at most a row per band and grid step. A band in which nothing is reported has no entry.
     """
-    tokens = documents.select(F.explode(F.regexp_extract_all(F.col("text"), F.lit(TOKEN), 0)).alias("token"))
-    distinct = tokens.where(_is_mixed(F.col("token"))).distinct()
-    tested = distinct.select(_band(F.col("token")).alias("band"), evaluated_once(randomness(F.col("token"))).alias("p"))
+    token = F.col("token")
+    whole = documents.select(F.explode(F.regexp_extract_all(F.col("text"), F.lit(TOKEN), 0)).alias("token"))
+    parts = F.array_append(F.regexp_extract_all(token, F.lit(SEGMENT), 0), token)
+    distinct = whole.select(F.explode(parts).alias("token")).where(_is_mixed(token)).distinct()
+    tested = distinct.select(_band(token).alias("band"), evaluated_once(name_p_value(token)).alias("p"))
     step = F.floor(-GRID_STEPS_PER_DECADE * F.log10(F.greatest("p", F.lit(_grid(GRID_STEPS)))))
     histogram = defaultdict(dict)
-    for band, step, count in tested.where(F.col("p").isNotNull()).groupBy("band", step).count().collect():
+    for band, step, count in tested.groupBy("band", step).count().collect():
         histogram[band][step] = count
     thresholds = {band: benjamini_hochberg(counts, false_discovery_rate) for band, counts in histogram.items()}
     return {band: threshold for band, threshold in thresholds.items() if threshold is not None}
@@ -95,12 +120,20 @@ def redacted(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Co
     return F.when(F.size(secrets) > 0, rebuilt).otherwise(text)
 
 
+def name_p_value(token: Column) -> Column:
+    """The p-value of "this token is only a name"; 1 if it is a plain word or number, or fails the battery.
+
+    By Markov's inequality, at most one name in ``r`` is ``r`` times likelier as noise than as a name.
+    """
+    is_tested = F.when(_is_mixed(token), randomness(token) > BATTERY_LEVEL)
+    return F.when(is_tested, F.least(F.lit(1.0), F.exp(-_evidence(token)))).otherwise(1.0)
+
+
 def randomness(token: Column) -> Column:
     """The p-value of "this token is uniform noise in its encoding"; null if it has no known encoding.
 
     It is the least p-value of the battery, multiplied by the number of tests.
     """
-    fitting = [F.when(token.rlike(f"^[{alphabet}]+$".replace("-_", "_-")), alphabet) for alphabet in ALPHABETS]
 
     def test(alphabet: Column) -> Column:
         def battery(values: Column) -> Column:
@@ -116,7 +149,27 @@ def randomness(token: Column) -> Column:
         centred = F.transform(F.split(token, ""), lambda one: F.instr(alphabet, one) - (F.length(alphabet) + 1) / 2)
         return F.when(alphabet.isNotNull(), bind(centred, battery))
 
-    return bind(F.coalesce(*fitting), test)
+    return bind(_alphabet(token), test)
+
+
+def _alphabet(token: Column) -> Column:
+    return F.coalesce(*(F.when(token.rlike(f"^[{letters}]+$".replace("-_", "_-")), letters) for letters in ALPHABETS))
+
+
+def _evidence(token: Column) -> Column:
+    """The logarithm of how much likelier a token is as noise in its encoding than as a name."""
+    letters = [(1 - EVEN_LETTERS) * percent / sum(LETTER_PERCENTS) + EVEN_LETTERS / 26 for percent in LETTER_PERCENTS]
+    within_class = [*letters, *letters, *(1 / len(members) for members in CLASSES[2:] for _ in members)]
+    character_costs = F.lit([-math.log(chance) for chance in within_class])
+    step_costs = F.lit([[-math.log(chance) for chance in row] for row in NEXT_CLASS])
+    characters = "".join(CLASSES)
+
+    classes = F.translate(token, characters, "".join(str(n) * len(members) for n, members in enumerate(CLASSES)))
+    states = F.left(F.concat(F.lit("3"), F.regexp_replace(classes, "(?<=1)1", "4")), F.length(token))
+    numbers = [F.split(digits, "").cast("array<int>") for digits in (states, classes)]
+    steps = F.zip_with(*numbers, lambda state, following: step_costs[state][following])
+    choices = F.transform(F.split(token, ""), lambda one: character_costs[F.instr(F.lit(characters), one) - 1])
+    return _total(steps) + _total(choices) - F.length(token) * F.log(F.length(_alphabet(token)))
 
 
 def _uniformity(token: Column, alphabet: Column, n: Column, k: Column) -> Column:
@@ -176,7 +229,12 @@ def _spans(text: Column, thresholds: Mapping[int, float]) -> Column:
 
     def is_random(token: Column) -> Column:
         limit = F.coalesce(F.get(limits, _band(token)), F.lit(-1.0))
-        return F.when(_is_mixed(token), randomness(token) > limit).otherwise(False)
+        return name_p_value(token) <= limit
+
+    def is_random_across_slashes(token: Column) -> Column:
+        best_segment = F.array_max(F.transform(F.regexp_extract_all(token, F.lit(SEGMENT), 0), _evidence))
+        is_path = F.coalesce(best_segment - _evidence(token) > PATH_EVIDENCE, F.lit(False))
+        return F.when(token.contains("/") & ~is_path, is_random(token)).otherwise(False)
 
     def labelled(places: Column, kind: int) -> Column:
         def span(place: Column) -> Column:
@@ -195,15 +253,32 @@ def _spans(text: Column, thresholds: Mapping[int, float]) -> Column:
             lambda span: F.struct(names[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end")),
         )
 
+    random = F.concat(_places(text, TOKEN, 0, is_random_across_slashes), _places(text, SEGMENT, 0, is_random))
     places = F.array(
         _places(text, ASSIGNMENT, 2, lambda value: F.length(value) >= LEAST_ASSIGNED),
         _places(text, ACCESS_KEY),
         _places(text, HEX_RUN),
-        _places(text, TOKEN, 0, is_random),
+        F.when(text.rlike(TOKEN), _outermost(random)).otherwise(F.array().cast("array<long>")),
     )
     return bind(places, combine)
 
 
+def _outermost(places: Column) -> Column:
+    """Those of ``_places`` that lie within no other."""
+
+    def sift(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda place: (place % 2**32).cast("int"))
+        return bind(
+            _running(ends, lambda reached, end: F.greatest(reached, end)),
+            lambda reached: F.filter(ordered, lambda place, at: place % 2**32 > reached[at]),
+        )
+
+    def ends_reversed(values: Column) -> Column:
+        return F.transform(values, lambda place: place.bitwiseXOR(2**32 - 1))
+
+    return bind(ends_reversed(F.sort_array(ends_reversed(places))), sift)
+
+
 def _places(
     text: Column, pattern: str, group: int = 0, accept: Callable[[Column], Column] = lambda value: F.lit(True)
 ) -> Column:
