@@ -4,13 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 last return rows of the documents table, so a stage can be left out, repeated or run on its own.
 
 Decisions are made by ``doc_id``: rows that share one go together, and a row without one is never dropped.
-Null or empty texts go in the first stage. Other nulls and extra columns are passed on, and an empty table
-gives an empty one.
+Null or empty texts go in the first stage, if it has a language to judge by. Other nulls and extra columns of
+any name and type are passed on, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.names import named
 from ticklake.llm import jaccard_join, language, packing, quality, queries, secret_scan
 from ticklake.llm.tasks import tokenizer_path
 from ticklake.operators.balancing import lookup
@@ -22,8 +23,14 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or fit none of the languages that the corpus is labelled with."""
-    predicted = language.identify_languages(docs, queries.language_filters(docs))
+    """Drop the documents that have no letters or fit none of the languages that the corpus is labelled with.
+
+    If no document with letters has a ``lang``, there is nothing to judge by, and all stay.
+    """
+    filters = queries.language_filters(docs)
+    if not filters.languages:
+        return docs
+    predicted = language.identify_languages(docs, filters)
     unknown = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)
     return _without(docs, predicted.where(unknown))
 
@@ -48,7 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder and correct ``n_chars``. All rows stay."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), "text")
     found = secret_scan.find_secrets(rows, secret_scan.learn_thresholds(docs))
     cleaned = found.select("row", "secrets", secret_scan.redacted(F.col("text"), F.col("secrets")).alias("text"))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -82,4 +89,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected ids."""
-    return lookup(docs, materialize(rejected.select("doc_id").distinct()), "doc_id", "anti", spread_by=["text"])
+    ids = materialize(rejected.select("doc_id").distinct())
+    return lookup(docs, ids, "doc_id", "anti", spread_by=["text"])
