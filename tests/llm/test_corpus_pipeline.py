@@ -1,13 +1,18 @@
 """The stages in a row, on a corpus with one planted case for each. All texts and credentials are made up."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import prose
 from ticklake.llm import queries
 from ticklake.llm.tasks import tokenizer_path
+from ticklake.operators.balancing import lookup
+from ticklake.sources.scratch import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, secrets string, row string"
 CLEAN = {key: prose(key, 60 + key) for key in range(120)}
@@ -46,6 +51,23 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, data_dir,
     assert ids == {row.doc_id: [*tokenizer.encode(row.text, add_special_tokens=False).ids, 0] for row in rows}
 
 
+def test_columns_of_any_name_and_type_pass_every_filter_also_without_a_broadcast(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "lookup", partial(lookup, broadcast_limit=-1))
+    extra = {"_salt": F.lit(1), "_salts": F.lit(2), "meta.url": F.lit("u"), "tags": F.create_map(F.lit("k"), "doc_id")}
+    docs = queries.read(spark, data_dir, "documents").withColumns(extra)
+    columns = docs.dtypes
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, data_dir))
+    assert docs.dtypes == columns
+    found = sorted((row.doc_id, *(row[name] for name in extra)) for row in docs.collect())
+    assert found == [(key, 1, 2, "u", {"k": key}) for key in CLEAN | LEAKY]
+
+
+def test_a_corpus_without_any_language_label_is_kept(spark, data_dir):
+    docs = queries.read(spark, data_dir, "documents").withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, data_dir).count() == docs.count()
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
