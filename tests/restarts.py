@@ -1,7 +1,45 @@
-"""Putting a checkpoint into the state that a stop leaves."""
+"""Stopping jobs midway, and putting a checkpoint into the state that a stop leaves."""
 
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pytest
+
+from ticklake.sources.files import Location
+
+
+class Stop(Exception):
+    pass
+
+
+def stop(*_: object, **__: object) -> None:
+    raise Stop
+
+
+def stopped_attempts(job: Callable[[], object], targets: str = "") -> Iterator[str]:
+    """Run a job again and again until it ends, stopping it once before each rename whose target matches.
+
+    Every step of a job takes effect by a rename. Yields the target after each stop.
+    """
+    passed, move = set(), Location.move_to
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        step = re.sub(r"/\d{6}\b", "", target.path)
+        if re.search(targets, step) and step not in passed and "_earlier" not in step:
+            passed.add(step)
+            raise Stop(step)
+        move(source, target)
+
+    while True:
+        try:
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(Location, "move_to", move_or_stop)
+                job()
+            return
+        except Stop as stopped:
+            yield str(stopped)
+
 
 def forget_last_batch(checkpoint: str | Path) -> None:
     """As if the stream had stopped after its last batch's writes, but before recording the batch as done."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, assert_same, stated
 from tests.rows import at, frame, message, payload, quote, response, tick
 from ticklake.operators import ingest
+from ticklake.operators.messages import identity_parts
 from ticklake.plans import steps
 from ticklake.schemas import BRONZE_TICK, MESSAGE, RESPONSE, TICK, WATCHLIST
 from ticklake.sources.topic import KafkaTopic, from_kafka_records, to_kafka_records
@@ -90,6 +91,21 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert_same(to_kafka_records(messages), records.select("value"))
 
 
+def test_a_tick_s_identity_travels_in_a_header_and_its_value_keeps_seven_fields(spark):
+    responses = frame(spark, [response(4, [quote("other"), quote("a")]), response(5, None)], RESPONSE)
+    records = to_kafka_records(ingest.tick_messages(responses, ["a"]))
+    assert records.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    assert all(list(json.loads(row.value)) == TICK.names for row in records.collect())
+    foreign = records.limit(1).withColumn("headers", F.lit(None).cast(records.schema["headers"].dataType))
+    brokered = records.union(foreign).withColumns({"offset": F.lit(0), "partition": F.lit(0), "timestamp": F.lit(at())})
+    assert_rows(from_kafka_records(brokered).select(*identity_parts()), [(4, 1), (5, None), (None, None)])
+
+
+def test_a_kafka_stream_reads_headers_in_bounded_batches():
+    options = KafkaTopic("broker:9092", max_messages=500).source_options()
+    assert options.items() >= {"maxOffsetsPerTrigger": "500", "includeHeaders": "true"}.items()
+
+
 def test_a_kafka_stream_starts_at_the_latest_offset_by_default():
     topic = KafkaTopic("broker:9092")
     assert topic.source_options().items() >= {"subscribe": "crypto_prices", "startingOffsets": "latest"}.items()

@@ -71,9 +71,12 @@ def iso_stamp(instant: Column | str) -> Column:
     return format_utc(instant, "%sT%02d:%02d:%02d.%06dZ")
 
 
-def run_stamp(run_ts: datetime | None = None) -> Column:
-    """The stamp of a run: ``run_ts``, or the present moment. A naive time is taken as UTC."""
+def utc_time(run_ts: datetime | None = None) -> datetime:
+    """``run_ts`` in UTC, or the present moment. A naive time is taken as UTC."""
     moment = run_ts or datetime.now(UTC)
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat(timespec="microseconds") + "Z")
+    return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
+
+
+def run_stamp(run_ts: datetime | None = None) -> Column:
+    """The stamp of a run: its ``utc_time`` as text."""
+    return F.lit(utc_time(run_ts).replace(tzinfo=None).isoformat(timespec="microseconds") + "Z")

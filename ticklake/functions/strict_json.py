@@ -7,16 +7,21 @@ then fit the declared types and are done. The others are parsed again with a mar
 every string, so that each value can be read as raw text and still tells its type.
 """
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from ticklake.functions.reuse import bind
 from ticklake.schemas import FLAG, NUMBER, TEXT, schema
 
+# The session setting under which a variant may repeat a member, as JSON may.
+LAST_MEMBER_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -57,6 +62,17 @@ def json_objects(text: Column, fields: StructType) -> Column:
     return F.coalesce(direct, F.transform(_document(_marked(text), ArrayType(TEXT)), typed_element))
 
 
+def json_other_members(text: Column, declared: Sequence[str]) -> Column:
+    """The members of a JSON object that are not ``declared``, as a map of variants; null if there are none.
+
+    Evaluate it under ``LAST_MEMBER_WINS``. Only the texts in which a pattern finds another name are parsed.
+    """
+    other_name = rf'[{{,]\s*+"(?!(?:{"|".join(map(re.escape, declared))})")(?:[^"\\]++|\\.)*+"\s*+:'
+    members = F.from_json(F.when(text.rlike(other_name), text), MapType(TEXT, VariantType()))
+    others = F.map_filter(members, lambda name, _: ~name.isin(*declared))
+    return bind(others, lambda found: F.when(F.size(found) > 0, found))
+
+
 def json_field_types(text: Column) -> Column:
     """An array of (``field``, ``json_type``) for the top level of a JSON object; null for other text.
 

@@ -1,7 +1,7 @@
 """Bronze to silver, and the quarantine of what cleaning skips."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -9,27 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.functions.clock import utc_day
+from ticklake.functions.strict_json import LAST_MEMBER_WINS
 from ticklake.operators.cleaning import CURRENCY, SOURCE, clean_ticks, load_tally, rejected_ticks
 from ticklake.operators.dedupe import days_of, missing_copies
-from ticklake.schemas import BRONZE, DATE, NO_FIELDS, TEXT, schema
+from ticklake.operators.fields import FoundField, discover_fields, with_found_fields
+from ticklake.schemas import BRONZE, DATE, NO_FIELDS, SILVER, TEXT, schema
+from ticklake.session import settings
 from ticklake.sources.access import appending, stored_parquet
-from ticklake.sources.bronze import bronze_scan, inferred_fields
+from ticklake.sources.bronze import bronze_scan
+from ticklake.sources.rewrites import finish_rewrite
 from ticklake.sources.scratch import cached
-from ticklake.sources.silver import rows_of_run, silver_sink
+from ticklake.sources.silver import rows_of_run, silver_sink, stored_extra_fields
+from ticklake.sources.symbol_folders import FOLDER_COLUMN
 
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 5
 QUARANTINE = schema(BRONZE, reasons=TEXT, arrival_day=DATE)
+# No field of a message may take the name of one of these columns. Spark keeps a row's file in the last.
+RESERVED_NAMES = (*BRONZE.names, *SILVER.names, "msg_offset", FOLDER_COLUMN, "_metadata")
 
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """The counts of a cleaning run and its first few cleaned rows."""
+    """The counts of a cleaning run, its first few cleaned rows, and the fields that it discovered."""
 
     loaded: int
     skipped: int
     sample: tuple[Row, ...] = ()
+    fields: tuple[FoundField, ...] = ()
 
 
 def bronze_to_silver(
@@ -47,14 +55,18 @@ def bronze_to_silver(
 
     This is for a backlog that is cleaned once. For a bronze that keeps growing, ``silver_stream``
     remembers which files it has seen. With ``infer_fields``, fields that were not declared reach silver
-    too, with the types that their values suggest.
+    too, each as a typed column; finding them takes one more pass over bronze.
     """
-    if infer_fields:
-        declared = {name.lower() for name in extra_fields.names}
-        found = [field for field in inferred_fields(spark, bronze_path) if field.name.lower() not in declared]
-        extra_fields = schema(extra_fields, StructType(found))
-    ticks = bronze_scan(spark, bronze_path, extra_fields)
-    return append_cleaned(ticks, silver_path, run_ts, currency=currency, source=source)
+    with settings(spark, LAST_MEMBER_WINS):
+        ticks, fields = bronze_scan(spark, bronze_path, extra_fields, keep_undeclared=infer_fields), ()
+        if infer_fields:
+            finish_rewrite(spark, silver_path)
+            stored = stored_extra_fields(spark, silver_path)
+            fields = discover_fields(ticks, [*RESERVED_NAMES, *extra_fields.names], stored)
+            ticks = with_found_fields(ticks, fields)
+        for field in fields:
+            log.info("Found the field %s", field)
+        return replace(append_cleaned(ticks, silver_path, run_ts, currency=currency, source=source), fields=fields)
 
 
 def append_cleaned(
@@ -114,8 +126,9 @@ def quarantine_scan(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def _reported(report: CleaningReport) -> CleaningReport:
-    level = logging.INFO if report.loaded else logging.WARNING
-    log.log(level, "Loaded %d ticks, skipped %d", report.loaded, report.skipped)
+    log.info("Loaded %d ticks, skipped %d", report.loaded, report.skipped)
+    if not report.loaded:
+        log.warning("Nothing to load: none of %d ticks is usable, so silver is left as it is", report.skipped)
     for row in report.sample:
         log.info("Cleaned: %s", row.asDict())
     return report

@@ -12,18 +12,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.functions.keys import UNDATED, fact_id, quote_day
-from ticklake.operators.balancing import BROADCAST_LIMIT_BYTES, estimated_bytes
-from ticklake.operators.star import candidate_facts, new_dim_rows, new_fact_rows, with_fact_id
+from ticklake.functions.keys import UNDATED, quote_day
+from ticklake.operators.balancing import estimated_bytes
+from ticklake.operators.sieve import sift
+from ticklake.operators.star import Order, candidate_facts, new_dim_rows, new_fact_rows, with_fact_id
 from ticklake.sources.gold import Gold
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import silver_scan
 
 log = logging.getLogger(__name__)
 
-# A batch of up to this many rows is broadcast as one number per row, unless gold is small anyway.
-SIFTING_BATCH_ROWS = 2_000_000
-SIFTING_FROM_BYTES = BROADCAST_LIMIT_BYTES
+SMALL_BATCH_ROWS = 2_000_000
 # Up to this size silver is read once and kept: opening its many small files costs more than their content.
 CACHED_BYTES = 256 * 1024 * 1024
 
@@ -46,7 +45,9 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, run_ts
         return load_gold(silver, Gold(spark, gold_path), run_ts, count_stored=True)
 
 
-def load_gold(silver: DataFrame, gold: Gold, run_ts: datetime | None = None, count_stored: bool = False) -> LoadReport:
+def load_gold(
+    silver: DataFrame, gold: Gold, run_ts: datetime | None = None, count_stored: bool = False, order: Order = None
+) -> LoadReport:
     """Append the new coins and then the new facts of ``silver``.
 
     Only the stored facts of the days that ``silver`` touches are read, and of those only the ids.
@@ -55,7 +56,7 @@ def load_gold(silver: DataFrame, gold: Gold, run_ts: datetime | None = None, cou
     coins = gold.coins()
     day_sizes, has_new_symbols = _days_and_novelty(silver, coins)
     if not day_sizes:
-        log.warning("Silver is empty; gold is left as it is")
+        log.warning("Nothing to load: silver is empty, so gold is left as it is")
         return LoadReport()
 
     gold.open_for_writing()
@@ -63,13 +64,13 @@ def load_gold(silver: DataFrame, gold: Gold, run_ts: datetime | None = None, cou
     if count_stored:
         report = replace(report, existing_dim_rows=coins.count(), existing_fact_rows=gold.facts().count())
     if has_new_symbols:
-        report = replace(report, new_dim_rows=gold.append_coins(new_dim_rows(silver, coins, run_ts)))
+        report = replace(report, new_dim_rows=gold.append_coins(new_dim_rows(silver, coins, run_ts, order)))
     stored = stored_counterparts(silver, gold, day_sizes)
-    if report.silver_rows <= SIFTING_BATCH_ROWS:
+    if report.silver_rows <= SMALL_BATCH_ROWS:
         # No quote of so small a batch is a hot key, so stored ones can go before first arrivals are sorted out.
-        new_facts = candidate_facts(new_fact_rows(with_fact_id(silver), stored))
+        new_facts = candidate_facts(new_fact_rows(with_fact_id(silver), stored), order)
     else:
-        new_facts = new_fact_rows(candidate_facts(silver), stored)
+        new_facts = new_fact_rows(candidate_facts(silver, order), stored)
     report = replace(report, new_fact_rows=gold.append_facts(new_facts))
     log.info("%s", report)
     return report
@@ -91,14 +92,11 @@ def add_coins(silver: DataFrame, gold: Gold, run_ts: datetime | None = None) ->
 def stored_counterparts(silver: DataFrame, gold: Gold, day_sizes: dict[str, int]) -> DataFrame:
     """Stored facts among which are all that share an id with a silver row; ``day_sizes`` is ``rows_per_day``.
 
-    These lie in the folders of silver's days. Where a small batch meets large days, as in a stream,
-    hashes of its ids are broadcast and sift the facts during the scan, so gold is never shuffled.
+    These lie in the folders of silver's days. A Bloom filter of silver's ids sifts them during the scan,
+    so the facts that silver does not repeat are not shuffled.
     """
-    stored = gold.facts({*day_sizes, UNDATED})
-    if sum(day_sizes.values()) > SIFTING_BATCH_ROWS or estimated_bytes(stored) <= SIFTING_FROM_BYTES:
-        return stored
-    hashes = silver.select(F.xxhash64(fact_id("symbol", "timestamp")).alias("id_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64("fact_id") == F.col("id_hash"), "left_semi")
+    stored = gold.facts({*day_sizes, UNDATED} if gold.is_filed_by_day() else None)
+    return sift(stored, with_fact_id(silver.select("symbol", "timestamp")), "fact_id", sum(day_sizes.values()))
 
 
 def rows_per_day(silver: DataFrame) -> dict[str, int]:

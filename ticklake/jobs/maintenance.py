@@ -8,22 +8,21 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.keys import UNDATED
 from ticklake.jobs.gold_load import add_coins, rows_per_day, stored_counterparts
 from ticklake.operators.dedupe import first_per, message_key
 from ticklake.operators.star import INSERTED, UPDATED, candidate_facts, fact_changes, new_fact_rows
-from ticklake.schemas import FACT, SILVER, schema
+from ticklake.schemas import FACT
 from ticklake.session import batched_listing
-from ticklake.sources.access import stored_parquet
 from ticklake.sources.files import Location
 from ticklake.sources.gold import DAY_COLUMN, Gold, fact_folder
 from ticklake.sources.rewrites import finish_rewrite, rewrite
 from ticklake.sources.scratch import materialize
-from ticklake.sources.silver import silver_scan, silver_sink, stored_extra_fields
-from ticklake.sources.symbol_folders import FOLDER_COLUMN, require_no_sink_log
+from ticklake.sources.silver import is_filed_by_symbol, rewrite_symbols, silver_scan
+from ticklake.sources.symbol_folders import parent_folder, require_no_sink_log
 
 log = logging.getLogger(__name__)
 
@@ -59,13 +58,10 @@ def compact_silver(spark: SparkSession, silver_path: str) -> RewriteReport:
     before = after = silver.count()
     if before:
         folders = None
-        if all(name.startswith(f"{FOLDER_COLUMN}=") for name in Location(spark, silver_path).data_names()):
+        if is_filed_by_symbol(spark, silver_path):
             folders = _folders_with_copies(silver) | _fragmented_folders(spark, silver_path)
         if folders is None or folders:
-            columns = schema(SILVER, stored_extra_fields(spark, silver_path, folders))
-            rows = stored_parquet(spark, silver_path, columns, folders, recursiveFileLookup="true")
-            messages = first_per(rows, message_key(rows), ["processed_at"])
-            rewrite(spark, silver_path, lambda path: silver_sink(messages, path), folders)
+            rewrite_symbols(spark, silver_path, folders, _first_copies)
             after = silver_scan(spark, silver_path).count()
     report = RewriteReport(before, after)
     log.info("Compacted silver: %s", report)
@@ -146,8 +142,12 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _first_copies(silver: DataFrame) -> DataFrame:
+    return first_per(silver, message_key(silver), ["processed_at"])
+
+
 def _folders_with_copies(silver: DataFrame) -> set[str]:
-    messages = silver.select(*message_key(silver), _folder().alias("folder")).groupBy(*message_key(silver))
+    messages = silver.select(*message_key(silver), parent_folder().alias("folder")).groupBy(*message_key(silver))
     copied = messages.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("folder").alias("folders")).where("rows > 1")
     return {folder for folder, in copied.select(F.explode("folders")).distinct().collect()}
 
@@ -159,12 +159,7 @@ def _fragmented_folders(spark: SparkSession, path: str) -> set[str]:
     with batched_listing(spark):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     write = F.regexp_replace("_metadata.file_name", r"^part-\d+-|[.-]c\d+\..*$", "")
-    small = files.where(F.col("length") < SMALL_FILE_BYTES).select(_folder().alias("folder"), write.alias("write"))
+    folder = parent_folder().alias("folder")
+    small = files.where(F.col("length") < SMALL_FILE_BYTES).select(folder, write.alias("write"))
     writes = small.groupBy("folder").agg((F.min("write") != F.max("write")).alias("several"))
     return {row.folder for row in writes.where("several").collect()}
-
-
-def _folder() -> Column:
-    """The name of the folder that a row was read from."""
-    encoded = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -1,6 +1,6 @@
 """From API responses to topic messages, and from messages to bronze ticks."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from ticklake.functions.clock import SECOND, period_start
 from ticklake.functions.keys import object_key, routing_key
 from ticklake.functions.reuse import evaluated_once
-from ticklake.functions.strict_json import json_object, json_objects, utf8_text
+from ticklake.functions.strict_json import json_object, json_objects, json_other_members, utf8_text
 from ticklake.operators.balancing import lookup, spread
 from ticklake.operators.dedupe import message_key
+from ticklake.operators.messages import tick_identity
 from ticklake.schemas import NO_FIELDS, SNAPSHOT, TICK, schema
 
 # The tick field that each field of the quote API becomes.
@@ -69,7 +70,7 @@ def tick_json() -> Column:
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """One topic message per row of ``tick_projection``.
+    """One topic message per row of ``tick_projection``, with the tick's identity beside its value.
 
     A broker assigns its own partitions, offsets and times. A topic kept in a folder has nobody to do
     that, so each response serves as a partition and the array position as the offset. This keeps
@@ -80,6 +81,7 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
         F.col("response_id").alias("msg_partition"),
         F.col("fetched_at").alias("broker_ts"),
         tick_json().alias("msg_value"),
+        tick_identity().alias("msg_id"),
     ).fillna({"msg_offset": 0})
 
 
@@ -88,11 +90,13 @@ def tick_messages(responses: DataFrame, watchlist: DataFrame | Collection[str])
     return encode_ticks(tick_projection(watchlist_filter(flatten_responses(responses), watchlist)))
 
 
-def decode_ticks(messages: DataFrame, extra_fields: StructType = NO_FIELDS) -> DataFrame:
+def decode_ticks(
+    messages: DataFrame, extra_fields: StructType = NO_FIELDS, carried: Sequence[Column | str] = ()
+) -> DataFrame:
     """One unvalidated bronze tick per message, with any ``extra_fields`` that the caller declares.
 
     A value that is no UTF-8 JSON object gives null fields and sets ``is_corrupt``. It is kept in
-    ``corrupt_text``, or in ``corrupt_bytes`` if it is not even text.
+    ``corrupt_text``, or in ``corrupt_bytes`` if it is not even text. The ``carried`` columns follow.
     """
     text = utf8_text("msg_value")
     tick = evaluated_once(json_object(text, schema(TICK, extra_fields)))
@@ -106,9 +110,18 @@ def decode_ticks(messages: DataFrame, extra_fields: StructType = NO_FIELDS) -> D
         is_corrupt.alias("is_corrupt"),
         F.when(is_corrupt, text).alias("corrupt_text"),
         F.when(is_corrupt & text.isNull(), F.col("msg_value")).alias("corrupt_bytes"),
+        *carried,
     )
 
 
+def landed_ticks(messages: DataFrame, extra_fields: StructType = NO_FIELDS) -> DataFrame:
+    """``decode_ticks`` with nothing left out: all other fields go into ``undeclared``, and a ``msg_id`` stays."""
+    others = json_other_members(F.col("msg_value").cast("string"), schema(TICK, extra_fields).names)
+    identity = ["msg_id"] if "msg_id" in messages.columns else []
+    ticks = decode_ticks(messages, extra_fields, [*identity, "msg_value"])
+    return ticks.withColumn("undeclared", F.when(~F.col("is_corrupt"), others)).drop("msg_value")
+
+
 def last_write_wins(ticks: DataFrame) -> DataFrame:
     """What a store of one file per symbol and arrival second would keep, and how many ticks it loses.
 

@@ -1,5 +1,6 @@
 """From silver rows to the star schema: one dimension row per symbol, one fact per symbol and source time."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from ticklake.schemas import DIM, FACT, MEASURES
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# The columns that decide which silver row came first; by default those of ``arrival_order``.
+Order = Sequence[str] | None
+
 
 def natural_key(rows: DataFrame) -> DataFrame:
     """Set ``coin_id`` to the symbol. With a natural key, facts need no lookup to find their coin."""
@@ -24,15 +28,15 @@ def with_fact_id(silver: DataFrame) -> DataFrame:
     return silver.withColumn("fact_id", fact_id("symbol", "timestamp"))
 
 
-def dim_dedup(silver: DataFrame) -> DataFrame:
+def dim_dedup(silver: DataFrame, order: Order = None) -> DataFrame:
     """What the first arrival of each symbol says about its coin."""
-    order = arrival_order(silver)
+    order = order or arrival_order(silver)
     return first_per(silver.select("symbol", "coin_name", "source", "currency", *order), ["symbol"], order)
 
 
-def fact_dedup(silver: DataFrame, keep_last: bool = False) -> DataFrame:
+def fact_dedup(silver: DataFrame, keep_last: bool = False, order: Order = None) -> DataFrame:
     """The first arrival of each ``fact_id``, or the last; this collapses repeated polls of one quote."""
-    order = arrival_order(silver)
+    order = list(dict.fromkeys([*(order or ()), *arrival_order(silver)]))
     quotes = with_fact_id(silver.select("symbol", "timestamp", *MEASURES, *order))
     return (last_per if keep_last else first_per)(quotes, ["fact_id"], order)
 
@@ -47,18 +51,18 @@ def fact_projection(rows: DataFrame) -> DataFrame:
     return natural_key(rows).select(*FACT.names)
 
 
-def candidate_facts(silver: DataFrame) -> DataFrame:
+def candidate_facts(silver: DataFrame, order: Order = None) -> DataFrame:
     """The facts that silver implies, whether stored already or not."""
-    return fact_projection(fact_dedup(silver))
+    return fact_projection(fact_dedup(silver, order=order))
 
 
-def new_dim_rows(silver: DataFrame, coins: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+def new_dim_rows(silver: DataFrame, coins: DataFrame, run_ts: datetime | None = None, order: Order = None) -> DataFrame:
     """Dimension rows for the silver symbols that ``coins`` lacks.
 
     Known symbols are dropped before the first rows are chosen, which usually leaves nothing to sort.
     """
     unknown = lookup(silver, coins.select("symbol"), "symbol", "left_anti", spread_by=["ingest_seq"])
-    return dim_projection(dim_dedup(unknown), run_ts)
+    return dim_projection(dim_dedup(unknown, order), run_ts)
 
 
 def new_fact_rows(candidates: DataFrame, facts: DataFrame) -> DataFrame:

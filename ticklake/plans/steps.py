@@ -28,7 +28,7 @@ def projected_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that publishing would send, with their values as text."""
     messages = ingest.tick_messages(read_table(spark, data_dir, RESPONSES), read_table(spark, data_dir, WATCHED))
-    return messages.withColumn("msg_value", F.col("msg_value").cast("string"))
+    return messages.withColumn("msg_value", F.col("msg_value").cast("string")).drop("msg_id")
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

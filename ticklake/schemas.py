@@ -1,4 +1,4 @@
-"""Declared schemas of every stored table. Nothing in the library infers a schema from data."""
+"""Declared schemas of every stored table. Further fields of silver are inferred only on request."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -9,10 +9,12 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT, NUMBER, LONG, FLAG = StringType(), DoubleType(), LongType(), BooleanType()
@@ -57,6 +59,9 @@ TICK = schema(
     timestamp=TEXT,
 )
 MESSAGE = schema(msg_offset=LONG, msg_partition=LONG, broker_ts=INSTANT, msg_value=BYTES)
+# The identity that a sender may give a tick. It travels beside the value, and a retried send repeats it.
+IDENTITY = schema(msg_id=TEXT)
+SENT_MESSAGE = schema(MESSAGE, IDENTITY)
 
 ARRIVAL = schema(ingest_seq=LONG, ingest_ts=INSTANT)
 BRONZE_TICK = schema(ARRIVAL, TICK)
@@ -79,6 +84,8 @@ ORIGIN = schema(msg_partition=LONG)
 CORRUPTION = schema(is_corrupt=FLAG, corrupt_text=TEXT, corrupt_bytes=BYTES)
 BRONZE = schema(BRONZE_TICK, ORIGIN, CORRUPTION)
 SILVER = schema(SILVER_TICK, ORIGIN)
+# Where bronze keeps the fields of a message that were not declared when it was landed.
+UNDECLARED = schema(undeclared=MapType(TEXT, VariantType()))
 
 DIM = schema(coin_id=TEXT, coin_name=TEXT, symbol=TEXT, source=TEXT, currency=TEXT, created_at=TEXT)
 FACT = schema(
@@ -95,4 +102,18 @@ FACT = schema(
 # The numbers of a quote, as silver and gold name them.
 MEASURES = ("price", "market_cap_usd", "volume_24h_usd", "circulating_supply")
 
+# The star schema on the API's own coin id. A version's first tick stood at `position` in response `response_id`.
+COIN_VERSION = schema(
+    version_id=TEXT,
+    api_id=TEXT,
+    version=IntegerType(),
+    coin_name=TEXT,
+    symbol=TEXT,
+    valid_from=INSTANT,
+    valid_to=INSTANT,
+    response_id=LONG,
+    position=IntegerType(),
+)
+VERSIONED_FACT = schema(quote_id=TEXT, version_id=TEXT, api_id=TEXT, timestamp=TEXT, **dict.fromkeys(MEASURES, NUMBER))
+
 NO_FIELDS = schema()

@@ -22,9 +22,7 @@ def stored_parquet(
     Only a missing or empty folder is an empty table; a file that cannot be read raises an error.
     """
     table = Location(spark, path)
-    present = table.data_names()
-    if folders is not None:
-        present = sorted(set(present).intersection(folders))
+    present = table.data_names() if folders is None else table.present(folders)
     if not present:
         return spark.createDataFrame([], columns).limit(0)
     reader = spark.read.schema(columns).options(**STRICT_FILES, **options)
@@ -34,8 +32,13 @@ def stored_parquet(
         return reader.option("basePath", path).parquet(*[(table / name).path for name in present])
 
 
-def arriving_files(spark: SparkSession, columns: StructType | None, max_files: int | None = None) -> DataStreamReader:
-    """A reader of each file below a folder once, in batches of at most ``max_files`` files.
+def arriving_files(
+    spark: SparkSession, columns: StructType | None, max_files: int | None = None, max_bytes: int | None = None
+) -> DataStreamReader:
+    """A reader of each file below a folder once, oldest first.
+
+    A batch has at most ``max_files`` files or, if that is not given, ``max_bytes`` bytes; a larger file is a
+    batch of its own.
 
     By default Spark silently skips files that are a week older than the newest, such as a backlog
     that is moved in late.
@@ -43,7 +46,17 @@ def arriving_files(spark: SparkSession, columns: StructType | None, max_files: i
     reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d", **STRICT_FILES)
     if columns is not None:
         reader = reader.schema(columns)
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    if max_files is not None:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
+
+
+def write_once(rows: DataFrame, folder: Location, name: str) -> None:
+    """Make ``rows`` appear in ``folder`` as the Parquet folder ``name``, all at once, unless that exists."""
+    if not (folder / name).exists():
+        pending = folder.pending()
+        rows.write.parquet(pending.path)
+        pending.move_to(folder / name)
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:

@@ -1,94 +1,149 @@
-"""Bronze: every landed tick, unvalidated, as JSON lines in a folder per symbol."""
+"""Bronze: every landed tick, unvalidated, as JSON lines in a folder per symbol.
 
-from pyspark.sql import DataFrame, SparkSession
+Other tools may add files that hold only the tick fields. Such a tick arrived when its file was written, and its
+message number is a hash of the file's path plus its position there. So equal polls stay apart, an earlier line
+is the earlier message, and every batch or stream that reads the file gives the same numbers.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ticklake.functions.names import named
+from ticklake.functions.reuse import evaluated_once
+from ticklake.functions.strict_json import LAST_MEMBER_WINS, json_other_members
 from ticklake.operators.balancing import balanced_write
 from ticklake.operators.windows import with_earlier
-from ticklake.schemas import BRONZE, NO_FIELDS, SILVER, TICK, schema
-from ticklake.session import batched_listing
+from ticklake.schemas import ARRIVAL, BRONZE, IDENTITY, NO_FIELDS, TICK, UNDECLARED, schema
+from ticklake.session import batched_listing, settings
 from ticklake.sources.access import STRICT_FILES, appending, arriving_files
+from ticklake.sources.arrivals import deliver_once, period_folders, write_folder
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
-# Spark's default format would cut arrival times to milliseconds.
-WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-READ_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC", "mode": "PERMISSIVE", **STRICT_FILES}
-FILE, SPLIT = "_bronze_file", "_bronze_split"
+# Spark's default format would cut arrival times to milliseconds. Streams read a file whole, so files are kept small.
+WRITE_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "maxRecordsPerFile": "50000",
+}
+FILE_OPTIONS = {"recursiveFileLookup": "true", **STRICT_FILES}
+JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
 
+# The files that this module writes. Their ticks have message numbers, so their lines need no counting.
+LANDED_FILE = rf"/{FOLDER_COLUMN}=[^/]*/part-[^/]*\z"
+# A line that is not blank, from its first character that is neither white space nor a byte-order mark.
+LINE = r"[^\s\ufeff][^\r\n]*"
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-def bronze_scan(spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS) -> DataFrame:
-    """All ticks below ``path``, whatever its folders are called. An unreadable line is a tick of nulls."""
-    with batched_listing(spark):
-        ticks = spark.read.schema(schema(BRONZE, extra_fields)).options(**READ_OPTIONS).json(path)
-    return numbered(_with_origin(ticks))
 
+def bronze_scan(
+    spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS, keep_undeclared: bool = False
+) -> DataFrame:
+    """All ticks below ``path``, whatever its folders are called. An unreadable line is a tick of nulls.
 
-def inferred_fields(spark: SparkSession, path: str) -> StructType:
-    """The fields below ``path`` that neither layer defines, typed by one more pass over all files."""
+    Every line is parsed once. ``keep_undeclared`` adds ``undeclared``, a map of all other fields of each tick.
+    """
+    columns = _stored_columns(extra_fields, keep_undeclared)
+    is_landed = F.col("_metadata.file_path").rlike(LANDED_FILE)
     with batched_listing(spark):
-        found = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="corrupt_text", dropFieldIfAllNull="true")
-        fields = found.json(path).schema
-    defined = {*BRONZE.names, *SILVER.names, FOLDER_COLUMN}
-    return StructType([field for field in fields if field.name.lower() not in defined])
+        stored = spark.read.schema(columns).options(**FILE_OPTIONS, **JSON_OPTIONS).json(path)
+        unreadable = F.xxhash64("_metadata.file_path", *TICK.names)
+        ticks = _arrived(stored.where(is_landed), unreadable, F.col("_metadata.file_modification_time"))
+        if not stored.where(~is_landed).isEmpty():
+            ticks = ticks.unionByName(_parsed(_numbered_lines(spark, path, ~is_landed), columns, keep_undeclared))
+    return _with_extra_fields(ticks, extra_fields, keep_undeclared)
 
 
 def bronze_source(
-    spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS, max_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    extra_fields: StructType = NO_FIELDS,
+    max_files: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """The ticks of each bronze file once, as a stream of at most ``max_files`` files per batch.
+    """The ticks of each bronze file once, as a stream whose batches have at most that many files or bytes.
 
-    A stream cannot count lines, so ticks without a message number get one from their file and values,
-    which equal polls in one file share. ``bronze_batches`` keeps those apart.
+    A stream can count the lines only of a file that it reads whole, so each file must fit a task's memory.
+    Clean larger dumps with the batch job.
     """
-    ticks = bronze_batches(spark, path, extra_fields, max_files)
-    return ticks.withColumn("ingest_seq", F.coalesce("ingest_seq", F.xxhash64(FILE, *TICK.names))).drop(FILE, SPLIT)
-
-
-def bronze_batches(
-    spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS, max_files: int | None = None
-) -> DataFrame:
-    """A stream of each bronze file once, whose batches are to be given to ``numbered``."""
-    reader = arriving_files(spark, schema(BRONZE, extra_fields), max_files)
-    return _with_origin(reader.options(**READ_OPTIONS).json(path))
-
+    files = arriving_files(spark, None, max_files, max_bytes).text(path, wholetext=True)
+    ticks = _parsed(_lines_of_whole(files), _stored_columns(extra_fields, False), False)
+    return _with_extra_fields(ticks, extra_fields, False)
 
-def numbered(ticks: DataFrame) -> DataFrame:
-    """Ticks as they were read, with a message number for those whose files hold only the tick fields.
 
-    It is a hash of the file's path plus the tick's position there. So equal polls stay apart, an earlier
-    line is the earlier message, and reading the file again gives the same numbers however it is split.
-    """
-    plain = ticks.where(F.col("ingest_seq").isNull())
-    if plain.isEmpty():
-        return ticks.drop(FILE, SPLIT)
-    lines = plain.withColumn("_line", F.monotonically_increasing_id())
-    counted = with_earlier(lines, [FILE], ["_line"], F.col(SPLIT), _position=(F.sum, F.lit(1)))
-    number = F.shiftright(F.xxhash64(FILE), 1) + F.coalesce("_position", F.lit(0))
-    given = ticks.where(F.col("ingest_seq").isNotNull())
-    return given.unionByName(counted.withColumn("ingest_seq", number).drop("_line", "_position")).drop(FILE, SPLIT)
+def bronze_sink(ticks: DataFrame, path: str) -> None:
+    """Append a batch of ticks, which must have the arrival columns."""
+    if missing := set(ARRIVAL.names).difference(ticks.columns):
+        raise ValueError(f"Landed ticks need the columns {sorted(missing)}")
+    spark = ticks.sparkSession
+    require_no_sink_log(spark, path)
+    with settings(spark, LAST_MEMBER_WINS), balanced_write(ticks):
+        writer = appending(by_symbol_folder(ticks)).options(**WRITE_OPTIONS)
+        writer.partitionBy(FOLDER_COLUMN).json(write_folder(spark, path))
 
 
-def bronze_sink(ticks: DataFrame, path: str) -> None:
-    """Append a batch of ticks."""
-    require_no_sink_log(ticks.sparkSession, path)
-    with balanced_write(ticks):
-        appending(by_symbol_folder(ticks)).options(**WRITE_OPTIONS).partitionBy(FOLDER_COLUMN).json(path)
+def bronze_delivery(ticks: DataFrame, path: str, name: str, may_be_repeat: bool) -> str:
+    """Add a batch of ticks all at once, and only once under this name. Returns the folder that holds them."""
+    return deliver_once(ticks.sparkSession, path, name, lambda folder: bronze_sink(ticks, folder), may_be_repeat)
 
 
 def bronze_stream_sink(ticks: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends a stream of ticks exactly once, through Spark's file sink."""
+    if period_folders(ticks.sparkSession, path):
+        raise ValueError(f"{path} is filed by arrival; the log of a streaming file sink would hide those files")
     writer = by_symbol_folder(ticks).writeStream.format("json").options(**WRITE_OPTIONS)
     return writer.partitionBy(FOLDER_COLUMN).option("path", path)
 
 
-def _with_origin(ticks: DataFrame) -> DataFrame:
-    """Add where each tick was read. Files that hold only the tick fields give their own time of arrival."""
-    return ticks.withColumns(
-        {
-            "ingest_ts": F.coalesce("ingest_ts", "_metadata.file_modification_time"),
-            FILE: F.col("_metadata.file_path"),
-            SPLIT: F.col("_metadata.file_block_start"),
-        }
-    )
+def _stored_columns(extra_fields: StructType, keep_undeclared: bool) -> StructType:
+    return schema(BRONZE, extra_fields, UNDECLARED if keep_undeclared or extra_fields.names else NO_FIELDS)
+
+
+def _numbered_lines(spark: SparkSession, path: str, is_wanted: Column) -> DataFrame:
+    """The lines of the wanted files with their positions. Only files too large to read whole take a shuffle."""
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    whole, split = (spark.read.options(**FILE_OPTIONS).text(path, wholetext=option) for option in (True, False))
+    small = _lines_of_whole(whole.where(is_wanted & ~is_large))
+    large = split.where(is_wanted & is_large & F.col("value").rlike(LINE))
+    if large.isEmpty():
+        return small
+    start = F.col("_metadata.file_block_start").alias("start")
+    lines = large.select(*_origin(), F.col("value").alias("line"), start, F.monotonically_increasing_id().alias("turn"))
+    counted = with_earlier(lines, ["file"], ["turn"], F.col("start"), position=(F.sum, F.lit(1)))
+    return small.unionByName(counted.drop("start", "turn").fillna({"position": 0}))
+
+
+def _lines_of_whole(files: DataFrame) -> DataFrame:
+    lines = F.regexp_extract_all("value", F.lit(LINE), 0)
+    return files.select(*_origin(), F.posexplode(lines).alias("position", "line"))
+
+
+def _origin() -> list[Column]:
+    return [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written")]
+
+
+def _parsed(lines: DataFrame, columns: StructType, keep_undeclared: bool) -> DataFrame:
+    """Numbered lines as ticks. Undeclared fields stand beside the others here, unless landing set them apart."""
+    tick = F.from_json("line", columns, JSON_OPTIONS)
+    ticks = lines.select(F.struct(*lines.columns).alias("_line"), evaluated_once(tick).alias("tick"))
+    ticks = ticks.select("_line", "tick.*")
+    if keep_undeclared:
+        is_set_apart = F.col("ingest_seq").isNotNull() & F.col("undeclared").isNotNull()
+        declared = [name for name in schema(columns, IDENTITY).names if name != "undeclared"]
+        beside = json_other_members(F.col("_line.line"), declared)
+        ticks = ticks.withColumn("undeclared", F.when(is_set_apart, F.col("undeclared")).otherwise(beside))
+    number = F.shiftright("_line.file", 1) + F.col("_line.position")
+    return _arrived(ticks, number, F.col("_line.written")).drop("_line")
+
+
+def _arrived(ticks: DataFrame, number: Column, time: Column) -> DataFrame:
+    return ticks.withColumns({name: F.coalesce(name, value) for name, value in zip(ARRIVAL.names, (number, time))})
+
+
+def _with_extra_fields(ticks: DataFrame, extra_fields: StructType, keep_undeclared: bool) -> DataFrame:
+    """Fill in the fields that are declared now but were not when the tick was landed."""
+    if extra_fields.names:
+        late = F.from_json(F.to_json("undeclared"), extra_fields, JSON_OPTIONS)
+        ticks = ticks.withColumns({name: F.coalesce(named(name), late[name]) for name in extra_fields.names})
+    return ticks if keep_undeclared else ticks.drop("undeclared")

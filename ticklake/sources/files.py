@@ -1,5 +1,7 @@
 """The few folder operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,6 +22,16 @@ class Location:
         system, path = self.resolve()
         return system.exists(path)
 
+    def matches(self) -> bool:
+        """Whether anything exists at this path, which may be a glob pattern."""
+        system, path = self.resolve()
+        return bool(system.globStatus(path))
+
+    def file_count(self) -> int:
+        """The number of files at any depth below this folder, hidden and empty ones included."""
+        system, path = self.resolve()
+        return system.getContentSummary(path).getFileCount() if system.exists(path) else 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         system, path = self.resolve()
@@ -34,6 +46,19 @@ class Location:
         """The names that Spark would read, without markers, checksums and work folders."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def numbers(self) -> list[int]:
+        """The sorted numbers of a folder that holds only names like ``batch=7``."""
+        return sorted(int(name.partition("=")[2]) for name in self.data_names())
+
+    def present(self, names: Collection[str]) -> list[str]:
+        """Those of ``names`` that are in this folder, sorted. Of a name with slashes, the first part decides."""
+        here = set(self.names())
+        return sorted(name for name in set(names) if name.partition("/")[0] in here)
+
+    def pending(self) -> "Location":
+        """An unused place below this folder that readers ignore, for what is to be moved in when it is complete."""
+        return self / "_pending" / uuid.uuid4().hex
+
     def make_folder(self) -> None:
         system, path = self.resolve()
         if not system.mkdirs(path):
@@ -53,3 +78,20 @@ class Location:
 
     def _jvm_class(self, name: str) -> Any:
         return getattr(self.spark._jvm, name)
+
+
+@dataclass(frozen=True)
+class Bookmark:
+    """A short text that survives a stop. It is the name of the only entry of a folder, so it changes all at once."""
+
+    folder: Location
+
+    def get(self) -> str:
+        """The text; empty if it was never set."""
+        return next(iter(self.folder.data_names()), "")
+
+    def set(self, text: str) -> None:
+        if not (last := self.get()):
+            (self.folder / text).make_folder()
+        elif last != text:
+            (self.folder / last).move_to(self.folder / text)

@@ -66,10 +66,14 @@ class Gold:
         columns = schema(FACT, **{DAY_COLUMN: TEXT})
         return gold_scan_or_empty(self.spark, self.fact_path, columns, _day_folders(days)).drop(DAY_COLUMN)
 
+    def is_filed_by_day(self) -> bool:
+        """Whether all facts lie in day folders. Those of a table that another tool wrote may not."""
+        return all(name.startswith(f"{DAY_COLUMN}=") for name in Location(self.spark, self.fact_path).data_names())
+
     def open_for_writing(self) -> None:
         """Complete an interrupted rewrite, and make sure that the facts are filed by day."""
         finish_rewrite(self.spark, self.fact_path)
-        if any(not name.startswith(f"{DAY_COLUMN}=") for name in Location(self.spark, self.fact_path).data_names()):
+        if not self.is_filed_by_day():
             raise ValueError(f"{self.fact_path} has files outside day folders; run partition-facts on it once")
 
     def append_coins(self, coins: DataFrame) -> int:

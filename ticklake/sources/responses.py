@@ -10,14 +10,24 @@ from ticklake.sources.files import Location
 FORMATS = ("parquet", "text")
 
 
-def response_scan(spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False) -> DataFrame:
+def response_scan(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    streaming: bool = False,
+    max_files: int | None = None,
+    max_bytes: int | None = None,
+) -> DataFrame:
     """Responses from Parquet records, or from ``text`` files that each hold one raw body.
 
     A raw body takes its ``fetched_at`` from the file's modification time and its id from the path.
+    A stream drains a backlog in batches of at most ``max_files`` files or ``max_bytes`` bytes.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Responses are stored as one of {FORMATS}, not {file_format!r}")
-    reader = arriving_files(spark, None) if streaming else spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if streaming:
+        reader = arriving_files(spark, None, max_files, max_bytes)
     if file_format == "parquet":
         return reader.schema(RESPONSE).parquet(path)
     return reader.text(path, wholetext=True).select(

@@ -14,32 +14,45 @@ at a time.
 """
 
 from collections.abc import Callable, Collection
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from ticklake.sources.files import Location
 
 JOURNAL, ARCHIVE = "_rewrites", "_earlier"
+# What Spark's writers leave beside the files.
+WRITER_LEFTOVERS = (".", "_SUCCESS", "_temporary")
 
 
 class RewriteInProgress(RuntimeError):
     """The table is between its old and its new state."""
 
 
-def rewrite(spark: SparkSession, path: str, write: Callable[[str], None], names: Collection[str] | None = None) -> None:
-    """Replace the folders ``names`` of a table, or all of it, by what ``write`` puts at the path it is given."""
+def rewrite(
+    spark: SparkSession,
+    path: str,
+    write: Callable[[str], None],
+    names: Collection[str] | None = None,
+    extend: bool = False,
+) -> None:
+    """Replace the folders ``names`` of a table, or all of it, by what ``write`` puts at the path it is given.
+
+    With ``extend``, it may also add to the folders that stay. Folders that start with an underscore move in
+    too, so records about the rows are committed together with them.
+    """
     finish_rewrite(spark, path)
     table = Location(spark, path)
-    retired = table.data_names() if names is None else sorted(set(table.data_names()).intersection(names))
+    retired = table.data_names() if names is None else table.present(names)
     entry = _new_entry(table)
     write((entry / "new").path)
 
     kept = set(table.data_names()) - set(retired)
-    if clashes := kept.intersection((entry / "new").data_names()):
+    if not extend and (clashes := kept.intersection((entry / "new").data_names())):
         raise ValueError(f"The rewrite of {path} has rows for folders that it does not replace: {sorted(clashes)}")
     (entry / "plan").make_folder()
     for name in retired:
-        (entry / "plan" / name).make_folder()
+        (entry / "plan" / quote(name, safe="=")).make_folder()
     (entry / "plan").move_to(entry / "old")
     finish_rewrite(spark, path)
 
@@ -53,9 +66,8 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
     for name in (entry / "old").names():
         undo_copy = entry / "old" / name / name
         if not undo_copy.exists():
-            (table / name).move_to(undo_copy)
-    for name in (entry / "new").data_names():
-        (entry / "new" / name).move_to(table / name)
+            (table / unquote(name)).move_to(undo_copy)
+    _move_in(entry / "new", table)
     (entry / "done").make_folder()
 
 
@@ -65,6 +77,17 @@ def require_settled(spark: SparkSession, path: str) -> None:
         raise RewriteInProgress(f"{path} is being rewritten; wait for that job, or run it again if it stopped")
 
 
+def _move_in(source: Location, target: Location) -> None:
+    existing = set(target.names())
+    for name in source.names():
+        if name.startswith(WRITER_LEFTOVERS):
+            continue
+        if name in existing:
+            _move_in(source / name, target / name)
+        else:
+            (source / name).move_to(target / name)
+
+
 def _new_entry(table: Location) -> Location:
     earlier = _numbers(table)
     entry = _entry(table, max(earlier, default=0) + 1)

@@ -1,9 +1,9 @@
 """Silver: cleaned ticks, not deduplicated, as plain Parquet in a folder per symbol."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +12,9 @@ from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
 from ticklake.session import batched_listing
 from ticklake.sources.access import appending, arriving_files, stored_parquet
+from ticklake.sources.arrivals import PERIOD_PREFIX, period_folders, write_folder
 from ticklake.sources.files import Location
-from ticklake.sources.rewrites import finish_rewrite, require_settled
+from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
 
 
@@ -27,13 +28,16 @@ def symbol_slice(spark: SparkSession, path: str, symbol: str) -> DataFrame:
     wanted = F.upper(F.lit(symbol))
     # A clean symbol names its folder outright, which also saves listing the others.
     folders = [f"{FOLDER_COLUMN}={symbol.lower()}"] if re.fullmatch("[A-Za-z0-9]{1,64}", symbol) else None
+    if period_folders(spark, path):
+        silver = _read(spark, path, SILVER, _in_all_periods(spark, path, folders), recursiveFileLookup="true")
+        return silver.where(F.col("symbol") == wanted)
     silver = _read(spark, path, schema(SILVER, **{FOLDER_COLUMN: TEXT}), folders)
     # Spark reads the folder of the empty symbol back as null.
     in_folder = F.col(FOLDER_COLUMN) == folder_name(wanted) if symbol else F.col(FOLDER_COLUMN).isNull()
     return silver.where(in_folder & (F.col("symbol") == wanted)).drop(FOLDER_COLUMN)
 
 
-def rows_of_run(spark: SparkSession, path: str, stamp: str, columns: StructType) -> DataFrame:
+def rows_of_run(spark: SparkSession, path: str, stamp: Column | str, columns: StructType) -> DataFrame:
     """What the cleaning run with this ``processed_at`` has stored. Of other files, only the footers are read."""
     return _read(spark, path, columns, recursiveFileLookup="true").where(F.col("processed_at") == stamp)
 
@@ -41,14 +45,18 @@ def rows_of_run(spark: SparkSession, path: str, stamp: str, columns: StructType)
 def stored_extra_fields(spark: SparkSession, path: str, folders: Collection[str] | None = None) -> StructType:
     """The columns beyond the usual ones in any file of silver, or of ``folders``. This opens every footer."""
     paths = [path] if folders is None else [(Location(spark, path) / name).path for name in folders]
+    if _read(spark, path, SILVER, folders, recursiveFileLookup="true").isEmpty():
+        return NO_FIELDS
     with batched_listing(spark):
         merged = spark.read.options(mergeSchema="true", recursiveFileLookup="true").parquet(*paths).schema
     return StructType([field for field in merged if field.name not in SILVER.names])
 
 
-def silver_source(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The rows of each silver file once, as a stream of at most ``max_files`` files per batch."""
-    return arriving_files(spark, SILVER, max_files).parquet(path)
+def silver_source(
+    spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """The rows of each silver file once, as a stream whose batches have at most that many files or bytes."""
+    return arriving_files(spark, SILVER, max_files, max_bytes).parquet(path)
 
 
 def silver_sink(silver: DataFrame, path: str) -> None:
@@ -56,11 +64,43 @@ def silver_sink(silver: DataFrame, path: str) -> None:
     require_no_sink_log(silver.sparkSession, path)
     finish_rewrite(silver.sparkSession, path)
     with balanced_write(silver):
-        appending(by_symbol_folder(silver)).partitionBy(FOLDER_COLUMN).parquet(path)
+        appending(by_symbol_folder(silver)).partitionBy(FOLDER_COLUMN).parquet(write_folder(silver.sparkSession, path))
+
+
+def is_filed_by_symbol(spark: SparkSession, path: str) -> bool:
+    """Whether all of silver lies in symbol folders. A table that another tool wrote to may have other files."""
+    return all(name.startswith((f"{FOLDER_COLUMN}=", PERIOD_PREFIX)) for name in Location(spark, path).data_names())
+
+
+def rewrite_symbols(
+    spark: SparkSession, path: str, folders: Collection[str] | None, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the rows in these symbol folders, or in all of silver, by ``change(rows)``, with all their columns.
+
+    In a table that is filed by arrival, a symbol's folders of all periods are merged into one outside them.
+    """
+    places, periods = _in_all_periods(spark, path, folders), period_folders(spark, path)
+    columns = schema(SILVER, stored_extra_fields(spark, path, places))
+    rows = change(_read(spark, path, columns, places, recursiveFileLookup="true"))
+
+    def write(target: str) -> None:
+        silver_sink(rows, target)
+        if periods and places is None:
+            (Location(spark, target) / periods[-1]).make_folder()
+
+    rewrite(spark, path, write, places)
+
+
+def _in_all_periods(spark: SparkSession, path: str, folders: Collection[str] | None) -> list[str] | None:
+    if folders is None:
+        return None
+    table, periods = Location(spark, path), period_folders(spark, path)
+    nested = [f"{period}/{name}" for period in periods for name in (table / period).present(folders)]
+    return [*table.present(folders), *nested]
 
 
 def _read(
-    spark: SparkSession, path: str, columns: StructType, folders: list[str] | None = None, **options: str
+    spark: SparkSession, path: str, columns: StructType, folders: Collection[str] | None = None, **options: str
 ) -> DataFrame:
     require_settled(spark, path)
     return stored_parquet(spark, path, columns, folders, **options)

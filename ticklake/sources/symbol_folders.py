@@ -1,6 +1,7 @@
 """The layout that bronze and silver share: one ``symbol_key=`` folder per lower-cased symbol."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticklake.functions.keys import folder_name
 from ticklake.sources.files import Location
@@ -18,6 +19,12 @@ def by_symbol_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn(FOLDER_COLUMN, folder_name("symbol")).hint("rebalance", FOLDER_COLUMN)
 
 
+def parent_folder() -> Column:
+    """The name of the folder that a row was read from."""
+    encoded = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def require_no_sink_log(spark: SparkSession, path: str) -> None:
     """Refuse to add files to a folder that a streaming file sink owns; its readers would not see them."""
     if (Location(spark, path) / "_spark_metadata").exists():

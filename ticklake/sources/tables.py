@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     readers = {
         RESPONSES: lambda: response_scan(spark, lake.responses, stored_format(spark, lake.responses)),
         WATCHED: lambda: watchlist_scan(spark, lake.watchlist),
-        MESSAGES: lambda: FolderTopic(lake.topic).log(spark),
+        MESSAGES: lambda: FolderTopic(lake.topic).log(spark).select(*MESSAGE.names),
         BRONZE_TICKS: lambda: bronze_scan(spark, lake.bronze).select(*BRONZE_TICK.names, "msg_partition"),
         SILVER_TICKS: lambda: silver_scan(spark, lake.silver),
         COINS: lambda: Gold(spark, lake.gold).coins(),

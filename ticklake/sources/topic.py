@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticklake.schemas import MESSAGE
+from ticklake.functions.strict_json import utf8_text
+from ticklake.schemas import SENT_MESSAGE
 from ticklake.session import parallelism
 from ticklake.sources.access import arriving_files
 
 # The topic that producers and consumers of ticks agree on.
 TOPIC_NAME = "crypto_prices"
+# The record header that carries a message's ``msg_id``.
+ID_HEADER = "tick-id"
+# A backlog is taken in batches of this size, so that a failure costs one batch and not all of it.
+BATCH_MESSAGES, BATCH_BYTES = 50_000_000, 2 * 1024**3
 
 
 @dataclass(frozen=True)
@@ -20,19 +25,27 @@ class KafkaTopic:
 
     ``start`` applies to a stream's first run only. Later runs go on from their checkpoint, so they
     also get what was sent in between. Spark writes to Kafka at least once: a batch that is retried
-    can repeat messages, which gold then drops by their fact id.
+    can repeat messages, which ``bronze_stream_once`` drops by the id in their header. A batch reads at
+    most ``max_messages`` messages.
     """
 
     servers: str
     name: str = TOPIC_NAME
     start: str = "latest"
+    max_messages: int = BATCH_MESSAGES
 
     def from_start(self) -> "KafkaTopic":
         """The same topic, with a first run reading all that the broker still holds."""
         return replace(self, start="earliest")
 
     def source_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": self.start}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": self.start,
+            "maxOffsetsPerTrigger": str(self.max_messages),
+            "includeHeaders": "true",
+        }
 
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
@@ -49,9 +62,14 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet message records. Spark's file sink publishes each message exactly once."""
+    """A topic kept as Parquet message records. Spark's file sink publishes each message exactly once.
+
+    A batch reads at most ``max_files`` files or, if that is not given, ``max_bytes`` bytes.
+    """
 
     path: str
+    max_files: int | None = None
+    max_bytes: int | None = BATCH_BYTES
 
     def from_start(self) -> "FolderTopic":
         """A folder is always read from its first message."""
@@ -59,30 +77,38 @@ class FolderTopic:
 
     def source(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream, from the first one on."""
-        return arriving_files(spark, MESSAGE).parquet(self.path)
+        return arriving_files(spark, SENT_MESSAGE, self.max_files, self.max_bytes).parquet(self.path)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of messages."""
-        return messages.select(*MESSAGE.names).writeStream.format("parquet").option("path", self.path)
+        return messages.to(SENT_MESSAGE).writeStream.format("parquet").option("path", self.path)
 
     def log(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return spark.read.schema(SENT_MESSAGE).parquet(self.path)
 
 
 Topic = KafkaTopic | FolderTopic
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The columns of Spark's Kafka source as messages."""
-    return records.select(
-        F.col("offset").alias("msg_offset"),
-        F.col("partition").cast("long").alias("msg_partition"),
-        F.col("timestamp").alias("broker_ts"),
-        F.col("value").alias("msg_value"),
-    )
+    """The columns of Spark's Kafka source as messages, with their ``msg_id`` if the headers were read."""
+    columns = {
+        "msg_offset": F.col("offset"),
+        "msg_partition": F.col("partition").cast("long"),
+        "broker_ts": F.col("timestamp"),
+        "msg_value": F.col("value"),
+    }
+    if "headers" in records.columns:
+        ids = F.filter("headers", lambda header: header["key"] == ID_HEADER)
+        columns["msg_id"] = F.nullif(utf8_text(F.try_element_at(ids, F.lit(-1))["value"]), F.lit(""))
+    return records.select(*columns.values()).toDF(*columns)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages for Spark's Kafka sink. They have no key, so a busy coin spreads over all partitions."""
-    return messages.select(F.col("msg_value").alias("value"))
+    columns = {"value": F.col("msg_value")}
+    if "msg_id" in messages.columns:
+        header = F.struct(F.lit(ID_HEADER).alias("key"), F.col("msg_id").cast("binary").alias("value"))
+        columns["headers"] = F.when(F.col("msg_id").isNotNull(), F.array(header))
+    return messages.select(*columns.values()).toDF(*columns)

@@ -1,17 +1,35 @@
 """Responses to topic, and topic to bronze."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ticklake.functions.strict_json import LAST_MEMBER_WINS
 from ticklake.operators.balancing import balanced_write
-from ticklake.operators.ingest import decode_ticks, tick_messages
-from ticklake.schemas import NO_FIELDS
-from ticklake.sources.bronze import bronze_stream_sink
+from ticklake.operators.ingest import landed_ticks, tick_messages
+from ticklake.operators.messages import ID_PERIOD, first_sends, identities
+from ticklake.schemas import IDENTITY, LONG, NO_FIELDS, schema
+from ticklake.session import settings
+from ticklake.sources.batch_tables import PeriodLog
+from ticklake.sources.bronze import bronze_delivery, bronze_stream_sink
+from ticklake.sources.scratch import cached
 from ticklake.sources.topic import Topic
-from ticklake.streaming.runner import POLL_INTERVAL, start
+from ticklake.streaming.runner import BEGUN_FORMAT, POLL_INTERVAL, begin_batch, start
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class LandingReport:
+    """The messages of a batch: how many came, how many were landed, and how many were dropped as resent."""
+
+    received: int
+    landed: int
+    dropped: int
 
 
 def snapshot_stream(
@@ -37,7 +55,41 @@ def bronze_stream(
     every: str | None = POLL_INTERVAL,
     extra_fields: StructType = NO_FIELDS,
 ) -> StreamingQuery:
-    """Land every message of the topic in bronze exactly once, corrupt ones included."""
-    ticks = decode_ticks(topic.source(spark), extra_fields)
-    with balanced_write(ticks):
+    """Land every message of the topic in bronze exactly once, with all its fields, corrupt ones included."""
+    ticks = landed_ticks(topic.source(spark), extra_fields)
+    with settings(spark, LAST_MEMBER_WINS), balanced_write(ticks):
         return start(bronze_stream_sink(ticks, bronze_path), checkpoint, every)
+
+
+def bronze_stream_once(
+    spark: SparkSession,
+    topic: Topic,
+    bronze_path: str,
+    checkpoint: str,
+    every: str | None = POLL_INTERVAL,
+    extra_fields: StructType = NO_FIELDS,
+    on_batch: Callable[[LandingReport], None] | None = None,
+) -> StreamingQuery:
+    """Land every tick once, however often and however much later it was sent again.
+
+    Ticks are told apart by their ``msg_id``, so real repeat polls all stay, and messages without one are landed
+    as they come. The landed ids are kept in the checkpoint, on storage and not in memory, so there is no
+    lateness limit. Each batch is one delivery, which makes bronze a table that is filed by arrival.
+    """
+    landed_ids = PeriodLog(f"{checkpoint}/landed", schema(IDENTITY, period=LONG), ID_PERIOD)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        begun, is_repeat = begin_batch(batch.sparkSession, checkpoint, batch_id)
+        with cached(batch) as messages:
+            received = messages.count()
+            with cached(first_sends(messages, landed_ids.earlier(identities(messages), batch_id), received)) as new:
+                if landed := new.count():
+                    name = f"{begun:{BEGUN_FORMAT}}-{batch_id}"
+                    bronze_delivery(landed_ticks(new, extra_fields), bronze_path, name, is_repeat)
+                    landed_ids.append(identities(new), batch_id)
+        report = LandingReport(received, landed, received - landed)
+        log.info("%s", report)
+        if on_batch:
+            on_batch(report)
+
+    return start(topic.source(spark).writeStream.foreachBatch(land), checkpoint, every)

@@ -1,4 +1,4 @@
-"""Bronze to silver and silver to gold, each as its input files arrive."""
+"""Bronze to silver, silver to gold and responses to the versioned star, each as its input files arrive."""
 
 from collections.abc import Callable
 
@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from ticklake.jobs.cleaning import CleaningReport, append_cleaned
 from ticklake.jobs.gold_load import LoadReport, load_gold
+from ticklake.jobs.versioned_load import VersionReport, load_versioned
 from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.schemas import NO_FIELDS
-from ticklake.sources.bronze import bronze_batches, numbered
+from ticklake.sources.bronze import bronze_source
 from ticklake.sources.gold import Gold
 from ticklake.sources.scratch import cached
 from ticklake.sources.silver import silver_source
+from ticklake.sources.versioned_star import VersionedStar
 from ticklake.streaming.runner import POLL_INTERVAL, awaited_folder, begin_batch, start
 
 
@@ -28,6 +30,7 @@ def silver_stream(
     source: str = SOURCE,
     extra_fields: StructType = NO_FIELDS,
     max_files: int | None = None,
+    max_bytes: int | None = None,
     on_batch: Callable[[CleaningReport], None] | None = None,
 ) -> StreamingQuery:
     """Clean each bronze file into silver exactly once, and report the counts of each batch.
@@ -36,13 +39,13 @@ def silver_stream(
     plain appends. Rows are stamped with the time at which their batch first began, which the checkpoint
     records. A batch that begins again finds its earlier rows by that stamp.
     """
-    ticks = bronze_batches(spark, awaited_folder(spark, bronze_path), extra_fields, max_files)
+    ticks = bronze_source(spark, awaited_folder(spark, bronze_path), extra_fields, max_files, max_bytes)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         run_ts, is_repeat = begin_batch(batch.sparkSession, checkpoint, batch_id)
         with cached(batch) as arrived:
             report = append_cleaned(
-                numbered(arrived), silver_path, run_ts, currency=currency, source=source, may_be_repeat=is_repeat
+                arrived, silver_path, run_ts, currency=currency, source=source, may_be_repeat=is_repeat
             )
         if on_batch:
             on_batch(report)
@@ -58,6 +61,7 @@ def gold_stream(
     every: str | None = POLL_INTERVAL,
     *,
     max_files: int | None = None,
+    max_bytes: int | None = None,
     on_batch: Callable[[LoadReport], None] | None = None,
 ) -> StreamingQuery:
     """Load each new silver file into gold, one batch at a time.
@@ -72,7 +76,25 @@ def gold_stream(
         if on_batch:
             on_batch(report)
 
-    silver = silver_source(spark, awaited_folder(spark, silver_path), max_files)
+    silver = silver_source(spark, awaited_folder(spark, silver_path), max_files, max_bytes)
     # Spark refuses a second active query of the same name, which keeps it to one load per gold.
     writer = silver.writeStream.queryName(f"load {gold_path.rstrip('/')}").foreachBatch(load)
     return start(writer, checkpoint, every)
+
+
+def versioned_stream(
+    responses: DataFrame,
+    star_path: str,
+    checkpoint: str,
+    every: str | None = POLL_INTERVAL,
+    on_batch: Callable[[VersionReport], None] | None = None,
+) -> StreamingQuery:
+    """Load a stream of responses into the versioned star, whose tables are the only state."""
+
+    def load(batch: DataFrame, _: int) -> None:
+        report = load_versioned(batch, VersionedStar(batch.sparkSession, star_path))
+        if on_batch:
+            on_batch(report)
+
+    writer = responses.writeStream.queryName(f"load {star_path.rstrip('/')}").foreachBatch(load)
+    return start(writer, checkpoint, every)

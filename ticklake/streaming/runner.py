@@ -37,6 +37,6 @@ def begin_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> tuple[da
 def awaited_folder(spark: SparkSession, path: str) -> str:
     """``path``, created if need be: a stream may start before the stage that feeds it has written."""
     folder = Location(spark, path)
-    if not folder.exists():
+    if not folder.exists() and not folder.matches():
         folder.make_folder()
     return path
