@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_rows, assert_same
+from tests.restarts import Stop
 from tests.rows import cleaned, fact, files_below, frame
 from ticklake.jobs.maintenance import (
     RewriteReport,
@@ -26,10 +27,6 @@ from ticklake.sources.warehouse import Warehouse
 DAYS = [f"2026-04-{day}T10:00:00Z" for day in (23, 24, 25, 26)]
 
 
-class Stop(Exception):
-    pass
-
-
 def stop_at_move(patch: pytest.MonkeyPatch, number: int) -> None:
     """Make the job stop instead of its ``number``-th rename, counted from 0."""
     moves, move = count(), Location.move_to
@@ -142,14 +139,14 @@ def test_after_a_backfill_the_warehouse_copies_only_that_day_even_if_it_stops(sp
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), scratch_database())
     warehouse_load(gold, warehouse)
     folder = Path(warehouse.table_path("fact_market_metrics"))
-    before = {file: file.stat().st_mtime_ns for file in folder.glob("gold_file=*/*.parquet")}
+    before = {file: file.stat().st_mtime_ns for file in folder.glob("gold_folder=*/*/*.parquet")}
     backfill_days(frame(spark, [cleaned(0, "NEW", 2.0, DAYS[1])], SILVER_TICK), gold, *[date(2026, 4, 24)] * 2)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_at_move(patch, stop)
         warehouse_load(gold, warehouse)
 
     warehouse_load(gold, warehouse)
-    after = {file: file.stat().st_mtime_ns for file in folder.glob("gold_file=*/*.parquet")}
+    after = {file: file.stat().st_mtime_ns for file in folder.glob("gold_folder=*/*/*.parquet")}
     assert (len(before), len(after), len(before.items() & after.items())) == (5, 5, 4)
     assert_same(warehouse.table("fact_market_metrics"), gold.facts())
     assert_same(warehouse.table("dim_coin"), gold.coins())

@@ -1,77 +1,151 @@
-"""Gold to the warehouse: two SQL tables that mirror the gold files, each file copied once.
+"""Gold to the warehouse: two SQL tables that follow gold through appends and rewrites, and a log of the changes.
 
-A table has a folder for each gold file, named by a hash of its path. Gold never changes a file, it only
-adds and retires them, so the two listings tell what is left to do and there is no other state to lose.
+Each table has a manifest of the gold files that it holds. Comparing it with gold's listing tells, for each day
+folder, whether nothing happened, files were added, or files were retired. Added files are copied. A day with a
+retired file is exchanged as a whole, and comparing its old rows with its new ones gives the changes. The rows,
+the manifest and the log move into place in one rewrite, so a load that stopped is completed by the next one,
+and logs nothing twice. Only a row per day reaches the driver.
 """
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
+from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticklake.schemas import DIM, FACT
-from ticklake.session import batched_listing
+from ticklake.operators.balancing import lookup
+from ticklake.operators.changes import row_changes
+from ticklake.schemas import DIM, FACT, LONG, TEXT, schema
 from ticklake.sources.access import stored_parquet
 from ticklake.sources.files import Location
-from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
+from ticklake.sources.gold import DAY_COLUMN, DIM_TABLE, FACT_TABLE, Gold
+from ticklake.sources.inventory import INVENTORY, compare_inventories, inventory
 from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
+from ticklake.sources.scratch import cached
 from ticklake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FILE_COLUMN = "gold_file"
+# The tables in the order of loading. The first column of each is its key.
+TABLES = {DIM_TABLE: DIM, FACT_TABLE: FACT}
+# A table has a folder for each day folder of gold, and one for all gold files that lie in none.
+PART_COLUMN, OTHER_FILES = "gold_folder", "other"
+MANIFEST, CHANGES = "_manifest", "_changes/log"
 
 
-def warehouse_load(gold: Gold, warehouse: Warehouse) -> None:
-    """Copy the gold files that are new since the last call, and retire the copies of those that are gone.
+@dataclass(frozen=True)
+class SyncReport:
+    """What a load did to one table. ``changes`` counts the logged rows by kind."""
 
-    After a backfill, a merge or a compaction, only the days that it replaced are copied again. A load
-    that stopped is completed by the next one.
-    """
-    spark, tables = gold.spark, {DIM_TABLE: (gold.dim_path, DIM), FACT_TABLE: (gold.fact_path, FACT)}
-
-    def mirror(table: str) -> tuple[int, int]:
-        path, columns = tables[table]
-        return _mirror(Location(spark, path), Location(spark, warehouse.table_path(table)), columns)
-
-    with batched_listing(spark), ThreadPoolExecutor(len(tables)) as pool:
-        changes = list(pool.map(inheritable_thread_target(spark)(mirror), tables))
-    for (table, (_, columns)), (added, retired) in zip(tables.items(), changes):
-        warehouse.register(table, columns)
-        log.info("Loaded %d files into %s and retired %d", added, table, retired)
-
-
-def _mirror(source: Location, target: Location, columns: StructType) -> tuple[int, int]:
-    spark = source.spark
-    require_settled(spark, source.path)
-    finish_rewrite(spark, target.path)
-    wanted = _file_keys(source)
-    present = {name.removeprefix(f"{FILE_COLUMN}=") for name in target.data_names()}
-    added, retired = sorted(wanted - present), [f"{FILE_COLUMN}={key}" for key in present - wanted]
+    load_number: int
+    added_files: int = 0
+    retired_files: int = 0
+    changes: Counter[str] = field(default_factory=Counter)
 
-    def copy(path: str) -> None:
-        if added:
-            rows = _keyed(stored_parquet(spark, source.path, columns, recursiveFileLookup="true"))
-            # As text, because ``isin`` would send the keys to the JVM one call at a time. The filter skips whole files.
-            rows.where(f"{FILE_COLUMN} IN ({', '.join(map(repr, added))})").write.partitionBy(FILE_COLUMN).parquet(path)
-        for without_rows in {f"{FILE_COLUMN}={key}" for key in added}.difference(Location(spark, path).names()):
-            (Location(spark, path) / without_rows).make_folder()
 
-    if added or retired:
-        rewrite(spark, target.path, copy, retired)
-    return len(added), len(retired)
+def warehouse_load(gold: Gold, warehouse: Warehouse, log_changes: bool = False) -> dict[str, SyncReport]:
+    """Make both SQL tables equal gold, the dimension first, by copying only what changed since the last call.
 
-
-def _file_keys(table: Location) -> set[str]:
-    """The key of each file of a table. No file is opened."""
-    if not table.data_names():
-        return set()
-    files = table.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.path)
-    return {key for key, in _keyed(files).select(FILE_COLUMN).collect()}
-
-
-def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(FILE_COLUMN, F.md5("_metadata.file_path"))
+    With ``log_changes``, every inserted, updated and deleted row is also written to ``<table>_changes``. A log
+    with holes would be of no use, so once a warehouse has one, all later loads keep it up.
+    """
+    spark, sources = gold.spark, {DIM_TABLE: gold.dim_path, FACT_TABLE: gold.fact_path}
+    targets = {table: Location(spark, warehouse.table_path(table)) for table in TABLES}
+    for table in TABLES:
+        require_settled(spark, sources[table])
+        finish_rewrite(spark, targets[table].path)
+    log_changes = log_changes or any((target / CHANGES).exists() for target in targets.values())
+    # Gold gets a coin before its facts. So with the facts listed first, each of them finds its coin.
+    listings = {table: inventory(spark, sources[table]) for table in reversed(TABLES)}
+
+    reports = {}
+    for table, columns in TABLES.items():
+        reports[table] = _sync(sources[table], listings[table], targets[table], columns, log_changes)
+        warehouse.register(table, columns)
+        if log_changes:
+            warehouse.register(f"{table}_changes", _log_columns(columns), (targets[table] / CHANGES).path)
+        log.info("Loaded %s: %s", table, reports[table])
+    return reports
+
+
+def change_log(warehouse: Warehouse, table: str, after_load: int = 0) -> DataFrame:
+    """The logged changes of a table in the loads after ``after_load``; ``operators.changes`` can replay them."""
+    return _logged(Location(warehouse.spark, warehouse.table_path(table)), TABLES[table], after_load)
+
+
+def _sync(source: str, listing: DataFrame, target: Location, columns: StructType, log_changes: bool) -> SyncReport:
+    spark, last = target.spark, max((target / MANIFEST).numbers(), default=0)
+    loaded = stored_parquet(spark, (target / MANIFEST / f"load={last}").path, INVENTORY)
+    with cached(compare_inventories(loaded, listing).withColumn(PART_COLUMN, _part())) as files:
+        parts = _tally_parts(files)
+        intact = {_folder(part) for part in parts if part.held and not part.retired}
+        changed = [part for part in parts if part.added or part.retired]
+        replaced = set(target.data_names()) - intact
+        if not changed and not replaced:
+            return SyncReport(last)
+
+        def write(path: str) -> None:
+            staged, name = Location(spark, path), f"load={last + 1}"
+            if filled := [part for part in changed if part.oldest is not None]:
+                rows = _rows_to_copy(source, files, filled, columns).withColumn("load", F.lit(last + 1))
+                rows.write.partitionBy(PART_COLUMN, "load").parquet(path)
+            files.where("is_there").select(*INVENTORY.names).write.parquet((staged / MANIFEST / name).path)
+            if log_changes:
+                old = stored_parquet(spark, target.path, columns, replaced, recursiveFileLookup="true")
+                new = stored_parquet(spark, path, columns, recursiveFileLookup="true")
+                changes = row_changes(old, new, columns.names[0]).withColumn("load_number", F.lit(last + 1).cast(LONG))
+                changes.write.parquet((staged / CHANGES / name).path)
+
+        rewrite(spark, target.path, write, [*replaced, MANIFEST], extend=True)
+    kinds = _logged(target, columns, last).groupBy("change").count().collect() if log_changes else []
+    added, retired = (sum(part[count] for part in changed) for count in ("added", "retired"))
+    return SyncReport(last + 1, added, retired, Counter(dict(kinds)))
+
+
+def _tally_parts(files: DataFrame) -> list[Row]:
+    """For each part, its held, added and retired files, and the times of the oldest present and oldest added one."""
+    was_there, is_there = F.col("was_there"), F.col("is_there")
+    tallies = files.groupBy(PART_COLUMN).agg(
+        F.count_if(was_there).alias("held"),
+        F.count_if(~was_there).alias("added"),
+        F.count_if(~is_there).alias("retired"),
+        F.min(F.when(is_there, F.col("modified"))).alias("oldest"),
+        F.min(F.when(~was_there, F.col("modified"))).alias("oldest_added"),
+    )
+    return tallies.collect()
+
+
+def _rows_to_copy(source: str, files: DataFrame, changed: list[Row], columns: StructType) -> DataFrame:
+    """The rows of the added files, and of all files of the parts that had one retired."""
+    names = [part[PART_COLUMN] for part in changed]
+    folders = None if OTHER_FILES in names else [f"{DAY_COLUMN}={name}" for name in names]
+    rows = stored_parquet(files.sparkSession, source, columns, folders, recursiveFileLookup="true")
+
+    # The join decides. The filter only saves opening the files that are older than all wanted ones.
+    since = min(part.oldest if part.retired else part.oldest_added for part in changed)
+    recent = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since)))
+    is_exchanged = F.col(PART_COLUMN).isin([part[PART_COLUMN] for part in changed if part.retired])
+    wanted = files.where(F.col("is_there") & (is_exchanged | ~F.col("was_there"))).select("file", PART_COLUMN)
+    placed = recent.withColumn("file", F.col("_metadata.file_path"))
+    return lookup(placed, wanted, "file", "inner", spread_by=columns.names[:1]).drop("file")
+
+
+def _logged(target: Location, columns: StructType, after_load: int) -> DataFrame:
+    folders = [f"load={number}" for number in (target / CHANGES).numbers() if number > after_load]
+    path = (target / CHANGES).path
+    return stored_parquet(target.spark, path, _log_columns(columns), folders, recursiveFileLookup="true")
+
+
+def _log_columns(columns: StructType) -> StructType:
+    return schema(columns[:1], schema(change=TEXT), columns[1:], load_number=LONG)
+
+
+def _part() -> Column:
+    day = F.regexp_extract("file", rf"/{DAY_COLUMN}=([\w-]+)/[^/]+\z", 1)
+    return F.when(day != "", day).otherwise(OTHER_FILES)
+
+
+def _folder(part: Row) -> str:
+    return f"{PART_COLUMN}={part[PART_COLUMN]}"

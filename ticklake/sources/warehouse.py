@@ -31,9 +31,9 @@ class Warehouse:
         """The folder of the table's files."""
         return (Location(self.spark, self.root) / table).path
 
-    def register(self, table: str, columns: StructType) -> None:
+    def register(self, table: str, columns: StructType, path: str | None = None) -> None:
         """Create the table if it is missing, point it at its folder and drop Spark's cached file list."""
-        name, path = self.qualified(table), self.table_path(table)
+        name, path = self.qualified(table), path or self.table_path(table)
         Location(self.spark, path).make_folder()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(self.root)}")
         if self.spark.catalog.tableExists(name):
