@@ -4,18 +4,22 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.jobs.cleaning import CleaningReport, bronze_to_silver
 from ticklake.jobs.gold_load import LoadReport, silver_to_gold
 from ticklake.jobs.warehouse_load import warehouse_load
 from ticklake.session import batched_listing
+from ticklake.sources.arrivals import file_by_arrival, period_folders
 from ticklake.sources.gold import Gold
 from ticklake.sources.lake import Lake
 from ticklake.sources.responses import response_scan
-from ticklake.sources.topic import FolderTopic, Topic
+from ticklake.sources.topic import BATCH_BYTES, FolderTopic, Topic
 from ticklake.sources.warehouse import DEFAULT_DATABASE, Warehouse
-from ticklake.streaming.ingest import bronze_stream, snapshot_stream
+from ticklake.streaming.following import follow
+from ticklake.streaming.ingest import bronze_stream, bronze_stream_once, snapshot_stream
 from ticklake.streaming.layers import gold_stream, silver_stream
+from ticklake.streaming.runner import POLL_INTERVAL
 
 
 def bronze_to_gold(
@@ -26,6 +30,44 @@ def bronze_to_gold(
     return cleaning, silver_to_gold(spark, silver_path, gold_path, run_ts)
 
 
+def clean_arrivals(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    checkpoint: str,
+    every: str | None = POLL_INTERVAL,
+    by_arrival: bool = False,
+    recheck: bool = False,
+    **options,
+) -> None:
+    """``follow`` bronze with ``silver_stream``, which takes the ``options``. ``by_arrival`` also files silver so."""
+
+    def start(path: str, state: str, pause: str | None) -> StreamingQuery:
+        return silver_stream(spark, path, silver_path, state, pause, **options)
+
+    if by_arrival:
+        file_by_arrival(spark, silver_path)
+    follow(spark, bronze_path, checkpoint, start, every, by_arrival, recheck)
+
+
+def load_arrivals(
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    checkpoint: str,
+    every: str | None = POLL_INTERVAL,
+    by_arrival: bool = False,
+    recheck: bool = False,
+    **options,
+) -> None:
+    """``follow`` silver with ``gold_stream``, which takes the ``options``."""
+
+    def start(path: str, state: str, pause: str | None) -> StreamingQuery:
+        return gold_stream(spark, path, gold_path, state, pause, **options)
+
+    follow(spark, silver_path, checkpoint, start, every, by_arrival, recheck)
+
+
 def end_to_end(
     spark: SparkSession,
     lake: Lake,
@@ -33,20 +75,23 @@ def end_to_end(
     topic: Topic | None = None,
     database: str = DEFAULT_DATABASE,
     response_format: str = "parquet",
+    by_arrival: bool = False,
 ) -> Warehouse:
     """Take the responses that have arrived in the lake through every stage, up to the SQL tables.
 
     Each stage knows how far it came. A call after a stop, or after more responses have arrived,
-    does exactly the work that is left, so this can simply be put on a schedule.
+    does exactly the work that is left, so this can simply be put on a schedule. A lake that was started
+    ``by_arrival`` drops resent ticks on landing, and its stages never list their older files again.
     """
     # Landing starts after publishing has ended, so from the latest offset it would miss the first run's ticks.
     topic = (topic or FolderTopic(lake.topic)).from_start()
-    responses = response_scan(spark, lake.responses, response_format, streaming=True)
+    responses = response_scan(spark, lake.responses, response_format, streaming=True, max_bytes=BATCH_BYTES)
+    land = bronze_stream_once if by_arrival or period_folders(spark, lake.bronze) else bronze_stream
     warehouse = Warehouse(spark, lake.warehouse, database)
     with batched_listing(spark):
         snapshot_stream(responses, watchlist, topic, lake.checkpoint("publish"), every=None).awaitTermination()
-        bronze_stream(spark, topic, lake.bronze, lake.checkpoint("land"), every=None).awaitTermination()
-        silver_stream(spark, lake.bronze, lake.silver, lake.checkpoint("clean"), every=None).awaitTermination()
-        gold_stream(spark, lake.silver, lake.gold, lake.checkpoint("load"), every=None).awaitTermination()
+        land(spark, topic, lake.bronze, lake.checkpoint("land"), every=None).awaitTermination()
+        clean_arrivals(spark, lake.bronze, lake.silver, lake.checkpoint("clean"), None, by_arrival)
+        load_arrivals(spark, lake.silver, lake.gold, lake.checkpoint("load"), None, by_arrival)
         warehouse_load(Gold(spark, lake.gold), warehouse)
     return warehouse
