@@ -7,10 +7,12 @@ import pytest
 from tests.comparing import assert_rows, assert_same
 from tests.rows import NOON, at, cleaned, coin, fact, files_below, frame, hashed, tick
 from ticklake.jobs import gold_load
+from ticklake.jobs.audit import FolderState, audited_bronze_to_gold
 from ticklake.jobs.flow import bronze_to_gold
 from ticklake.jobs.gold_load import LoadReport, load_dim_coin, load_gold, silver_to_gold
 from ticklake.jobs.maintenance import partition_facts
-from ticklake.operators import star
+from ticklake.operators import sieve, star
+from ticklake.quality.silver import distinct_symbols
 from ticklake.schemas import BRONZE_TICK, DIM, FACT, SILVER_TICK
 from ticklake.sources.bronze import bronze_sink
 from ticklake.sources.gold import Gold
@@ -47,9 +49,9 @@ def test_the_first_load_writes_both_tables_and_a_second_nothing(spark, tmp_path,
     assert files_below(gold.root) == before
 
 
-@pytest.mark.parametrize("sifting_from_bytes", [0, gold_load.SIFTING_FROM_BYTES])
+@pytest.mark.parametrize("sifting_from_bytes", [0, sieve.SIFTING_FROM_BYTES])
 def test_a_load_adds_only_what_is_new_and_changes_nothing_stored(spark, gold, monkeypatch, sifting_from_bytes):
-    monkeypatch.setattr(gold_load, "SIFTING_FROM_BYTES", sifting_from_bytes)
+    monkeypatch.setattr(sieve, "SIFTING_FROM_BYTES", sifting_from_bytes)
     gold.append_coins(frame(spark, [coin("BTC", "Old name")], DIM))
     gold.append_facts(frame(spark, [fact("BTC", NOON, 9.0)], FACT))
     assert load(gold, SILVER) == LoadReport(3, 1, 2)
@@ -104,12 +106,64 @@ def test_a_load_reads_only_the_days_that_it_touches(gold):
     assert load(gold, SILVER).new_fact_rows == 3
 
 
-def test_only_a_batch_of_known_small_size_is_broadcast_to_sift_gold(spark, gold, monkeypatch):
-    monkeypatch.setattr(gold_load, "SIFTING_FROM_BYTES", 0)
+def test_only_a_batch_of_bounded_size_sifts_gold(spark, gold, monkeypatch):
+    monkeypatch.setattr(sieve, "SIFTING_FROM_BYTES", 0)
     load(gold, SILVER)
     batch = frame(spark, SILVER[:1], SILVER_TICK)
-    sizes = (1, gold_load.SIFTING_BATCH_ROWS + 1)
-    assert [gold_load.stored_counterparts(batch, gold, {"2026-04-27": size}).count() for size in sizes] == [1, 3]
+    sizes = (1, gold_load.SMALL_BATCH_ROWS + 1, sieve.MOST_KEYS + 1)
+    assert [gold_load.stored_counterparts(batch, gold, {"2026-04-27": size}).count() for size in sizes] == [1, 1, 3]
+
+
+@pytest.mark.parametrize("most_blocks, share", [(2**19, 0.001), (512, 0.15)])
+def test_the_sieve_keeps_every_match_and_few_other_rows_even_when_it_is_full(spark, monkeypatch, most_blocks, share):
+    monkeypatch.setattr(sieve, "SIFTING_FROM_BYTES", 0)
+    monkeypatch.setattr(sieve, "MOST_BLOCKS", most_blocks)
+    passed = sieve.sift(spark.range(600_000), spark.range(0, 600_000, 6), "id", 100_000)
+    matches, others = passed.selectExpr("count_if(id % 6 = 0)", "count_if(id % 6 > 0)").first()
+    assert matches == 100_000 and others < share * 500_000
+
+
+def test_a_large_load_adds_the_same_facts_through_the_sieve(gold, monkeypatch):
+    load(gold, SILVER[:2])
+    monkeypatch.setattr(sieve, "SIFTING_FROM_BYTES", 0)
+    monkeypatch.setattr(gold_load, "SMALL_BATCH_ROWS", 0)
+    assert load(gold, [cleaned(5, "BTC", 9.0), SILVER[2], cleaned(6, "BTC", 9.0, LATER)]).new_fact_rows == 1
+    assert_rows(gold.facts().select("price"), [(110000.0,), (4000.0,), (110500.0,)])
+
+
+def test_lookup_symbols_and_counts_of_a_load_equal_rows_worked_out_by_hand(spark):
+    ticks = [*SILVER, cleaned(3, "BTC"), cleaned(4, "", timestamp=None), cleaned(5, "0042"), cleaned(5, "0042")]
+    silver = frame(spark, ticks, SILVER_TICK)
+    coins = frame(spark, [coin("BTC", coin_id="legacy-7"), coin(""), coin("42"), coin("eth")], DIM)
+    facts = frame(spark, [fact("BTC", NOON), fact("GONE", NOON)], FACT)
+    known = [(0, "BTC"), (2, "BTC"), (3, "BTC"), (4, "")]
+    assert_rows(star.fact_dim_lookup(silver, coins).select("ingest_seq", "coin_id"), known)
+    assert_rows(distinct_symbols(silver), [("btc",), ("eth",), ("",), ("0042",)])
+    assert_rows(star.load_counts(silver, coins, facts), [(7, 4, 2, 2, 4)])
+
+
+def test_the_receipt_shows_what_a_load_changed_and_that_an_empty_one_changes_nothing(spark, tmp_path, gold, caplog):
+    def receipt(name, ticks):
+        bronze_sink(frame(spark, ticks, BRONZE_TICK), f"{tmp_path}/{name}/bronze")
+        return audited_bronze_to_gold(spark, f"{tmp_path}/{name}/bronze", f"{tmp_path}/{name}/silver", gold.root)
+
+    loaded = [("silver", 3, 1, 2, 2, 1), ("dim_coin", 2, 1, 1, 1, 1), ("fact_market_metrics", 2, 1, 1, 1, 1)]
+    assert_rows(receipt("usable", [tick(0), tick(1), tick(2, price=0.0)]), loaded)
+    assert "Nothing to load" not in caplog.text
+    before = files_below(gold.root)
+    untouched = [("silver", 2, 2, 0, 0, 0), ("dim_coin", 0, 0, 0, 1, 0), ("fact_market_metrics", 0, 0, 0, 1, 0)]
+    assert_rows(receipt("unusable", [tick(3, None), tick(3, None)]), untouched)
+    assert caplog.text.count("Nothing to load") == 2 and files_below(gold.root) == before
+
+
+def test_altered_removed_and_empty_files_all_count_as_changed(spark, tmp_path):
+    for name in ("kept", "altered", "removed"):
+        (tmp_path / name).write_text("some")
+    before = FolderState.of(spark, str(tmp_path))
+    (tmp_path / "altered").write_text("other")
+    (tmp_path / "removed").unlink()
+    (tmp_path / "_SUCCESS").touch()
+    assert FolderState.of(spark, str(tmp_path)).changes_since(before) == 3
 
 
 def test_a_rerun_completes_a_load_that_stopped_between_the_appends(gold, monkeypatch):
