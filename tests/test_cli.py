@@ -3,9 +3,10 @@ import json
 import pytest
 
 from tests.comparing import assert_rows
-from tests.rows import payload, quote
+from tests.rows import frame, message, payload, quote
 from ticklake.cli import main
 from ticklake.plans.replay import scratch_database
+from ticklake.schemas import MESSAGE
 from ticklake.sources.gold import Gold
 
 
@@ -37,6 +38,23 @@ def test_the_commands_take_raw_responses_through_a_lake(spark, tmp_path, capsys)
     assert_rows(spark.read.parquet(f"{tmp_path}/latest").select("symbol", "price"), [("X1", 2.0)])
 
 
+def test_the_commands_trace_recover_archive_and_backfill_from_the_archive(spark, tmp_path, capsys):
+    lake = ["--lake", f"{tmp_path}/lake"]
+    topic = frame(spark, [message(0, payload()), message(1, payload("B", "2.5"))], MESSAGE)
+    topic.write.parquet(f"{tmp_path}/lake/topic")
+    main(["load-traced", *lake])
+    main(["show-lineage", *lake])
+    assert "|skipped|" in capsys.readouterr().out
+    main(["recover", *lake])
+    main(["archive", *lake, "--run-time", "2026-04-28T00:00:00", "--keep-hours", "1"])
+    assert not list(tmp_path.glob("lake/silver/symbol_key=*"))
+    main(["backfill", *lake, "--first-day", "2026-04-27", "--last-day", "2026-04-27"])
+    main(["load-warehouse", *lake, "--log-changes", "--database", scratch_database()])
+    main(["show-changes", *lake, "--output", f"{tmp_path}/changes"])
+    changes = spark.read.parquet(f"{tmp_path}/changes").select("change", "coin_id", "price")
+    assert_rows(changes, [("insert", "AAA", 1.0), ("insert", "B", 2.5)])
+
+
 def test_cleaning_takes_labels_and_extra_fields(spark, tmp_path):
     (tmp_path / "bronze").mkdir()
     (tmp_path / "bronze" / "tick.json").write_text(json.dumps(payload(venue="desk")))

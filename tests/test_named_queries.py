@@ -1,5 +1,6 @@
 """Each named query against the SQL statement of its result."""
 
+import json
 import re
 
 import pytest
@@ -40,3 +41,17 @@ def test_preview_shows_five_stored_facts(spark, awkward_dir):
     preview = loads.warehouse_preview(spark, awkward_dir)
     assert preview.distinct().count() == 5
     assert preview.exceptAll(read_table(spark, awkward_dir, FACTS)).isEmpty()
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+def test_inferred_fields_hold_the_values_of_their_messages(spark, request, data):
+    folder = request.getfixturevalue(data)
+    silver = loads.silver_inferred_fields(spark, folder)
+    expected = stated("usable_messages_with_further_fields", folder)
+    assert_same(silver.drop("further_values"), expected.drop_columns("message"))
+    sent = {(row["msg_partition"], row["msg_offset"]): json.loads(row["message"]) for row in expected.to_pylist()}
+    rows = silver.collect()
+    assert {"venue", "trace"} <= {name for row in rows for name in row.further_fields.split(",")}
+    for row in rows:
+        message = sent[row.msg_partition, row.msg_offset]
+        assert json.loads(row.further_values) == {name: message[name] for name in row.further_fields.split(",") if name}

@@ -7,13 +7,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ticklake.jobs import cleaning, flow, gold_load, maintenance
-from ticklake.jobs.warehouse_load import warehouse_load
+from ticklake.jobs import audit, cleaning, flow, gold_load, lineage, maintenance, recovery, retention, takeover
+from ticklake.jobs.warehouse_load import TABLES, change_log, warehouse_load
 from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.plans.catalog import named_queries
 from ticklake.quality.silver import name_history
@@ -24,7 +24,8 @@ from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
 from ticklake.sources.lake import Lake
 from ticklake.sources.responses import FORMATS, response_scan, watchlist_scan
 from ticklake.sources.silver import silver_scan, symbol_slice
-from ticklake.sources.topic import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
+from ticklake.sources.topic import BATCH_BYTES, BATCH_MESSAGES, TOPIC_NAME, FolderTopic, KafkaTopic, Topic
+from ticklake.sources.versioned_star import VersionedStar
 from ticklake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from ticklake.streaming import ingest, layers, monitors, prices
 from ticklake.streaming.runner import POLL_INTERVAL, awaited_folder
@@ -32,7 +33,10 @@ from ticklake.streaming.runner import POLL_INTERVAL, awaited_folder
 Args = argparse.Namespace
 
 # Options that name a location, and that ``--lake`` fills in with the folder of the same name.
-LOCATIONS = ("responses", "watchlist", "topic", "bronze", "silver", "gold", "warehouse", "quarantine", "live", "names")
+LOCATIONS = (
+    *("responses", "watchlist", "topic", "bronze", "silver", "gold", "warehouse", "quarantine", "live", "names"),
+    *("lineage", "archive", "outcomes", "dead-letters", "versioned"),
+)
 
 BRONZE_REPORTS = {
     "latest-quotes": prices.latest_quote_stream,
@@ -54,6 +58,19 @@ OPTIONS = {
     "checkpoint": {"help": "the stream's checkpoint (default: below <lake>/checkpoints)"},
     "every": {"default": POLL_INTERVAL, "help": "time between batches (default: %(default)s)"},
     "once": {"action": "store_true", "help": "handle what has arrived, then stop"},
+    "max-files": {"type": int, "help": "take at most this many files per batch"},
+    "max-bytes": {"type": int, "help": "take at most this many bytes of files per batch"},
+    "max-messages": {"type": int, "default": BATCH_MESSAGES, "help": "Kafka messages per batch (default: %(default)s)"},
+    "drop-resent": {"action": "store_true", "help": "land a tick that was sent twice only once; files by arrival"},
+    "by-arrival": {"action": "store_true", "help": "use folders per arrival hour, and never list old ones again"},
+    "recheck": {"action": "store_true", "help": "look for unread files in completed arrival hours too"},
+    "receipt": {"action": "store_true", "help": "show the rows and changed files of each target afterwards"},
+    "log-changes": {"action": "store_true", "help": "from now on, log every changed row in <table>_changes"},
+    "table": {"choices": TABLES, "default": FACT_TABLE, "help": "(default: %(default)s)"},
+    "after-load": {"type": int, "default": 0, "help": "leave out the loads up to this number"},
+    "keep-hours": {"type": float, "default": 168, "help": "how long ticks stay in silver (default: %(default)s)"},
+    "old-lake": {"required": True, "help": "folder with the silver and gold of the other pipeline"},
+    "new-lake": {"required": True, "help": "folder of the lake to be made"},
     "ids": {"nargs": "+", "help": "API ids to publish, instead of a watchlist table"},
     "format": {"choices": FORMATS, "default": FORMATS[0], "help": "how responses are stored (default: %(default)s)"},
     "kafka": {"metavar": "SERVERS", "help": "use a Kafka topic instead of the topic folder"},
@@ -75,13 +92,15 @@ OPTIONS = {
     "output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 CLEANING = ("extra-fields", "currency", "source")
-STREAM = ("checkpoint", "every", "once")
-TOPIC = ("topic", "kafka", "kafka-topic")
+BATCH = ("max-files", "max-bytes")
+STREAM = ("checkpoint", "every", "once", *BATCH)
+ARRIVAL = ("by-arrival", "recheck")
+TOPIC = ("topic", "kafka", "kafka-topic", "max-messages")
 
 
 def publish(spark: SparkSession, args: Args) -> None:
     """Publish a tick for each watched coin of each stored API response."""
-    responses = response_scan(spark, awaited_folder(spark, _at(args, "responses")), args.format, streaming=True)
+    responses = _responses(spark, args, args.max_bytes or BATCH_BYTES)
     query = ingest.snapshot_stream(responses, _watchlist(spark, args), _topic(spark, args), *_pace(args, "publish"))
     query.awaitTermination()
 
@@ -89,7 +108,8 @@ def publish(spark: SparkSession, args: Args) -> None:
 def land(spark: SparkSession, args: Args) -> None:
     """Land every message of the topic in bronze."""
     topic, bronze = _topic(spark, args), _at(args, "bronze")
-    ingest.bronze_stream(spark, topic, bronze, *_pace(args, "land"), _extra_fields(args)).awaitTermination()
+    stream = ingest.bronze_stream_once if args.drop_resent else ingest.bronze_stream
+    stream(spark, topic, bronze, *_pace(args, "land"), _extra_fields(args)).awaitTermination()
 
 
 def clean(spark: SparkSession, args: Args) -> None:
@@ -101,7 +121,7 @@ def clean(spark: SparkSession, args: Args) -> None:
 def clean_on_arrival(spark: SparkSession, args: Args) -> None:
     """Clean each bronze file into silver once, as it arrives."""
     bronze, silver = _at(args, "bronze"), _at(args, "silver")
-    layers.silver_stream(spark, bronze, silver, *_pace(args, "clean"), **_cleaning(args)).awaitTermination()
+    flow.clean_arrivals(spark, bronze, silver, *_pace(args, "clean"), **_following(args), **_cleaning(args))
 
 
 def load_gold(spark: SparkSession, args: Args) -> None:
@@ -116,27 +136,69 @@ def load_coins(spark: SparkSession, args: Args) -> None:
 
 def load_on_arrival(spark: SparkSession, args: Args) -> None:
     """Load each silver file into gold, as it arrives."""
-    layers.gold_stream(spark, _at(args, "silver"), _at(args, "gold"), *_pace(args, "load")).awaitTermination()
+    flow.load_arrivals(spark, _at(args, "silver"), _at(args, "gold"), *_pace(args, "load"), **_following(args))
 
 
 def bronze_to_gold(spark: SparkSession, args: Args) -> None:
     """Clean a bronze backlog, then load gold."""
-    flow.bronze_to_gold(spark, _at(args, "bronze"), _at(args, "silver"), _at(args, "gold"), args.run_time)
+    locations = _at(args, "bronze"), _at(args, "silver"), _at(args, "gold")
+    if args.receipt:
+        audit.audited_bronze_to_gold(spark, *locations, args.run_time).show()
+    else:
+        flow.bronze_to_gold(spark, *locations, args.run_time)
+
+
+def load_traced(spark: SparkSession, args: Args) -> None:
+    """Take the topic folder's new messages into gold, and record what became of each."""
+    stores = _at(args, "bronze"), _at(args, "silver"), _gold(spark, args), _at(args, "lineage")
+    lineage.load_with_lineage(FolderTopic(_at(args, "topic")).log(spark), *stores, args.run_time)
+
+
+def show_lineage(spark: SparkSession, args: Args) -> None:
+    """Read what became of each message."""
+    _emit(lineage.lineage_table(spark, _at(args, "lineage")).read(), args)
+
+
+def recover(spark: SparkSession, args: Args) -> None:
+    """Repair the topic folder's skipped messages, and load the quotes that gold lacks."""
+    stores = _at(args, "silver"), _gold(spark, args), _at(args, "outcomes"), _at(args, "dead-letters")
+    recovery.recover_skipped(FolderTopic(_at(args, "topic")).log(spark), *stores, args.run_time)
+
+
+def load_versioned(spark: SparkSession, args: Args) -> None:
+    """Stream responses into the star on the API's coin id, with dated names and tickers."""
+    responses = _responses(spark, args, args.max_bytes)
+    layers.versioned_stream(responses, _at(args, "versioned"), *_pace(args, "versioned")).awaitTermination()
+
+
+def show_versioned(spark: SparkSession, args: Args) -> None:
+    """Read the facts of the versioned star, each with its coin's version."""
+    _emit(VersionedStar(spark, _at(args, "versioned")).joined(), args)
+
+
+def take_over(spark: SparkSession, args: Args) -> None:
+    """Copy the silver and gold of another pipeline into a new lake."""
+    takeover.take_over(spark, Lake(args.old_lake), Lake(args.new_lake), _extra_fields(args))
 
 
 def load_warehouse(spark: SparkSession, args: Args) -> None:
-    """Load new gold files into the SQL tables and show five rows of each."""
+    """Bring the SQL tables up to date with gold and show five rows of each."""
     warehouse = Warehouse(spark, _at(args, "warehouse"), args.database)
-    warehouse_load(_gold(spark, args), warehouse)
+    warehouse_load(_gold(spark, args), warehouse, args.log_changes)
     _preview(warehouse)
 
 
+def show_changes(spark: SparkSession, args: Args) -> None:
+    """Read the logged inserts, updates and deletes of a SQL table."""
+    _emit(change_log(Warehouse(spark, _at(args, "warehouse")), args.table, args.after_load), args)
+
+
 def run_all(spark: SparkSession, args: Args) -> None:
     """Take the lake's new responses through every stage and show five rows of each SQL table."""
     if not args.lake:
         raise SystemExit("Give --lake")
     watchlist, topic = _watchlist(spark, args), _topic(spark, args)
-    _preview(flow.end_to_end(spark, Lake(args.lake), watchlist, topic, args.database, args.format))
+    _preview(flow.end_to_end(spark, Lake(args.lake), watchlist, topic, args.database, args.format, args.by_arrival))
 
 
 def quarantine(spark: SparkSession, args: Args) -> None:
@@ -149,14 +211,20 @@ def compact(spark: SparkSession, args: Args) -> None:
     maintenance.compact_silver(spark, _at(args, "silver"))
 
 
+def archive(spark: SparkSession, args: Args) -> None:
+    """Move the old ticks that gold holds unchanged from silver to the archive."""
+    locations = _at(args, "silver"), _at(args, "gold"), _at(args, "archive")
+    retention.archive_old_ticks(spark, *locations, args.run_time, timedelta(hours=args.keep_hours))
+
+
 def compact_gold(spark: SparkSession, args: Args) -> None:
     """Merge the small files of the days that several loads wrote to."""
     maintenance.compact_gold(_gold(spark, args))
 
 
 def backfill(spark: SparkSession, args: Args) -> None:
-    """Rebuild a range of days of the fact table from silver."""
-    maintenance.backfill_days(_silver(spark, args), _gold(spark, args), args.first_day, args.last_day, args.run_time)
+    """Rebuild a range of days of the fact table from silver and its archive."""
+    maintenance.backfill_days(_history(spark, args), _gold(spark, args), args.first_day, args.last_day, args.run_time)
 
 
 def merge_corrections(spark: SparkSession, args: Args) -> None:
@@ -171,7 +239,7 @@ def partition_facts(spark: SparkSession, args: Args) -> None:
 
 def update_names(spark: SparkSession, args: Args) -> None:
     """Rebuild the table of each symbol's names over time."""
-    maintenance.publish_table(name_history(_silver(spark, args)), _at(args, "names"))
+    maintenance.publish_table(name_history(_history(spark, args)), _at(args, "names"))
 
 
 def show_symbol(spark: SparkSession, args: Args) -> None:
@@ -185,7 +253,8 @@ def watch(spark: SparkSession, args: Args) -> None:
     if args.report == "candles":
         query = prices.candle_stream(_topic(spark, args).source(spark), *target)
     else:
-        ticks = bronze_source(spark, awaited_folder(spark, _at(args, "bronze")))
+        bronze = awaited_folder(spark, _at(args, "bronze"))
+        ticks = bronze_source(spark, bronze, max_files=args.max_files, max_bytes=args.max_bytes)
         if args.report == "new-listings":
             query = monitors.new_listing_stream(ticks, *target, coins=_gold(spark, args).coins())
         else:
@@ -214,22 +283,30 @@ def queries(_: Args) -> None:
 
 COMMANDS = {
     publish: ("responses", "format", "watchlist", "ids", *TOPIC, *STREAM),
-    land: (*TOPIC, "kafka-start", "bronze", "extra-fields", *STREAM),
+    land: (*TOPIC, "kafka-start", "bronze", "extra-fields", "drop-resent", *STREAM),
     clean: ("bronze", "silver", "run-time", "infer-fields", *CLEANING),
-    clean_on_arrival: ("bronze", "silver", *CLEANING, *STREAM),
+    clean_on_arrival: ("bronze", "silver", *CLEANING, *STREAM, *ARRIVAL),
     load_gold: ("silver", "gold", "run-time"),
     load_coins: ("silver", "gold", "run-time"),
-    load_on_arrival: ("silver", "gold", *STREAM),
-    bronze_to_gold: ("bronze", "silver", "gold", "run-time"),
-    load_warehouse: ("gold", "warehouse", "database"),
-    run_all: ("format", "watchlist", "ids", *TOPIC, "database"),
+    load_on_arrival: ("silver", "gold", *STREAM, *ARRIVAL),
+    bronze_to_gold: ("bronze", "silver", "gold", "run-time", "receipt"),
+    load_traced: ("topic", "bronze", "silver", "gold", "lineage", "run-time"),
+    show_lineage: ("lineage", "output"),
+    recover: ("topic", "silver", "gold", "outcomes", "dead-letters", "run-time"),
+    load_versioned: ("responses", "format", "versioned", *STREAM),
+    show_versioned: ("versioned", "output"),
+    take_over: ("old-lake", "new-lake", "extra-fields"),
+    load_warehouse: ("gold", "warehouse", "database", "log-changes"),
+    show_changes: ("warehouse", "table", "after-load", "output"),
+    run_all: ("format", "watchlist", "ids", *TOPIC, *BATCH, "database", "by-arrival"),
     quarantine: ("bronze", "quarantine"),
     compact: ("silver",),
+    archive: ("silver", "gold", "archive", "keep-hours", "run-time"),
     compact_gold: ("gold",),
-    backfill: ("silver", "gold", "first-day", "last-day", "run-time"),
+    backfill: ("silver", "archive", "gold", "first-day", "last-day", "run-time"),
     merge_corrections: ("silver", "gold", "run-time"),
     partition_facts: ("gold",),
-    update_names: ("silver", "names"),
+    update_names: ("silver", "archive", "names"),
     show_symbol: ("silver", "symbol", "output"),
     watch: ("report", "live", "bronze", "gold", *TOPIC, "kafka-start", *STREAM),
     show_live: ("report", "live", "output"),
@@ -265,9 +342,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _at(args: Args, location: str) -> str:
-    if not (getattr(args, location) or args.lake):
+    given = getattr(args, location.replace("-", "_"))
+    if not (given or args.lake):
         raise SystemExit(f"Give --{location} or --lake")
-    return getattr(args, location) or Lake(args.lake).path(location)
+    return given or Lake(args.lake).path(location)
 
 
 def _checkpoint(args: Args, stream: str) -> str:
@@ -290,8 +368,18 @@ def _cleaning(args: Args) -> dict[str, object]:
 
 def _topic(spark: SparkSession, args: Args) -> Topic:
     if args.kafka:
-        return KafkaTopic(args.kafka, args.kafka_topic, getattr(args, "kafka_start", KafkaTopic.start))
-    return FolderTopic(awaited_folder(spark, _at(args, "topic")))
+        start = getattr(args, "kafka_start", KafkaTopic.start)
+        return KafkaTopic(args.kafka, args.kafka_topic, start, args.max_messages)
+    return FolderTopic(awaited_folder(spark, _at(args, "topic")), args.max_files, args.max_bytes or BATCH_BYTES)
+
+
+def _responses(spark: SparkSession, args: Args, max_bytes: int | None) -> DataFrame:
+    folder = awaited_folder(spark, _at(args, "responses"))
+    return response_scan(spark, folder, args.format, streaming=True, max_files=args.max_files, max_bytes=max_bytes)
+
+
+def _following(args: Args) -> dict[str, object]:
+    return {name: getattr(args, name) for name in ("by_arrival", "recheck", "max_files", "max_bytes")}
 
 
 def _watchlist(spark: SparkSession, args: Args) -> DataFrame | list[str]:
@@ -302,6 +390,13 @@ def _silver(spark: SparkSession, args: Args) -> DataFrame:
     return silver_scan(spark, _at(args, "silver"))
 
 
+def _history(spark: SparkSession, args: Args) -> DataFrame:
+    """Silver with its archive, for the jobs that would otherwise lose what was archived."""
+    if not (args.archive or args.lake):
+        return _silver(spark, args)
+    return _silver(spark, args).unionByName(retention.archive_scan(spark, _at(args, "archive")))
+
+
 def _gold(spark: SparkSession, args: Args) -> Gold:
     return Gold(spark, _at(args, "gold"))
 

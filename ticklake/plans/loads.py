@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.keys import routing_key
-from ticklake.jobs import cleaning, flow, gold_load
+from ticklake.functions.names import named
+from ticklake.jobs import cleaning, flow, gold_load, lineage
 from ticklake.jobs.warehouse_load import warehouse_load as load_warehouse
 from ticklake.operators.balancing import spread
 from ticklake.operators.cleaning import clean_ticks
-from ticklake.operators.ingest import decode_ticks, flatten_responses
+from ticklake.operators.ingest import decode_ticks, flatten_responses, landed_ticks
 from ticklake.operators.star import candidate_facts, load_counts, new_fact_rows, with_coin
 from ticklake.plans.replay import (
     CLEANING_TIME,
@@ -20,8 +21,9 @@ from ticklake.plans.replay import (
     deliver,
     halves,
     scratch_database,
+    spans,
 )
-from ticklake.schemas import SILVER_TICK, TICK
+from ticklake.schemas import MEASURES, SILVER_TICK, TICK
 from ticklake.sources import silver
 from ticklake.sources.bronze import WRITE_OPTIONS, bronze_scan, bronze_sink
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
@@ -30,6 +32,7 @@ from ticklake.sources.responses import response_scan
 from ticklake.sources.scratch import new_folder, temporary_folder
 from ticklake.sources.tables import BRONZE_TICKS, COINS, FACTS, MESSAGES, RESPONSES, SILVER_TICKS, WATCHED, read_table
 from ticklake.sources.topic import FolderTopic
+from ticklake.sources.versioned_star import VersionedStar
 from ticklake.sources.warehouse import Warehouse
 from ticklake.streaming import ingest, layers
 
@@ -81,6 +84,23 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_scan(spark, target).select(*SILVER_TICK.names)
 
 
+def silver_inferred_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic, clean it without declaring its further fields, and return silver with what it found."""
+    target = new_folder(spark, "silver")
+    with temporary_folder(spark, "bronze") as bronze:
+        bronze_sink(landed_ticks(read_table(spark, data_dir, MESSAGES)), bronze)
+        cleaning.bronze_to_silver(spark, bronze, target, CLEANING_TIME, infer_fields=True)
+    further = silver.stored_extra_fields(spark, target)
+    filled = [F.when(named(name).isNotNull(), F.lit(name)) for name in sorted(further.names)]
+    return silver.silver_scan(spark, target, further).select(
+        "msg_partition",
+        F.col("ingest_seq").alias("msg_offset"),
+        *["coin_name", "symbol", *MEASURES, "timestamp"],
+        F.concat_ws(",", *filled).alias("further_fields"),
+        F.to_json(F.struct(*map(named, further.names))).alias("further_values"),
+    )
+
+
 def silver_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze files as they arrive and return silver."""
     target = new_folder(spark, "silver")
@@ -150,6 +170,28 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_fact_rows(gold.facts(), read_table(spark, data_dir, FACTS))
 
 
+def message_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the topic through bronze and silver into the stored gold, and return what became of each message."""
+    gold, target = copy_of_gold(spark, data_dir), new_folder(spark, "lineage")
+    with temporary_folder(spark, "lake") as folder:
+        lake, messages = Lake(folder), read_table(spark, data_dir, MESSAGES)
+        lineage.load_with_lineage(messages, lake.bronze, lake.silver, gold, target, CLEANING_TIME)
+    return lineage.lineage_table(spark, target).read().drop("broker_ts")
+
+
+def versioned_coin_star(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Stream the responses into a star on the API's coin id, and return each fact with its coin's dated version."""
+    star = VersionedStar(spark, new_folder(spark, "versioned"))
+    deliver(
+        spark,
+        spans(read_table(spark, data_dir, RESPONSES), "fetched_at", batches),
+        lambda inbox, checkpoint: layers.versioned_stream(
+            response_scan(spark, inbox, streaming=True), star.root, checkpoint, every=None
+        ),
+    )
+    return star.joined()
+
+
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load gold files into SQL tables, the facts before their coins, and return the two tables joined."""
     warehouse = _loaded_warehouse(spark, data_dir)

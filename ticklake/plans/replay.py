@@ -33,10 +33,15 @@ def scratch_database() -> str:
 
 def halves(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """All rows as two deliveries: those up to the middle of the time span in ``arrival``, and the rest."""
+    return spans(rows, arrival, 2)
+
+
+def spans(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
+    """All rows as deliveries for equal parts of the time span in ``arrival``. Rows without a time come last."""
     first, last = rows.agg(F.min(F.unix_micros(arrival)), F.max(F.unix_micros(arrival))).first()
-    middle = F.timestamp_micros(F.lit((first + last) // 2 if first is not None else 0))
-    is_early = F.coalesce(F.col(arrival) <= middle, F.lit(False))
-    return [rows.where(is_early), rows.where(~is_early)]
+    ends = [0 if first is None else first + (last - first) * part // parts for part in range(1, parts)]
+    is_due = [F.coalesce(F.col(arrival) <= F.timestamp_micros(F.lit(end)), F.lit(False)) for end in ends]
+    return [rows.where(~was_due & due) for was_due, due in zip([F.lit(False), *is_due], [*is_due, F.lit(True)])]
 
 
 def append_parquet(rows: DataFrame, path: str) -> None:
