@@ -26,7 +26,7 @@ TEXTS = [
     *ODD_TEXTS,
     " ",
     "  two before, two  between, one after ",
-    "a  b 　 c  d \u0085 e \n f\n\n g \r\n",
+    "a \u00a0b \u3000 c\u2003 d \u0085 e \n f\n\n g \r\n",
     "<s>plain</s> <unk> <0x41>",
     "a piece's own ▁ space is not spelled back",
     "Привет, мир! Это проверка.",
@@ -34,7 +34,7 @@ TEXTS = [
     prose(2, 40),
     prose(2, 40),
 ]
-PARTS = [" ", " ", "  ", "\n", "\t", " ", "▁", "a", "the", "'s", "7", "!", "é", "я", "漢", "😀", "<s>", "\x1c"]
+PARTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "▁", "a", "the", "'s", "7", "!", "é", "я", "漢", "😀", "<s>", "\x1c"]
 
 
 def plain_groups(text: str | None) -> list[tuple[int, list[int], list[int]]]:

@@ -85,7 +85,8 @@ def test_a_stored_index_of_many_segments_ranks_as_exhaustive_scoring_does(spark,
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "?!")]])
 def test_a_corpus_without_terms_gives_no_result(spark, rows):
-    assert lexical_search.search(lexical_search.build_index(documents(spark, rows)), items_frame(spark, ITEMS)).isEmpty()
+    built = lexical_search.build_index(documents(spark, rows))
+    assert lexical_search.search(built, items_frame(spark, ITEMS)).isEmpty()
 
 
 def test_no_items_give_no_result(spark, index):

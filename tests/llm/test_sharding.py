@@ -100,7 +100,7 @@ def test_the_order_of_the_places_does_not_matter():
 
 @pytest.mark.parametrize(
     "places",
-    [[], [Place(0, "r", "a")] * 2, [Place(0, "r", "a", 0.0)], [Place(0, "r", "a", math.nan)], [Place(0, "r", "a", 1, 0)]],
+    [[], [Place(0, "r", "a")] * 2, *([Place(0, "r", "a", *sizes)] for sizes in [(0, 1), (math.nan, 1), (1, 0)])],
 )
 def test_a_tree_that_can_take_no_key_is_refused(places):
     with pytest.raises(ValueError):
@@ -145,6 +145,8 @@ def test_the_named_query_obeys_the_key_law(spark, sample_dir):
         (key, len(text) + 16, zlib.crc32(text), "key") for key, text in sorted(texts.items())
     ]
     sizes = Counter(row.shard for row in found)
-    assert sorted((row.shard, row.slot) for row in found) == [(one, at) for one in range(40) for at in range(sizes[one])]
+    gapless = [(shard, slot) for shard in range(40) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in found) == gapless
     moves = sharding.planned_moves(corpus, Topology.uniform(40), Topology.uniform(41)).collect()
-    assert moves and sorted(moves) == sorted((row.doc_id, row.shard, 40) for row in found if row.grown_shard != row.shard)
+    moved = [(row.doc_id, row.shard, row.grown_shard) for row in found if row.grown_shard != row.shard]
+    assert sorted(moves) == sorted(moved) and {target for _, _, target in moved} == {40}

@@ -79,33 +79,7 @@ def align_documents(documents: DataFrame, byte_level_file: str, sentencepiece_fi
         labels, id_type = _id_labels(id_count), np.min_scalar_type(id_count - 1).newbyteorder("<")
         for batch in batches:
             a, b = tokenizers.encode(batch["text"])
-            a_groups, b_groups = label_groups(a.sizes, b.sizes)
-            a_starts, b_starts = offsets_of(np.bincount(a_groups)), offsets_of(np.bincount(b_groups))
-            first_groups = np.searchsorted(a_starts, a.offsets)
-            a_places = np.arange(len(a.ids)) + b_starts[a_groups]
-            b_places = np.arange(len(b.ids)) + a_starts[1:][b_groups]
-
-            spelled = np.zeros(len(a.ids) + len(b.ids), np.int32)
-            spelled[a_places], spelled[b_places] = a.ids * len(SEPARATORS), b.ids * len(SEPARATORS)
-            spelled[a_places[a_starts[1:] - 1]] += SEPARATORS.index("|")
-            spelled[b_places[b_starts[1:] - 1]] += SEPARATORS.index(";")
-            text_starts = a.offsets + b.offsets
-            spelled[text_starts[1:][np.diff(text_starts) > 0] - 1] += SEPARATORS.index("") - SEPARATORS.index(";")
-            label_offsets, characters = flat_bytes(labels.take(spelled))
-
-            byte_offsets = offsets_of(a.sizes)
-            ends = byte_offsets[a_starts[1:]] - np.repeat(byte_offsets[a.offsets[:-1]] + 1, np.diff(first_groups))
-            links = np.column_stack([a.ids[a_starts[1:] - 1], b.ids[b_starts[1:] - 1]]).astype(id_type)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "n_a": np.diff(a.offsets),
-                "n_b": np.diff(b.offsets),
-                "n_groups": np.diff(first_groups),
-                "groups": binaries(label_offsets[text_starts], characters).view(pa.string()),
-                "ends": pa.ListArray.from_arrays(first_groups.astype(np.int32), ends.astype(np.int32)),
-                "links": binaries(2 * first_groups, links.ravel()),
-            }
-            yield pa.record_batch(columns)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_aligned_columns(a, b, labels, id_type)})
 
     return map_texts(texts_of(documents), align, ALIGNED_SCHEMA, BATCH_BYTES)
 
@@ -185,6 +159,33 @@ def score_links(aligned: DataFrame, counted: DataFrame) -> DataFrame:
     return map_batches(rows, "links", score, StructType([*rows.drop("links").schema, *added]))
 
 
+def _aligned_columns(a: Tokens, b: Tokens, labels: pa.Array, id_type: np.dtype) -> dict[str, np.ndarray | pa.Array]:
+    a_groups, b_groups = label_groups(a.sizes, b.sizes)
+    a_starts, b_starts = offsets_of(np.bincount(a_groups)), offsets_of(np.bincount(b_groups))
+    a_lasts, b_lasts, first_groups = a_starts[1:] - 1, b_starts[1:] - 1, np.searchsorted(a_starts, a.offsets)
+
+    # In ``groups``, each token comes after all tokens of earlier groups, and a B token after its own group's A side.
+    a_places, b_places = np.arange(len(a.ids)) + b_starts[a_groups], np.arange(len(b.ids)) + a_starts[1:][b_groups]
+    spelled, text_starts = np.zeros(len(a.ids) + len(b.ids), np.int32), a.offsets + b.offsets
+    spelled[a_places], spelled[b_places] = a.ids * len(SEPARATORS), b.ids * len(SEPARATORS)
+    spelled[a_places[a_lasts]] += SEPARATORS.index("|")
+    spelled[b_places[b_lasts]] += SEPARATORS.index(";")
+    spelled[text_starts[1:][np.diff(text_starts) > 0] - 1] += SEPARATORS.index("") - SEPARATORS.index(";")
+    label_offsets, characters = flat_bytes(labels.take(spelled))
+
+    byte_offsets = offsets_of(a.sizes)
+    ends = byte_offsets[a_lasts + 1] - np.repeat(byte_offsets[a.offsets[:-1]] + 1, np.diff(first_groups))
+    links = np.column_stack([a.ids[a_lasts], b.ids[b_lasts]]).astype(id_type)
+    return {
+        "n_a": np.diff(a.offsets),
+        "n_b": np.diff(b.offsets),
+        "n_groups": np.diff(first_groups),
+        "groups": binaries(label_offsets[text_starts], characters).view(pa.string()),
+        "ends": pa.ListArray.from_arrays(first_groups.astype(np.int32), ends.astype(np.int32)),
+        "links": binaries(2 * first_groups, links.ravel()),
+    }
+
+
 def _linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offsets per row into its links, each link's index among the distinct pairs, and those as ``a << 32 | b``."""
     offsets, (_, data) = offsets_of(batch["n_groups"].to_numpy()), flat_bytes(batch["links"])
