@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from ticklake.llm import queries, voronoi
+from ticklake.llm import jaccard_join, queries, voronoi
 from ticklake.llm.jaccard_join import SET_OVERHEAD, near_duplicate_groups, similarity_join
 from ticklake.llm.shingles import shared_shingles, shingle_sets
 
@@ -131,3 +131,20 @@ def test_the_named_query_equals_the_comparison_of_all_pairs(spark, sample_dir):
     roots = components([key for key, _ in sets], [link for pair in meeting for link in all_links(pair)])
     found = queries.near_duplicate_components(spark, sample_dir).collect()
     assert sorted(found) == sorted((key, len(own), roots[key]) for key, own in sets)
+
+
+def test_shared_passages_make_the_work_grow_with_the_corpus_and_not_with_its_square(spark, monkeypatch):
+    tasks, map_tiles = Counter(), jaccard_join._map_tiles
+
+    def counting(members, groups, *rest):
+        tasks[size] += groups
+        return map_tiles(members, groups, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_map_tiles", counting)
+    for size in (600, 1200):
+        chance, passages = random.Random(size), [prose(seed, 20) for seed in range(size // 2)]
+        texts = [" ".join(chance.sample(passages, 8)) for _ in range(size)]
+        rows = [*enumerate(texts), *((size + key, f"{texts[key]} again") for key in range(0, size, 50))]
+        found = near_duplicate_groups(documents(spark, rows), task_bytes=150 * SET_OVERHEAD).collect()
+        assert {row.doc_id: row.component_id for row in found} == {key: key % size for key, _ in rows}
+    assert tasks[1200] < 2.3 * tasks[600]

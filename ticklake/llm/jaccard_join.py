@@ -5,9 +5,14 @@ therefore starts from regions that no link can leave: documents connected by one
 Within them, all links are found by pivots, Voronoi cells and windows (see ``voronoi``).
 
 A region that fits a task is split recursively there. A larger one is split across the cluster: its blocks
-meet the same pivots, each cell meets its window in tiles, and the rest is split again. If pivots hardly
-shrink a region, its blocks meet pairwise instead. To find groups, no pair of documents becomes a row unless
-it is needed to connect them. Listing all links is a separate call, since near copies have very many.
+meet the same pivots, each cell meets its window in tiles, and the rest is split again.
+
+Shared passages can chain unrelated documents into a region that pivots hardly shrink. Such a region is replaced
+by overlapping small ones: each rare shingle has a leader, and a document joins the region of each of its
+leaders. Only if pivots cannot shrink one of those either do its blocks meet pairwise.
+
+To find groups, no pair of documents becomes a row unless it is needed to connect them. Listing all links is a
+separate call, since near copies have very many.
 """
 
 from collections.abc import Callable, Iterator
@@ -66,6 +71,20 @@ class JoinResult:
         return lookup(self.members, totals, "class_id", "left", spread_by=["doc_id"]).fillna(0, ["n_links"])
 
 
+@dataclass(frozen=True)
+class _Regions:
+    """``table`` has each region's ``weight``, its ``blocks`` and whether it is ``wide``: to be split by pivots.
+
+    The others are small, with one block, or stalled. ``pairwise_bytes`` is what the tiles of those would take.
+    """
+
+    table: DataFrame
+    wide: int
+    stalled: int
+    small_bytes: int
+    pairwise_bytes: int
+
+
 def near_duplicate_groups(
     documents: DataFrame, width: int = 5, percent: int = 75, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
@@ -78,7 +97,8 @@ def near_duplicate_groups(
     """
     with _work_tables(documents.sparkSession) as store:
         sets = store(shared_shingles(documents, width, percent))
-        links = _join_regions(_start_regions(sets, store), percent, task_bytes, store)
+        members, leaders = _start_regions(sets, store)
+        links = _join_regions(members, percent, task_bytes, store, leaders)
         sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
         return connected_components(sizes, _contracted(links)).withColumnRenamed("group_id", "component_id")
 
@@ -108,10 +128,16 @@ def similarity_join(
         classed = classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
         members = materialize(classed.select("doc_id", F.col("size").alias("n_shingles"), "class_id"))
 
-        distinct = _start_regions(store(classed.where(F.col("doc_id") == F.col("class_id"))), store)
-        regions, tile_bytes, _ = _measure(distinct, task_bytes, F.lit(False), store)
+        distinct, leaders = _start_regions(store(classed.where(F.col("doc_id") == F.col("class_id"))), store)
+        regions = _measure(distinct, task_bytes, F.lit(False), store)
+        if regions.stalled:
+            placed = _in_blocks(distinct, regions.table)
+            overlapping = _by_leader(placed.where(F.col("blocks") > 1), leaders, store)
+            distinct = overlapping.unionByName(_as_members(placed.where(F.col("blocks") == 1)))
+            regions = _measure(distinct, task_bytes, F.lit(False), store)
         columns = "class_id long, other_class_id long, similarity double"
-        found = _map_tiles(_in_blocks(distinct, regions), tile_bytes // task_bytes + 1, join, columns)
+        tile_bytes = regions.small_bytes + regions.pairwise_bytes
+        found = _map_tiles(_in_blocks(distinct, regions.table), tile_bytes // task_bytes + 1, join, columns)
         pairs = found.groupBy("class_id", "other_class_id").agg(F.max("similarity").alias("similarity"))
         return JoinResult(members, materialize(pairs))
 
@@ -124,50 +150,77 @@ def _work_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
 
 
-def _start_regions(sets: DataFrame, store: Store) -> DataFrame:
-    """The sets that may have a link, each with its ``region``."""
+def _start_regions(sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The sets that may have a link, each with its ``region``, and the leaders of each one's rarest shingles.
+
+    A shingle's leader is the ``first`` id that has it among its rarest, so two linked sets have one in common.
+    """
     near = sets.where(F.col("shared").isNotNull())
     probes = near.select("doc_id", F.explode("rarest").alias("shingle"))
     owners = probes.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     owners = store(owners.where(F.col("first") != F.col("last")).drop("last"))
     meetings = lookup(probes, owners, "shingle", "inner", spread_by=["doc_id"]).select("doc_id", "first")
-    edges = _contracted(store(meetings.distinct()))
-    regions = connected_components(near.select("doc_id").distinct(), edges).toDF("doc_id", "region")
-    members = lookup(near.select(*SET_COLUMNS), regions, "doc_id", "inner", spread_by=["size"])
-    return members.withColumn("before", F.lit(None).cast("long"))
+    leaders = store(meetings.distinct())
+    regions = connected_components(near.select("doc_id").distinct(), _contracted(leaders)).toDF("doc_id", "region")
+    return _as_members(lookup(near.select(*SET_COLUMNS), regions, "doc_id", "inner", spread_by=["size"])), leaders
 
 
-def _join_regions(members: DataFrame, percent: int, task_bytes: int, store: Store) -> DataFrame:
-    """Links that connect what is connected in each region. ``before`` is a region's weight one pass ago."""
+def _by_leader(members: DataFrame, leaders: DataFrame, store: Store) -> DataFrame:
+    """A copy of each set for every leader that it shares with another of them, as that leader's ``region``."""
+    sets = store(members.select(*SET_COLUMNS))
+    places = store(leaders.join(sets.select("doc_id"), "doc_id", "left_semi").withColumnRenamed("first", "region"))
+    shared = store(places.groupBy("region").count().where(F.col("count") > 1).select("region"))
+    useful = lookup(places, shared, "region", "semi", spread_by=["doc_id"])
+    return _as_members(sets.join(useful, "doc_id"))
+
+
+def _as_members(sets: DataFrame) -> DataFrame:
+    return sets.select("region", F.lit(None).cast("long").alias("before"), *SET_COLUMNS)
+
+
+def _join_regions(
+    members: DataFrame, percent: int, task_bytes: int, store: Store, leaders: DataFrame | None = None
+) -> DataFrame:
+    """Links that connect what is connected in each region. ``before`` is a region's weight one pass ago.
+
+    Stalled regions are joined again by their ``leaders``; without those, their blocks meet pairwise.
+    """
 
     def connect(tile: pa.Table) -> pa.Table:
         return _link_table(voronoi.spanning_links(Sets.of(tile), percent))
 
-    found, shrank = [], F.coalesce(F.col("weight") <= STALLED * F.col("before"), F.lit(True))
+    found, set_aside, shrank = [], [], F.coalesce(F.col("weight") <= STALLED * F.col("before"), F.lit(True))
     while True:
-        regions, tile_bytes, to_split = _measure(members, task_bytes, shrank, store)
-        placed = _in_blocks(members, regions)
-        found.append(_map_tiles(placed.where(~F.col("wide")), tile_bytes // task_bytes + 1, connect, LINK_SCHEMA))
-        if not to_split:
-            return store(reduce(lambda rows, more: rows.unionByName(more), found))
+        regions = _measure(members, task_bytes, shrank, store)
+        placed = _in_blocks(members, regions.table)
+        tiled, tile_bytes = placed.where(~F.col("wide")), regions.small_bytes + regions.pairwise_bytes
+        if regions.stalled and leaders is not None:
+            set_aside.append(tiled.where(F.col("blocks") > 1))
+            tiled, tile_bytes = tiled.where(F.col("blocks") == 1), regions.small_bytes
+        found.append(_map_tiles(tiled, tile_bytes // task_bytes + 1, connect, LINK_SCHEMA))
+        if not regions.wide:
+            break
         parts = store(_split_regions(placed.where("wide"), percent))
         found.append(parts.where(F.col("role") == "link").select("origin", "cell").toDF("one", "other"))
         found.append(_join_windows(parts.where(F.col("role").isin("home", "guest")), percent, task_bytes, store))
         members = parts.where(F.col("role") == "rest").select("region", "before", *SET_COLUMNS)
+    if set_aside:
+        found.append(_join_regions(_by_leader(_union(set_aside), leaders, store), percent, task_bytes, store))
+    return store(_union(found))
 
 
-def _measure(members: DataFrame, task_bytes: int, may_split: Column, store: Store) -> tuple[DataFrame, int, int]:
-    """Each region's ``weight``, its ``blocks`` and whether it is ``wide``, which means that it is to be split.
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
 
-    Also returns the bytes in the tiles of all other regions, and the number of wide ones.
-    """
+
+def _measure(members: DataFrame, task_bytes: int, may_split: Column, store: Store) -> _Regions:
     regions = members.groupBy("region").agg(F.sum(_weight()).alias("weight"), F.max("before").alias("before"))
     blocks = F.ceil(F.col("weight") / task_bytes)
-    wide = may_split & (blocks > 1)
-    regions = store(regions.select("region", "weight", blocks.alias("blocks"), wide.alias("wide")))
-    tiled = F.sum(F.when(~F.col("wide"), F.col("weight") * F.col("blocks")))
-    tile_bytes, wide_regions = regions.agg(tiled, F.count_if("wide")).first()
-    return regions, tile_bytes or 0, wide_regions
+    table = store(regions.select("region", "weight", blocks.alias("blocks"), (may_split & (blocks > 1)).alias("wide")))
+    is_small, is_stalled = F.col("blocks") == 1, ~F.col("wide") & (F.col("blocks") > 1)
+    sizes = [F.sum(F.when(kind, F.col("weight") * F.col("blocks"))) for kind in (is_small, is_stalled)]
+    totals = table.agg(F.count_if("wide"), F.count_if(is_stalled), *sizes).first()
+    return _Regions(table, *(total or 0 for total in totals))
 
 
 def _in_blocks(members: DataFrame, regions: DataFrame) -> DataFrame:

@@ -23,11 +23,12 @@ from ticklake.llm.tasks import (
     texts_of,
 )
 from ticklake.llm.words import SPACES_AND_LOWER_CASE, split_words
+from ticklake.session import parallelism
 
 SETS_SCHEMA = "doc_id long, size long, shared binary, rarest array<long>"
 # Counted as text, so that a block of empty documents is bounded too.
 ROW_BYTES = 64
-BLOCKS_PER_BUCKET = 3
+BLOCKS_PER_BUCKET, BLOCKS_PER_TASK = 3, 16
 HALF = np.uint64(32)
 
 
@@ -114,8 +115,10 @@ def shared_shingles(documents: DataFrame, width: int, percent: int, block_bytes:
         }
         return pa.table(columns)
 
+    tasks = max(parallelism(documents.sparkSession), blocks // BLOCKS_PER_TASK)
     # Both uses of the blocks read this one shuffle.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition(tasks, "block")
     questions = dealt.groupBy("block").applyInArrow(ask, "bucket long, block long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "bucket long, block long, levels binary")
+    asked = questions.repartition(tasks, "bucket")
+    answers = asked.groupBy("bucket").applyInArrow(answer, "bucket long, block long, levels binary")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reduce_sets, SETS_SCHEMA)
