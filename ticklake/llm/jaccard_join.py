@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm import voronoi
 from ticklake.llm.shingles import shared_shingles
+from ticklake.llm.tasks import releasing
 from ticklake.llm.voronoi import REST, Sets
 from ticklake.operators.balancing import lookup
 from ticklake.operators.components import connected_components
@@ -231,6 +232,7 @@ def _in_blocks(members: DataFrame, regions: DataFrame) -> DataFrame:
 def _map_tiles(members: DataFrame, groups: int, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Join each pair of a region's blocks in a task. Most regions are one small block, and many share a task."""
 
+    @releasing
     def join_each(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("region", "ascending"), ("tile", "ascending")]).combine_chunks()
         changes = (np.diff(rows["region"].to_numpy()) != 0) | (np.diff(rows["tile"].to_numpy()) != 0)
@@ -262,6 +264,7 @@ def _split_regions(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _block_splitter(percent: int) -> Callable[[pa.Table], pa.Table]:
+    @releasing
     def split(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
         pivots = rows.num_rows - rows["place"].null_count
@@ -301,6 +304,7 @@ def _block_splitter(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _join_windows(rows: DataFrame, percent: int, task_bytes: int, store: Store) -> DataFrame:
     """Let every block of a cell meet every block of its window."""
 
+    @releasing
     def join(tile: pa.Table) -> pa.Table:
         sets, distances = Sets.of(tile), tile["distance"].to_numpy()
         at_home = tile["at_home"].to_numpy()

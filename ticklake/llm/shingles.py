@@ -18,6 +18,7 @@ from ticklake.llm.tasks import (
     offsets_of,
     owners_of,
     ranges,
+    releasing,
     run_sums,
     ship_library,
     texts_of,
@@ -73,6 +74,7 @@ def shared_shingles(documents: DataFrame, width: int, percent: int, block_bytes:
         """The bucket and 32 more bits. Two shingles with one key only seem more common than they are."""
         return ((hashes >> HALF) * np.uint64(buckets) >> HALF << HALF) | (hashes << HALF >> HALF)
 
+    @releasing
     def ask(rows: pa.Table) -> pa.Table:
         keys, counts = np.unique(keys_of(shingle_sets(rows["text"], width)[1]), return_counts=True)
         asked, starts = np.unique(keys >> HALF, return_index=True)
@@ -85,6 +87,7 @@ def shared_shingles(documents: DataFrame, width: int, percent: int, block_bytes:
         }
         return pa.table(columns)
 
+    @releasing
     def answer(questions: pa.Table) -> pa.Table:
         bounds, keys = flat_bytes(questions["keys"])
         _, codes = np.unique(keys.view(np.uint32), return_inverse=True)
@@ -92,6 +95,7 @@ def shared_shingles(documents: DataFrame, width: int, percent: int, block_bytes:
         levels = np.ceil(4 * np.log2(totals)).astype(np.uint8)
         return questions.select(["bucket", "block"]).append_column("levels", binaries(bounds // 4, levels[codes]))
 
+    @releasing
     def reduce_sets(rows: pa.Table, answers: pa.Table) -> pa.Table:
         offsets, hashes = shingle_sets(rows["text"], width)
         _, codes = np.unique(keys_of(hashes), return_inverse=True)

@@ -18,7 +18,6 @@ import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from operator import sub
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from ticklake.llm.tasks import binaries, flat_bytes, map_texts, run_sums, texts_of
+from ticklake.llm.tasks import binaries, flat_bytes, map_texts, run_sums, texts_of, worker_tool
 from ticklake.llm.token_ids import encodes_word_by_word, load_tokenizer, share_tokenizer
 from ticklake.llm.words import WordMemo
 
@@ -178,10 +177,9 @@ class _Table(dict):
         return self[code_point]
 
 
-@lru_cache(maxsize=1)
 def counter_for(definition: str) -> PrefixCounter:
     """One counter per worker process, so that what it remembers serves the next task too."""
-    return PrefixCounter(definition)
+    return worker_tool(PrefixCounter, definition)
 
 
 def prefix_tables(documents: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Token ids by the tokenizers library, as the packing and the token files need them."""
 
 import json
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ticklake.llm.tasks import binaries, offsets_of
+from ticklake.llm.tasks import binaries, offsets_of, worker_tool
 from ticklake.llm.words import WordMemo
 
 ID = np.dtype("<u4")
@@ -85,7 +84,6 @@ class Encoder:
         return binaries(np.concatenate([[0], np.flatnonzero(is_mark) - np.arange(len(words))]), ids[~is_mark])
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """One encoder per worker process, so that what it remembers serves the next task too."""
-    return Encoder(definition)
+    return worker_tool(Encoder, definition)
