@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.names import named
 from ticklake.llm import jaccard_join, language, packing, quality, queries, secret_scan
-from ticklake.llm.tasks import tokenizer_path
+from ticklake.llm.tasks import small_transfers, tokenizer_path
 from ticklake.operators.balancing import lookup
 from ticklake.operators.dedupe import first_per
 from ticklake.sources.scratch import materialize, new_folder, temporary_folder
@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document with letters has a ``lang``, there is nothing to judge by, and all stay.
     """
-    filters = queries.language_filters(docs)
+    with small_transfers(spark):
+        filters = queries.language_filters(docs)
     if not filters.languages:
         return docs
     predicted = language.identify_languages(docs, filters)
@@ -65,7 +66,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
-    return packing.best_fit(packing.cut_pieces(docs, tokenizer_path(queries.WORD_BPE), end_id=0))
+    with small_transfers(spark):
+        return packing.best_fit(packing.cut_pieces(docs, tokenizer_path(queries.WORD_BPE), end_id=0))
 
 
 STAGES = [
@@ -89,5 +91,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected ids."""
-    ids = materialize(rejected.select("doc_id").distinct())
+    with small_transfers(docs.sparkSession):
+        ids = materialize(rejected.select("doc_id").distinct())
     return lookup(docs, ids, "doc_id", "anti", spread_by=["text"])
