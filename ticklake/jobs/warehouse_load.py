@@ -9,8 +9,10 @@ and logs nothing twice. Only a row per day reaches the driver.
 
 import logging
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from ticklake.operators.balancing import lookup
 from ticklake.operators.changes import row_changes
 from ticklake.schemas import DIM, FACT, LONG, TEXT, schema
+from ticklake.session import batched_listing
 from ticklake.sources.access import stored_parquet
 from ticklake.sources.files import Location
 from ticklake.sources.gold import DAY_COLUMN, DIM_TABLE, FACT_TABLE, Gold
@@ -60,9 +63,14 @@ def warehouse_load(gold: Gold, warehouse: Warehouse, log_changes: bool = False)
     # Gold gets a coin before its facts. So with the facts listed first, each of them finds its coin.
     listings = {table: inventory(spark, sources[table]) for table in reversed(TABLES)}
 
-    reports = {}
+    def sync(table: str, after: Future | None = None) -> SyncReport:
+        return _sync(sources[table], listings[table], targets[table], TABLES[table], log_changes, after)
+
+    with batched_listing(spark), ThreadPoolExecutor(1) as pool:
+        coins = pool.submit(inheritable_thread_target(spark)(sync), DIM_TABLE)
+        facts = sync(FACT_TABLE, after=coins)
+    reports = {DIM_TABLE: coins.result(), FACT_TABLE: facts}
     for table, columns in TABLES.items():
-        reports[table] = _sync(sources[table], listings[table], targets[table], columns, log_changes)
         warehouse.register(table, columns)
         if log_changes:
             warehouse.register(f"{table}_changes", _log_columns(columns), (targets[table] / CHANGES).path)
@@ -75,7 +83,10 @@ def change_log(warehouse: Warehouse, table: str, after_load: int = 0) -> DataFra
     return _logged(Location(warehouse.spark, warehouse.table_path(table)), TABLES[table], after_load)
 
 
-def _sync(source: str, listing: DataFrame, target: Location, columns: StructType, log_changes: bool) -> SyncReport:
+def _sync(
+    source: str, listing: DataFrame, target: Location, columns: StructType, log_changes: bool, after: Future | None
+) -> SyncReport:
+    """Bring one table up to date. Its rows are prepared at once, but move in only when ``after`` has succeeded."""
     spark, last = target.spark, max((target / MANIFEST).numbers(), default=0)
     loaded = stored_parquet(spark, (target / MANIFEST / f"load={last}").path, INVENTORY)
     with cached(compare_inventories(loaded, listing).withColumn(PART_COLUMN, _part())) as files:
@@ -97,6 +108,8 @@ def _sync(source: str, listing: DataFrame, target: Location, columns: StructType
                 new = stored_parquet(spark, path, columns, recursiveFileLookup="true")
                 changes = row_changes(old, new, columns.names[0]).withColumn("load_number", F.lit(last + 1).cast(LONG))
                 changes.write.parquet((staged / CHANGES / name).path)
+            if after:
+                after.result()
 
         rewrite(spark, target.path, write, [*replaced, MANIFEST], extend=True)
     kinds = _logged(target, columns, last).groupBy("change").count().collect() if log_changes else []
