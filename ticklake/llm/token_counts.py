@@ -18,6 +18,7 @@ import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations
 from operator import sub
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
+from tokenizers.normalizers import NFC
 
 from ticklake.llm.tasks import binaries, flat_bytes, map_texts, run_sums, texts_of, worker_tool
 from ticklake.llm.token_ids import encodes_word_by_word, load_tokenizer, share_tokenizer
@@ -37,6 +39,10 @@ RUNS = re.compile(r"L+|N|S|O+")
 CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)", re.IGNORECASE | re.ASCII)
 LONGEST_CONTRACTION = 3
 REMEMBERED_TAILS = 200_000
+# No character composes with as many marks as the first number. A cluster is thinned when it grew by the second.
+LEADING_MARKS, THINNING_STEP = 4, 8
+# Marks of the lowest and the highest combining class.
+INNERMOST_MARK, OUTERMOST_MARK = "\u0334", "\u0345"
 
 
 class PrefixCounter:
@@ -55,6 +61,8 @@ class PrefixCounter:
         self._bare.pre_tokenizer = self._tokenizer.pre_tokenizer
         self._tails: dict[tuple[str, str, str], tuple[tuple[str, ...], int] | tuple[()]] = {}
         self._kinds, self._spellings = _Table(self._kind), _Table(self._spelling)
+        self._compose, self._mark_classes = NFC().normalize_str, _Table(self._mark_class)
+        self._joined_bytes = {left[-1] + right[0] for left, right in merges}
         self._memo = WordMemo(lambda words: pa.array(map(self._word_steps, words), pa.binary()))
 
     def steps(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,11 +94,48 @@ class PrefixCounter:
         known, count_with = self._normal_counts(normal), self._other_endings(normal)
         counts, done = [0], 0
         for cluster, form in zip(clusters, forms):
-            counts += [count_with(done, normalize(cluster[:end])) for end in range(1, len(cluster))]
+            counts += [count_with(done, normalize(short)) + lacking for short, lacking in self._stand_ins(cluster)]
             done += len(form)
             counts.append(known[done])
         return counts
 
+    def _stand_ins(self, cluster: str) -> Iterator[tuple[str, int]]:
+        """For each proper prefix of a cluster, a short text that has its tokens but for a number of them."""
+        short, lacking, limit = "", 0, THINNING_STEP
+        for character in cluster[:-1]:
+            short += character
+            if len(short) > limit:
+                short, removed = self._thinned(self._compose(short))
+                lacking, limit = lacking + removed, len(short) + THINNING_STEP
+            yield short, lacking
+
+    def _thinned(self, composed: str) -> tuple[str, int]:
+        """A composed cluster without the marks that no later one can affect, and the number of their tokens.
+
+        Normalisation puts a new mark after the last of its class. So one that lies deep within the run of its
+        class keeps its neighbours, and if no merge joins it with them, its tokens too.
+        """
+        kept, removed = [], 0
+        for mark, following in zip(composed, composed[1:]):
+            around = "".join([*kept[-LEADING_MARKS:], mark, following])
+            is_deep = len(kept) >= LEADING_MARKS and len(set(around.translate(self._mark_classes))) == 1
+            if is_deep and all(self._stay_apart(*pair) for pair in combinations(around[-3:], 2)):
+                removed += len(self._open.tokenize(self._spellings[ord(mark)]))
+            else:
+                kept.append(mark)
+        return "".join([*kept, composed[-1]]), removed
+
+    def _stay_apart(self, one: str, other: str) -> bool:
+        """Whether two symbols in a row are neither composed nor merged."""
+        if (pair := one + other).translate(self._kinds) != "OO" or self._compose(pair) != pair:
+            return False
+        return self._spellings[ord(one)][-1] + self._spellings[ord(other)][0] not in self._joined_bytes
+
+    def _mark_class(self, character: str) -> str:
+        """The combining class as a character. It is 0 for a mark that is newer than the tokenizer's Unicode."""
+        pairs = character + INNERMOST_MARK, OUTERMOST_MARK + character
+        return chr(unicodedata.combining(character) if any(self._compose(pair) != pair for pair in pairs) else 0)
+
     def _other_endings(self, normal: str) -> Callable[[int, str], int]:
         """A counter of ``normal[:length] + ending`` that goes back only to a token that stays as it is."""
         whole = self._bare.encode(normal)
@@ -188,7 +233,7 @@ def prefix_tables(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     Counts are those of the tokenizers library without added special tokens; a special string inside a
     text is one token. An empty or null text has no tokens and an empty table. Rows are independent, so
     repeated rows and null ids are passed on. The tokenizer must be a word-level BPE. The time is linear in
-    the text, except within one cluster of combining marks.
+    the text, except within a run of combining marks that the vocabulary merges with each other.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer_file)
     if not encodes_word_by_word(definition.value):
