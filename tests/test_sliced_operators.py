@@ -76,6 +76,12 @@ def test_the_salted_lookup_equals_the_plain_join(spark, rows, monkeypatch, how,
     assert_same(lookup(rows, table, "key", how, spread_by=["step"], broadcast_limit=0), rows.join(table, "key", how))
 
 
+def test_keys_that_are_split_by_their_size_join_as_usual(spark, rows):
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("single", 5), (None, 4)], "key string, label int")
+    joined = lookup(rows, table, "key", "left", spread_by=["step"], broadcast_limit=0, rows_per_salt=3)
+    assert_same(joined, rows.join(table, "key", "left"))
+
+
 def test_a_stream_can_look_up_a_table_beyond_the_broadcast_limit(spark, rows, tmp_path):
     table = spark.createDataFrame([("hot", 1), ("a", 2)], "key string, label int")
     rows.write.parquet(f"{tmp_path}/in")

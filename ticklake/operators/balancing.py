@@ -25,6 +25,7 @@ def lookup(
     how: str,
     spread_by: Sequence[str],
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``key`` that no frequent key can unbalance.
 
@@ -32,6 +33,8 @@ def lookup(
     the most frequent keys are dealt into ``SALTS`` groups by the ``spread_by`` columns, and each group
     meets its own copy of that key's row of ``table``. A stream cannot be counted ahead, so there this
     is left to adaptive execution, which splits skewed partitions in each batch.
+
+    Where the copies are costly, ``rows_per_salt`` gives a key only as many groups as it can fill with that many rows.
     """
     if estimated_bytes(table) <= broadcast_limit:
         joined = rows.join(F.broadcast(table), key, how)
@@ -40,7 +43,8 @@ def lookup(
     else:
         salt, group_count = unused_name("_salt", rows, table), unused_name("_salts", rows, table)
         ranked = rows.groupBy(key).count().orderBy(F.desc("count"), key)
-        frequent = F.broadcast(ranked.limit(FREQUENT_KEYS).select(key, F.lit(SALTS).alias(group_count)))
+        groups = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(SALTS)) if rows_per_salt else F.lit(SALTS)
+        frequent = F.broadcast(ranked.limit(FREQUENT_KEYS).select(key, groups.cast("int").alias(group_count)))
         # Rows with a null key match nothing, but would still all go to one task.
         salts = F.coalesce(group_count, F.when(F.col(key).isNull(), SALTS), F.lit(1))
         salted = rows.join(frequent, key, "left").withColumn(salt, F.pmod(F.hash(*spread_by), salts))

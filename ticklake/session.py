@@ -55,6 +55,15 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {LISTING_TASKS: min(int(spark.conf.get(LISTING_TASKS)), parallelism(spark))})
 
 
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, have Spark drop each action's shuffle files as soon as that action ends.
+
+    A job that writes every step as a table never reads them again, yet they would stay until the driver's
+    next garbage collection.
+    """
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
