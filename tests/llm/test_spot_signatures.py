@@ -95,3 +95,13 @@ def test_classes_and_their_links_equal_those_of_all_pairs(spark, texts, threshol
 def test_an_empty_table_has_no_classes(spark):
     assert spot_signatures.similar_classes(spot_signatures.fingerprint_classes(documents(spark, []))).isEmpty()
     assert spot_signatures.near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_a_set_with_just_enough_shared_signatures_is_linked_and_one_with_fewer_is_never_compared(spark):
+    sets = {0: [1, 2, 3], 1: [1, 2, 3, 4], 2: [1, 2, 3, 5, 6], 3: [7]}
+    rows = [(key, key, signatures) for key, signatures in sets.items()]
+    classes = spark.createDataFrame(rows, "doc_id long, class_id long, signatures array<long>")
+    assert spot_signatures.similar_classes(classes).collect() == [(0, 1, 0.75)]
+    matchable, shared = spot_signatures._matchable(classes.drop("doc_id"), 0.75)
+    assert sorted(row.class_id for row in matchable.collect()) == [0, 1]
+    assert sorted(shared.collect()) == [(1, 3), (2, 3), (3, 3)]

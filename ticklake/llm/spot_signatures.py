@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ticklake.functions.reuse import bind, evaluated_once
 from ticklake.operators.balancing import lookup
 from ticklake.operators.components import connected_components
-from ticklake.sources.scratch import materialize
+from ticklake.session import prompt_shuffle_cleanup
+from ticklake.sources.scratch import materialize, temporary_folder
 
 # Articles, auxiliary verbs and the commonest connectives of English, German, French and Spanish.
 ANCHORS = """
@@ -28,6 +29,8 @@ CHAIN_LENGTH, LONGEST_GAP = 2, 24
 # Leaders are drawn in this many ways, so that one outlier cannot lead all buckets of a group.
 LEADER_DRAWS = 3
 PAIR = "class_id", "other_class_id"
+# A join key with more rows than this is split over several tasks.
+ROWS_PER_SALT = 200
 
 
 def fingerprint(text: Column, chain_length: int = CHAIN_LENGTH, longest_gap: int = LONGEST_GAP) -> Column:
@@ -76,15 +79,17 @@ def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
     return F.when(smaller / larger >= threshold, jaccard).otherwise(0.0)
 
 
-def fingerprint_classes(documents: DataFrame) -> DataFrame:
+def fingerprint_classes(documents: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, ``signatures``, and as ``class_id`` the least id with the same fingerprint.
 
-    Every row is kept, also repeated ones; a class with only null ids has a null ``class_id``.
+    Every row is kept, also repeated ones; a class with only null ids has a null ``class_id``. The result is
+    stored at ``path``, which must be new, or else as a work table of this application.
     """
     rows = documents.select("doc_id", evaluated_once(fingerprint(F.col("text"))).alias("signatures"))
-    rows = materialize(rows.withColumn("digest", F.md5(fingerprint_text(F.col("signatures")))))
-    classes = rows.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    return lookup(rows, classes, "digest", "inner", spread_by=["doc_id"]).drop("digest")
+    with temporary_folder(documents.sparkSession, "fingerprints") as folder:
+        rows = materialize(rows.withColumn("digest", F.md5(fingerprint_text(F.col("signatures")))), f"{folder}/rows")
+        classes = rows.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+        return materialize(_join(rows, classes, "digest", spread_by="doc_id").drop("digest"), path)
 
 
 def similar_classes(classes: DataFrame, threshold: float = 0.75) -> DataFrame:
@@ -95,7 +100,7 @@ def similar_classes(classes: DataFrame, threshold: float = 0.75) -> DataFrame:
     reach the threshold. Copies are one class, so they make no pairs. Of different texts under one id, the
     least fingerprint counts.
     """
-    sets, rare = _rarest_signatures(classes, threshold)
+    sets, rare = _rarest_signatures(materialize(_class_sets(classes)), threshold)
     return _links(_candidates(rare.withColumn("group_id", F.col("class_id")), threshold), sets, threshold)
 
 
@@ -106,36 +111,69 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75) -> Data
     a few comparisons each. Only classes that this leaves in different groups then meet in pairs, so no
     link between groups is lost. Every row is kept; a class with only null ids has no group.
     """
-    classes = materialize(fingerprint_classes(documents))
-    sets, rare = _rarest_signatures(classes, threshold)
+    spark = documents.sparkSession
+    with prompt_shuffle_cleanup(spark):
+        # Both tables hold every fingerprint, so each goes as soon as the next step has what it needs.
+        with temporary_folder(spark, "sets") as set_folder:
+            with temporary_folder(spark, "classes") as class_folder:
+                classes = fingerprint_classes(documents, f"{class_folder}/rows")
+                members = materialize(classes.select("doc_id", "class_id"))
+                all_sets = materialize(_class_sets(classes), f"{set_folder}/rows")
+            sets, rare = _rarest_signatures(all_sets, threshold)
+        grouped = _join(members, _groups(sets, rare, threshold), "class_id", spread_by="doc_id", how="left")
+        return materialize(grouped.withColumn("group_id", F.coalesce("group_id", "class_id")))
+
+
+def _class_sets(classes: DataFrame) -> DataFrame:
+    named = classes.where(F.col("doc_id") == F.col("class_id"))
+    return named.groupBy("class_id").agg(F.min("signatures").alias("signatures"))
+
+
+def _groups(sets: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
+    """``class_id`` and ``group_id`` of each of ``sets``: first by links to leaders, then by those between groups."""
     draw = F.xxhash64("class_id", F.pmod("signature", F.lit(LEADER_DRAWS)))
     leaders = rare.groupBy("bucket").agg(F.min_by("class_id", draw).alias("other_class_id"))
-    followers = lookup(rare, leaders, "bucket", "inner", spread_by=["class_id"])
+    followers = _join(rare, leaders, "bucket", spread_by="class_id")
     led, ids = materialize(_links(followers, sets, threshold).select(*PAIR)), sets.select("class_id")
 
-    grouped = lookup(rare, connected_components(ids, led), "class_id", "inner", spread_by=["signature"])
-    between = _links(_candidates(materialize(grouped), threshold), sets, threshold).select(*PAIR)
-    groups = connected_components(ids, led.union(between))
-    return lookup(classes.select("doc_id", "class_id"), groups, "class_id", "left", spread_by=["doc_id"])
+    first_groups = connected_components(ids, led)
+    grouped = materialize(_join(rare, first_groups, "class_id", spread_by="signature"))
+    between = _links(_candidates(grouped, threshold), sets, threshold).select(*PAIR)
+    return connected_components(ids, first_groups.union(between))
 
 
-def _rarest_signatures(classes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Each class's fingerprint, and a row for each signature that could be the first it shares with a match.
+def _rarest_signatures(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The sets that could have a match, and a row for each signature that could be the first shared with it.
 
     ``left`` counts the signatures from that one on, and ``bucket`` stands for it and the band of sizes.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
-    named = classes.where(F.col("doc_id") == F.col("class_id"))
-    sets = materialize(named.groupBy("class_id").agg(F.min("signatures").alias("signatures")))
+    sets, shared = _matchable(sets, threshold)
     postings = sets.select("class_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    counted = lookup(postings, postings.groupBy("signature").count(), "signature", "inner", spread_by=["class_id"])
-    place = F.row_number().over(Window.partitionBy("class_id").orderBy("count", "signature"))
-    rare = counted.withColumn("left", F.col("size") - place + 1).where(
-        (F.col("left") / F.col("size") >= threshold) & (F.col("count") > 1)
-    )
+    left = F.row_number().over(Window.partitionBy("class_id").orderBy(F.desc("holders"), F.desc("signature")))
+    counted = _join(postings, shared, "signature", spread_by="class_id").withColumn("left", left)
+    rare = counted.where(F.col("left") / F.col("size") >= threshold).drop("holders")
     banded = rare.withColumn("band", F.floor(F.log("size") / (1e-9 - math.log(threshold))))
-    return sets, materialize(banded.drop("count").withColumn("bucket", F.xxhash64("signature", "band")))
+    return sets, materialize(banded.withColumn("bucket", F.xxhash64("signature", "band")))
+
+
+def _matchable(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The sets of which enough also occurs elsewhere, and the number of ``holders`` of each shared ``signature``.
+
+    Most texts have too many signatures of their own to match any other, so this is the only step that
+    shuffles all signatures.
+    """
+    postings = sets.select("class_id", F.explode("signatures").alias("signature"))
+    counted = postings.groupBy("signature").agg(F.count(F.lit(1)).alias("holders"), F.min("class_id").alias("holder"))
+    is_own = F.col("holders") == 1
+    # One pass gives both tallies: own signatures are summed by their class, and shared ones stay as they are.
+    keys = F.when(is_own, F.col("holder")).alias("class_id"), F.when(~is_own, F.col("signature")).alias("signature")
+    tallies = materialize(counted.groupBy(*keys).agg(F.sum("holders").alias("holders")))
+    own = tallies.where(F.col("class_id").isNotNull()).select("class_id", F.col("holders").alias("own"))
+    shared_part = (F.size("signatures") - F.coalesce("own", F.lit(0))) / F.size("signatures")
+    matchable = sets.join(own.hint("shuffle_hash"), "class_id", "left").where(shared_part >= threshold).drop("own")
+    return materialize(matchable), tallies.where(F.col("signature").isNotNull()).drop("class_id")
 
 
 def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
@@ -149,12 +187,12 @@ def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
     nearby = F.array(*(F.xxhash64("signature", F.col("band") + step) for step in (-1, 0, 1)))
     others = cells.select(F.explode(nearby).alias("bucket"), *_as_other("group_id", "cell", "count"))
     is_larger = F.array("count", "cell") > F.array("other_count", "other_cell")
-    meetings = lookup(cells, others, "bucket", "inner", spread_by=["cell"])
+    meetings = _join(cells, others, "bucket", spread_by="cell")
     meetings = meetings.where(is_larger & (F.col("group_id") != F.col("other_group_id"))).select("cell", "other_cell")
 
     guests = members.select(*_as_other("cell", "class_id", "size", "left"))
-    visits = lookup(guests, materialize(meetings), "other_cell", "inner", spread_by=["other_class_id"])
-    pairs = lookup(members, materialize(visits), "cell", "inner", spread_by=["class_id"])
+    visits = _join(guests, materialize(meetings), "other_cell", spread_by="other_class_id")
+    pairs = _join(members, materialize(visits), "cell", spread_by="class_id")
     reachable = F.least("left", "other_left")
     return pairs.where(reachable / (F.col("size") + F.col("other_size") - reachable) >= threshold)
 
@@ -164,11 +202,16 @@ def _links(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFram
     one, other = PAIR
     pairs = candidates.where(F.col(one) != F.col(other))
     pairs = materialize(pairs.select(F.least(*PAIR).alias(one), F.greatest(*PAIR).alias(other)).distinct())
-    compared = lookup(pairs, sets, one, "inner", spread_by=[other])
-    compared = lookup(compared, sets.select(*_as_other(*sets.columns)), other, "inner", spread_by=[one])
+    compared = _join(pairs, sets, one, spread_by=other)
+    compared = _join(compared, sets.select(*_as_other(*sets.columns)), other, spread_by=one)
     similarity = evaluated_once(likeness(F.col("signatures"), F.col("other_signatures"), threshold))
     return compared.select(*PAIR, similarity.alias("likeness")).where(F.col("likeness") >= threshold)
 
 
+def _join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """A join of two tables that both grow with the corpus, with frequent keys split by their size."""
+    return lookup(rows, table.hint("merge"), key, how, [spread_by], broadcast_limit=0, rows_per_salt=ROWS_PER_SALT)
+
+
 def _as_other(*names: str) -> list[Column]:
     return [F.col(name).alias(f"other_{name}") for name in names]
