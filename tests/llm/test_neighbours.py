@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ticklake.llm import neighbours
 from ticklake.llm.queries import nearest_embeddings, read
 from ticklake.llm.small_world import NO_NODE, build_graph
+from ticklake.session import settings
 
 
 def embeddings(spark, rows):
@@ -87,3 +89,16 @@ def test_the_named_query_finds_nine_in_ten_of_the_true_neighbours(spark, sample_
         truth |= {(ids[query], key) for key in ids[nearest[nearest != query][:20]]}
     found = [(row.query_id, row.vec_id) for row in nearest_embeddings(spark, sample_dir).collect()]
     assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)
+
+
+def test_each_shard_is_built_by_its_own_task_and_blocks_and_batches_do_not_change_the_result(spark):
+    chance = np.random.default_rng(3)
+    frame = embeddings(spark, [(key, chance.normal(size=4 + key % 2).tolist()) for key in range(400)])
+    index = neighbours.build_index(frame, shard_size=80)
+    assert index.select("shard", F.input_file_name()).distinct().count() == len(index.inputFiles()) == 5
+
+    queries = frame.union(embeddings(spark, [(400, [1.0] * 3), (401, [1.0] * 6)]))
+    whole = sorted(neighbours.search_index(index, queries, k=5).collect())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert sorted(neighbours.search_index(index, queries, k=5, block_size=150).collect()) == whole
+    assert len(whole) == 400 * 5 and all(row.query_id % 2 == row.vec_id % 2 for row in whole)

@@ -2,9 +2,12 @@
 
 Vectors are dealt into shards by a hash of their id, so copies and clusters spread evenly and no shard
 outgrows a task. The index is a table with one row of flat arrays per shard, which can be stored and used
-again. Blocks of queries meet every shard, and the shards' best results are merged.
+again. A search task loads one shard and streams its queries past it, and the shards' best results are merged.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +15,16 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.small_world import NO_NODE, Graph, build_graph
 from ticklake.llm.tasks import mixed, offsets_of, ranges, ship_library
-from ticklake.sources.scratch import materialize
+from ticklake.session import parallelism
+from ticklake.sources.scratch import materialize, temporary_folder
 
 INDEX_SCHEMA = (
     "dimensions int, shard long, degree int, layer_sizes array<long>, neighbours binary, vectors binary,"
     " member_offsets binary, members binary"
 )
 RESULT_SCHEMA = "query_id long, vec_id long, score double"
+# Fewer queries than this are not worth another copy of a shard, even if cores are idle.
+LEAST_BLOCK = 1024
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -62,55 +68,79 @@ def build_index(embeddings: DataFrame, shard_size: int = 16_384, degree: int = 2
         }
         return pa.table(row)
 
-    vectors = usable_vectors(embeddings)
-    sharded = vectors.withColumn("shard", _part(vectors.count(), shard_size))
-    return materialize(sharded.groupBy("dimensions", "shard").applyInArrow(build, INDEX_SCHEMA))
+    with temporary_folder(embeddings.sparkSession, "vectors") as folder:
+        vectors = materialize(usable_vectors(embeddings), f"{folder}/usable")
+        shards = _parts(vectors.count(), shard_size)
+        dealt = vectors.withColumn("shard", _part(shards)).repartitionById(shards, "shard")
+        return materialize(dealt.groupBy("dimensions", "shard").applyInArrow(build, INDEX_SCHEMA))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 8192
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 262_144
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each usable query's ``k`` nearest found.
 
     A query's own id is no candidate. The score is the inner product of the original vectors in double
-    precision, and ties go to the smaller id. A wider ``beam`` finds more at a higher cost. Queries are
-    searched in blocks of about ``block_size``; one with fewer than ``k`` candidates gets all of them.
+    precision, and ties go to the smaller id. A wider ``beam`` finds more at a higher cost, and a query with
+    fewer than ``k`` candidates gets all of them. A shard goes to a second task only if there are more than
+    ``block_size`` queries, or fewer shards than cores.
     """
-    ship_library(index.sparkSession)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (shard.num_rows and block.num_rows):
-            return pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-        return _search_shard(shard.to_pylist()[0], *_arrays(block), k, max(beam, k + 1))
-
-    queries = usable_vectors(queries)
-    count, last_shard = queries.count(), index.agg(F.max("shard")).first()[0] or 0
-    blocks = queries.withColumn("block", _part(count, block_size)).withColumn("shard", _each(last_shard + 1))
-    shards = index.withColumn("block", _each(_parts(count, block_size)))
-    meeting = ["dimensions", "shard", "block"]
-    found = shards.groupBy(*meeting).cogroup(blocks.groupBy(*meeting)).applyInArrow(search, RESULT_SCHEMA)
+    spark = index.sparkSession
+    ship_library(spark)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
+        for rows in _by_dimensions(batches):
+            if rows["graph"][0].is_valid:
+                shard, rows = _Shard(rows["graph"][0].as_py()), rows.slice(1)
+            if shard and rows.num_rows and rows["dimensions"][0].as_py() == shard.dimensions:
+                yield shard.search(*_arrays(pa.table(rows)), k, max(beam, k + 1))
+
+    queries = materialize(usable_vectors(queries))
+    count, shards = queries.count(), (index.agg(F.max("shard")).first()[0] or 0) + 1
+    blocks = max(_parts(count, block_size), min(parallelism(spark) // shards, count // LEAST_BLOCK))
+    graphs = index.select("dimensions", "shard", F.struct(*index.columns).alias("graph"), _each(blocks).alias("block"))
+    visits = queries.withColumn("block", _part(blocks)).withColumn("shard", _each(shards))
+    task = (F.col("shard") * blocks + F.col("block")).cast("int")
+    dealt = graphs.unionByName(visits, allowMissingColumns=True).repartitionById(shards * blocks, task)
+    # A graph has no ``vec_id``, so it comes before the queries of its length.
+    found = dealt.sortWithinPartitions("dimensions", "vec_id").mapInArrow(search, RESULT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_shard(shard: dict, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> pa.Table:
-    """Walk the graph in single precision, then score the best nodes exactly and name their members."""
-    offsets, members = np.frombuffer(shard["member_offsets"], np.int64), np.frombuffer(shard["members"], np.int64)
-    count, dimensions = len(offsets) - 1, shard["dimensions"]
-    precision = f"f{len(shard['vectors']) // (count * dimensions)}"
-    vectors = np.frombuffer(shard["vectors"], precision).reshape(count, dimensions)
-    graph = Graph(shard["layer_sizes"], shard["degree"], np.frombuffer(shard["neighbours"], np.int32))
-    found = graph.search(_single(vectors), _single(queries, axis=1), beam)
-
-    results = []
-    for query_id, query, nodes in zip(query_ids, queries.astype(np.float64), found):
-        nodes = nodes[nodes != NO_NODE]
-        sizes = np.minimum(offsets[nodes + 1] - offsets[nodes], k + 1)
-        ids, scores = members[ranges(offsets[nodes], sizes)], np.repeat((vectors[nodes] * query).sum(axis=1), sizes)
-        order = np.lexsort((ids, -scores))
-        best = order[ids[order] != query_id][:k]
-        results.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*results)))))
+class _Shard:
+    """A row of the index, unpacked once for all the queries of a task."""
+
+    def __init__(self, row: dict):
+        self.offsets = np.frombuffer(row["member_offsets"], np.int64)
+        self.members = np.frombuffer(row["members"], np.int64)
+        count, self.dimensions = len(self.offsets) - 1, row["dimensions"]
+        precision = f"f{len(row['vectors']) // (count * self.dimensions)}"
+        self.vectors = np.frombuffer(row["vectors"], precision).reshape(count, self.dimensions)
+        self.scaled = _single(self.vectors)
+        self.graph = Graph(row["layer_sizes"], row["degree"], np.frombuffer(row["neighbours"], np.int32))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int) -> pa.RecordBatch:
+        """Walk the graph in single precision, then score the best nodes exactly and name their members."""
+        found, results = self.graph.search(self.scaled, _single(queries, axis=1), beam), []
+        for query_id, query, nodes in zip(query_ids, queries.astype(np.float64), found):
+            nodes = nodes[nodes != NO_NODE]
+            sizes = np.minimum(self.offsets[nodes + 1] - self.offsets[nodes], k + 1)
+            ids = self.members[ranges(self.offsets[nodes], sizes)]
+            scores = np.repeat((self.vectors[nodes] * query).sum(axis=1), sizes)
+            order = np.lexsort((ids, -scores))
+            best = order[ids[order] != query_id][:k]
+            results.append((np.full(len(best), query_id), ids[best], scores[best]))
+        return pa.record_batch(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*results)))))
+
+
+def _by_dimensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with a batch cut wherever the length of the vectors changes."""
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["dimensions"].to_numpy(), prepend=0))
+        for first, stop in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(first, stop - first)
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -129,9 +159,9 @@ def _parts(count: int, size: int) -> int:
     return max(-(-count // size), 1)
 
 
-def _part(count: int, size: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(_parts(count, size)))
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
 def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
