@@ -213,6 +213,14 @@ def test_token_files_return_every_document_in_order(spark, word_ids, tmp_path):
     assert token_files.read_manifest(spark, path).count() == len(files) == 4
 
 
+def test_the_number_of_shards_follows_the_size_of_the_corpus(spark, tmp_path, monkeypatch):
+    assert [token_files.shard_count(size, cores=8) for size in (0, 3 << 20, 1 << 30, 1 << 40)] == [1, 3, 8, 8192]
+    monkeypatch.setattr(token_files, "SHARD_TEXT_BYTES", 100)
+    rows = documents(spark, [(key, "ten bytes.") for key in range(120)])
+    token_files.write_token_files(rows, str(tmp_path / "corpus"), WORD_BPE, end_id=2)
+    assert token_files.read_manifest(spark, str(tmp_path / "corpus")).count() == 12
+
+
 def test_a_lookup_in_token_files_is_pushed_to_the_indexes(spark, tmp_path, capsys):
     path = str(tmp_path / "corpus")
     rows = spark.range(0, 40_000, 2).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))

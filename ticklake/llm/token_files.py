@@ -19,6 +19,8 @@ from ticklake.session import parallelism
 
 SHARD_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 MANIFEST_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
+# The text of one shard. A small corpus gets smaller shards, down to the least size, so that all cores have one.
+SHARD_TEXT_BYTES, LEAST_SHARD_TEXT_BYTES = 128 * 1024 * 1024, 1024 * 1024
 
 
 def write_token_files(
@@ -32,7 +34,7 @@ def write_token_files(
 ) -> None:
     """Write each document's ids, followed by ``end_id``, below ``path``, which must be new.
 
-    There are ``shards`` files, by default as many as shuffle partitions. An empty or null text is
+    There are ``shards`` files, by default as many as ``shard_count`` gives for all texts. An empty or null text is
     stored as ``end_id`` alone. Null ids come first, rows with the same id all stay, in the order of
     their texts, and no rows give a corpus without documents.
     """
@@ -53,7 +55,10 @@ def write_token_files(
             yield pa.record_batch(columns)
             written += len(ids)
 
-    ordered = texts_of(documents).repartitionByRange(shards or parallelism(spark), "doc_id")
+    if shards is None:
+        text_bytes = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0]
+        shards = shard_count(text_bytes or 0, parallelism(spark))
+    ordered = texts_of(documents).repartitionByRange(shards, "doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
     options = {
         "compression": "zstd",
@@ -76,6 +81,11 @@ def write_token_files(
     totals.withColumn("start", so_far - F.col("n_tokens")).write.orc(f"{path}/manifest")
 
 
+def shard_count(text_bytes: int, cores: int) -> int:
+    """How many shards a corpus gets, so that their size, and with it a task's, does not grow with the corpus."""
+    return max(-(-text_bytes // SHARD_TEXT_BYTES), min(cores, text_bytes // LEAST_SHARD_TEXT_BYTES), 1)
+
+
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """A row per shard: its range of ids, its size, and as ``start`` the ids of all earlier shards."""
     return spark.read.schema(MANIFEST_SCHEMA).orc(f"{path}/manifest")
