@@ -11,12 +11,14 @@ import pytest
 from tests.comparing import assert_rows, assert_same
 from tests.restarts import forget_last_batch, stop
 from tests.rows import at, cleaned, frame, message, payload, quote, response, tick
+from ticklake.cli import main
 from ticklake.jobs import flow
 from ticklake.jobs.maintenance import compact_silver
 from ticklake.plans.replay import append_parquet, scratch_database
 from ticklake.schemas import BRONZE_TICK, RESPONSE, SENT_MESSAGE, SILVER_TICK
 from ticklake.session import settings
 from ticklake.sources import arrivals, bronze
+from ticklake.sources.access import arriving_files
 from ticklake.sources.batch_tables import PeriodLog
 from ticklake.sources.bronze import bronze_scan, bronze_sink, bronze_source
 from ticklake.sources.gold import Gold
@@ -25,6 +27,7 @@ from ticklake.sources.silver import silver_scan, silver_sink, symbol_slice
 from ticklake.sources.topic import FolderTopic
 from ticklake.streaming import following, monitors
 from ticklake.streaming.ingest import LandingReport, bronze_stream, bronze_stream_once
+from ticklake.streaming.runner import start
 
 
 @pytest.fixture
@@ -143,10 +146,38 @@ def test_completed_periods_are_not_listed_again_and_a_late_backlog_is_read_once(
     assert clean() == ["02"]
     set_hour(24)
     assert clean() == ["others", "02"]
-    assert clean(recheck=True) == ["others", "00", "01", "02"]
+    main(["show-backlog", "--lake", str(Path(lake.bronze).parent), "--stage", "clean", "--output", lake.path("left")])
+    assert_rows(
+        spark.read.parquet(lake.path("left")).selectExpr("right(period, 2)", "files", "unread_files", "is_stranded"),
+        [(None, 4, 0, False), ("00", 2, 1, True), ("01", 1, 0, False), ("02", 1, 0, False)],
+    )
+    assert clean(recheck=True) == ["others", "00", "02"]
+    assert clean(recheck=True) == ["others", "02"]
     assert_rows(silver_scan(spark, lake.silver).select("coin_name"), [(name,) for name in ["0", "1", "2", *late]])
 
 
+def test_the_backlog_holds_the_files_of_no_finished_batch_also_after_the_logs_were_compacted(spark, tmp_path):
+    table, checkpoint = tmp_path / "a table of 100%", str(tmp_path / "checkpoint")
+
+    def left():
+        periods = following.backlog(spark, str(table), checkpoint)
+        return periods.select("period", "files", "unread_files", "unread_bytes", "is_stranded").collect()
+
+    assert left() == []
+    (table / "arrival=0").mkdir(parents=True)
+    for number in range(4):
+        (table / "arrival=0" / f"ß {number}%20+.txt").write_text("12345")
+    assert left() == [("arrival=0", 4, 4, 20, False)]
+    compacting = {"spark.sql.streaming.fileSource.log.compactInterval": 2}
+    with settings(spark, compacting):
+        writer = arriving_files(spark, None, max_files=1).text(str(table)).writeStream.format("noop")
+        start(writer, checkpoint, every=None).awaitTermination()
+    Path(checkpoint, "sources/0/0").unlink()
+    assert left() == [("arrival=0", 4, 0, 0, False)]
+    forget_last_batch(checkpoint)
+    assert left() == [("arrival=0", 4, 1, 5, False)]
+
+
 def test_a_running_load_moves_on_with_the_periods_and_a_compaction_hides_nothing(spark, lake, monkeypatch, set_hour):
     def append(hour, symbol):
         set_hour(hour)

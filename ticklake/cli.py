@@ -27,7 +27,7 @@ from ticklake.sources.silver import silver_scan, symbol_slice
 from ticklake.sources.topic import BATCH_BYTES, BATCH_MESSAGES, TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from ticklake.sources.versioned_star import VersionedStar
 from ticklake.sources.warehouse import DEFAULT_DATABASE, Warehouse
-from ticklake.streaming import ingest, layers, monitors, prices
+from ticklake.streaming import following, ingest, layers, monitors, prices
 from ticklake.streaming.runner import POLL_INTERVAL, awaited_folder
 
 Args = argparse.Namespace
@@ -52,6 +52,8 @@ LIVE_TABLES = {
     "feed-sessions": monitors.session_table,
     "new-listings": monitors.listing_table,
 }
+# The table that each stream between two layers reads.
+FOLLOWED = {"clean": "bronze", "load": "silver"}
 
 OPTIONS = {
     **{name: {"help": f"location of {name} (default: <lake>/{name})"} for name in LOCATIONS},
@@ -64,6 +66,7 @@ OPTIONS = {
     "drop-resent": {"action": "store_true", "help": "land a tick that was sent twice only once; files by arrival"},
     "by-arrival": {"action": "store_true", "help": "use folders per arrival hour, and never list old ones again"},
     "recheck": {"action": "store_true", "help": "look for unread files in completed arrival hours too"},
+    "stage": {"choices": FOLLOWED, "required": True, "help": "the stream that reads bronze, or silver"},
     "receipt": {"action": "store_true", "help": "show the rows and changed files of each target afterwards"},
     "log-changes": {"action": "store_true", "help": "from now on, log every changed row in <table>_changes"},
     "table": {"choices": TABLES, "default": FACT_TABLE, "help": "(default: %(default)s)"},
@@ -139,6 +142,12 @@ def load_on_arrival(spark: SparkSession, args: Args) -> None:
     flow.load_arrivals(spark, _at(args, "silver"), _at(args, "gold"), *_pace(args, "load"), **_following(args))
 
 
+def show_backlog(spark: SparkSession, args: Args) -> None:
+    """Show per arrival hour which files cleaning or loading has yet to read, and which it would miss."""
+    periods = following.backlog(spark, _at(args, FOLLOWED[args.stage]), _checkpoint(args, args.stage))
+    _emit(periods.orderBy("unread_files", "period", ascending=False), args)
+
+
 def bronze_to_gold(spark: SparkSession, args: Args) -> None:
     """Clean a bronze backlog, then load gold."""
     locations = _at(args, "bronze"), _at(args, "silver"), _at(args, "gold")
@@ -289,6 +298,7 @@ COMMANDS = {
     load_gold: ("silver", "gold", "run-time"),
     load_coins: ("silver", "gold", "run-time"),
     load_on_arrival: ("silver", "gold", *STREAM, *ARRIVAL),
+    show_backlog: ("stage", "bronze", "silver", "checkpoint", "output"),
     bronze_to_gold: ("bronze", "silver", "gold", "run-time", "receipt"),
     load_traced: ("topic", "bronze", "silver", "gold", "lineage", "run-time"),
     show_lineage: ("lineage", "output"),

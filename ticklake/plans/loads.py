@@ -19,6 +19,7 @@ from ticklake.plans.replay import (
     append_parquet,
     copy_of_gold,
     deliver,
+    deliver_by_arrival,
     halves,
     scratch_database,
     spans,
@@ -113,6 +114,18 @@ def silver_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.silver_scan(spark, target).select(*SILVER_TICK.names)
 
 
+def silver_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean a bronze that is filed by arrival hour and gets files out of turn; return silver without its run stamps."""
+    target = new_folder(spark, "silver")
+    deliver_by_arrival(
+        read_table(spark, data_dir, BRONZE_TICKS),
+        "ingest_ts",
+        lambda table, checkpoint, recheck: flow.clean_arrivals(spark, table, target, checkpoint, None, recheck=recheck),
+        write=_append_json,
+    )
+    return silver.silver_scan(spark, target).select(*SILVER_TICK.names).drop("processed_at")
+
+
 def symbol_slice(spark: SparkSession, data_dir: str, symbol: str = "qvx") -> DataFrame:
     """File silver by symbol and read one symbol's folder."""
     target = new_folder(spark, "silver")
@@ -160,6 +173,17 @@ def gold_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_fact_rows(gold.facts(), read_table(spark, data_dir, FACTS))
 
 
+def gold_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a silver that is filed by arrival hour and gets files out of turn; return the facts that were added."""
+    gold = copy_of_gold(spark, data_dir)
+    deliver_by_arrival(
+        read_table(spark, data_dir, SILVER_TICKS),
+        "ingest_ts",
+        lambda table, state, recheck: flow.load_arrivals(spark, table, gold.root, state, None, recheck=recheck),
+    )
+    return new_fact_rows(gold.facts(), read_table(spark, data_dir, FACTS))
+
+
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze, load it into the stored gold and return the facts that were added."""
     gold = copy_of_gold(spark, data_dir)

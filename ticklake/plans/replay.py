@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.session import batched_listing
+from ticklake.sources.arrivals import period_name
 from ticklake.sources.gold import Gold, write_facts
 from ticklake.sources.scratch import new_folder, temporary_folder
 from ticklake.sources.tables import COINS, FACTS, read_table
@@ -62,3 +63,23 @@ def deliver(
         for rows in deliveries:
             write(rows, f"{folder}/inbox")
             start(f"{folder}/inbox", f"{folder}/checkpoint").awaitTermination()
+
+
+def deliver_by_arrival(
+    rows: DataFrame,
+    arrival: str,
+    catch_up: Callable[[str, str, bool], None],
+    write: Callable[[DataFrame, str], None] = append_parquet,
+) -> None:
+    """Put all rows into a table that is filed by arrival, in every way that files can reach one.
+
+    The first two quarters of the time span go into two periods. After ``catch_up(table, checkpoint, False)``, the
+    third comes as a backlog beside them and the last is put into the completed period, for a run that rechecks.
+    """
+    earlier, later = period_name(CLEANING_TIME), period_name(LOAD_TIME)
+    quarters = iter(spans(rows, arrival, 4))
+    with temporary_folder(rows.sparkSession, "replay") as folder, batched_listing(rows.sparkSession):
+        for places, recheck in (((earlier, later), False), (("backlog", earlier), True)):
+            for place in places:
+                write(next(quarters), f"{folder}/table/{place}")
+            catch_up(f"{folder}/table", f"{folder}/checkpoint", recheck)

@@ -18,6 +18,11 @@ from ticklake.sources.symbol_folders import require_no_sink_log
 PERIOD_PREFIX = "arrival="
 
 
+def period_name(instant: datetime) -> str:
+    """The name of the folder for the hour of a UTC time."""
+    return f"{PERIOD_PREFIX}{instant:%Y-%m-%dT%H}"
+
+
 def period_folders(spark: SparkSession, path: str) -> list[str]:
     """The names of a table's arrival folders, oldest first; none if it is not filed by arrival."""
     return [name for name in Location(spark, path).data_names() if name.startswith(PERIOD_PREFIX)]
@@ -26,7 +31,7 @@ def period_folders(spark: SparkSession, path: str) -> list[str]:
 def file_by_arrival(spark: SparkSession, path: str) -> Location:
     """The folder of the current period, created if need be. From then on, all writes to the table go by arrival."""
     require_no_sink_log(spark, path)
-    folder = Location(spark, path) / max([f"{PERIOD_PREFIX}{now():%Y-%m-%dT%H}", *period_folders(spark, path)])
+    folder = Location(spark, path) / max([period_name(now()), *period_folders(spark, path)])
     folder.make_folder()
     return folder
 

@@ -13,7 +13,8 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.sources import arrivals
@@ -21,6 +22,7 @@ from ticklake.sources.arrivals import PERIOD_PREFIX
 from ticklake.sources.files import Bookmark, Location
 from ticklake.sources.rewrites import JOURNAL
 from ticklake.sources.symbol_folders import require_no_sink_log
+from ticklake.streaming.progress import file_progress
 from ticklake.streaming.runner import POLL_INTERVAL
 
 # Starts a stream over a path, with a checkpoint and the time between batches, or None to catch up and end.
@@ -59,7 +61,8 @@ def follow(
 
     A new checkpoint goes by arrival if the table is filed so or ``by_arrival`` is set, and otherwise gets one stream
     over the whole table. It keeps that mode for good, since the other would read all files again. ``recheck`` also
-    looks into the completed periods and all other folders, for files that were put there out of turn.
+    reads the files that were put into completed periods or other folders out of turn. It lists the table once, and
+    starts the stream of a completed period only if that has an unread file.
     """
     table, state = Location(spark, path), Location(spark, checkpoint) / STATE
     if (Location(spark, checkpoint) / "metadata").exists():
@@ -80,19 +83,41 @@ def follow(
         recheck = False
 
 
+def backlog(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """What ``follow`` has yet to read: a row per arrival ``period``, and one without a period for all other files.
+
+    Beside ``files``, ``unread_files``, ``unread_bytes`` and the time of the ``oldest_unread``, ``is_stranded``
+    marks a completed period with unread files, which no run but a recheck would ever read.
+    """
+    is_unread, last_passed = ~F.col("is_read"), Bookmark(Location(spark, checkpoint) / STATE / "passed").get()
+    periods = file_progress(spark, path, checkpoint).groupBy("period").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(is_unread).alias("unread_files"),
+        F.sum(F.when(is_unread, F.col("bytes")).otherwise(0)).alias("unread_bytes"),
+        F.timestamp_micros(F.min(F.when(is_unread, F.col("modified")))).alias("oldest_unread"),
+    )
+    is_passed = F.coalesce(F.col("period") <= last_passed, F.lit(False))
+    return periods.withColumn("is_stranded", is_passed & (F.col("unread_files") > 0))
+
+
 def _catch_up(table: Location, outline: _Outline, state: Location, start: Start, recheck: bool) -> None:
     swept, passed = Bookmark(state / "swept"), Bookmark(state / "passed")
     if outline.others and (recheck or outline.others != swept.get()):
         start((table / _other_names()).path, (state / "others").path, None).awaitTermination()
         swept.set(outline.others)
-    last_passed = passed.get()
+    last_passed, unread = passed.get(), _unread_periods(table, state) if recheck else set()
     for period in outline.periods:
-        if recheck or period > last_passed:
+        if period > last_passed or period in unread:
             start((table / period).path, (state / "periods" / period).path, None).awaitTermination()
         if last_passed < period < outline.periods[-1]:
             passed.set(period)
 
 
+def _unread_periods(table: Location, state: Location) -> set[str | None]:
+    unread = file_progress(table.spark, table.path, state.path).where(~F.col("is_read"))
+    return {row.period for row in unread.select("period").distinct().collect()}
+
+
 def _watch(table: Location, outline: _Outline, state: Location, start: Start, every: str) -> bool:
     """Stream the newest period until the outline changes. False if the stream was stopped from outside."""
     if not outline.periods:
