@@ -181,14 +181,22 @@ def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
 
     A cell is one group's part of a bucket. Cells are paired before their classes are, and the smaller one
     visits the larger, so a large group is neither copied nor compared with itself.
+
+    The smaller of two matching sets shares ``2t / (1 + t)`` of its signatures, so one cell of a pair must have a
+    member with that much left. That keeps apart the many texts that one common passage fills a little less.
     """
     members = rare.withColumn("cell", F.xxhash64("bucket", "group_id"))
-    cells = materialize(members.groupBy("signature", "band", "bucket", "group_id", "cell").count())
+    is_early = F.col("left") / F.col("size") >= 2 * threshold / (1 + threshold) - 1e-9
+    by_cell = members.groupBy("signature", "band", "bucket", "group_id", "cell")
+    cells = materialize(by_cell.agg(F.count(F.lit(1)).alias("count"), F.bool_or(is_early).alias("is_early")))
     nearby = F.array(*(F.xxhash64("signature", F.col("band") + step) for step in (-1, 0, 1)))
-    others = cells.select(F.explode(nearby).alias("bucket"), *_as_other("group_id", "cell", "count"))
+    others = cells.where("is_early").select(F.explode(nearby).alias("bucket"), *_as_other("group_id", "cell", "count"))
     is_larger = F.array("count", "cell") > F.array("other_count", "other_cell")
     meetings = _join(cells, others, "bucket", spread_by="cell")
-    meetings = meetings.where(is_larger & (F.col("group_id") != F.col("other_group_id"))).select("cell", "other_cell")
+    meetings = meetings.where((is_larger | ~F.col("is_early")) & (F.col("group_id") != F.col("other_group_id"))).select(
+        F.when(is_larger, F.col("cell")).otherwise(F.col("other_cell")).alias("cell"),
+        F.when(is_larger, F.col("other_cell")).otherwise(F.col("cell")).alias("other_cell"),
+    )
 
     guests = members.select(*_as_other("cell", "class_id", "size", "left"))
     visits = _join(guests, materialize(meetings), "other_cell", spread_by="other_class_id")
