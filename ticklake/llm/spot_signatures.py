@@ -26,7 +26,7 @@ ANCHORS = """
 """.split()
 WORD = r"[\p{L}\p{N}]+"
 CHAIN_LENGTH, LONGEST_GAP = 2, 24
-# Leaders are drawn in this many ways, so that one outlier cannot lead all buckets of a group.
+# Leaders are chosen in this many ways, once as the most typical class and otherwise by a hash.
 LEADER_DRAWS = 3
 PAIR = "class_id", "other_class_id"
 # A join key with more rows than this is split over several tasks.
@@ -131,8 +131,12 @@ def _class_sets(classes: DataFrame) -> DataFrame:
 
 def _groups(sets: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
     """``class_id`` and ``group_id`` of each of ``sets``: first by links to leaders, then by those between groups."""
-    draw = F.xxhash64("class_id", F.pmod("signature", F.lit(LEADER_DRAWS)))
-    leaders = rare.groupBy("bucket").agg(F.min_by("class_id", draw).alias("other_class_id"))
+    # Edited copies are more like their original than like each other, and the original is the most typical of them.
+    typical = F.max_by("class_id", F.struct("mean_holders", "class_id"))
+    drawn = F.min_by("class_id", F.xxhash64("class_id", F.pmod("signature", F.lit(LEADER_DRAWS - 1))))
+    chosen = rare.groupBy("signature", "band").agg(F.array_distinct(F.array(typical, drawn)).alias("leaders"))
+    offered = chosen.select(_nearby_buckets(), "leaders")
+    leaders = offered.select("bucket", F.explode("leaders").alias("other_class_id"))
     followers = _join(rare, leaders, "bucket", spread_by="class_id")
     led, ids = materialize(_links(followers, sets, threshold).select(*PAIR)), sets.select("class_id")
 
@@ -146,13 +150,17 @@ def _rarest_signatures(sets: DataFrame, threshold: float) -> tuple[DataFrame, Da
     """The sets that could have a match, and a row for each signature that could be the first shared with it.
 
     ``left`` counts the signatures from that one on, and ``bucket`` stands for it and the band of sizes.
+    ``mean_holders`` tells how widely the set's signatures are shared.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     sets, shared = _matchable(sets, threshold)
     postings = sets.select("class_id", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    left = F.row_number().over(Window.partitionBy("class_id").orderBy(F.desc("holders"), F.desc("signature")))
-    counted = _join(postings, shared, "signature", spread_by="class_id").withColumn("left", left)
+    commonest_first = Window.partitionBy("class_id").orderBy(F.desc("holders"), F.desc("signature"))
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = _join(postings, shared, "signature", spread_by="class_id").withColumns(
+        {"left": F.row_number().over(commonest_first), "mean_holders": F.sum("holders").over(whole_set) / F.col("size")}
+    )
     rare = counted.where(F.col("left") / F.col("size") >= threshold).drop("holders")
     banded = rare.withColumn("band", F.floor(F.log("size") / (1e-9 - math.log(threshold))))
     return sets, materialize(banded.withColumn("bucket", F.xxhash64("signature", "band")))
@@ -189,8 +197,7 @@ def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
     is_early = F.col("left") / F.col("size") >= 2 * threshold / (1 + threshold) - 1e-9
     by_cell = members.groupBy("signature", "band", "bucket", "group_id", "cell")
     cells = materialize(by_cell.agg(F.count(F.lit(1)).alias("count"), F.bool_or(is_early).alias("is_early")))
-    nearby = F.array(*(F.xxhash64("signature", F.col("band") + step) for step in (-1, 0, 1)))
-    others = cells.where("is_early").select(F.explode(nearby).alias("bucket"), *_as_other("group_id", "cell", "count"))
+    others = cells.where("is_early").select(_nearby_buckets(), *_as_other("group_id", "cell", "count"))
     is_larger = F.array("count", "cell") > F.array("other_count", "other_cell")
     meetings = _join(cells, others, "bucket", spread_by="cell")
     meetings = meetings.where((is_larger | ~F.col("is_early")) & (F.col("group_id") != F.col("other_group_id"))).select(
@@ -221,5 +228,10 @@ def _join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
     return lookup(rows, table.hint("merge"), key, how, [spread_by], broadcast_limit=0, rows_per_salt=ROWS_PER_SALT)
 
 
+def _nearby_buckets() -> Column:
+    """A row for the ``bucket`` of the signature in its own band of sizes and in each of the two beside it."""
+    return F.explode(F.array(*(F.xxhash64("signature", F.col("band") + step) for step in (-1, 0, 1)))).alias("bucket")
+
+
 def _as_other(*names: str) -> list[Column]:
     return [F.col(name).alias(f"other_{name}") for name in names]
