@@ -6,6 +6,8 @@ neither its files nor its checkpoint are looked at again.
 
 Files outside the periods, such as a backlog that is moved in late or the output of a compaction, have one more
 stream. It runs when a name appears at the top of the table or the table was rewritten, and otherwise once a day.
+
+The streams take turns. A batch that was interrupted is repeated before any other stream begins one.
 """
 
 import hashlib
@@ -28,7 +30,7 @@ from ticklake.streaming.runner import POLL_INTERVAL
 # Starts a stream over a path, with a checkpoint and the time between batches, or None to catch up and end.
 Start = Callable[[str, str, str | None], StreamingQuery]
 
-STATE = "by-arrival"
+STATE, OTHERS = "by-arrival", "others"
 WATCH_SECONDS = 10
 
 
@@ -103,16 +105,37 @@ def backlog(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
 def _catch_up(table: Location, outline: _Outline, state: Location, start: Start, recheck: bool) -> None:
     swept, passed = Bookmark(state / "swept"), Bookmark(state / "passed")
     if outline.others and (recheck or outline.others != swept.get()):
-        start((table / _other_names()).path, (state / "others").path, None).awaitTermination()
+        _take_turn(table, OTHERS, state, start).awaitTermination()
         swept.set(outline.others)
     last_passed, unread = passed.get(), _unread_periods(table, state) if recheck else set()
     for period in outline.periods:
         if period > last_passed or period in unread:
-            start((table / period).path, (state / "periods" / period).path, None).awaitTermination()
+            _take_turn(table, period, state, start).awaitTermination()
         if last_passed < period < outline.periods[-1]:
             passed.set(period)
 
 
+def _take_turn(table: Location, name: str, state: Location, start: Start, every: str | None = None) -> StreamingQuery:
+    """Start the stream of a period or of the other files, once the one before it has no batch left half done."""
+    turn = Bookmark(state / "turn")
+    if (last := turn.get()) and last != name:
+        files, checkpoint = _stream_places(table, last, state)
+        if _last_batch(checkpoint / "offsets") > _last_batch(checkpoint / "commits"):
+            start(files.path, checkpoint.path, None).awaitTermination()
+    turn.set(name)
+    files, checkpoint = _stream_places(table, name, state)
+    return start(files.path, checkpoint.path, every)
+
+
+def _stream_places(table: Location, name: str, state: Location) -> tuple[Location, Location]:
+    """What a stream reads, and its checkpoint."""
+    return (table / _other_names(), state / OTHERS) if name == OTHERS else (table / name, state / "periods" / name)
+
+
+def _last_batch(log: Location) -> int:
+    return max((int(name) for name in log.data_names() if name.isdigit()), default=-1)
+
+
 def _unread_periods(table: Location, state: Location) -> set[str | None]:
     unread = file_progress(table.spark, table.path, state.path).where(~F.col("is_read"))
     return {row.period for row in unread.select("period").distinct().collect()}
@@ -123,7 +146,7 @@ def _watch(table: Location, outline: _Outline, state: Location, start: Start, ev
     if not outline.periods:
         time.sleep(WATCH_SECONDS)
         return True
-    query = start((table / outline.periods[-1]).path, (state / "periods" / outline.periods[-1]).path, every)
+    query = _take_turn(table, outline.periods[-1], state, start, every)
     try:
         while not query.awaitTermination(WATCH_SECONDS):
             if _Outline.of(table) != outline:
