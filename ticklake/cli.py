@@ -8,18 +8,20 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticklake.jobs import audit, cleaning, flow, gold_load, lineage, maintenance, recovery, retention, takeover
 from ticklake.jobs.warehouse_load import TABLES, change_log, warehouse_load
+from ticklake.jobs.watching import watch_bronze
 from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.plans.catalog import named_queries
 from ticklake.quality.silver import name_history
 from ticklake.schemas import NO_FIELDS
 from ticklake.session import batched_listing, build_session
-from ticklake.sources.bronze import bronze_scan, bronze_source
+from ticklake.sources.bronze import bronze_scan
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
 from ticklake.sources.lake import Lake
 from ticklake.sources.responses import FORMATS, response_scan, watchlist_scan
@@ -43,6 +45,7 @@ BRONZE_REPORTS = {
     "price-jumps": prices.price_jump_stream,
     "quality-alerts": monitors.quality_alert_stream,
     "feed-sessions": monitors.feed_session_stream,
+    "new-listings": monitors.new_listing_stream,
 }
 LIVE_TABLES = {
     "candles": prices.candle_table,
@@ -52,8 +55,8 @@ LIVE_TABLES = {
     "feed-sessions": monitors.session_table,
     "new-listings": monitors.listing_table,
 }
-# The table that each stream between two layers reads.
-FOLLOWED = {"clean": "bronze", "load": "silver"}
+# The layer that each stream reads.
+FOLLOWED = {"clean": "bronze", "load": "silver", **dict.fromkeys(BRONZE_REPORTS, "bronze")}
 
 OPTIONS = {
     **{name: {"help": f"location of {name} (default: <lake>/{name})"} for name in LOCATIONS},
@@ -66,7 +69,7 @@ OPTIONS = {
     "drop-resent": {"action": "store_true", "help": "land a tick that was sent twice only once; files by arrival"},
     "by-arrival": {"action": "store_true", "help": "use folders per arrival hour, and never list old ones again"},
     "recheck": {"action": "store_true", "help": "look for unread files in completed arrival hours too"},
-    "stage": {"choices": FOLLOWED, "required": True, "help": "the stream that reads bronze, or silver"},
+    "stage": {"choices": FOLLOWED, "required": True, "help": "cleaning, loading, or a live report on bronze"},
     "receipt": {"action": "store_true", "help": "show the rows and changed files of each target afterwards"},
     "log-changes": {"action": "store_true", "help": "from now on, log every changed row in <table>_changes"},
     "table": {"choices": TABLES, "default": FACT_TABLE, "help": "(default: %(default)s)"},
@@ -143,7 +146,7 @@ def load_on_arrival(spark: SparkSession, args: Args) -> None:
 
 
 def show_backlog(spark: SparkSession, args: Args) -> None:
-    """Show per arrival hour which files cleaning or loading has yet to read, and which it would miss."""
+    """Show per arrival hour which files a stream has yet to read, and which it would miss."""
     periods = following.backlog(spark, _at(args, FOLLOWED[args.stage]), _checkpoint(args, args.stage))
     _emit(periods.orderBy("unread_files", "period", ascending=False), args)
 
@@ -260,15 +263,14 @@ def watch(spark: SparkSession, args: Args) -> None:
     """Keep a live report up to date."""
     target = (_at(args, "live"), *_pace(args, args.report))
     if args.report == "candles":
-        query = prices.candle_stream(_topic(spark, args).source(spark), *target)
-    else:
-        bronze = awaited_folder(spark, _at(args, "bronze"))
-        ticks = bronze_source(spark, bronze, max_files=args.max_files, max_bytes=args.max_bytes)
-        if args.report == "new-listings":
-            query = monitors.new_listing_stream(ticks, *target, coins=_gold(spark, args).coins())
-        else:
-            query = BRONZE_REPORTS[args.report](ticks, *target)
-    query.awaitTermination()
+        if args.by_arrival or args.recheck:
+            raise SystemExit("Candles are made from the topic, which is not filed by arrival")
+        prices.candle_stream(_topic(spark, args).source(spark), *target).awaitTermination()
+        return
+    report = BRONZE_REPORTS[args.report]
+    if args.report == "new-listings":
+        report = partial(report, coins=_gold(spark, args).coins())
+    watch_bronze(spark, report, _at(args, "bronze"), *target, **_following(args))
 
 
 def show_live(spark: SparkSession, args: Args) -> None:
@@ -318,7 +320,7 @@ COMMANDS = {
     partition_facts: ("gold",),
     update_names: ("silver", "archive", "names"),
     show_symbol: ("silver", "symbol", "output"),
-    watch: ("report", "live", "bronze", "gold", *TOPIC, "kafka-start", *STREAM),
+    watch: ("report", "live", "bronze", "gold", *TOPIC, "kafka-start", *STREAM, *ARRIVAL),
     show_live: ("report", "live", "output"),
     query: ("name", "data", "set", "output"),
     queries: (),

@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.jobs.watching import watch_bronze
 from ticklake.operators.balancing import spread
-from ticklake.plans.replay import deliver, halves
+from ticklake.plans.replay import append_json, deliver, deliver_by_arrival, halves
 from ticklake.sources.access import arriving_files
 from ticklake.sources.scratch import new_folder
 from ticklake.sources.tables import BRONZE_TICKS, COINS, MESSAGES, read_table
@@ -53,6 +54,32 @@ def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.listing_table(root).read(spark)
 
 
+def latest_quotes_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's newest quote, from a bronze that is filed by arrival hour and gets files out of turn."""
+    return prices.latest_quote_table(_replay_by_arrival(spark, data_dir, prices.latest_quote_stream)).read(spark)
+
+
+def quality_alerts_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding share of skipped ticks, from a bronze that is filed by arrival hour and gets files out of turn."""
+    return monitors.quality_table(_replay_by_arrival(spark, data_dir, monitors.quality_alert_stream)).read(spark)
+
+
+def feed_sessions_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's live stretches, from a bronze that is filed by arrival hour and gets files out of turn."""
+    return monitors.session_table(_replay_by_arrival(spark, data_dir, monitors.feed_session_stream)).read(spark)
+
+
+def _replay_by_arrival(spark: SparkSession, data_dir: str, report: Callable[..., StreamingQuery]) -> str:
+    """Let ``report`` follow all of bronze by arrival, and return the folder of its tables."""
+    root = new_folder(spark, "live")
+
+    def catch_up(table: str, checkpoint: str, recheck: bool) -> None:
+        watch_bronze(spark, report, table, root, checkpoint, every=None, recheck=recheck)
+
+    deliver_by_arrival(read_table(spark, data_dir, BRONZE_TICKS), "ingest_ts", catch_up, append_json)
+    return root
+
+
 def _bronze_halves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return halves(read_table(spark, data_dir, BRONZE_TICKS), "ingest_ts")
 

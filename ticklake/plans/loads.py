@@ -16,6 +16,7 @@ from ticklake.operators.star import candidate_facts, load_counts, new_fact_rows,
 from ticklake.plans.replay import (
     CLEANING_TIME,
     LOAD_TIME,
+    append_json,
     append_parquet,
     copy_of_gold,
     deliver,
@@ -26,7 +27,7 @@ from ticklake.plans.replay import (
 )
 from ticklake.schemas import MEASURES, SILVER_TICK, TICK
 from ticklake.sources import silver
-from ticklake.sources.bronze import WRITE_OPTIONS, bronze_scan, bronze_sink
+from ticklake.sources.bronze import bronze_scan, bronze_sink
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
 from ticklake.sources.lake import Lake
 from ticklake.sources.responses import response_scan
@@ -109,7 +110,7 @@ def silver_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         halves(read_table(spark, data_dir, BRONZE_TICKS), "ingest_ts"),
         lambda inbox, checkpoint: layers.silver_stream(spark, inbox, target, checkpoint, every=None),
-        write=_append_json,
+        write=append_json,
     )
     return silver.silver_scan(spark, target).select(*SILVER_TICK.names)
 
@@ -121,7 +122,7 @@ def silver_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, BRONZE_TICKS),
         "ingest_ts",
         lambda table, checkpoint, recheck: flow.clean_arrivals(spark, table, target, checkpoint, None, recheck=recheck),
-        write=_append_json,
+        write=append_json,
     )
     return silver.silver_scan(spark, target).select(*SILVER_TICK.names).drop("processed_at")
 
@@ -189,7 +190,7 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = copy_of_gold(spark, data_dir)
     with temporary_folder(spark, "lake") as folder:
         lake = Lake(folder)
-        _append_json(read_table(spark, data_dir, BRONZE_TICKS), lake.bronze)
+        append_json(read_table(spark, data_dir, BRONZE_TICKS), lake.bronze)
         flow.bronze_to_gold(spark, lake.bronze, lake.silver, gold.root, CLEANING_TIME)
     return new_fact_rows(gold.facts(), read_table(spark, data_dir, FACTS))
 
@@ -250,7 +251,3 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         append_parquet(read_table(spark, data_dir, COINS), gold.dim_path)
         load_warehouse(gold, warehouse)
     return warehouse
-
-
-def _append_json(ticks: DataFrame, path: str) -> None:
-    ticks.write.mode("append").options(**WRITE_OPTIONS).json(path)

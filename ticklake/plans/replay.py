@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.session import batched_listing
 from ticklake.sources.arrivals import period_name
+from ticklake.sources.bronze import WRITE_OPTIONS
 from ticklake.sources.gold import Gold, write_facts
 from ticklake.sources.scratch import new_folder, temporary_folder
 from ticklake.sources.tables import COINS, FACTS, read_table
@@ -49,6 +50,10 @@ def append_parquet(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def append_json(ticks: DataFrame, path: str) -> None:
+    ticks.write.mode("append").options(**WRITE_OPTIONS).json(path)
+
+
 def deliver(
     spark: SparkSession,
     deliveries: Iterable[DataFrame],

@@ -13,6 +13,7 @@ from ticklake.operators.dedupe import arrival_order, days_of, first_per, message
 from ticklake.schemas import FLAG, INSTANT, LONG, NUMBER, TEXT, schema
 from ticklake.sources.batch_tables import REMOVED_COLUMN, BatchTable, PeriodLog
 from ticklake.sources.scratch import cached
+from ticklake.streaming.batches import Numbering, each_batch, running_summary
 from ticklake.streaming.runner import POLL_INTERVAL, start
 
 ALERT_WINDOW, ALERT_SLIDE = "1 hour", "15 minutes"
@@ -40,29 +41,39 @@ def listing_table(root: str) -> BatchTable:
 
 
 def quality_alert_stream(
-    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL
+    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL, numbering: Numbering | None = None
 ) -> StreamingQuery:
     """Keep the share of skipped ticks per sliding hour, with an alert from three ticks and one in ten.
 
     There is no watermark, so no row is dropped as late; the state grows by just 96 windows a day.
     """
+    writer = running_summary(ticks, _quality_windows, _summed_windows, quality_table(root), numbering)
+    return start(writer, checkpoint, every)
+
+
+def _quality_windows(ticks: DataFrame) -> DataFrame:
     windows = ticks.groupBy(F.window("ingest_ts", ALERT_WINDOW, ALERT_SLIDE)).agg(
         F.count(F.lit(1)).alias("ticks"), F.count_if(~is_usable()).alias("skipped")
     )
+    return _judged(windows.withColumn("window_start", F.col("window.start")))
+
+
+def _summed_windows(windows: DataFrame) -> DataFrame:
+    return _judged(windows.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in ("ticks", "skipped"))))
+
+
+def _judged(windows: DataFrame) -> DataFrame:
     skipped, total = F.col("skipped"), F.col("ticks")
-    judged = windows.withColumns(
+    return windows.withColumns(
         {
-            "window_start": F.col("window.start"),
             "skipped_share": skipped / total,
             "alert": (skipped >= ALERT_MIN_SKIPPED) & (skipped * ALERT_ONE_IN >= total),
         }
     )
-    writer = judged.writeStream.outputMode("update").foreachBatch(quality_table(root).commit_updates)
-    return start(writer, checkpoint, every)
 
 
 def feed_session_stream(
-    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL
+    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL, numbering: Numbering | None = None
 ) -> StreamingQuery:
     """Keep the stretches in which each symbol's ticks arrived at most five minutes apart.
 
@@ -91,7 +102,7 @@ def feed_session_stream(
             table.commit(_session_changes(within_reach, spans.drop("period")), batch_id)
 
     usable = usable_ticks(ticks).withColumn("period", period("ingest_ts", SESSION_GAP))
-    writer = usable.select("symbol", "ingest_ts", "period", *message).writeStream.foreachBatch(update)
+    writer = each_batch(usable.select("symbol", "ingest_ts", "period", *message), update, numbering)
     return start(writer, checkpoint, every)
 
 
@@ -132,7 +143,13 @@ def _session_changes(stored: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def new_listing_stream(
-    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL, *, coins: DataFrame
+    ticks: DataFrame,
+    root: str,
+    checkpoint: str,
+    every: str | None = POLL_INTERVAL,
+    numbering: Numbering | None = None,
+    *,
+    coins: DataFrame,
 ) -> StreamingQuery:
     """Announce each symbol that ``coins`` lacks once, with its first usable tick."""
     table = listing_table(root)
@@ -154,4 +171,4 @@ def new_listing_stream(
         F.col("price").alias("first_price"),
         *arrival,
     )
-    return start(sightings.writeStream.foreachBatch(announce), checkpoint, every)
+    return start(each_batch(sightings, announce, numbering), checkpoint, every)

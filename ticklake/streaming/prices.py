@@ -1,17 +1,20 @@
 """Live prices: candles, the latest quote of each symbol, and alerts on jumps."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.clock import MINUTE, period
 from ticklake.operators.cleaning import priced_quotes, rename_columns, usable_ticks, with_quote_time
-from ticklake.operators.dedupe import arrival_order, first_per
+from ticklake.operators.dedupe import arrival_order, first_per, message_key
 from ticklake.operators.ingest import decode_ticks
 from ticklake.operators.windows import with_earlier
 from ticklake.schemas import INSTANT, LONG, NUMBER, TEXT, schema
 from ticklake.sources.batch_tables import BatchTable, PeriodLog
 from ticklake.sources.scratch import cached
+from ticklake.streaming.batches import Numbering, each_batch, running_summary
 from ticklake.streaming.runner import POLL_INTERVAL, start
 
 CANDLE_WIDTH = 5 * MINUTE
@@ -95,23 +98,32 @@ def _candles(quotes: DataFrame, arrival: list[str]) -> DataFrame:
 
 
 def latest_quote_stream(
-    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL
+    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL, numbering: Numbering | None = None
 ) -> StreamingQuery:
     """Upsert each symbol's quote with the greatest source time; of equal ones, the first to arrive.
 
     The state is one row per symbol, and a late tick simply loses against it.
     """
     quotes = rename_columns(priced_quotes(usable_ticks(ticks)))
+    # A stored quote also keeps its message's number, which settles a tie with a quote of a later stream.
+    table = replace(latest_quote_table(root), columns=schema(LATEST_QUOTE, **dict.fromkeys(message_key(quotes), LONG)))
+    return start(running_summary(quotes, _latest_quotes, _latest_quotes, table, numbering), checkpoint, every)
+
+
+def _latest_quotes(quotes: DataFrame) -> DataFrame:
     order = arrival_order(quotes)
     payload = [name for name in LATEST_QUOTE.names if name not in ("symbol", *order)]
     best_first = F.struct((-F.unix_micros("quoted_at")).alias("age"), *order, *payload)
-    latest = quotes.groupBy("symbol").agg(F.min(best_first).alias("quote")).select("symbol", "quote.*")
-    writer = latest.writeStream.outputMode("update").foreachBatch(latest_quote_table(root).commit_updates)
-    return start(writer, checkpoint, every)
+    return quotes.groupBy("symbol").agg(F.min(best_first).alias("quote")).select("symbol", "quote.*")
 
 
 def price_jump_stream(
-    ticks: DataFrame, root: str, checkpoint: str, every: str | None = POLL_INTERVAL, threshold: float = JUMP_THRESHOLD
+    ticks: DataFrame,
+    root: str,
+    checkpoint: str,
+    every: str | None = POLL_INTERVAL,
+    threshold: float = JUMP_THRESHOLD,
+    numbering: Numbering | None = None,
 ) -> StreamingQuery:
     """Append an alert whenever a price differs by more than ``threshold`` from the last accepted one.
 
@@ -133,7 +145,7 @@ def price_jump_stream(
             newest = accepted.groupBy("symbol").agg(F.max(F.struct("quoted_at", "price")).alias("quote"))
             last_accepted.commit(newest.select("symbol", "quote.*"), batch_id)
 
-    writer = quotes.select(*ACCEPTED_QUOTE.names, *arrival).writeStream.foreachBatch(update)
+    writer = each_batch(quotes.select(*ACCEPTED_QUOTE.names, *arrival), update, numbering)
     return start(writer, checkpoint, every)
 
 
