@@ -32,7 +32,7 @@ STRUCTURED = [
 
 
 def by_pattern(text: str) -> list[tuple[str, int, int]]:
-    spans = [(match.start(2), 0, match.end()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 12]
+    spans = [(match.start(), 0, match.end()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 12]
     for kind, pattern, least in ((1, "AKIA[A-Z0-9]+", 18), (2, "[0-9a-f]+", 16)):
         spans += [(match.start(), kind, match.end()) for match in re.finditer(pattern, text) if len(match[0]) >= least]
     return [(secret_scan.KINDS[kind], start, end) for start, kind, end in sorted(spans)]
@@ -65,6 +65,17 @@ def test_pattern_spans_digests_and_redaction_equal_a_plain_scan(spark, tmp_path)
         assert (row.clean and row.clean.replace("§", "")) == kept and ("§" in (row.clean or "")) == bool(hidden)
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_only_its_value_is_redacted(spark, tmp_path):
+    # A made-up credential, and a match of twelve characters and more whose value is too short.
+    frame = documents(spark, [(0, '😀 Token = "0123456789abcdef" password: short')])
+    frame.write.parquet(str(tmp_path / "documents.parquet"))
+    row = queries.secret_spans(spark, str(tmp_path)).first()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:27,hex:11:27")
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    clean = secret_scan.find_secrets(frame, {}).select(secret_scan.redacted(F.col("text"), F.col("secrets")))
+    assert clean.first()[0] == '😀 Token = "[SECRET]" password: short'
+
+
 def test_p_values_of_uniform_noise_are_rarely_small_in_any_encoding(spark):
     chance = random.Random(1)
     rows = [(noise(chance, alphabet, n),) for alphabet in secret_scan.ALPHABETS for n in (24, 100) for _ in range(150)]

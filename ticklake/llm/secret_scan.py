@@ -92,14 +92,16 @@ def benjamini_hochberg(counts: Mapping[int, int], rate: float) -> float | None:
     return None
 
 
-def find_secrets(documents: DataFrame, thresholds: Mapping[int, float]) -> DataFrame:
+def find_secrets(documents: DataFrame, thresholds: Mapping[int, float], whole_assignments: bool = False) -> DataFrame:
     """``documents`` with ``secrets``: structs of ``kind``, ``start`` and ``end``, by start and then kind.
 
-    Places count code points from 0, and the end is exclusive. The span of an assignment is its value.
+    Places count code points from 0, and the end is exclusive. The span of an assignment is its value, which is
+    what to redact. With ``whole_assignments`` it is the whole match, from the keyword to the end of the value.
     Spans of different kinds may overlap, but a random token that a pattern found exactly is listed once.
     An empty or null text has none. Every row is kept, and an existing ``secrets`` column is replaced.
     """
-    return documents.withColumn("secrets", evaluated_once(_spans(F.coalesce("text", F.lit("")), thresholds)))
+    spans = _spans(F.coalesce("text", F.lit("")), thresholds, whole_assignments)
+    return documents.withColumn("secrets", evaluated_once(spans))
 
 
 def redacted(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Column:
@@ -224,7 +226,7 @@ def _normal_tail(z: Column) -> Column:
     return bind(z, tail)
 
 
-def _spans(text: Column, thresholds: Mapping[int, float]) -> Column:
+def _spans(text: Column, thresholds: Mapping[int, float], whole_assignments: bool) -> Column:
     limits = F.array(*(F.lit(thresholds.get(band, -1.0)) for band in range(max(thresholds, default=0) + 1)))
 
     def is_random(token: Column) -> Column:
@@ -236,6 +238,10 @@ def _spans(text: Column, thresholds: Mapping[int, float]) -> Column:
         is_path = F.coalesce(best_segment - _evidence(token) > PATH_EVIDENCE, F.lit(False))
         return F.when(token.contains("/") & ~is_path, is_random(token)).otherwise(False)
 
+    def is_long_enough(assigned: Column) -> Column:
+        value = F.regexp_extract(assigned, ASSIGNMENT, 2) if whole_assignments else assigned
+        return F.length(value) >= LEAST_ASSIGNED
+
     def labelled(places: Column, kind: int) -> Column:
         def span(place: Column) -> Column:
             start, end = F.shiftright(place, 32).cast("int"), (place % 2**32).cast("int")
@@ -255,7 +261,7 @@ def _spans(text: Column, thresholds: Mapping[int, float]) -> Column:
 
     random = F.concat(_places(text, TOKEN, 0, is_random_across_slashes), _places(text, SEGMENT, 0, is_random))
     places = F.array(
-        _places(text, ASSIGNMENT, 2, lambda value: F.length(value) >= LEAST_ASSIGNED),
+        _places(text, ASSIGNMENT, 0 if whole_assignments else 2, is_long_enough),
         _places(text, ACCESS_KEY),
         _places(text, HEX_RUN),
         F.when(text.rlike(TOKEN), _outermost(random)).otherwise(F.array().cast("array<long>")),
