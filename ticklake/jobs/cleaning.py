@@ -14,7 +14,7 @@ from ticklake.operators.cleaning import CURRENCY, SOURCE, clean_ticks, load_tall
 from ticklake.operators.dedupe import days_of, missing_copies
 from ticklake.operators.fields import FoundField, discover_fields, with_found_fields
 from ticklake.schemas import BRONZE, DATE, NO_FIELDS, SILVER, TEXT, schema
-from ticklake.session import settings
+from ticklake.session import many_small_files, settings
 from ticklake.sources.access import appending, stored_parquet
 from ticklake.sources.bronze import bronze_scan
 from ticklake.sources.rewrites import finish_rewrite
@@ -57,7 +57,7 @@ def bronze_to_silver(
     remembers which files it has seen. With ``infer_fields``, fields that were not declared reach silver
     too, each as a typed column; finding them takes one more pass over bronze.
     """
-    with settings(spark, LAST_MEMBER_WINS):
+    with settings(spark, LAST_MEMBER_WINS), many_small_files(spark):
         ticks, fields = bronze_scan(spark, bronze_path, extra_fields, keep_undeclared=infer_fields), ()
         if infer_fields:
             finish_rewrite(spark, silver_path)

@@ -6,6 +6,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# What opening a file counts for when files are packed into tasks. Spark's 4 MB leave a task only a few small ones.
+FILE_OPEN_COST = {"spark.sql.files.openCostInBytes": "128k"}
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -15,6 +17,7 @@ DEFAULTS = {
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **FILE_OPEN_COST,
 }
 
 LOCAL_DEFAULTS = {
@@ -55,6 +58,17 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {LISTING_TASKS: min(int(spark.conf.get(LISTING_TASKS)), parallelism(spark))})
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, list folders in batches and give each task of a scan hundreds of small files.
+
+    Otherwise the number of tasks follows the number of symbols, and each task adds a file to whatever is written
+    next, or a block to every partition of a shuffle.
+    """
+    with batched_listing(spark), settings(spark, FILE_OPEN_COST):
+        yield
+
+
 def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, have Spark drop each action's shuffle files as soon as that action ends.
 

@@ -13,13 +13,12 @@ from pyspark.sql.types import StructType
 from ticklake.functions.names import named
 from ticklake.functions.reuse import evaluated_once
 from ticklake.functions.strict_json import LAST_MEMBER_WINS, json_other_members
-from ticklake.operators.balancing import balanced_write
 from ticklake.operators.windows import with_earlier
 from ticklake.schemas import ARRIVAL, BRONZE, IDENTITY, NO_FIELDS, TICK, UNDECLARED, schema
 from ticklake.session import batched_listing, settings
-from ticklake.sources.access import STRICT_FILES, appending, arriving_files
+from ticklake.sources.access import STRICT_FILES, appending, arriving_files, without_side_files
 from ticklake.sources.arrivals import deliver_once, period_folders, write_folder
-from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
+from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, folder_write, require_no_sink_log
 
 # Spark's default format would cut arrival times to milliseconds. Streams read a file whole, so files are kept small.
 WRITE_OPTIONS = {
@@ -49,8 +48,11 @@ def bronze_scan(
     with batched_listing(spark):
         stored = spark.read.schema(columns).options(**FILE_OPTIONS, **JSON_OPTIONS).json(path)
         unreadable = F.xxhash64("_metadata.file_path", *TICK.names)
-        ticks = _arrived(stored.where(is_landed), unreadable, F.col("_metadata.file_modification_time"))
-        if not stored.where(~is_landed).isEmpty():
+        # The driver tests every path against such a filter, anew in each action.
+        has_others = not stored.where(~is_landed).isEmpty()
+        landed = stored.where(is_landed) if has_others else stored
+        ticks = _arrived(landed, unreadable, F.col("_metadata.file_modification_time"))
+        if has_others:
             ticks = ticks.unionByName(_parsed(_numbered_lines(spark, path, ~is_landed), columns, keep_undeclared))
     return _with_extra_fields(ticks, extra_fields, keep_undeclared)
 
@@ -78,8 +80,8 @@ def bronze_sink(ticks: DataFrame, path: str) -> None:
         raise ValueError(f"Landed ticks need the columns {sorted(missing)}")
     spark = ticks.sparkSession
     require_no_sink_log(spark, path)
-    with settings(spark, LAST_MEMBER_WINS), balanced_write(ticks):
-        writer = appending(by_symbol_folder(ticks)).options(**WRITE_OPTIONS)
+    with settings(spark, LAST_MEMBER_WINS), folder_write(ticks):
+        writer = appending(by_symbol_folder(ticks)).options(**WRITE_OPTIONS, **without_side_files(spark, path))
         writer.partitionBy(FOLDER_COLUMN).json(write_folder(spark, path))
 
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.functions.keys import folder_name
-from ticklake.operators.balancing import balanced_write
 from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
 from ticklake.session import batched_listing
-from ticklake.sources.access import appending, arriving_files, stored_parquet
+from ticklake.sources.access import appending, arriving_files, stored_parquet, without_side_files
 from ticklake.sources.arrivals import PERIOD_PREFIX, period_folders, write_folder
 from ticklake.sources.files import Location
 from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
-from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, require_no_sink_log
+from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, folder_write, require_no_sink_log
 
 
 def silver_scan(spark: SparkSession, path: str, extra_fields: StructType = NO_FIELDS) -> DataFrame:
@@ -61,10 +60,12 @@ def silver_source(
 
 def silver_sink(silver: DataFrame, path: str) -> None:
     """Append rows to their symbols' folders, in one write."""
-    require_no_sink_log(silver.sparkSession, path)
-    finish_rewrite(silver.sparkSession, path)
-    with balanced_write(silver):
-        appending(by_symbol_folder(silver)).partitionBy(FOLDER_COLUMN).parquet(write_folder(silver.sparkSession, path))
+    spark = silver.sparkSession
+    require_no_sink_log(spark, path)
+    finish_rewrite(spark, path)
+    with folder_write(silver):
+        writer = appending(by_symbol_folder(silver)).options(**without_side_files(spark, path))
+        writer.partitionBy(FOLDER_COLUMN).parquet(write_folder(spark, path))
 
 
 def is_filed_by_symbol(spark: SparkSession, path: str) -> bool:

@@ -1,12 +1,20 @@
 """The layout that bronze and silver share: one ``symbol_key=`` folder per lower-cased symbol."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.keys import folder_name
+from ticklake.operators.balancing import balanced_write
+from ticklake.session import many_small_files, parallelism, settings
 from ticklake.sources.files import Location
 
 FOLDER_COLUMN = "symbol_key"
+# Above this many partitions, Spark keeps only their average size, and would no longer find the busy ones.
+FOLDER_PARTITIONS = 2_000
+TASKS_PER_CORE = 4
 
 
 def by_symbol_folder(rows: DataFrame) -> DataFrame:
@@ -16,7 +24,31 @@ def by_symbol_folder(rows: DataFrame) -> DataFrame:
     tasks as its size calls for. The symbol itself stays in the files, because a folder name cannot
     tell the empty symbol from a missing one.
     """
-    return rows.withColumn(FOLDER_COLUMN, folder_name("symbol")).hint("rebalance", FOLDER_COLUMN)
+    return by_folder(rows.withColumn(FOLDER_COLUMN, folder_name("symbol")), FOLDER_COLUMN)
+
+
+def by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a ``folder_write`` that is partitioned by ``column``.
+
+    Spark splits a large partition as a whole, which gives every folder in it a file per part. So the rows go into
+    many small partitions, which are merged again: only the few folders beside a busy one are then split with it.
+    """
+    return rows.hint("rebalance", FOLDER_PARTITIONS, column)
+
+
+@contextmanager
+def folder_write(rows: DataFrame) -> Iterator[None]:
+    """The settings for writing ``rows`` to very many folders.
+
+    Tasks of equal bytes differ widely in their number of folders, so each core gets several.
+    """
+    spark = rows.sparkSession
+    merging = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": TASKS_PER_CORE * parallelism(spark),
+    }
+    with balanced_write(rows), many_small_files(spark), settings(spark, merging):
+        yield
 
 
 def parent_folder() -> Column:
