@@ -11,6 +11,7 @@ from tests.rows import NOON, at, coin, fact, files_below, frame, hashed, message
 from ticklake.jobs import lineage
 from ticklake.jobs.lineage import LineageMismatch, lineage_table, load_with_lineage
 from ticklake.schemas import DIM, FACT, MESSAGE
+from ticklake.session import settings
 from ticklake.sources.bronze import bronze_scan
 from ticklake.sources.gold import Gold
 from ticklake.sources.lake import Lake
@@ -92,3 +93,17 @@ def test_nothing_is_published_if_a_layer_lost_a_row(spark, lake, monkeypatch):
     with pytest.raises(LineageMismatch, match="9 messages in bronze .* 6 ticks in silver .* 1 facts appended"):
         load(spark, lake, MESSAGES)
     assert traced(spark, lake).isEmpty()
+
+
+def test_a_delivery_of_many_symbols_is_read_back_in_few_tasks(spark, lake, monkeypatch):
+    files, materialize = {}, lineage.materialize
+
+    def counting(rows, path=None):
+        stored = materialize(rows, path)
+        files[(path or "").rpartition("/")[2]] = len(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(lineage, "materialize", counting)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": 4}):
+        assert load(spark, lake, [message(n, payload(f"S{n}")) for n in range(100)]) == Counter(loaded=100)
+    assert files["bronze"] <= 5

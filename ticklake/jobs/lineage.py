@@ -25,6 +25,7 @@ from ticklake.operators.ingest import landed_ticks
 from ticklake.operators.messages import PLACE, messages_at, unaccounted
 from ticklake.operators.star import natural_key, same_measures, with_fact_id
 from ticklake.schemas import INSTANT, LONG, MEASURES, SILVER, TEXT, schema
+from ticklake.session import many_small_files
 from ticklake.sources.bronze import bronze_delivery, bronze_scan
 from ticklake.sources.gold import Gold
 from ticklake.sources.runs import Run, RunTable
@@ -69,7 +70,7 @@ def load_with_lineage(
     table, fates = lineage_table(gold.spark, lineage_path), Counter()
     places = messages.select(*PLACE, "broker_ts")
     for run in table.runs(lambda: unaccounted(places, table.read()).dropDuplicates(PLACE), run_ts):
-        with temporary_folder(gold.spark, "lineage") as folder:
+        with temporary_folder(gold.spark, "lineage") as folder, many_small_files(gold.spark):
             landed = landed_ticks(messages_at(messages, run.work()))
             delivery = bronze_delivery(landed, bronze_path, f"traced-{run.label}", run.is_repeat)
             ticks = materialize(bronze_scan(gold.spark, delivery), f"{folder}/bronze")
