@@ -20,7 +20,7 @@ from ticklake.operators.cleaning import CURRENCY, SOURCE
 from ticklake.plans.catalog import named_queries
 from ticklake.quality.silver import name_history
 from ticklake.schemas import NO_FIELDS
-from ticklake.session import batched_listing, build_session
+from ticklake.session import build_session, many_small_files
 from ticklake.sources.bronze import bronze_scan
 from ticklake.sources.gold import DIM_TABLE, FACT_TABLE, Gold
 from ticklake.sources.lake import Lake
@@ -335,7 +335,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         queries(args)
     else:
         spark = SparkSession.getActiveSession() or build_session(args.master)
-        with batched_listing(spark):
+        with many_small_files(spark):
             args.command(spark, args)
 
 

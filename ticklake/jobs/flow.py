@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.jobs.cleaning import CleaningReport, bronze_to_silver
 from ticklake.jobs.gold_load import LoadReport, silver_to_gold
 from ticklake.jobs.warehouse_load import warehouse_load
-from ticklake.session import batched_listing
+from ticklake.session import many_small_files
 from ticklake.sources.arrivals import file_by_arrival, period_folders
 from ticklake.sources.gold import Gold
 from ticklake.sources.lake import Lake
@@ -47,7 +47,8 @@ def clean_arrivals(
 
     if by_arrival:
         file_by_arrival(spark, silver_path)
-    follow(spark, bronze_path, checkpoint, start, every, by_arrival, recheck)
+    with many_small_files(spark):
+        follow(spark, bronze_path, checkpoint, start, every, by_arrival, recheck)
 
 
 def load_arrivals(
@@ -65,7 +66,8 @@ def load_arrivals(
     def start(path: str, state: str, pause: str | None) -> StreamingQuery:
         return gold_stream(spark, path, gold_path, state, pause, **options)
 
-    follow(spark, silver_path, checkpoint, start, every, by_arrival, recheck)
+    with many_small_files(spark):
+        follow(spark, silver_path, checkpoint, start, every, by_arrival, recheck)
 
 
 def end_to_end(
@@ -88,7 +90,7 @@ def end_to_end(
     responses = response_scan(spark, lake.responses, response_format, streaming=True, max_bytes=BATCH_BYTES)
     land = bronze_stream_once if by_arrival or period_folders(spark, lake.bronze) else bronze_stream
     warehouse = Warehouse(spark, lake.warehouse, database)
-    with batched_listing(spark):
+    with many_small_files(spark):
         snapshot_stream(responses, watchlist, topic, lake.checkpoint("publish"), every=None).awaitTermination()
         land(spark, topic, lake.bronze, lake.checkpoint("land"), every=None).awaitTermination()
         clean_arrivals(spark, lake.bronze, lake.silver, lake.checkpoint("clean"), None, by_arrival)

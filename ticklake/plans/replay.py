@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.session import batched_listing
+from ticklake.session import many_small_files
 from ticklake.sources.arrivals import period_name
 from ticklake.sources.bronze import WRITE_OPTIONS
 from ticklake.sources.gold import Gold, write_facts
@@ -64,7 +64,7 @@ def deliver(
 
     The stream is started anew for each delivery, so every replay also goes through a restart.
     """
-    with temporary_folder(spark, "replay") as folder, batched_listing(spark):
+    with temporary_folder(spark, "replay") as folder, many_small_files(spark):
         for rows in deliveries:
             write(rows, f"{folder}/inbox")
             start(f"{folder}/inbox", f"{folder}/checkpoint").awaitTermination()
@@ -83,7 +83,7 @@ def deliver_by_arrival(
     """
     earlier, later = period_name(CLEANING_TIME), period_name(LOAD_TIME)
     quarters = iter(spans(rows, arrival, 4))
-    with temporary_folder(rows.sparkSession, "replay") as folder, batched_listing(rows.sparkSession):
+    with temporary_folder(rows.sparkSession, "replay") as folder, many_small_files(rows.sparkSession):
         for places, recheck in (((earlier, later), False), (("backlog", earlier), True)):
             for place in places:
                 write(next(quarters), f"{folder}/table/{place}")
