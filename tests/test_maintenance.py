@@ -203,3 +203,13 @@ def test_a_merge_that_stopped_is_finished_by_a_rerun_and_then_changes_nothing(sp
 def test_publishing_replaces_the_table(spark, tmp_path):
     publish_table(spark.range(3), str(tmp_path))
     assert_rows(publish_table(spark.range(5, 7), str(tmp_path)), [(5,), (6,)])
+
+
+def test_compaction_counts_rows_in_the_scan_that_finds_the_copies(spark, tmp_path, monkeypatch):
+    rows = [cleaned(0, "AAA"), cleaned(0, "BBB", processed_at="later"), cleaned(1, "CCC"), cleaned(2, "AAA")]
+    silver_sink(frame(spark, rows, SILVER_TICK), str(tmp_path))
+    counted, kind = [], type(spark.range(0))
+    count_rows = kind.count
+    monkeypatch.setattr(kind, "count", lambda silver: counted.append(count_rows(silver)) or counted[-1])
+    assert compact_silver(spark, str(tmp_path)) == RewriteReport(4, 3)
+    assert counted == [3]

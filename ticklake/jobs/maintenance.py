@@ -16,7 +16,7 @@ from ticklake.jobs.gold_load import add_coins, rows_per_day, stored_counterparts
 from ticklake.operators.dedupe import first_per, message_key
 from ticklake.operators.star import INSERTED, UPDATED, candidate_facts, fact_changes, new_fact_rows
 from ticklake.schemas import FACT
-from ticklake.session import batched_listing
+from ticklake.session import batched_listing, many_small_files
 from ticklake.sources.files import Location
 from ticklake.sources.gold import DAY_COLUMN, Gold, fact_folder
 from ticklake.sources.rewrites import finish_rewrite, rewrite
@@ -54,13 +54,15 @@ def compact_silver(spark: SparkSession, silver_path: str) -> RewriteReport:
     """
     require_no_sink_log(spark, silver_path)
     finish_rewrite(spark, silver_path)
-    silver = silver_scan(spark, silver_path)
-    before = after = silver.count()
-    if before:
-        folders = None
-        if is_filed_by_symbol(spark, silver_path):
-            folders = _folders_with_copies(silver) | _fragmented_folders(spark, silver_path)
-        if folders is None or folders:
+    with many_small_files(spark):
+        silver = silver_scan(spark, silver_path)
+        if Location(spark, silver_path).data_names() and is_filed_by_symbol(spark, silver_path):
+            before, folders = _rows_and_folders_with_copies(silver)
+            folders |= _fragmented_folders(spark, silver_path)
+        else:
+            before, folders = silver.count(), None
+        after = before
+        if before and (folders is None or folders):
             rewrite_symbols(spark, silver_path, folders, _first_copies)
             after = silver_scan(spark, silver_path).count()
     report = RewriteReport(before, after)
@@ -146,10 +148,14 @@ def _first_copies(silver: DataFrame) -> DataFrame:
     return first_per(silver, message_key(silver), ["processed_at"])
 
 
-def _folders_with_copies(silver: DataFrame) -> set[str]:
+def _rows_and_folders_with_copies(silver: DataFrame) -> tuple[int, set[str]]:
+    """Both from one scan. A message whose copies lie in several folders is counted with the first."""
     messages = silver.select(*message_key(silver), parent_folder().alias("folder")).groupBy(*message_key(silver))
-    copied = messages.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("folder").alias("folders")).where("rows > 1")
-    return {folder for folder, in copied.select(F.explode("folders")).distinct().collect()}
+    counted = messages.agg(F.count(F.lit(1)).alias("rows"), F.collect_set("folder").alias("folders"))
+    placed = counted.select("rows", F.posexplode("folders").alias("place", "folder"))
+    own_rows = F.sum(F.when(F.col("place") == 0, F.col("rows")).otherwise(0))
+    tallies = placed.groupBy(F.when(F.col("rows") > 1, F.col("folder"))).agg(own_rows).collect()
+    return sum(rows for _, rows in tallies), {folder for folder, _ in tallies if folder is not None}
 
 
 def _fragmented_folders(spark: SparkSession, path: str) -> set[str]:
