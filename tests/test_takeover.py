@@ -102,3 +102,15 @@ def test_a_copy_that_lost_rows_is_not_moved_in_and_a_table_in_use_is_refused(spa
     assert list(take_over(spark, old, new).values()) == [CopyReport(), CopyReport(2, 2), CopyReport(3, 3)]
     with pytest.raises(ValueError, match="in use"):
         take_over(spark, old, old)
+
+
+def test_a_copy_is_counted_once_before_it_moves_in(spark, tmp_path, old, monkeypatch):
+    new, counted, read = Lake(f"{tmp_path}/new"), [], takeover.stored_parquet
+
+    def recording(spark, path, *more, **options):
+        counted.append(path)
+        return read(spark, path, *more, **options)
+
+    monkeypatch.setattr(takeover, "stored_parquet", recording)
+    assert take_over(spark, old, new)["silver"] == CopyReport(3, 3)
+    assert sum(path.startswith(new.silver) for path in counted) == 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklake.schemas import DIM, FACT, NO_FIELDS, SILVER, schema
+from ticklake.session import many_small_files
 from ticklake.sources.access import stored_parquet
 from ticklake.sources.drifted import ROW_ORIGIN, drifted_scan
 from ticklake.sources.files import Bookmark, Location
@@ -58,7 +59,8 @@ def take_over(spark: SparkSession, old: Lake, new: Lake, extra_fields: StructTyp
     }
     reports = {}
     for table, (source, target, columns, write) in tables.items():
-        reports[table] = _copy(source, Location(spark, target), columns, write)
+        with many_small_files(spark):
+            reports[table] = _copy(source, Location(spark, target), columns, write)
         log.info("Took over %s: %s", table, reports[table])
     return reports
 
@@ -79,16 +81,17 @@ def _copy(source: str, target: Location, columns: StructType, write: Callable[[D
     if target.data_names():
         raise ValueError(f"{target.path} is in use; a takeover needs a table of its own")
 
-    rows, rows_read = drifted_scan(spark, source, columns), count(source)
+    rows, rows_read, rows_written = drifted_scan(spark, source, columns), count(source), 0
 
     def write_checked(path: str) -> None:
+        nonlocal rows_written
         write(rows, path)
         if (rows_written := count(path)) != rows_read:
             raise RowsLost(f"{source} has {rows_read} rows, but {rows_written} were written")
         Bookmark(Location(spark, path) / RECORD).set(state)
 
     rewrite(spark, target.path, write_checked)
-    return CopyReport(rows_read, count(target.path))
+    return CopyReport(rows_read, rows_written)
 
 
 def _write_coins(coins: DataFrame, path: str) -> None:
