@@ -206,3 +206,17 @@ def test_a_rerun_from_bronze_adds_nothing_to_gold(spark, tmp_path, gold):
     runs = [bronze_to_gold(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver", gold.root) for _ in range(2)]
     counts = [(cleaning.loaded, cleaning.skipped, load.new_fact_rows) for cleaning, load in runs]
     assert counts == [(2, 1, 1), (2, 1, 0)]
+
+
+def test_small_files_of_a_silver_too_large_to_cache_are_opened_once(spark, tmp_path, gold, monkeypatch):
+    silver_sink(frame(spark, SILVER, SILVER_TICK), f"{tmp_path}/silver")
+    files = []
+
+    def recording(silver, *more, **options):
+        files.extend(silver.inputFiles())
+        return load_gold(silver, *more, **options)
+
+    monkeypatch.setattr(gold_load, "CACHED_BYTES", 0)
+    monkeypatch.setattr(gold_load, "load_gold", recording)
+    assert silver_to_gold(spark, f"{tmp_path}/silver", gold.root, RUN) == LoadReport(3, 2, 3, 0, 0)
+    assert files and not any("symbol_key=" in file for file in files)

@@ -5,7 +5,8 @@ Both appends add only what is missing, which makes any rerun complete the load w
 """
 
 import logging
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -16,8 +17,9 @@ from ticklake.functions.keys import UNDATED, quote_day
 from ticklake.operators.balancing import estimated_bytes
 from ticklake.operators.sieve import sift
 from ticklake.operators.star import Order, candidate_facts, new_dim_rows, new_fact_rows, with_fact_id
+from ticklake.session import many_small_files
 from ticklake.sources.gold import Gold
-from ticklake.sources.scratch import cached
+from ticklake.sources.scratch import cached, materialize, temporary_folder
 from ticklake.sources.silver import silver_scan
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,8 @@ log = logging.getLogger(__name__)
 SMALL_BATCH_ROWS = 2_000_000
 # Up to this size silver is read once and kept: opening its many small files costs more than their content.
 CACHED_BYTES = 256 * 1024 * 1024
+# A larger silver is copied into few files first, if its own are smaller than this on average.
+TINY_FILE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,7 @@ class LoadReport:
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, run_ts: datetime | None = None) -> LoadReport:
     """Load all of silver into gold; with an empty silver, gold is left untouched."""
-    silver = silver_scan(spark, silver_path)
-    with cached(silver) if estimated_bytes(silver) <= CACHED_BYTES else nullcontext():
+    with many_small_files(spark), _for_several_passes(silver_scan(spark, silver_path)) as silver:
         return load_gold(silver, Gold(spark, gold_path), run_ts, count_stored=True)
 
 
@@ -105,6 +108,20 @@ def rows_per_day(silver: DataFrame) -> dict[str, int]:
     return dict(days.groupBy(quote_day("prefix")).sum("count").collect())
 
 
+@contextmanager
+def _for_several_passes(silver: DataFrame) -> Iterator[DataFrame]:
+    """Stored silver in a form that does not open a small file per symbol in every pass."""
+    size = estimated_bytes(silver)
+    if size <= CACHED_BYTES:
+        with cached(silver):
+            yield silver
+    elif size < TINY_FILE_BYTES * len(silver._jdf.inputFiles()):
+        with temporary_folder(silver.sparkSession, "load") as folder:
+            yield materialize(silver, f"{folder}/silver")
+    else:
+        yield silver
+
+
 def _days_and_novelty(silver: DataFrame, coins: DataFrame) -> tuple[dict[str, int], bool]:
     """``rows_per_day``, and whether any symbol is new to ``coins``, from one scan of silver."""
     counts = silver.groupBy("symbol", F.substring("timestamp", 1, 10).alias("prefix")).count()
