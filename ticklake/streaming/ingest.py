@@ -9,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ticklake.functions.strict_json import LAST_MEMBER_WINS
-from ticklake.operators.balancing import balanced_write
 from ticklake.operators.ingest import landed_ticks, tick_messages
 from ticklake.operators.messages import ID_PERIOD, first_sends, identities
 from ticklake.schemas import IDENTITY, LONG, NO_FIELDS, schema
 from ticklake.session import settings
+from ticklake.sources.access import without_side_files
 from ticklake.sources.batch_tables import PeriodLog
 from ticklake.sources.bronze import bronze_delivery, bronze_stream_sink
 from ticklake.sources.scratch import cached
+from ticklake.sources.symbol_folders import folder_write
 from ticklake.sources.topic import Topic
 from ticklake.streaming.runner import BEGUN_FORMAT, POLL_INTERVAL, begin_batch, start
 
@@ -57,7 +58,7 @@ def bronze_stream(
 ) -> StreamingQuery:
     """Land every message of the topic in bronze exactly once, with all its fields, corrupt ones included."""
     ticks = landed_ticks(topic.source(spark), extra_fields)
-    with settings(spark, LAST_MEMBER_WINS), balanced_write(ticks):
+    with settings(spark, {**LAST_MEMBER_WINS, **without_side_files(spark, bronze_path)}), folder_write(ticks):
         return start(bronze_stream_sink(ticks, bronze_path), checkpoint, every)
 
 
