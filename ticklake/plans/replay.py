@@ -12,7 +12,7 @@ from ticklake.session import many_small_files
 from ticklake.sources.arrivals import period_name
 from ticklake.sources.bronze import WRITE_OPTIONS
 from ticklake.sources.gold import Gold, write_facts
-from ticklake.sources.scratch import new_folder, temporary_folder
+from ticklake.sources.scratch import materialize, new_folder, temporary_folder
 from ticklake.sources.tables import COINS, FACTS, read_table
 
 # Replays stamp their rows with fixed run times, so that two replays can be compared.
@@ -33,6 +33,16 @@ def scratch_database() -> str:
     return f"replay_{uuid.uuid4().hex}"
 
 
+def read_back(scan: DataFrame) -> DataFrame:
+    """The rows of a scan of symbol folders, in few files.
+
+    A scan is planned when it is used, under the caller's settings. Spark's defaults would then start a task for
+    every few symbols.
+    """
+    with many_small_files(scan.sparkSession):
+        return materialize(scan)
+
+
 def halves(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """All rows as two deliveries: those up to the middle of the time span in ``arrival``, and the rest."""
     return spans(rows, arrival, 2)

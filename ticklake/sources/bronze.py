@@ -18,6 +18,7 @@ from ticklake.schemas import ARRIVAL, BRONZE, IDENTITY, NO_FIELDS, TICK, UNDECLA
 from ticklake.session import batched_listing, settings
 from ticklake.sources.access import STRICT_FILES, appending, arriving_files, without_side_files
 from ticklake.sources.arrivals import deliver_once, period_folders, write_folder
+from ticklake.sources.disk_files import append_json_files, starts_processes
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, folder_write, require_no_sink_log
 
 # Spark's default format would cut arrival times to milliseconds. Streams read a file whole, so files are kept small.
@@ -81,8 +82,12 @@ def bronze_sink(ticks: DataFrame, path: str) -> None:
     spark = ticks.sparkSession
     require_no_sink_log(spark, path)
     with settings(spark, LAST_MEMBER_WINS), folder_write(ticks):
-        writer = appending(by_symbol_folder(ticks)).options(**WRITE_OPTIONS, **without_side_files(spark, path))
-        writer.partitionBy(FOLDER_COLUMN).json(write_folder(spark, path))
+        filed, folder = by_symbol_folder(ticks), write_folder(spark, path)
+        if starts_processes(spark, path):
+            append_json_files(filed, FOLDER_COLUMN, folder, WRITE_OPTIONS)
+        else:
+            writer = appending(filed).options(**WRITE_OPTIONS, **without_side_files(spark, path))
+            writer.partitionBy(FOLDER_COLUMN).json(folder)
 
 
 def bronze_delivery(ticks: DataFrame, path: str, name: str, may_be_repeat: bool) -> str:
