@@ -14,14 +14,16 @@ import shutil
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from itertools import groupby
+from itertools import chain, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklake.functions.names import named
 from ticklake.sources.files import Location, for_each_name
@@ -29,6 +31,12 @@ from ticklake.sources.files import Location, for_each_name
 RAW_DISK = "org.apache.hadoop.fs.RawLocalFileSystem"
 # The punctuation that Spark leaves as it is in a folder's name, and its name for the empty value.
 UNESCAPED, EMPTY_VALUE = " !$&()+,;<>@`|}", "__HIVE_DEFAULT_PARTITION__"
+# What Arrow stores in Parquet so that Spark reads the same back.
+ARROW_TYPES = (T.NumericType, T.BooleanType, T.BinaryType, T.DateType, T.TimestampType, T.VariantType)
+ARROW_CODECS = ("snappy", "gzip", "zstd")
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+# The footer entry from which Spark takes a file's column types. Without it, a variant would pass for a struct.
+SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 
 FileWriter = Callable[[str, Iterator[pa.RecordBatch]], None]
 
@@ -54,7 +62,72 @@ def append_json_files(rows: DataFrame, column: str, path: str, options: Mapping[
     _append(lines, column, path, ".json", int(options.get("maxRecordsPerFile", 0)), write)
 
 
-def _append(rows: DataFrame, column: str, path: str, suffix: str, most_rows: int, write: FileWriter) -> None:
+def suits_arrow(rows: DataFrame) -> bool:
+    """Whether ``append_parquet_files`` can store these columns, compressed as the session asks."""
+    return _codec(rows.sparkSession) in ARROW_CODECS and all(_is_arrow_type(field.dataType) for field in rows.schema)
+
+
+def append_parquet_files(rows: DataFrame, column: str, path: str) -> None:
+    """Append ``rows`` as Parquet to a folder per value of ``column``, which must be printable ASCII text."""
+    codec, most_rows = _codec(rows.sparkSession), int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    names, footer = rows.columns, {SCHEMA_KEY: rows.drop(column).schema.json()}
+
+    def storable(array: pa.Array) -> pa.Array:
+        """Spark sends a null variant with nulls in its two required parts, which Arrow's writer refuses."""
+        kind = array.type
+        if pa.types.is_struct(kind):
+            parts = [storable(array.field(number)) for number in range(kind.num_fields)]
+            is_refused = [part.null_count and not field.nullable for part, field in zip(parts, kind)]
+            parts = [part.fill_null(b"") if refused else part for part, refused in zip(parts, is_refused)]
+            return pa.StructArray.from_arrays(parts, fields=list(kind), mask=array.is_null())
+        if pa.types.is_list(kind):
+            own, elements = array.buffers()[:2], [storable(array.values)]
+            return pa.Array.from_buffers(kind, len(array), own, array.null_count, array.offset, elements)
+        return array
+
+    def prepare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([storable(array) for array in batch.columns], names)
+
+    def write(file: str, batches: Iterator[pa.RecordBatch]) -> None:
+        first, group, size = next(batches), [], 0
+        with pa.OSFile(file, "wb") as sink:
+            with pq.ParquetWriter(sink, first.schema, compression=codec, store_schema=False) as writer:
+                for batch in chain([first], batches):
+                    if size >= ROW_GROUP_BYTES:
+                        writer.write_table(pa.Table.from_batches(group))
+                        group, size = [], 0
+                    group.append(batch)
+                    size += batch.nbytes
+                writer.write_table(pa.Table.from_batches(group))
+                writer.add_key_value_metadata(footer)
+
+    # ``mapInArrow`` would take a dot in a column's name for the way into a struct.
+    numbered = rows.sortWithinPartitions(column).toDF(*[f"_{number}" for number in range(len(names))])
+    _append(numbered, column, path, f".{codec}.parquet", most_rows, write, prepare)
+
+
+def _codec(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.parquet.compression.codec").lower()
+
+
+def _is_arrow_type(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        is_named_apart = len(set(kind.names)) == len(kind.fields) > 0
+        return is_named_apart and all(field.nullable and _is_arrow_type(field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return _is_arrow_type(kind.elementType)
+    return kind == T.StringType() or isinstance(kind, ARROW_TYPES)
+
+
+def _append(
+    rows: DataFrame,
+    column: str,
+    path: str,
+    suffix: str,
+    most_rows: int,
+    write: FileWriter,
+    prepare: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+) -> None:
     """Write ``rows``, which are sorted by ``column`` in each partition, in files of ``most_rows``; 0 sets no limit."""
     system, place = Location(rows.sparkSession, path).resolve()
     table = system.makeQualified(place).toUri().getPath()
@@ -63,7 +136,7 @@ def _append(rows: DataFrame, column: str, path: str, suffix: str, most_rows: int
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
         last, count = None, 0
-        for batch in batches:
+        for batch in map(prepare, batches) if prepare else batches:
             runs, content, start = pc.run_end_encode(batch[column]), batch.drop_columns([column]), 0
             for value, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
                 if value != last:

@@ -12,6 +12,7 @@ from ticklake.schemas import NO_FIELDS, SILVER, TEXT, schema
 from ticklake.session import batched_listing
 from ticklake.sources.access import appending, arriving_files, stored_parquet, without_side_files
 from ticklake.sources.arrivals import PERIOD_PREFIX, period_folders, write_folder
+from ticklake.sources.disk_files import append_parquet_files, starts_processes, suits_arrow
 from ticklake.sources.files import Location
 from ticklake.sources.rewrites import finish_rewrite, require_settled, rewrite
 from ticklake.sources.symbol_folders import FOLDER_COLUMN, by_symbol_folder, folder_write, require_no_sink_log
@@ -64,8 +65,11 @@ def silver_sink(silver: DataFrame, path: str) -> None:
     require_no_sink_log(spark, path)
     finish_rewrite(spark, path)
     with folder_write(silver):
-        writer = appending(by_symbol_folder(silver)).options(**without_side_files(spark, path))
-        writer.partitionBy(FOLDER_COLUMN).parquet(write_folder(spark, path))
+        filed, folder = by_symbol_folder(silver), write_folder(spark, path)
+        if starts_processes(spark, path) and suits_arrow(silver):
+            append_parquet_files(filed, FOLDER_COLUMN, folder)
+        else:
+            appending(filed).options(**without_side_files(spark, path)).partitionBy(FOLDER_COLUMN).parquet(folder)
 
 
 def is_filed_by_symbol(spark: SparkSession, path: str) -> bool:
