@@ -1,9 +1,15 @@
 """Whole jobs on a feed of many quiet symbols. All ticks are made up."""
 
-from tests.many_symbols import SYMBOLS, no_process_per_symbol
-from tests.rows import frame, tick
+import json
+
+import pyarrow.parquet as pq
+import pytest
+
+from tests.many_symbols import SYMBOLS, assert_a_row_per_symbol_in_few_tasks, no_process_per_symbol
+from tests.rows import arrow_table, at, frame, message, payload, tick
 from ticklake.jobs import flow
-from ticklake.schemas import BRONZE_TICK
+from ticklake.plans import loads
+from ticklake.schemas import BRONZE_TICK, MESSAGE
 from ticklake.sources.bronze import bronze_sink
 from ticklake.sources.lake import Lake
 
@@ -16,3 +22,22 @@ def test_a_backlog_reaches_gold_without_a_process_per_symbol(spark, tmp_path):
     with no_process_per_symbol(spark):
         cleaning, load = flow.bronze_to_gold(spark, lake.bronze, lake.silver, lake.gold)
     assert cleaning.loaded == load.new_dim_rows == load.new_fact_rows == len(SYMBOLS)
+
+
+@pytest.fixture(scope="module")
+def export(tmp_path_factory) -> str:
+    """A tick and a message for each symbol. The messages span ten days, and their ``tier`` has conflicting types."""
+    folder = tmp_path_factory.mktemp("many-symbols")
+    values = [payload(symbol, tier=[1, "top", None][number % 3]) for number, symbol in enumerate(SYMBOLS)]
+    messages = [message(number, value, broker_ts=at(days=number % 10)) for number, value in enumerate(values)]
+    pq.write_table(arrow_table(TICKS, BRONZE_TICK), folder / "bronze_ticks.parquet")
+    pq.write_table(arrow_table(messages, MESSAGE), folder / "topic_messages.parquet")
+    return str(folder)
+
+
+def test_fields_of_conflicting_types_are_stored_without_a_process_per_symbol(spark, export):
+    with no_process_per_symbol(spark):
+        silver = loads.silver_inferred_fields(spark, export)
+    assert_a_row_per_symbol_in_few_tasks(silver)
+    tiers = [json.loads(row.further_values).get("tier") for row in silver.orderBy("msg_offset").collect()]
+    assert tiers == [[1, "top", None][number % 3] for number in range(len(SYMBOLS))]

@@ -22,6 +22,7 @@ from ticklake.plans.replay import (
     deliver,
     deliver_by_arrival,
     halves,
+    read_back,
     scratch_database,
     spans,
 )
@@ -94,13 +95,14 @@ def silver_inferred_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.bronze_to_silver(spark, bronze, target, CLEANING_TIME, infer_fields=True)
     further = silver.stored_extra_fields(spark, target)
     filled = [F.when(named(name).isNotNull(), F.lit(name)) for name in sorted(further.names)]
-    return silver.silver_scan(spark, target, further).select(
+    found = silver.silver_scan(spark, target, further).select(
         "msg_partition",
         F.col("ingest_seq").alias("msg_offset"),
         *["coin_name", "symbol", *MEASURES, "timestamp"],
         F.concat_ws(",", *filled).alias("further_fields"),
         F.to_json(F.struct(*map(named, further.names))).alias("further_values"),
     )
+    return read_back(found)
 
 
 def silver_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
