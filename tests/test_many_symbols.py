@@ -41,3 +41,7 @@ def test_fields_of_conflicting_types_are_stored_without_a_process_per_symbol(spa
     assert_a_row_per_symbol_in_few_tasks(silver)
     tiers = [json.loads(row.further_values).get("tier") for row in silver.orderBy("msg_offset").collect()]
     assert tiers == [[1, "top", None][number % 3] for number in range(len(SYMBOLS))]
+
+
+def test_silver_of_several_batches_is_read_back_in_few_tasks(spark, export):
+    assert_a_row_per_symbol_in_few_tasks(loads.silver_on_arrival(spark, export))

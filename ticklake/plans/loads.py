@@ -73,9 +73,10 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         halves(spread(read_table(spark, data_dir, MESSAGES), "msg_partition", "msg_offset"), "broker_ts"),
         lambda inbox, checkpoint: ingest.bronze_stream(spark, FolderTopic(inbox), bronze, checkpoint, every=None),
     )
-    return bronze_scan(spark, bronze).select(
+    landed = bronze_scan(spark, bronze).select(
         "msg_partition", "ingest_seq", "ingest_ts", routing_key("symbol").alias("symbol_key"), *TICK.names, "is_corrupt"
     )
+    return read_back(landed)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "bronze") as bronze:
         bronze_sink(read_table(spark, data_dir, BRONZE_TICKS), bronze)
         cleaning.bronze_to_silver(spark, bronze, target, CLEANING_TIME)
-    return silver.silver_scan(spark, target).select(*SILVER_TICK.names)
+    return read_back(silver.silver_scan(spark, target).select(*SILVER_TICK.names))
 
 
 def silver_inferred_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def silver_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda inbox, checkpoint: layers.silver_stream(spark, inbox, target, checkpoint, every=None),
         write=append_json,
     )
-    return silver.silver_scan(spark, target).select(*SILVER_TICK.names)
+    return read_back(silver.silver_scan(spark, target).select(*SILVER_TICK.names))
 
 
 def silver_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def silver_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda table, checkpoint, recheck: flow.clean_arrivals(spark, table, target, checkpoint, None, recheck=recheck),
         write=append_json,
     )
-    return silver.silver_scan(spark, target).select(*SILVER_TICK.names).drop("processed_at")
+    return read_back(silver.silver_scan(spark, target).select(*SILVER_TICK.names).drop("processed_at"))
 
 
 def symbol_slice(spark: SparkSession, data_dir: str, symbol: str = "qvx") -> DataFrame:
