@@ -8,7 +8,7 @@ import pytest
 from tests.many_symbols import SYMBOLS, assert_a_row_per_symbol_in_few_tasks, no_process_per_symbol
 from tests.rows import arrow_table, at, frame, message, payload, tick
 from ticklake.jobs import flow
-from ticklake.plans import loads
+from ticklake.plans import loads, upkeep
 from ticklake.schemas import BRONZE_TICK, MESSAGE
 from ticklake.sources.bronze import bronze_sink
 from ticklake.sources.lake import Lake
@@ -45,3 +45,9 @@ def test_fields_of_conflicting_types_are_stored_without_a_process_per_symbol(spa
 
 def test_silver_of_several_batches_is_read_back_in_few_tasks(spark, export):
     assert_a_row_per_symbol_in_few_tasks(loads.silver_on_arrival(spark, export))
+
+
+def test_silver_of_two_schemas_is_written_without_a_process_per_symbol(spark, export):
+    with no_process_per_symbol(spark):
+        silver = upkeep.silver_schema_evolution(spark, export)
+    assert_a_row_per_symbol_in_few_tasks(silver)
