@@ -8,7 +8,7 @@ import pytest
 from tests.many_symbols import SYMBOLS, assert_a_row_per_symbol_in_few_tasks, no_process_per_symbol
 from tests.rows import arrow_table, at, frame, message, payload, tick
 from ticklake.jobs import flow
-from ticklake.plans import loads, upkeep
+from ticklake.plans import loads, steps, upkeep
 from ticklake.schemas import BRONZE_TICK, MESSAGE
 from ticklake.sources.bronze import bronze_sink
 from ticklake.sources.lake import Lake
@@ -51,3 +51,9 @@ def test_silver_of_two_schemas_is_written_without_a_process_per_symbol(spark, ex
     with no_process_per_symbol(spark):
         silver = upkeep.silver_schema_evolution(spark, export)
     assert_a_row_per_symbol_in_few_tasks(silver)
+
+
+def test_bronze_is_written_without_a_process_per_symbol_and_read_back_in_few_tasks(spark, export):
+    with no_process_per_symbol(spark):
+        bronze = steps.stored_bronze(spark, export)
+    assert_a_row_per_symbol_in_few_tasks(bronze)

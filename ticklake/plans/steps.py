@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions import clock, keys
 from ticklake.operators import cleaning, ingest, star
-from ticklake.plans.replay import CLEANING_TIME, LOAD_TIME
+from ticklake.plans.replay import CLEANING_TIME, LOAD_TIME, read_back
 from ticklake.quality import silver
 from ticklake.schemas import BRONZE_TICK, SILVER_TICK
 from ticklake.sources.bronze import bronze_scan, bronze_sink
@@ -65,7 +65,7 @@ def stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze written to JSON symbol folders and read back."""
     target = new_folder(spark, "bronze")
     bronze_sink(read_table(spark, data_dir, BRONZE_TICKS), target)
-    return bronze_scan(spark, target).select(*BRONZE_TICK.names)
+    return read_back(bronze_scan(spark, target).select(*BRONZE_TICK.names))
 
 
 def valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver written to Parquet symbol folders and read back."""
     target = new_folder(spark, "silver")
     silver_sink(read_table(spark, data_dir, SILVER_TICKS), target)
-    return silver_scan(spark, target).select(*SILVER_TICK.names)
+    return read_back(silver_scan(spark, target).select(*SILVER_TICK.names))
 
 
 def distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
