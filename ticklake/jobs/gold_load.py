@@ -17,7 +17,7 @@ from ticklake.functions.keys import UNDATED, quote_day
 from ticklake.operators.balancing import estimated_bytes
 from ticklake.operators.sieve import sift
 from ticklake.operators.star import Order, candidate_facts, new_dim_rows, new_fact_rows, with_fact_id
-from ticklake.session import many_small_files
+from ticklake.session import many_small_files, settings
 from ticklake.sources.gold import Gold
 from ticklake.sources.scratch import cached, materialize, temporary_folder
 from ticklake.sources.silver import silver_scan
@@ -29,6 +29,8 @@ SMALL_BATCH_ROWS = 2_000_000
 CACHED_BYTES = 256 * 1024 * 1024
 # A larger silver is copied into few files first, if its own are smaller than this on average.
 TINY_FILE_BYTES = 1024 * 1024
+# Without a bound, all rows of the busiest symbols would share one file of that copy, and one task of every pass.
+COPY_FILE_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,9 @@ def _for_several_passes(silver: DataFrame) -> Iterator[DataFrame]:
             yield silver
     elif size < TINY_FILE_BYTES * len(silver._jdf.inputFiles()):
         with temporary_folder(silver.sparkSession, "load") as folder:
-            yield materialize(silver, f"{folder}/silver")
+            with settings(silver.sparkSession, {"spark.sql.files.maxRecordsPerFile": COPY_FILE_ROWS}):
+                copy = materialize(silver, f"{folder}/silver")
+            yield copy
     else:
         yield silver
 

@@ -12,10 +12,11 @@ from ticklake.jobs.warehouse_load import warehouse_load as load_warehouse
 from ticklake.operators.balancing import spread
 from ticklake.operators.cleaning import clean_ticks
 from ticklake.operators.ingest import decode_ticks, flatten_responses, landed_ticks
-from ticklake.operators.star import candidate_facts, load_counts, new_fact_rows, with_coin
+from ticklake.operators.star import candidate_facts, load_counts, with_coin
 from ticklake.plans.replay import (
     CLEANING_TIME,
     LOAD_TIME,
+    added_facts,
     append_json,
     append_parquet,
     copy_of_gold,
@@ -169,33 +170,36 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver files into the stored gold as they arrive and return the facts that were added."""
     gold = copy_of_gold(spark, data_dir)
+    copied = gold.fact_files()
     deliver(
         spark,
         halves(read_table(spark, data_dir, SILVER_TICKS), "ingest_ts"),
         lambda inbox, checkpoint: layers.gold_stream(spark, inbox, gold.root, checkpoint, every=None),
     )
-    return new_fact_rows(gold.facts(), read_table(spark, data_dir, FACTS))
+    return added_facts(gold, copied, data_dir)
 
 
 def gold_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a silver that is filed by arrival hour and gets files out of turn; return the facts that were added."""
     gold = copy_of_gold(spark, data_dir)
+    copied = gold.fact_files()
     deliver_by_arrival(
         read_table(spark, data_dir, SILVER_TICKS),
         "ingest_ts",
         lambda table, state, recheck: flow.load_arrivals(spark, table, gold.root, state, None, recheck=recheck),
     )
-    return new_fact_rows(gold.facts(), read_table(spark, data_dir, FACTS))
+    return added_facts(gold, copied, data_dir)
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze, load it into the stored gold and return the facts that were added."""
     gold = copy_of_gold(spark, data_dir)
+    copied = gold.fact_files()
     with temporary_folder(spark, "lake") as folder:
         lake = Lake(folder)
         append_json(read_table(spark, data_dir, BRONZE_TICKS), lake.bronze)
         flow.bronze_to_gold(spark, lake.bronze, lake.silver, gold.root, CLEANING_TIME)
-    return new_fact_rows(gold.facts(), read_table(spark, data_dir, FACTS))
+    return added_facts(gold, copied, data_dir)
 
 
 def message_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Scratch lakes, and tables delivered to a stream as they would arrive."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.operators.sieve import sift
+from ticklake.operators.star import new_fact_rows
 from ticklake.session import many_small_files
 from ticklake.sources.arrivals import period_name
 from ticklake.sources.bronze import WRITE_OPTIONS
@@ -28,6 +30,15 @@ def copy_of_gold(spark: SparkSession, data_dir: str) -> Gold:
     return gold
 
 
+def added_facts(gold: Gold, copied_files: Collection[str], data_dir: str) -> DataFrame:
+    """The facts of a ``copy_of_gold`` that the folder lacks; ``copied_files`` were its ``fact_files`` at first.
+
+    Only later files can hold such facts, and the folder's ids are sifted, so its history is not shuffled.
+    """
+    added = gold.facts_since(copied_files)
+    return new_fact_rows(added, sift(read_table(gold.spark, data_dir, FACTS), added, "fact_id", added.count()))
+
+
 def scratch_database() -> str:
     """A database name that no other replay in the session's catalog uses."""
     return f"replay_{uuid.uuid4().hex}"

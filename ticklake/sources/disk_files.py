@@ -14,7 +14,7 @@ import shutil
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -35,6 +35,10 @@ UNESCAPED, EMPTY_VALUE = " !$&()+,;<>@`|}", "__HIVE_DEFAULT_PARTITION__"
 ARROW_TYPES = (T.NumericType, T.BooleanType, T.BinaryType, T.DateType, T.TimestampType, T.VariantType)
 ARROW_CODECS = ("snappy", "gzip", "zstd")
 ROW_GROUP_BYTES = 32 * 1024 * 1024
+# Arrow writes a file in dozens of small pieces, each a system call unless it is buffered.
+BUFFER_BYTES = 64 * 1024
+# In a smaller file, dictionaries save no space, and double the pages that have to be written and read.
+DICTIONARY_FROM_ROWS = 256
 # The footer entry from which Spark takes a file's column types. Without it, a variant would pass for a struct.
 SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 
@@ -89,10 +93,12 @@ def append_parquet_files(rows: DataFrame, column: str, path: str) -> None:
         return pa.RecordBatch.from_arrays([storable(array) for array in batch.columns], names)
 
     def write(file: str, batches: Iterator[pa.RecordBatch]) -> None:
-        first, group, size = next(batches), [], 0
-        with pa.OSFile(file, "wb") as sink:
-            with pq.ParquetWriter(sink, first.schema, compression=codec, store_schema=False) as writer:
-                for batch in chain([first], batches):
+        head, group, size = list(islice(batches, 2)), [], 0
+        is_large = len(head) > 1 or head[0].num_rows >= DICTIONARY_FROM_ROWS
+        options = {"compression": codec, "use_dictionary": is_large, "store_schema": False}
+        with pa.BufferedOutputStream(pa.OSFile(file, "wb"), BUFFER_BYTES) as sink:
+            with pq.ParquetWriter(sink, head[0].schema, **options) as writer:
+                for batch in chain(head, batches):
                     if size >= ROW_GROUP_BYTES:
                         writer.write_table(pa.Table.from_batches(group))
                         group, size = [], 0

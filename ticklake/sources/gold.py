@@ -66,6 +66,15 @@ class Gold:
         columns = schema(FACT, **{DAY_COLUMN: TEXT})
         return gold_scan_or_empty(self.spark, self.fact_path, columns, _day_folders(days)).drop(DAY_COLUMN)
 
+    def fact_files(self) -> set[str]:
+        """The names of the fact table's files. No two writes use the same name."""
+        return {file.rpartition("/")[2] for file in self.facts().inputFiles()}
+
+    def facts_since(self, files: Collection[str]) -> DataFrame:
+        """The facts that were written after ``fact_files`` gave these names. No older file is opened."""
+        later = sorted(self.fact_files().difference(files))
+        return self.facts().where(F.col("_metadata.file_name").isin(later)) if later else self.facts(days=())
+
     def is_filed_by_day(self) -> bool:
         """Whether all facts lie in day folders. Those of a table that another tool wrote may not."""
         return all(name.startswith(f"{DAY_COLUMN}=") for name in Location(self.spark, self.fact_path).data_names())

@@ -3,15 +3,16 @@
 Intermediate results are written as tables there, so they outlive any executor.
 """
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.session import is_local
-from ticklake.sources.files import Location
+from ticklake.sources.files import Location, for_each_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,10 +39,21 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that is removed, with everything in it, when the block ends."""
     folder = Location(spark, new_folder(spark, label))
     folder.make_folder()
+
+    def remove(place: str) -> None:
+        """On a disk, Hadoop would remove a folder per symbol one after the other. It takes what this leaves."""
+        with suppress(OSError):
+            if os.path.islink(place) or not os.path.isdir(place):
+                return os.unlink(place)
+            for_each_name(os.listdir(place), lambda name: remove(f"{place}/{name}"))
+            os.rmdir(place)
+
     try:
         yield folder.path
     finally:
         system, path = folder.resolve()
+        if system.getUri().getScheme() == "file":
+            remove(system.makeQualified(path).toUri().getPath())
         system.delete(path, True)
 
 
